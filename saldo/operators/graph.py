@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.operators.keyed import union_all
@@ -152,30 +152,26 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, scratch: Scratc
             F.sum(F.when(~outgoing, weight).otherwise(0)).alias("weight_in"),
         )
     )
-    dead_end = F.col("weight_out") == 0
-    size, dead_ends = vertices.agg(F.count("*"), F.count_if(dead_end)).first()
-    if size == 0:
-        return vertices.select("vertex", F.lit(0.0).alias("score"), "weight_in")
-
-    scores, stranded = vertices.withColumn("score", F.lit(1 / size)), dead_ends / size
+    size = max(vertices.count(), 1)
+    dead_end, score = F.col("weight_out") == 0, F.col("score")
+    scores = vertices.withColumn("score", F.lit(1 / size))
     with OutEdges(edges) as out_edges:
         for _ in range(iterations):
             offers = scores.where(~dead_end).select(
-                F.col("vertex").alias("src"), (F.col("score") / F.col("weight_out")).alias("offer")
+                F.col("vertex").alias("src"), (score / F.col("weight_out")).alias("offer")
             )
             passed = out_edges.leaving(offers).select(
                 F.col("dst").alias("vertex"), (damping * weight * F.col("offer")).alias("score")
             )
-            floor = vertices.withColumn("score", F.lit((1 - damping + damping * stranded) / size))
-            totals = Observation()
+            stranded = scores.where(dead_end).agg(F.coalesce(F.sum(score), F.lit(0.0))).scalar()
+            floor = scores.withColumn("score", (1 - damping + damping * stranded) / size)
             scores = scratch.store(
                 union_all([floor, passed])
                 .groupBy("vertex")
                 .agg(*[F.sum(name).alias(name) for name in ("weight_out", "weight_in", "score")])
-                .observe(totals, F.sum(F.when(dead_end, F.col("score"))).alias("stranded"))
             )
             scratch.discard(vertices)
-            vertices, stranded = scores, totals.get["stranded"] or 0.0
+            vertices = scores
     scratch.discard(edges)
     return scores.select("vertex", "score", "weight_in")
 

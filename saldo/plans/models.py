@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,38 +90,30 @@ def asset_probabilities(
         "account_rk",
         F.when(is_side_flag("char_type"), F.col("char_type") == ASSET_FLAG).alias("is_asset"),
     )
-    legs, debits = F.col("legs"), F.col("debits")
-    features = F.array(
-        (debits + 1) / (legs + 2),
+    examples = scratch.store(account_behaviour(postings).join(flags, "account_rk"))
+    fold = F.pmod(F.xxhash64("account_rk"), F.lit(folds)).cast("int")
+    legs = F.col("legs")
+    features = [
+        (F.col("debits") + 1) / (legs + 2),
         (F.col("debited") + 1) / (F.col("mean_amount") * legs + 2),
         F.log(legs),
         F.log1p("mean_amount"),
-    )
-    examples = scratch.store(
-        account_behaviour(postings)
-        .join(flags, "account_rk")
-        .select(
-            "account_rk",
-            "is_asset",
+    ]
+
+    def log_odds(held_out: int) -> Column:
+        training = examples.where((fold != held_out) & F.col("is_asset").isNotNull()).select(
             F.col("is_asset").cast("double").alias("label"),
-            array_to_vector(features).alias("features"),
-            F.pmod(F.xxhash64("account_rk"), F.lit(folds)).alias("fold"),
+            array_to_vector(F.array(*features)).alias("features"),
         )
-    )
-
-    def score(fold: int) -> DataFrame:
-        held_out = examples.where(F.col("fold") == fold)
-        training = examples.where((F.col("fold") != fold) & F.col("label").isNotNull())
         if training.isEmpty():
-            return held_out.withColumn("asset_probability", F.lit(0.5))
+            return F.lit(0.0)
         model = LogisticRegression(regParam=0.01, tol=1e-3).fit(training)
-        probability = vector_to_array(F.col("probability"))[1]
-        return model.transform(held_out).withColumn("asset_probability", probability)
+        terms = [float(w) * f for w, f in zip(model.coefficients, features, strict=True)]
+        return sum(terms, F.lit(model.intercept))
 
-    return union_all(
-        scored.select("account_rk", "is_asset", "asset_probability")
-        for scored in concurrently(scratch.spark, score, range(folds))
-    )
+    by_fold = F.array(*concurrently(scratch.spark, log_odds, range(folds)))
+    probability = 1 / (1 + F.exp(-by_fold[fold]))
+    return examples.select("account_rk", "is_asset", probability.alias("asset_probability"))
 
 
 def ledger_debits(
