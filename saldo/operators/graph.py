@@ -13,31 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.operators.keyed import union_all
+from saldo.operators.skew import SLICE, HotKeys, skewed_join
 from saldo.sources.scratch import Scratch
 
-# A vertex is a hub if more than one in MAX_HUBS edges leave it, so there are fewer hubs than that.
-MAX_HUBS = 1000
-# Fewer edges than this are quick work for one task, whatever their share.
-MIN_HUB_EDGES = 100_000
-
 
 class OutEdges:
     """Edges partitioned once by source, so that following them moves only the vertices.
 
-    A hub's edges are dealt over as many slices as there are partitions, and a vertex row that
-    follows them is copied to each slice. Use it in a ``with`` block, which frees the cache.
+    A hub's edges are spread over many partitions. Use it in a ``with`` block, which frees the
+    cache; a lost part of it is computed again from the edges.
     """
 
-    def __init__(self, edges: DataFrame, min_hub_edges: int = MIN_HUB_EDGES) -> None:
-        self._slices = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limit = max(edges.count() // MAX_HUBS, min_hub_edges)
-        hubs = edges.groupBy("src").count().where(F.col("count") > limit)
-        self._is_hub = F.col("src").isin([hub.src for hub in hubs.collect()])
-        dealt = F.pmod(F.hash(*edges.columns), F.lit(self._slices))
-        self.edges = (
-            edges.withColumn("_slice", F.when(self._is_hub, dealt).otherwise(0))
-            .repartition(self._slices, "src", "_slice")
-            .sortWithinPartitions("src", "_slice")
+    def __init__(self, edges: DataFrame) -> None:
+        partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._hubs = HotKeys.of(edges, "src")
+        self._edges = (
+            self._hubs.deal(edges, "src", "dst")
+            .repartition(partitions, "src", SLICE)
+            .sortWithinPartitions("src", SLICE)
             .persist()
         )
 
@@ -45,13 +38,11 @@ class OutEdges:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.edges.unpersist()
+        self._edges.unpersist()
 
     def leaving(self, vertices: DataFrame) -> DataFrame:
         """The edges that leave the vertices in column ``src``, with their other columns."""
-        last_slice = F.when(self._is_hub, self._slices - 1).otherwise(0)
-        copies = vertices.withColumn("_slice", F.explode(F.sequence(F.lit(0), last_slice)))
-        return self.edges.join(copies, ["src", "_slice"])
+        return self._edges.join(self._hubs.copy(vertices, "src"), ["src", SLICE])
 
 
 def _from_both_ends(edges: DataFrame) -> DataFrame:
@@ -75,9 +66,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _at_both_ends(edges: DataFrame, vertices: DataFrame, column: str) -> DataFrame:
     """Add a column of the ``vertices`` to each edge, as ``src_<column>`` and ``dst_<column>``."""
+    hubs = HotKeys.of(edges, "src", "dst")
     for end in ("src", "dst"):
         at_end = vertices.select(F.col("vertex").alias(end), F.col(column).alias(f"{end}_{column}"))
-        edges = edges.join(at_end, end)
+        edges = hubs.join(edges, at_end, end, "src", "dst")
     return edges
 
 
@@ -100,7 +92,7 @@ def _merge_targets(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     onward = pointers.select(F.col("vertex").alias("first"), F.col("first").alias("second"))
     better = F.when(priority("first") < priority("second"), F.col("first"))
     labels = scratch.store(
-        pointers.join(onward, "first").select(
+        skewed_join(pointers, onward, "first", "vertex").select(
             "vertex", better.otherwise(F.col("second")).alias("label")
         )
     )
@@ -131,7 +123,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.select(F.col("vertex").alias("label"), F.col("label").alias("final"))
-        labels = earlier.join(later, "label", "left").select(
+        labels = skewed_join(earlier, later, "label", "vertex", how="left").select(
             "vertex", F.coalesce("final", "label").alias("label")
         )
     return labels
@@ -232,11 +224,10 @@ def three_cycles(edges: DataFrame, scratch: Scratch) -> DataFrame:
     onward = higher.where(outgoing).select(F.col("vertex").alias("b"), F.col("weights").alias("bc"))
     back = higher.where(~outgoing).select(F.col("vertex").alias("a"), F.col("weights").alias("ca"))
     weight = F.col("ab") + F.col("bc")[F.col("c")] + F.col("ca")[F.col("c")]
+    first_edges = edges.select("src", "dst", "weight").toDF("a", "b", "ab")
+    hubs = HotKeys.of(first_edges, "a", "b")
     return (
-        edges.select("src", "dst", "weight")
-        .toDF("a", "b", "ab")
-        .join(onward, "b")
-        .join(back, "a")
+        hubs.join(hubs.join(first_edges, onward, "b", "a"), back, "a", "b")
         .withColumn("c", F.explode(F.array_intersect(F.map_keys("bc"), F.map_keys("ca"))))
         .select("a", "b", "c", weight.alias("weight"))
     )

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import Period
 from saldo.operators.keyed import last_per_key
+from saldo.operators.skew import SLICE
 from saldo.schemas import Validity
 
 
@@ -22,6 +23,15 @@ def _end_of_time() -> Column:
     return F.lit("9999-12-31").cast("date")
 
 
+def _day_before_next(validity: Validity) -> Column:
+    history = Window.partitionBy(validity.entity).orderBy(validity.start)
+    return F.coalesce(F.date_sub(F.lead(validity.start).over(history), 1), _end_of_time())
+
+
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def valid_during(versions: DataFrame, validity: Validity, period: Period) -> DataFrame:
     """The versions that can be valid on some day of the period."""
     return versions.where(
@@ -46,9 +56,7 @@ def open_ended(versions: DataFrame, validity: Validity) -> DataFrame:
 
 def carried_forward(versions: DataFrame, validity: Validity) -> DataFrame:
     """Each version lasting until the next one starts, whatever its own end says."""
-    history = Window.partitionBy(validity.entity).orderBy(validity.start)
-    until = F.date_sub(F.lead(validity.start).over(history), 1)
-    return versions.withColumn(validity.end, F.coalesce(until, _end_of_time()))
+    return versions.withColumn(validity.end, _day_before_next(validity))
 
 
 def in_force(versions: DataFrame, validity: Validity) -> DataFrame:
@@ -59,39 +67,35 @@ def in_force(versions: DataFrame, validity: Validity) -> DataFrame:
     and then has several stretches.
     """
     entity, start, end = validity.entity, F.col(validity.start), F.col(validity.end)
+    version = F.struct(*[name for name in versions.columns if name != entity])
     history = Window.partitionBy(entity).orderBy(start)
-    placed = versions.where(start <= end).withColumns(
+
+    # Each start opens a turn that lasts until the next start. If the turn's own version ends
+    # early, older ones fill the rest, and only one that outlasted its successor can be among them.
+    turns = versions.where(start <= end).withColumns(
         {
-            "_until": F.coalesce(F.date_sub(F.lead(start).over(history), 1), _end_of_time()),
-            "_next_end": F.lead(end).over(history),
-            "_reach": F.max(end).over(history),
+            "_turn_start": start,
+            "_turn_end": _day_before_next(validity),
+            "_outlasts_next": end > F.lead(end).over(history),
         }
     )
-    first_stretches = placed.withColumn(validity.end, F.least(end, "_until"))
-
-    # The rest concerns only versions nested inside older ones. A hole runs from the end of such a
-    # version to the next start, and the older versions fill it, the latest-starting one first.
-    holes = placed.where(end < F.least("_until", "_reach")).select(
-        entity,
-        start.alias("_nested_start"),
-        end.alias("_nested_end"),
-        F.col("_until").alias("_hole_end"),
+    older = F.collect_list(F.when(F.col("_outlasts_next"), version)).over(_preceding(history))
+    fillers = F.when(end < F.col("_turn_end"), older).otherwise(F.array())
+    candidates = turns.withColumn("_candidates", F.array_append(fillers, version)).select(
+        entity, "_turn_start", "_turn_end", F.inline_outer("_candidates")
     )
-    fillers = (
-        placed.where(end > F.col("_next_end"))
-        .join(holes, entity)
-        .where((start < F.col("_nested_start")) & (end > F.col("_nested_end")))
-    )
-    newer_fillers = (
-        Window.partitionBy(entity, "_nested_start")
-        .orderBy(start.desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy(entity, "_turn_start").orderBy(start.desc())
+    first_free_day = F.date_add(F.max(end).over(_preceding(newest_first)), 1)
+    return (
+        candidates.withColumns(
+            {
+                validity.start: F.coalesce(first_free_day, "_turn_start"),
+                validity.end: F.least(end, "_turn_end"),
+            }
+        )
+        .where(start <= end)
+        .select(versions.columns)
     )
-    filled_until = F.coalesce(F.max(end).over(newer_fillers), "_nested_end")
-    later_stretches = fillers.withColumns(
-        {validity.start: F.date_add(filled_until, 1), validity.end: F.least(end, "_hole_end")}
-    ).where(start <= end)
-    return first_stretches.select(versions.columns).union(later_stretches.select(versions.columns))
 
 
 def merge_equal_neighbours(stretches: DataFrame, validity: Validity) -> DataFrame:
@@ -113,11 +117,7 @@ def merge_equal_neighbours(stretches: DataFrame, validity: Validity) -> DataFram
 def validity_problems(versions: DataFrame, validity: Validity) -> DataFrame:
     """The versions that would drop or multiply joined rows, with the number of days affected."""
     start, end = F.col(validity.start), F.col(validity.end)
-    earlier = (
-        Window.partitionBy(validity.entity)
-        .orderBy(start)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _preceding(Window.partitionBy(validity.entity).orderBy(start))
     reach, problem = F.col("_reach"), F.col("problem")
     return (
         versions.withColumn("_reach", F.max(F.when(start <= end, end)).over(earlier))
@@ -150,6 +150,7 @@ def join_versions(
     take: Mapping[str, Column],
     how: str = "left",
     slots: int = 1,
+    sliced: bool = False,
 ) -> DataFrame:
     """Join each row to the versions of entity ``key`` valid on ``day``, adding ``take``.
 
@@ -157,18 +158,21 @@ def join_versions(
     daily. With ``slots`` above 1 the days take turns over that many slots, a version is filed
     under the slots of its days, and the slot joins the key. A row then meets only about one in
     ``slots`` of the short versions, while even an endless version is copied at most ``slots``
-    times.
+    times. ``sliced`` says that both sides were prepared with :class:`~.skew.HotKeys`.
     """
+    matches = (F.col(key) == F.col("_entity")) & F.col(day).between(F.col("_start"), F.col("_end"))
+    if sliced:
+        take = {**take, "_copy": F.col(SLICE)}
+        matches &= F.col(SLICE) == F.col("_copy")
     lookup = versions.select(
         F.col(validity.entity).alias("_entity"),
         F.col(validity.start).alias("_start"),
         F.col(validity.end).alias("_end"),
         *[column.alias(name) for name, column in take.items()],
     ).where(F.col("_start") <= F.col("_end"))
-    matches = (F.col(key) == F.col("_entity")) & F.col(day).between(F.col("_start"), F.col("_end"))
     if slots > 1:
         first = F.unix_date("_start")
         days = F.sequence(first, F.least(F.unix_date("_end"), first + (slots - 1)))
         lookup = lookup.withColumn("_day", F.explode(days))
         matches &= F.pmod(F.unix_date(day), F.lit(slots)) == F.pmod("_day", F.lit(slots))
-    return rows.join(lookup, matches, how).drop("_entity", "_start", "_end", "_day")
+    return rows.join(lookup, matches, how).drop("_entity", "_start", "_end", "_day", "_copy", SLICE)

@@ -19,12 +19,14 @@ from saldo.functions.money import (
     to_kopecks,
 )
 from saldo.operators.keyed import union_all
-from saldo.operators.versions import in_force, in_force_on, valid_during, valid_on
+from saldo.operators.versions import in_force_on, valid_during, valid_on
 from saldo.plans.legs import (
     account_days,
+    accounts_in_force,
     last_known_rates,
     net_debit,
     posting_legs,
+    rates_in_force,
     with_account,
     with_rate,
 )
@@ -215,7 +217,7 @@ def unexplained_snapshots(
     )
     expected = F.col("previous_balance") + balance_change(F.col("between"))
     return (
-        with_account(pairs, in_force(accounts, ACCOUNT_VERSIONS), day="on_date", a_p=side_code())
+        with_account(pairs, accounts_in_force(accounts, a_p=side_code()), day="on_date")
         .select(
             "account_rk",
             "on_date",
@@ -236,11 +238,9 @@ def currency_position(balances: DataFrame, accounts: DataFrame, rates: DataFrame
 
     month_ends = with_account(
         _known(balances).where(F.col("on_date") == F.last_day("on_date")),
-        in_force(accounts, ACCOUNT_VERSIONS),
+        accounts_in_force(accounts, "currency_rk", a_p=side_code()),
         day="on_date",
         how="inner",
-        currency_rk=F.col("currency_rk"),
-        a_p=side_code(),
     )
     positions = (
         month_ends.groupBy("on_date", "currency_rk")
@@ -251,7 +251,7 @@ def currency_position(balances: DataFrame, accounts: DataFrame, rates: DataFrame
         )
         .withColumn("net_position", (F.col("assets") - F.col("liabilities")).cast(AMOUNT_TOTAL))
     )
-    return with_rate(positions, in_force(rates, RATE_VERSIONS), day="on_date").select(
+    return with_rate(positions, rates_in_force(rates), day="on_date").select(
         *positions.columns,
         to_kopecks(in_roubles(F.col("net_position"), F.col("rate"))).alias("net_rub"),
         F.col("rate").isNotNull().alias("rate_found"),

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import in_roubles, or_zero, to_kopecks
 from saldo.operators.ordered import select_by_running_total
-from saldo.operators.versions import in_force
-from saldo.plans.legs import with_account, with_rate
-from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT_TOTAL, POSTINGS, RATE_VERSIONS, ROUBLES
+from saldo.plans.legs import accounts_in_force, busy_accounts, rates_in_force, with_account, with_rate
+from saldo.schemas import AMOUNT_TOTAL, POSTINGS, ROUBLES
 from saldo.sources.scratch import Scratch
 
 
@@ -20,11 +19,10 @@ def with_rouble_values(
     postings: DataFrame, accounts: DataFrame, rates: DataFrame, *sides: str
 ) -> DataFrame:
     """Add ``credit_rub``, ``debet_rub`` or both: the side's amount at the rate in force."""
-    accounts, rates = in_force(accounts, ACCOUNT_VERSIONS), in_force(rates, RATE_VERSIONS)
+    versions, rates = accounts_in_force(accounts, "currency_rk"), rates_in_force(rates)
+    busy = busy_accounts(postings)
     for side in sides:
-        with_currency = with_account(
-            postings, accounts, key=f"{side}_account_rk", currency_rk=F.col("currency_rk")
-        )
+        with_currency = with_account(postings, versions, key=f"{side}_account_rk", busy=busy)
         value = to_kopecks(in_roubles(F.col(f"{side}_amount"), F.col("rate")))
         postings = with_rate(with_currency, rates).select(
             *postings.columns, value.alias(f"{side}_rub")

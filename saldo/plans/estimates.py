@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import month_start
 from saldo.operators.keyed import join_null_safe, union_all
-from saldo.operators.versions import in_force
-from saldo.plans.legs import posting_legs, with_account
-from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT, DATE, DETAIL_TABLES, Table
+from saldo.operators.skew import frequent_values, merge_group
+from saldo.plans.legs import accounts_in_force, busy_accounts, posting_legs, with_account
+from saldo.schemas import AMOUNT, DATE, DETAIL_TABLES, Table
 from saldo.sources.tables import TableSource
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
@@ -21,12 +21,6 @@ QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # From this size on, an amount with four decimal places has more digits than a double keeps.
 DOUBLE_EXACT_BELOW = 10**11
-# The sketches of all tasks are merged in this many groups before they are merged into one.
-MERGE_GROUPS = 256
-
-
-def _merge_group() -> Column:
-    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
 
 
 def key_cardinality(source: TableSource, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
@@ -39,7 +33,7 @@ def key_cardinality(source: TableSource, tables: Sequence[Table] = DETAIL_TABLES
 
         return (
             source.read(table)
-            .groupBy(_merge_group())
+            .groupBy(merge_group())
             .agg(F.count("*").alias("rows"), *[sketch(name) for name in table.key])
             .agg(
                 F.lit(table.name).alias("table_name"),
@@ -84,30 +78,10 @@ def active_accounts(postings: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> D
     )
 
 
-def busy_accounts(postings: DataFrame, share: float = 0.002) -> DataFrame:
-    """All accounts with ``share`` of the legs or more, and none with less than half of that.
-
-    A frequent-items sketch of n counters is off by at most 3.5/n of all legs. Its size is chosen
-    to keep that below a quarter of ``share``, and the cut lies midway between the two promises.
-    """
-    counters, most_reported = int(16 / share), int(2 / share)
-    merged = f"approx_top_k_combine(sketch, {counters})"
-    return (
-        posting_legs(postings)
-        .groupBy(_merge_group())
-        .agg(
-            F.count("*").alias("legs"),
-            F.expr(f"approx_top_k_accumulate(account_rk, {counters})").alias("sketch"),
-        )
-        # Grouping by a constant gives no row for no postings, where there is nothing to combine.
-        .groupBy(F.lit(True))
-        .agg(
-            F.sum("legs").alias("total_legs"),
-            F.expr(f"approx_top_k_estimate({merged}, {most_reported})").alias("leaders"),
-        )
-        .select(F.inline("leaders").alias("account_rk", "legs_estimate"), "total_legs")
-        .where(F.col("legs_estimate") >= 0.75 * share * F.col("total_legs"))
-    )
+def busiest_accounts(postings: DataFrame, share: float = 0.002) -> DataFrame:
+    """All accounts with ``share`` of the legs or more, and none with less than half of that."""
+    leaders = frequent_values(posting_legs(postings), "account_rk", share)
+    return leaders.toDF("account_rk", "legs_estimate", "total_legs")
 
 
 def amount_quantiles(
@@ -121,9 +95,9 @@ def amount_quantiles(
     amount, group = F.col("debet_amount"), ["month_start", "currency_rk"]
     amounts = with_account(
         postings.where(amount.isNotNull()),
-        in_force(accounts, ACCOUNT_VERSIONS),
+        accounts_in_force(accounts, "currency_rk"),
         key="debet_account_rk",
-        currency_rk=F.col("currency_rk"),
+        busy=busy_accounts(postings),
     ).withColumns({"month_start": month_start("oper_date"), "nearly": amount.cast("double")})
     estimates = (
         amounts.groupBy(group)

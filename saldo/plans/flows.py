@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import month_start
 from saldo.operators import graph
+from saldo.operators.skew import skewed_join
 from saldo.plans.legs import posting_legs
 from saldo.sources.scratch import Scratch
 
@@ -37,7 +38,7 @@ def linked_groups(postings: DataFrame, scratch: Scratch) -> DataFrame:
             F.sum("debits").alias("group_postings"),
         )
     )
-    return members.join(groups, "label").drop("label", "debits")
+    return skewed_join(members, groups, "label", "account_rk").drop("label", "debits")
 
 
 def flow_rank(

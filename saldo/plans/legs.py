@@ -6,12 +6,15 @@ account's currency.
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import or_zero, sum_or_zero
-from saldo.operators.versions import carried_forward, join_versions
-from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT_TOTAL, RATE_VERSIONS
+from saldo.operators.skew import HotKeys
+from saldo.operators.versions import carried_forward, in_force, join_versions
+from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT_TOTAL, POSTINGS, RATE_VERSIONS
 
 # Rates change daily, so their lookup is spread over slots; see ``join_versions``.
 RATE_SLOTS = 64
@@ -60,17 +63,49 @@ def net_debit() -> Column:
     return (or_zero("debet_amount") - or_zero("credit_amount")).cast(AMOUNT_TOTAL)
 
 
+def busy_accounts(postings: DataFrame) -> HotKeys:
+    """The accounts with a large share of the legs, from one pass over the two account columns."""
+    return HotKeys.of(postings, "credit_account_rk", "debet_account_rk")
+
+
+def account_attributes(accounts: DataFrame, *names: str, **derived: Column) -> DataFrame:
+    """The account versions with only the columns that a rule needs."""
+    columns = [column.alias(name) for name, column in derived.items()]
+    return accounts.select(*astuple(ACCOUNT_VERSIONS), *names, *columns)
+
+
+def accounts_in_force(accounts: DataFrame, *names: str, **derived: Column) -> DataFrame:
+    """:func:`account_attributes` with at most one version per account and day."""
+    return in_force(account_attributes(accounts, *names, **derived), ACCOUNT_VERSIONS)
+
+
+def rates_in_force(rates: DataFrame) -> DataFrame:
+    """The rates with at most one version per currency and day."""
+    return in_force(rates.select(*astuple(RATE_VERSIONS), "reduced_cource"), RATE_VERSIONS)
+
+
 def with_account(
     rows: DataFrame,
-    accounts: DataFrame,
+    attributes: DataFrame,
     *,
     key: str = "account_rk",
     day: str = "oper_date",
     how: str = "left",
-    **take: Column,
+    prefix: str = "",
+    busy: HotKeys | None = None,
 ) -> DataFrame:
-    """Add the ``take`` columns of each account version valid on a row's day."""
-    return join_versions(rows, accounts, ACCOUNT_VERSIONS, key=key, day=day, take=take, how=how)
+    """Add the :func:`account_attributes` of each version valid on a row's day, under a ``prefix``.
+
+    Rules that need single postings or legs cannot sum them first. They pass the ``busy`` accounts,
+    whose share of the join is then spread over many tasks.
+    """
+    names = [name for name in attributes.columns if name not in astuple(ACCOUNT_VERSIONS)]
+    if busy:
+        rows, attributes = busy.deal(rows, key, *POSTINGS.key), busy.copy(attributes, "account_rk")
+    take = {prefix + name: F.col(name) for name in names}
+    return join_versions(
+        rows, attributes, ACCOUNT_VERSIONS, key=key, day=day, take=take, how=how, sliced=bool(busy)
+    )
 
 
 def with_rate(

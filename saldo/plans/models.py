@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from saldo.functions.accounts import ASSET_FLAG, is_side_flag, ledger_number
 from saldo.functions.dates import Period
 from saldo.functions.money import in_roubles, or_zero, sum_or_zero, to_kopecks
-from saldo.operators.keyed import union_all
-from saldo.operators.versions import in_force, in_force_on
+from saldo.operators.skew import skewed_join
+from saldo.operators.versions import in_force_on
 from saldo.plans.controls import with_rouble_values
-from saldo.plans.legs import posting_legs, with_rate
-from saldo.schemas import ACCOUNT_VERSIONS, POSTINGS, RATE_VERSIONS
+from saldo.plans.legs import posting_legs, rates_in_force, with_rate
+from saldo.schemas import ACCOUNT_VERSIONS, POSTINGS
 from saldo.session import concurrently
 from saldo.sources.scratch import Scratch
 
@@ -131,7 +131,7 @@ def ledger_debits(
         .join(ledgers, "debet_account_rk")
     )
     return (
-        with_rate(debits, in_force(rates, RATE_VERSIONS))
+        with_rate(debits, rates_in_force(rates))
         .groupBy("num_sc", "oper_date")
         .agg(
             F.sum("postings").alias("postings"),
@@ -257,8 +257,8 @@ def anomaly_scores(
         for part, reason in zip(parts, scores, strict=True)
     ]
     return (
-        valued.join(pairs, ["debet_account_rk", "credit_account_rk"])
-        .join(habits, "debet_account_rk")
+        skewed_join(valued, habits, "debet_account_rk", "credit_account_rk")
+        .join(pairs, ["debet_account_rk", "credit_account_rk"])
         .withColumns({f"{reason}_score": score for reason, score in scores.items()})
         .select(
             *POSTINGS.key,

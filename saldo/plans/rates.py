@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import is_rouble, sum_or_zero
 from saldo.operators.ordered import exact_median
-from saldo.operators.versions import in_force
-from saldo.plans.legs import account_days, last_known_rates, with_account, with_rate
-from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT_TOTAL, RATE_VERSIONS
+from saldo.plans.legs import (
+    account_attributes,
+    account_days,
+    accounts_in_force,
+    busy_accounts,
+    last_known_rates,
+    rates_in_force,
+    with_account,
+    with_rate,
+)
+from saldo.schemas import AMOUNT_TOTAL, RATE_VERSIONS
 from saldo.sources.scratch import Scratch
 
 
 def missing_rate_exposure(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """The foreign-currency legs that no rate covers, per currency and day, with the last rate."""
-    foreign = in_force(accounts, ACCOUNT_VERSIONS).where(~is_rouble("currency_code"))
+    versions = accounts_in_force(accounts, "currency_rk", is_rouble=is_rouble("currency_code"))
     currency_days = (
-        with_account(account_days(postings), foreign, how="inner", currency_rk=F.col("currency_rk"))
+        with_account(account_days(postings), versions.where(~F.col("is_rouble")), how="inner")
         .groupBy("currency_rk", "oper_date")
         .agg(
             F.sum("legs").alias("legs"),
@@ -53,8 +61,9 @@ def rate_jumps(
         .where(F.abs(rate - previous) > previous * F.lit(max_change))
     )
     # Overlapping versions of an account may name the same currency; its legs still count once.
+    versions = account_attributes(accounts, currency=F.col("currency_rk"))
     currency_days = (
-        with_account(account_days(postings), accounts, how="inner", currency=F.col("currency_rk"))
+        with_account(account_days(postings), versions, how="inner")
         .select("account_rk", "oper_date", "currency", "legs", "gross_amount")
         .distinct()
         .groupBy("currency", "oper_date")
@@ -77,15 +86,18 @@ def implied_rates(
     postings: DataFrame, accounts: DataFrame, rates: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """The median rate at which roubles were actually exchanged, beside the published one."""
-    accounts = in_force(accounts, ACCOUNT_VERSIONS)
+    versions = accounts_in_force(
+        accounts, currency=F.col("currency_rk"), is_rouble=is_rouble("currency_code")
+    )
+    busy = busy_accounts(postings)
     deals = postings.where((F.col("credit_amount") > 0) & (F.col("debet_amount") > 0))
-    for side in ("credit", "debet"):
-        take = {f"{side}_currency": F.col("currency_rk"), f"{side}_rub": is_rouble("currency_code")}
-        deals = with_account(deals, accounts, key=f"{side}_account_rk", how="inner", **take)
+    for side in ("credit_", "debet_"):
+        key = f"{side}account_rk"
+        deals = with_account(deals, versions, key=key, how="inner", prefix=side, busy=busy)
 
-    roubles_credited = F.col("credit_rub")
+    roubles_credited = F.col("credit_is_rouble")
     credit, debit = F.col("credit_amount").cast("double"), F.col("debet_amount").cast("double")
-    ratios = deals.where(roubles_credited != F.col("debet_rub")).select(
+    ratios = deals.where(roubles_credited != F.col("debet_is_rouble")).select(
         F.when(roubles_credited, F.col("debet_currency"))
         .otherwise(F.col("credit_currency"))
         .alias("currency_rk"),
@@ -93,7 +105,7 @@ def implied_rates(
         F.when(roubles_credited, credit / debit).otherwise(debit / credit).alias("ratio"),
     )
     medians = exact_median(ratios, ["currency_rk", "oper_date"], "ratio", scratch)
-    return with_rate(medians, in_force(rates, RATE_VERSIONS)).select(
+    return with_rate(medians, rates_in_force(rates)).select(
         "currency_rk",
         "oper_date",
         F.col("value_count").alias("postings"),

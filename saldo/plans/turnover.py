@@ -10,8 +10,18 @@ from pyspark.sql import functions as F
 from saldo.functions.accounts import ledger_number
 from saldo.functions.dates import Period, month_start
 from saldo.functions.money import in_roubles, or_zero, to_kopecks, to_thousands
-from saldo.operators.versions import carried_forward, in_force, in_force_on, valid_during
-from saldo.plans.legs import account_days, last_known_rates, posting_legs, with_account, with_rate
+from saldo.operators.versions import carried_forward, in_force_on, valid_during
+from saldo.plans.legs import (
+    account_attributes,
+    account_days,
+    accounts_in_force,
+    busy_accounts,
+    last_known_rates,
+    posting_legs,
+    rates_in_force,
+    with_account,
+    with_rate,
+)
 from saldo.schemas import (
     ACCOUNT_VERSIONS,
     ACCOUNTS,
@@ -32,7 +42,7 @@ def exact_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     the rate is missing, and once per combination where versions overlap. All legs of an account
     and day share their rates, so their sum is converted instead of each of them.
     """
-    days = with_account(account_days(postings), accounts, currency_rk=F.col("currency_rk"))
+    days = with_account(account_days(postings), account_attributes(accounts, "currency_rk"))
     sides = {"cre_exact": "credit_amount", "deb_exact": "debet_amount"}
     return (
         with_rate(days, rates)
@@ -88,12 +98,8 @@ def turnover_at_last_known_rate(
 
 def legs_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """The terms that the turnover mart adds up: one row per leg, account version and rate."""
-    legs = with_account(
-        posting_legs(postings),
-        accounts,
-        account_from=F.col(ACCOUNT_VERSIONS.start),
-        currency_rk=F.col("currency_rk"),
-    )
+    versions = account_attributes(accounts, "currency_rk", account_from=F.col(ACCOUNT_VERSIONS.start))
+    legs = with_account(posting_legs(postings), versions, busy=busy_accounts(postings))
     return with_rate(legs, rates).select(
         "oper_date",
         F.when(F.col("is_debit"), "debit").otherwise("credit").alias("side"),
@@ -141,19 +147,12 @@ def top_accounts(turnover: DataFrame, accounts: DataFrame, day: date, top: int =
 
 def correspondence_matrix(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Postings and debited roubles per month, debited ledger account and credited one."""
-    accounts = in_force(accounts, ACCOUNT_VERSIONS)
-    credited = with_account(
-        postings, accounts, key="credit_account_rk", credit_num_sc=ledger_number()
-    )
-    both = with_account(
-        credited,
-        accounts,
-        key="debet_account_rk",
-        debit_num_sc=ledger_number(),
-        currency_rk=F.col("currency_rk"),
-    )
+    versions = accounts_in_force(accounts, "currency_rk", num_sc=ledger_number())
+    busy = busy_accounts(postings)
+    for key, prefix in (("credit_account_rk", "credit_"), ("debet_account_rk", "debit_")):
+        postings = with_account(postings, versions, key=key, prefix=prefix, busy=busy)
     return (
-        with_rate(both, in_force(rates, RATE_VERSIONS))
+        with_rate(postings, rates_in_force(rates), key="debit_currency_rk")
         .groupBy(month_start("oper_date").alias("month_start"), "debit_num_sc", "credit_num_sc")
         .agg(
             F.count("*").alias("postings"),

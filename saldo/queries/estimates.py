@@ -21,7 +21,7 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_busy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that carry 0.2% of all legs or more, with estimated counts."""
-    return estimates.busy_accounts(Trial(spark, data_dir).read(POSTINGS))
+    return estimates.busiest_accounts(Trial(spark, data_dir).read(POSTINGS))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

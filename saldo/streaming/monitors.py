@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.functions.dates import month_start, seconds_between, utc_day, utc_hour
-from saldo.operators.keyed import join_null_safe
 from saldo.operators.ordered import with_previous
-from saldo.operators.versions import in_force
+from saldo.operators.skew import skewed_join
 from saldo.plans import load_logs
-from saldo.plans.legs import with_account
+from saldo.plans.legs import accounts_in_force, with_account
 from saldo.schemas import (
-    ACCOUNT_VERSIONS,
     ACCOUNTS,
     AMOUNT,
     AMOUNT_TOTAL,
@@ -133,14 +131,9 @@ def watch_hourly_volume(
             )
             .withColumn("entered_on", utc_day("hour_start"))
         )
+        versions = accounts_in_force((source or warehouse).read(ACCOUNTS), "currency_rk")
         changes = (
-            with_account(
-                account_hours,
-                in_force((source or warehouse).read(ACCOUNTS), ACCOUNT_VERSIONS),
-                key="debet_account_rk",
-                day="entered_on",
-                currency_rk=F.col("currency_rk"),
-            )
+            with_account(account_hours, versions, key="debet_account_rk", day="entered_on")
             .groupBy(*HOURLY_VOLUME.key)
             .agg(*[aggregate(name).alias(name) for name, aggregate in measures.items()])
         )
@@ -206,8 +199,16 @@ def watch_double_entries(
     def handle(batch: MicroBatch) -> None:
         warehouse.replace_partitions(SEEN_POSTINGS, batch.stamp(batch.rows))
         same_days, _ = warehouse.affected_by(SEEN_POSTINGS, batch.rows)
-        twins = join_null_safe(same_days, batch.rows, POSTINGS.columns, "left_semi")
-        alerts = double_entries(twins, within, batch.scratch)
+        likeness = F.xxhash64(*POSTINGS.columns).alias("likeness")
+        earlier_twins = skewed_join(
+            same_days.where(F.col(MICRO_BATCH.name) < batch.number).select("*", likeness),
+            batch.rows.select(likeness).distinct(),
+            "likeness",
+            "posting_id",
+            how="left_semi",
+        )
+        candidates = batch.rows.unionByName(earlier_twins.select(batch.rows.columns))
+        alerts = double_entries(candidates, within, batch.scratch)
         warehouse.upsert(DOUBLE_ENTRIES, batch.scratch.store(alerts))
 
     return follow_feed(warehouse, feed, "double_entries", pace, has_full_key(), handle)
