@@ -235,7 +235,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or store its result if that is a table."""
     args = _parser().parse_args(argv)
-    spark = start_session(single_machine_settings(args.cores) if args.cores else None)
+    settings = single_machine_settings(args.cores) if args.cores else None
+    spark = SparkSession.getActiveSession() or start_session(settings)
     result = args.action(spark, args)
     if isinstance(result, DataFrame):
         if args.output:

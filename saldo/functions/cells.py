@@ -50,27 +50,34 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, "\\A\ufeff", "")
 
 
-def _unquote(cell: Column) -> Column:
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
 def split_cells(line: Column) -> Column:
-    """The unquoted cells of a ``;``-separated line, or null if its quoting is broken."""
+    """The cells of a ``;``-separated line as written, or null if its quoting is broken.
+
+    Callers :func:`unquote` the cells that they take out. Doing it here would need a lambda over
+    the array, which would keep all parsing out of Spark's generated code.
+    """
     written = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_CELL});"), 1)
     return F.when(~line.contains('"'), F.split(line, ";")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(written, _unquote)
+        line.rlike(_WELL_QUOTED_LINE), written
     )
 
 
+def unquote(cell: Column) -> Column:
+    """The text of a cell from :func:`split_cells`: of each quote, only a second one stays."""
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+
+
 def _quote_for_csv(cell: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(cell.contains(",") | cell.contains('"'), quoted).otherwise(cell)
 
 
-def join_with_commas(cells: Column) -> Column:
-    """Cells as one comma-separated line, quoted only where they have to be."""
-    return F.array_join(F.transform(cells, _quote_for_csv), ",")
+def with_commas(line: Column) -> Column:
+    """A ``;``-separated line with commas instead, quoted only where it has to be."""
+    requoted = F.transform(F.transform(split_cells(line), unquote), _quote_for_csv)
+    return F.when(line.contains(",") | line.contains('"'), F.array_join(requoted, ",")).otherwise(
+        F.replace(line, F.lit(";"), F.lit(","))
+    )
 
 
 def parse_cell(cell: Column, kind: DataType) -> Column:

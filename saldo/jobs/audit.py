@@ -7,7 +7,7 @@ jobs write to the log at the same time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.functions.money import sum_or_zero
 from saldo.operators.keyed import join_null_safe, union_all
 from saldo.plans.load_logs import FAILED, FINISH, START
 from saldo.schemas import EVENTS, Table
@@ -40,15 +41,15 @@ class Run:
         self.batch_no = batch_no
         self.run_id = run_id or str(uuid4())
 
-    def event(self, scope: str, action: str, **details: object) -> DataFrame:
-        """One event, with ``details`` for the log's other columns."""
-        row = {"scope": scope, "action_type": action, "batch_no": self.batch_no, **details}
-        return literal_rows(self._warehouse.spark, [row], EVENTS.schema)
+    def events(self, action: str, scope: str, tables: Sequence[Table | None] = (None,)) -> DataFrame:
+        """An event for each of the tables, or one that concerns no table."""
+        shared = {"scope": scope, "action_type": action, "batch_no": self.batch_no}
+        rows = [{**shared, "table_name": table and table.name} for table in tables]
+        return literal_rows(self._warehouse.spark, rows, EVENTS.schema)
 
-    def log(self, *events: DataFrame) -> None:
-        """Stamp the events and append them. A continued run leaves out those it already has."""
-        stamped = union_all([literal_rows(self._warehouse.spark, [], EVENTS.schema), *events])
-        stamped = stamped.withColumns(
+    def log(self, events: DataFrame, *more: DataFrame) -> None:
+        """Stamp :meth:`events` and append them. A continued run leaves out those it already has."""
+        stamped = union_all([events, *more]).withColumns(
             {
                 "run_id": F.lit(self.run_id),
                 "job": F.lit(self.job),
@@ -73,13 +74,14 @@ class Outcome:
 def logged(warehouse: Warehouse, job: str, table: Table) -> Iterator[Outcome]:
     """Log the block as a run of its own: its start, then its finish or failure."""
     run, outcome = Run(warehouse, job), Outcome()
-    run.log(run.event(RUN_SCOPE, START, table_name=table.name))
+    run.log(run.events(START, RUN_SCOPE, [table]))
     try:
         yield outcome
     except Exception:
-        run.log(run.event(RUN_SCOPE, FAILED, table_name=table.name))
+        run.log(run.events(FAILED, RUN_SCOPE, [table]))
         raise
-    run.log(run.event(RUN_SCOPE, FINISH, table_name=table.name, row_count=outcome.row_count))
+    row_count = F.lit(outcome.row_count).cast("bigint")
+    run.log(run.events(FINISH, RUN_SCOPE, [table]).withColumn("row_count", row_count))
 
 
 def unfinished_runs(warehouse: Warehouse, job: str) -> dict[int | None, str]:
@@ -102,6 +104,38 @@ def file_outcomes(warehouse: Warehouse) -> DataFrame:
     return events.where((F.col("scope") == FILE_SCOPE) & (F.col("action_type") != START))
 
 
+def two_table_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events in the layout of ``logs_total`` and ``logs_tables``, for the reports on those.
+
+    Serial ids need a single counter, so the microsecond of an event stands in for its id.
+    """
+    serial, action_date = F.unix_micros("action_time"), F.col("action_time").alias("action_date")
+    of_runs = events.where(F.col("scope") == RUN_SCOPE)
+    starts = of_runs.where(F.col("action_type") == START)
+    tables = events.where(F.col("scope") == TABLE_SCOPE).join(
+        starts.select("run_id", serial.alias("process_log_id")), "run_id"
+    )
+    return (
+        of_runs.select(serial.alias("log_id"), action_date, "action_type"),
+        tables.select("table_name", action_date, "action_type", "process_log_id"),
+    )
+
+
+def load_statistics(warehouse: Warehouse) -> DataFrame:
+    """What the log says each delivery did to each table: files, rows, and lines used or refused."""
+    return (
+        file_outcomes(warehouse)
+        .groupBy("batch_no", "table_name")
+        .agg(
+            F.count_if(F.col("action_type") == FINISH).alias("files_loaded"),
+            F.count_if(F.col("action_type") == FAILED).alias("files_rejected"),
+            sum_or_zero("row_count").alias("rows_applied"),
+            sum_or_zero("lines_used").alias("lines_used"),
+            sum_or_zero("lines_refused").alias("lines_refused"),
+        )
+    )
+
+
 def outcome_events(files: DataFrame) -> DataFrame:
     """The log's account of validated files: a finish with counts, or a failure."""
     accepted = F.col("accepted")

@@ -11,7 +11,7 @@ from saldo.sources.scratch import Scratch
 
 
 def transcode(extracts: str, folder: str, scratch: Scratch) -> DataFrame:
-    """Replace ``folder`` with a comma-separated UTF-8 copy of every extract file.
+    """Fill a new ``folder`` with a comma-separated UTF-8 copy of every extract file.
 
     Returns each line with the ``encoding`` of its file and its ``csv_line``. A line with broken
     quoting has none, and is left empty in the copy.
@@ -22,5 +22,5 @@ def transcode(extracts: str, folder: str, scratch: Scratch) -> DataFrame:
 
 
 def unpack(landing_table: str, folder: str, scratch: Scratch) -> None:
-    """Replace ``folder`` with the files that a landing table holds, byte for byte."""
+    """Fill a new ``folder`` with the files that a landing table holds, byte for byte."""
     write_files(read_extracts(landing_table, scratch), F.col("raw_line"), folder)

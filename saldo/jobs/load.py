@@ -21,7 +21,7 @@ from saldo.functions.money import sum_or_zero
 from saldo.jobs import audit
 from saldo.jobs.audit import FILE_SCOPE, RUN_SCOPE, TABLE_SCOPE, Run
 from saldo.operators.keyed import union_all
-from saldo.plans.extracts import CheckedExtracts, check_extracts, flawed_lines
+from saldo.plans.extracts import CheckedExtracts, bound_by_header, check_extracts, flawed_lines
 from saldo.plans.load_logs import FAILED, FINISH, START
 from saldo.schemas import DETAIL_TABLES, QUARANTINED_LINES, Table, detail_table
 from saldo.session import concurrently
@@ -60,8 +60,8 @@ class _Load:
         in_run = F.lit(True) if run.batch_no is None else F.col("batch_no") == run.batch_no
         files = self.lines.where(in_run).select(*FILE).distinct()
         run.log(
-            run.event(RUN_SCOPE, START),
-            *[run.event(TABLE_SCOPE, START, table_name=table.name) for table in self.tables],
+            run.events(START, RUN_SCOPE),
+            run.events(START, TABLE_SCOPE, self.tables),
             files.withColumns({"scope": F.lit(FILE_SCOPE), "action_type": F.lit(START)}),
         )
 
@@ -73,18 +73,17 @@ class _Load:
                     QUARANTINED_LINES, flawed.withColumn("run_id", F.lit(run.run_id))
                 )
             self._write(checked, run)
-            outcomes = audit.outcome_events(checked.files)
-            run.log(outcomes, run.event(TABLE_SCOPE, FINISH, table_name=table.name))
+            run.log(run.events(FINISH, TABLE_SCOPE, [table]), audit.outcome_events(checked.files))
 
         try:
             concurrently(self.warehouse.spark, load, self.tables)
         except Exception:
-            run.log(run.event(RUN_SCOPE, FAILED))
+            run.log(run.events(FAILED, RUN_SCOPE))
             raise
         rejections = audit.file_outcomes(self.warehouse).where(
             (F.col("run_id") == run.run_id) & (F.col("action_type") == FAILED)
         )
-        run.log(run.event(RUN_SCOPE, FAILED if rejections.count() else FINISH))
+        run.log(run.events(FAILED if rejections.count() else FINISH, RUN_SCOPE))
 
     def _check(self, table: Table) -> CheckedExtracts:
         """The first run validates the files of all batches, so that each is parsed only once."""
@@ -114,6 +113,7 @@ def load_extracts(
     *,
     job: str = "load",
     mode: LoadMode = LoadMode.UPSERT,
+    by_header: bool = False,
     run_per_batch: bool = False,
     resume: bool = False,
     before_write: Callable[[CheckedExtracts], None] | None = None,
@@ -122,8 +122,9 @@ def load_extracts(
     """Validate the extracts at a path and load the accepted files into their tables.
 
     Rejected files change nothing and do not stop the load; the log shows them, and their run, as
-    failed. With ``run_per_batch`` every delivery is a logged run of its own. With ``resume``,
-    files whose outcome is in the log are skipped and an unfinished run is continued.
+    failed. Cells are bound to columns by position, or with ``by_header`` by name. With
+    ``run_per_batch`` every delivery is a logged run of its own. With ``resume``, files whose
+    outcome is in the log are skipped and an unfinished run is continued.
     ``before_write`` and ``after_write`` are called around each table's write, in its thread.
 
     Returns the days that were upserted in each table that is partitioned by day.
@@ -142,6 +143,8 @@ def load_extracts(
             waiting = {row.batch_no for row in lines.select("batch_no").distinct().collect()}
             batches = sorted(waiting | (unfinished.keys() - {None}))
         lines = decode_lines(lines, scratch)
+        if by_header:
+            lines = bound_by_header(lines, tables, scratch)
         load = _Load(warehouse, lines, tables, mode, scratch, before_write, after_write)
         for batch_no in batches:
             load.execute(Run(warehouse, job, batch_no, unfinished.get(batch_no)))
@@ -160,8 +163,17 @@ def run_configured_load(
     jobs = tomllib.loads(Path(config).read_text(encoding="utf-8"))
     if job not in jobs:
         raise ValueError(f"{config} has no job {job!r}; it has {', '.join(jobs)}")
-    table, mode = detail_table(jobs[job]["table"]), LoadMode(jobs[job].get("mode", "upsert"))
-    return load_extracts(warehouse, extracts, [table], job=job, mode=mode, resume=resume)[table]
+    table = detail_table(jobs[job]["table"])
+    days = load_extracts(
+        warehouse,
+        extracts,
+        [table],
+        job=job,
+        mode=LoadMode(jobs[job].get("mode", "upsert")),
+        by_header=jobs[job].get("by_header", False),
+        resume=resume,
+    )
+    return days[table]
 
 
 def load_and_summarise(

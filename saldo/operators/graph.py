@@ -16,6 +16,8 @@ from saldo.operators.keyed import union_all
 from saldo.operators.skew import SLICE, HotKeys, skewed_join
 from saldo.sources.scratch import Scratch
 
+EDGES_PER_PARTITION = 4_000_000
+
 
 class OutEdges:
     """Edges partitioned once by source, so that following them moves only the vertices.
@@ -25,8 +27,11 @@ class OutEdges:
     """
 
     def __init__(self, edges: DataFrame) -> None:
-        partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spark = edges.sparkSession
         self._hubs = HotKeys.of(edges, "src")
+        partitions = max(
+            spark.sparkContext.defaultParallelism, edges.count() // EDGES_PER_PARTITION
+        )
         self._edges = (
             self._hubs.deal(edges, "src", "dst")
             .repartition(partitions, "src", SLICE)
@@ -123,8 +128,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.select(F.col("vertex").alias("label"), F.col("label").alias("final"))
-        labels = skewed_join(earlier, later, "label", "vertex", how="left").select(
-            "vertex", F.coalesce("final", "label").alias("label")
+        relabelled = skewed_join(earlier, later, "label", "vertex", how="left")
+        labels = scratch.store(
+            relabelled.select("vertex", F.coalesce("final", "label").alias("label"))
         )
     return labels
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ MERGE_GROUPS = 256
 MIN_HOT_SHARE = 0.001
 # Slices are smaller than shuffle partitions, so that hashing them evens out.
 SLICES_PER_PARTITION = 16
+# Some tens of megabytes, for rows of a few numbers and short names.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def merge_group() -> Column:
@@ -86,15 +88,27 @@ class HotKeys:
         return lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), self._slices_of(key) - 1)))
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, key: str, *others: str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        on: str | Sequence[str],
+        *others: str,
+        how: str = "inner",
     ) -> DataFrame:
-        """``rows.join(lookup, key, how)``, for any join that only keeps rows of the left side."""
-        dealt = self.deal(rows, key, *others)
-        return dealt.join(self.copy(lookup, key), [key, SLICE], how).drop(SLICE)
+        """An inner, left, semi or anti join in which the first column of ``on`` has these keys."""
+        on = [on] if isinstance(on, str) else list(on)
+        dealt = self.deal(rows, on[0], *others)
+        return dealt.join(self.copy(lookup, on[0]), [*on, SLICE], how).drop(SLICE)
 
 
 def skewed_join(
-    rows: DataFrame, lookup: DataFrame, key: str, *others: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], *others: str, how: str = "inner"
 ) -> DataFrame:
-    """:meth:`HotKeys.join` after measuring ``rows``, which should be stored or cheap to compute."""
-    return HotKeys.of(rows, key).join(rows, lookup, key, *others, how=how)
+    """Join rows in which any key may be hot to a narrow lookup. Both should be stored or cheap.
+
+    A lookup that is counted and found small is broadcast. Any other gets a :meth:`HotKeys.join`.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
+    return HotKeys.of(rows, on[0]).join(rows, lookup, on, *others, how=how)

@@ -9,7 +9,7 @@ without flaws is *sound*.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +20,7 @@ from saldo.functions import cells
 from saldo.functions.money import sum_or_zero
 from saldo.operators.keyed import last_per_key, union_all
 from saldo.schemas import DATE, DETAIL_TABLES, Repeats, Table
-from saldo.sources.extracts import FILE, FILE_ORDER
+from saldo.sources.extracts import FILE, FILE_ORDER, join_files
 from saldo.sources.scratch import Scratch
 from saldo.sources.tables import literal_rows
 
@@ -40,27 +40,30 @@ def is_data_line() -> Column:
     return ~is_header() & (F.length("raw_line") > 0)
 
 
-def all_cells() -> Column:
-    """A line's cells, row number included, or null if its quoting is broken."""
+def _unmarked_text() -> Column:
     text = F.col("text")
-    return cells.split_cells(
-        F.when(is_header(), cells.without_byte_order_mark(text)).otherwise(text)
-    )
+    return F.when(is_header(), cells.without_byte_order_mark(text)).otherwise(text)
 
 
-def _per_table(value_of: Callable[[Table], object]) -> Column:
+def per_table(values: Mapping[Table, object]) -> Column:
     """A constant that depends on the line's target."""
-    pairs = [F.lit(part) for table in DETAIL_TABLES for part in (table.name, value_of(table))]
+    pairs = [F.lit(part) for table, value in values.items() for part in (table.name, value)]
     return F.create_map(*pairs)[F.col("table_name")]
 
 
-def with_cells(lines: DataFrame, width: Column | None = None) -> DataFrame:
-    """Add ``cells``: one text per column of the target, or null if the line does not have that."""
-    if width is None:
-        width = _per_table(lambda table: len(table.fields))
+def with_cells(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
+    """Add ``cells``: one written cell per column of the target, or null if the line lacks that.
+
+    Lines from :func:`bound_by_header` give theirs in the order that the header calls for.
+    """
     found = F.col("cells")
+    if "layout" in lines.columns:
+        cell_count, wanted = F.col("header_size"), F.transform("layout", lambda at: found[at])
+    else:
+        width = per_table({table: len(table.fields) for table in tables})
+        cell_count, wanted = width + 1, F.slice(found, 2, width)
     return lines.withColumn("cells", cells.split_cells(F.col("text"))).withColumn(
-        "cells", F.when(F.size(found) == width + 1, F.slice(found, 2, width))
+        "cells", F.when(F.size(found) == cell_count, wanted)
     )
 
 
@@ -70,22 +73,24 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     ``flaw`` names the first one found. Headers and empty lines stay, with ``is_data`` false, so
     that a file without rows is still seen.
     """
-    split = with_cells(lines.where(F.col("table_name") == table.name), F.lit(len(table.fields)))
-    texts = {field: F.col("cells")[index] for index, field in enumerate(table.fields)}
+    texts = {field: f"{field.name}_text" for field in table.fields}
     flaws = [
-        F.concat(cells.field_flaw(text, F.col(field.name), field), F.lit(f" in {field.name}"))
-        for field, text in texts.items()
+        F.concat(cells.field_flaw(F.col(text), F.col(f.name), f), F.lit(f" in {f.name}"))
+        for f, text in texts.items()
     ]
     first_flaw = F.when(F.isnull("cells"), cells.CELL_COUNT).otherwise(F.coalesce(*flaws))
-    return split.withColumns(
-        {field.name: cells.parse_cell(text, field.type) for field, text in texts.items()}
-    ).select(
-        *FILE,
-        "line_no",
-        "text",
-        is_data_line().alias("is_data"),
-        F.when(is_data_line(), first_flaw).alias("flaw"),
-        *table.columns,
+    return (
+        with_cells(lines.where(F.col("table_name") == table.name), [table])
+        .withColumns({t: cells.unquote(F.col("cells")[i]) for i, t in enumerate(texts.values())})
+        .withColumns({f.name: cells.parse_cell(F.col(text), f.type) for f, text in texts.items()})
+        .select(
+            *FILE,
+            "line_no",
+            "text",
+            is_data_line().alias("is_data"),
+            F.when(is_data_line(), first_flaw).alias("flaw"),
+            *table.columns,
+        )
     )
 
 
@@ -178,7 +183,7 @@ def check_extracts(
             sum_or_zero("flawed_lines").alias("flawed_lines"),
         )
     )
-    rows = keyed.where(has_key).join(files.where("accepted"), list(FILE), "left_semi")
+    rows = join_files(keyed.where(has_key), files.where("accepted"), "left_semi")
     return CheckedExtracts(table, files, rows)
 
 
@@ -201,6 +206,7 @@ def change_history(checked: CheckedExtracts, stored: DataFrame) -> DataFrame:
     """What each accepted row does when the files are applied in order to the ``stored`` rows.
 
     ``old`` and ``new`` are structs of the columns outside the key; ``old`` is null on an insert.
+    A key occurs at most once per file, which bounds its window.
     """
     table = checked.table
     values = F.struct(*[field.name for field in table.values])
@@ -262,8 +268,8 @@ def key_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def declared_columns(spark: SparkSession) -> DataFrame:
-    """The declarations of the detail tables' 54 columns, by table and position from 0."""
+def declared_columns(spark: SparkSession, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
+    """The tables' column declarations by position from 0: a few dozen rows, whatever the data."""
     columns = literal_rows(
         spark,
         (
@@ -275,7 +281,7 @@ def declared_columns(spark: SparkSession) -> DataFrame:
                 "required": field.required,
                 "max_length": field.max_length,
             }
-            for table in DETAIL_TABLES
+            for table in tables
             for position, field in enumerate(table.fields)
         ),
         "table_name string, position int, column_name string, column_type string, "
@@ -284,6 +290,18 @@ def declared_columns(spark: SparkSession) -> DataFrame:
     return F.broadcast(columns)
 
 
+def single_cells(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
+    """Each cell of each data line as ``position`` and ``cell_text``.
+
+    A line without the right cells gives one row, in which both are null.
+    """
+    return (
+        with_cells(lines.where(is_data_line()), tables)
+        .select(*FILE, "line_no", F.posexplode_outer("cells").alias("position", "cell_text"))
+        .withColumn("cell_text", cells.unquote(F.col("cell_text")))
+    )
+
+
 def _if_typed(kind: DataType, value: Column) -> Column:
     return F.when(F.col("column_type") == kind.simpleString(), value)
 
@@ -298,8 +316,7 @@ def _flawed_cells(lines: DataFrame) -> DataFrame:
         cells.cell_flaw(text, F.when(readable, text), F.col("required"), F.col("max_length"))
     )
     return (
-        with_cells(lines.where(is_data_line()))
-        .select(*FILE, "line_no", F.posexplode_outer("cells").alias("position", "cell_text"))
+        single_cells(lines)
         .join(declared_columns(lines.sparkSession), ["table_name", "position"], "left")
         .withColumn("flaw", flaw)
         .where(F.col("flaw").isNotNull())
@@ -340,21 +357,43 @@ def _column_name(header_cell: Column) -> Column:
     return F.translate(F.trim(header_cell), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
     """Each file's ``found`` header cells, none if it has no readable header, and ``expected``."""
-    found = F.coalesce(all_cells(), F.array())
+    written = F.coalesce(cells.split_cells(_unmarked_text()), F.array())
     return (
-        lines.groupBy(*FILE)
-        .agg(F.get(F.collect_set(F.when(is_header(), F.col("text"))), 0).alias("text"))
-        .withColumn("line_no", F.lit(0))
+        lines.select(*FILE)
+        .distinct()
+        .join(lines.where(is_header()), list(FILE), "left")
         .select(
             *FILE,
-            F.filter(found, lambda _, index: index > 0).alias("found"),
-            _per_table(lambda table: table.columns).alias("expected"),
+            F.transform(F.filter(written, lambda _, at: at > 0), cells.unquote).alias("found"),
+            per_table({table: table.columns for table in tables}).alias("expected"),
         )
     )
 
 
+def bound_by_header(lines: DataFrame, tables: Sequence[Table], scratch: Scratch) -> DataFrame:
+    """The lines, to be read by the names in their file's header and not by position.
+
+    Columns may then come in any order, and extra ones are ignored. If a header lacks a column of
+    the target or names one twice, no line of its file has the right cells.
+    """
+    names = F.col("names")
+
+    def place(column: Column) -> Column:
+        only_once = F.size(names) - F.size(F.array_remove(names, column)) == 1
+        return F.when(only_once, F.array_position(names, column).cast("int"))
+
+    layout = F.transform("expected", place)
+    layouts = (
+        _headers(lines, tables)
+        .withColumn("names", F.transform("found", _column_name))
+        .where(F.forall(layout, F.isnotnull))
+        .select(*FILE, layout.alias("layout"), (F.size(names) + 1).alias("header_size"))
+    )
+    return join_files(lines, scratch.store(layouts), "left")
+
+
 def header_drift(lines: DataFrame) -> DataFrame:
     """The positions at which a file's header does not name the column that is loaded from there."""
     name = _column_name(F.col("found_name"))
@@ -391,5 +430,5 @@ def preview(lines: DataFrame, line_count: int = 5) -> DataFrame:
 def comma_separated(lines: DataFrame) -> DataFrame:
     """Each line with any bytes as a ``csv_line``, which is null if its quoting is broken."""
     return lines.where(F.length("raw_line") > 0).select(
-        *FILE, "line_no", "encoding", cells.join_with_commas(all_cells()).alias("csv_line")
+        *FILE, "line_no", "encoding", cells.with_commas(_unmarked_text()).alias("csv_line")
     )

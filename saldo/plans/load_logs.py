@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import month_start, seconds_between, utc_day
 from saldo.operators.ordered import exact_median
+from saldo.operators.skew import HotKeys
 from saldo.schemas import DETAIL_TABLES
 from saldo.sources.scratch import Scratch
 
@@ -97,10 +98,11 @@ def run_status(
         .groupBy("log_id")
         .agg(F.min("action_date").alias("started_at"))
     )
+    finishes = events.where(F.col("table_name").isNotNull())
     took = seconds_between("started_at", "action_date")
     finished = (
-        events.where(F.col("table_name").isNotNull())
-        .join(runs, "log_id")
+        HotKeys.of(finishes, "log_id")
+        .join(finishes, runs, "log_id", "table_name", "action_date")
         .where(took >= 0)
         .groupBy("log_id", "table_name")
         .agg(F.min(took).alias("seconds"))

@@ -24,6 +24,8 @@ from saldo.sources.scratch import Scratch
 SEED = 101
 # The last days of a month, on which closing entries add to the usual volume.
 MONTH_END_DAYS = 2
+# The mean's part in a forecast level, so that a ledger account that moves rarely does not get 0.
+MEAN_WEIGHT = 0.05
 # An account's usual amount starts from the bank's, which weighs as much as this many postings.
 PRIOR_POSTINGS = 3
 
@@ -159,7 +161,7 @@ def turnover_forecast(debits: DataFrame, month: Period, scratch: Scratch) -> Dat
     """A month of :func:`ledger_debits` beside what earlier days let one expect.
 
     A ledger account is expected to keep its share of the bank's postings. Its roubles follow the
-    same weekly rhythm, at its median level for working days or for weekends: a few huge payments
+    same weekly rhythm, near its median level for working days or weekends: a few huge payments
     dominate a mean, and a forecast built on it would be too high on almost every day.
     """
     debits = scratch.store(debits.where(F.col("oper_date") <= month.last))
@@ -177,8 +179,9 @@ def turnover_forecast(debits: DataFrame, month: Period, scratch: Scratch) -> Dat
     past_level = F.when(
         F.col("oper_date") < month.first, F.try_divide(or_zero("roubles"), F.col("usual"))
     )
+    median, mean = F.median(past_level).over(like_days), F.avg(past_level).over(like_days)
     return (
-        days.withColumn("level", F.median(past_level).over(like_days))
+        days.withColumn("level", median + MEAN_WEIGHT * (mean - median))
         .where(month.contains("oper_date"))
         .select(
             "num_sc",

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from saldo.functions import cells
 from saldo.functions.money import sum_or_zero
-from saldo.plans.extracts import declared_columns, is_data_line, with_cells
-from saldo.schemas import DATE, Table
+from saldo.plans.extracts import declared_columns, is_data_line, per_table, single_cells, with_cells
+from saldo.schemas import DATE, DETAIL_TABLES, Table
 
 _WHOLE_ROW = -1
 _CELL_KINDS = ("empty", "na", "integer", "decimal", "date", "text")
@@ -22,23 +22,21 @@ def profile_keys(lines: DataFrame, candidate_keys: Mapping[Table, Sequence[str]]
     Cells are compared as text. The whole row is treated as one more column, so a single scan and
     one large shuffle count both.
     """
-    positions = F.create_map(
-        *[
-            F.lit(part)
-            for table, key in candidate_keys.items()
-            for part in (table.name, [_WHOLE_ROW, *map(table.columns.index, key)])
-        ]
+    tables = list(candidate_keys)
+    positions = per_table(
+        {table: [_WHOLE_ROW, *map(table.columns.index, candidate_keys[table])] for table in tables}
     )
 
     def unless_missing(cell: Column) -> Column:
-        return F.when(~cell.isin("", *cells.MISSING_WORDS), cell)
+        text = cells.unquote(cell)
+        return F.when(~text.isin("", *cells.MISSING_WORDS), text)
 
     position, value = F.col("position"), F.col("value")
     is_row = position == _WHOLE_ROW
     counts = (
-        with_cells(lines.where(is_data_line()))
+        with_cells(lines.where(is_data_line()), tables)
         .withColumn("cells", F.transform("cells", unless_missing))
-        .select("table_name", "cells", F.explode(positions[F.col("table_name")]).alias("position"))
+        .select("table_name", "cells", F.explode(positions).alias("position"))
         .groupBy(
             "table_name",
             position,
@@ -64,7 +62,7 @@ def profile_keys(lines: DataFrame, candidate_keys: Mapping[Table, Sequence[str]]
                 "skipped_lines": of_whole_rows(F.col("unfilled")),
             }
         )
-        .join(declared_columns(lines.sparkSession), ["table_name", "position"])
+        .join(declared_columns(lines.sparkSession, tables), ["table_name", "position"])
         .select(
             "table_name",
             F.col("column_name").alias("key_column"),
@@ -76,9 +74,9 @@ def profile_keys(lines: DataFrame, candidate_keys: Mapping[Table, Sequence[str]]
     )
 
 
-def profile_columns(lines: DataFrame) -> DataFrame:
+def profile_columns(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
     """Each column's width, its cells counted by what they look like, and the type they suggest."""
-    text = F.trim("cell")
+    text = F.trim("cell_text")
     kind = (
         F.when(text == "", "empty")
         .when(text.isin(*cells.MISSING_WORDS), "na")
@@ -90,10 +88,9 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     integers, decimals, dates, texts = (F.col(f"{name}_cells") for name in _CELL_KINDS[2:])
     filled = integers + decimals + dates + texts
     return (
-        with_cells(lines.where(is_data_line()))
-        .select("table_name", F.posexplode_outer("cells").alias("position", "cell"))
+        single_cells(lines, tables)
         .groupBy("table_name", "position", kind.alias("kind"))
-        .agg(F.count("*").alias("cells"), F.max(F.length("cell")).alias("longest"))
+        .agg(F.count("*").alias("cells"), F.max(F.length("cell_text")).alias("longest"))
         .groupBy("table_name", "position")
         .agg(
             F.max("longest").alias("longest"),
@@ -102,7 +99,7 @@ def profile_columns(lines: DataFrame) -> DataFrame:
                 for name in _CELL_KINDS
             ],
         )
-        .join(declared_columns(lines.sparkSession), ["table_name", "position"])
+        .join(declared_columns(lines.sparkSession, tables), ["table_name", "position"])
         .select(
             "table_name",
             "column_name",

@@ -1,6 +1,6 @@
 """The discipline queries in DuckDB's SQL."""
 
-DISCIPLINE_LOOKUP = """
+DISCIPLINE_LOOKUP_TSV = """
 SELECT row_id, nullif(discipline, '') AS discipline, nullif(season, '') AS season FROM disciplines
 """
 

@@ -1,6 +1,13 @@
 """The exchange queries in DuckDB's SQL. A faithful hand-over returns what went in."""
 
-POSTING_CONTROL_TOTALS = """
+from saldo.queries.form101_sql import FORM101_REPORT
+from saldo.queries.turnover_sql import ACCOUNT_TURNOVER_BACKFILL
+
+FORM101_EXPORT_CSV = FORM101_REPORT
+
+TURNOVER_DATABASE_EXCHANGE = ACCOUNT_TURNOVER_BACKFILL
+
+POSTINGS_CSV_EXCHANGE = """
 SELECT oper_date, count(*) AS row_count, sum(credit_amount)::DECIMAL(29,4) AS credit_total,
        sum(debet_amount)::DECIMAL(29,4) AS debet_total,
        count(*) FILTER (credit_amount IS NULL) + count(*) FILTER (debet_amount IS NULL)

@@ -78,8 +78,29 @@ def _flaw(cell: str, field: Field) -> str:
     )
 
 
-def parsed_lines(table: Table) -> str:
+def _in_header_order(table: Table) -> str:
+    """:func:`split_lines` with each line's cells rearranged as its file's header says."""
+    return f"""(
+WITH lines AS (FROM {split_lines(repr(table.name))}), headers AS (
+    SELECT {FILE}, list_transform(cells[2:], lambda c: {_folded("c")}) AS names
+    FROM lines WHERE line_no = 0
+)
+SELECT {FILE}, line_no, is_data, CASE
+    WHEN len(cells) = len(names) + 1
+        AND list_sort(list_filter(names, lambda n: n IN {table.columns})) = {sorted(table.columns)}
+    THEN cells[:1] || list_transform({table.columns}, lambda n: cells[list_position(names, n) + 1])
+END AS cells
+FROM lines LEFT JOIN headers USING ({FILE})
+)"""
+
+
+def _folded(name: str) -> str:
+    return f"translate(trim({name}, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def parsed_lines(table: Table, by_header: bool = False) -> str:
     """A table's data lines with its typed columns, and the list of their ``flaws``."""
+    lines = _in_header_order(table) if by_header else split_lines(repr(table.name))
     cells = {field: f"cells[{index}]" for index, field in enumerate(table.fields, 2)}
     values = ", ".join(f"{_value(cell, field)} AS {field.name}" for field, cell in cells.items())
     judged = ", ".join(
@@ -92,11 +113,11 @@ SELECT *, CASE WHEN len(cells) = {len(cells) + 1}
     THEN list_filter([{judged}], lambda cell: cell.flaw IS NOT NULL)
     ELSE [{{column_name: NULL, column_type: NULL, flaw: 'cell_count', cell_text: NULL}}]
 END AS flaws
-FROM (SELECT {FILE}, line_no, cells, {values} FROM {split_lines(repr(table.name))} WHERE is_data)
+FROM (SELECT {FILE}, line_no, cells, {values} FROM {lines} WHERE is_data)
 """
 
 
-def rejected_files(table: Table) -> str:
+def rejected_files(table: Table, by_header: bool = False) -> str:
     """A table's files with a flawed line or a key that cleaning leaves repeated."""
     rows = {
         Repeats.SUM: "1",
@@ -104,22 +125,22 @@ def rejected_files(table: Table) -> str:
         Repeats.REJECT: "count(*)",
     }[table.repeats]
     return f"""
-SELECT DISTINCT {FILE} FROM ({parsed_lines(table)})
+SELECT DISTINCT {FILE} FROM ({parsed_lines(table, by_header)})
 GROUP BY {FILE}, {", ".join(table.key)} HAVING max(len(flaws)) > 0 OR {rows} > 1
 """
 
 
-def accepted_rows(table: Table, whole_files: bool = True) -> str:
+def accepted_rows(table: Table, whole_files: bool = True, by_header: bool = False) -> str:
     """One cleaned row per accepted file and key."""
     merge = "sum" if table.repeats is Repeats.SUM else "max"
     values = ", ".join(
         f"{merge}({field.name})::{field.type.simpleString()} AS {field.name}"
         for field in table.values
     )
-    not_rejected = f"ANTI JOIN ({rejected_files(table)}) USING ({FILE})" if whole_files else ""
+    not_rejected = f"ANTI JOIN ({rejected_files(table, by_header)}) USING ({FILE})"
     return f"""
 SELECT {FILE}, {", ".join(table.key)}, {values}, min(line_no) AS line_no, count(*) AS line_count
-FROM ({parsed_lines(table)}) {not_rejected}
+FROM ({parsed_lines(table, by_header)}) {not_rejected if whole_files else ""}
 WHERE len(flaws) = 0 GROUP BY ALL
 """
 
@@ -190,9 +211,7 @@ WITH expected AS (
            unnest(cells[2:]) AS found_name
     FROM {split_lines()} WHERE line_no = 0
 ), compared AS (
-    SELECT *, translate(
-        trim(found_name, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}'
-    ) AS folded
+    SELECT *, {_folded("found_name")} AS folded
     FROM expected FULL JOIN found USING ({FILE}, position)
 )
 SELECT {FILE}, position, expected_name, found_name,

@@ -45,6 +45,11 @@ def load_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, "balances", BALANCES)
 
 
+def load_balances_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance table after a load that believes each file's header about its column order."""
+    return _loaded(spark, data_dir, "balances_by_header", BALANCES)
+
+
 def load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting table after its own logged load, which sums each file's lines by key."""
     return _loaded(spark, data_dir, "postings", POSTINGS)
@@ -108,6 +113,14 @@ def load_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extracts into a new warehouse, and sum up its log per delivery and table."""
+    trial = Trial(spark, data_dir)
+    warehouse = trial.warehouse(*DETAIL_TABLES)
+    load_extracts(warehouse, trial.extracts)
+    return audit.load_statistics(warehouse)
+
+
 class _PowerCut(BaseException):
     """Ends a load as a killed process would: no handler gets to log anything."""
 

@@ -1,6 +1,6 @@
 """The load queries in DuckDB's SQL."""
 
-from saldo.queries.extracts_sql import FILE, accepted_rows, rejected_files
+from saldo.queries.extracts_sql import FILE, accepted_rows, parsed_lines, rejected_files
 from saldo.schemas import (
     ACCOUNTS,
     BALANCES,
@@ -22,15 +22,15 @@ QUALIFY row_number() OVER (
 """
 
 
-def merged(table: Table, whole_files: bool = True) -> str:
+def merged(table: Table, **rules: bool) -> str:
     """A detail table after its accepted rows, with the file that each came from."""
-    incoming = accepted_rows(table, whole_files)
+    incoming = accepted_rows(table, **rules)
     return _last_per_key(table, f"SELECT * FROM {table.name} UNION ALL BY NAME ({incoming})")
 
 
-def loaded(table: Table) -> str:
+def loaded(table: Table, **rules: bool) -> str:
     """A detail table after its accepted extracts."""
-    return f"SELECT {', '.join(table.columns)} FROM ({merged(table)})"
+    return f"SELECT {', '.join(table.columns)} FROM ({merged(table, **rules)})"
 
 
 def _files(table: Table) -> str:
@@ -42,6 +42,7 @@ LEFT JOIN (SELECT *, true AS refused FROM ({rejected_files(table)})) USING ({FIL
 
 
 LOAD_BALANCES = loaded(BALANCES)
+LOAD_BALANCES_BY_HEADER = loaded(BALANCES, by_header=True)
 LOAD_POSTINGS = loaded(POSTINGS)
 LOAD_ACCOUNTS = loaded(ACCOUNTS)
 LOAD_CURRENCIES = loaded(CURRENCIES)
@@ -72,6 +73,8 @@ SELECT '{table.name}' AS table_name,
     for table in DETAIL_TABLES
 )
 
+LOAD_EXTRACT_FOLDER = LOAD_DETAIL_LAYER
+
 LOAD_RESUME_AFTER_STOP = " UNION ALL ".join(
     f"""(
 WITH applied AS ({accepted_rows(table)}), lasting AS ({_last_per_key(table, "FROM applied")})
@@ -85,6 +88,22 @@ LEFT JOIN (SELECT {FILE}, count(*) AS n FROM lasting GROUP BY ALL) c USING ({FIL
     for table in DETAIL_TABLES
 )
 
+LOAD_STATISTICS = " UNION ALL ".join(
+    f"""
+SELECT batch_no, table_name, count(*) FILTER (accepted) AS files_loaded,
+       count(*) FILTER (NOT accepted) AS files_rejected,
+       coalesce(sum(key_count) FILTER (accepted), 0)::BIGINT AS rows_applied,
+       coalesce(sum(line_count) FILTER (accepted), 0)::BIGINT AS lines_used,
+       coalesce(sum(line_count) FILTER (NOT accepted), 0)::BIGINT AS lines_refused
+FROM ({_files(table)}) LEFT JOIN (
+    SELECT {FILE}, count(*) AS line_count, count(DISTINCT ({", ".join(table.key)})) AS key_count
+    FROM ({parsed_lines(table)}) GROUP BY ALL
+) USING ({FILE})
+GROUP BY ALL
+"""
+    for table in DETAIL_TABLES
+)
+
 WAREHOUSE_CREATE_RESET_DROP = " UNION ALL ".join(
     f"""
 SELECT stage, '{table.name}' AS table_name, stage <> 'dropped' AS table_exists,

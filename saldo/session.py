@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes building wide plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more than the 100 generated classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds code to the session, and isolation slows the loading of generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -26,18 +26,22 @@ _UNUSED_NULL_SPELLING = "\ufdd0null\ufdd1"
 
 
 def write_delimited(
-    rows: DataFrame, folder: str, *, separator: str = ",", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    *,
+    separator: str = ",",
+    partition_by: Sequence[str] = (),
+    mode: str = "errorifexists",
 ) -> None:
-    """Replace ``folder`` with the rows, in as many files as there are tasks."""
+    """Write the rows into a folder, in as many files as there are tasks."""
     plain_decimals = {
         field.name: F.col(field.name).try_cast("string")
         for field in rows.schema
         if isinstance(field.dataType, DecimalType)
     }
-    writer = rows.withColumns(plain_decimals).write.option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).csv(
+    rows.withColumns(plain_decimals).write.partitionBy(*partition_by).csv(
         folder,
-        mode="overwrite",
+        mode=mode,
         sep=separator,
         header=True,
         escape='"',
@@ -53,9 +57,8 @@ def write_single_part(
     row_count = rows.count()
     if row_count > MAX_SINGLE_FILE_ROWS:
         raise ValueError(f"{row_count} rows are too many for one file; use write_delimited")
-    write_delimited(
-        rows.repartition(1).sortWithinPartitions(*order_by), folder, separator=separator
-    )
+    in_order = rows.repartition(1).sortWithinPartitions(*order_by)
+    write_delimited(in_order, folder, separator=separator, mode="overwrite")
     return row_count
 
 
@@ -81,14 +84,19 @@ def _checked_value(field: Field) -> Column:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, table: Table, *, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    *,
+    separator: str = ",",
+    missing_words: Sequence[str] = (),
 ) -> DataFrame:
     """Read a file, or all files under a folder, with the table's columns and types.
 
     The job that uses the rows fails on a wrong header, a wrong number of cells or a cell that
     breaks its column's declaration. Cells are parsed here because Spark's typed reader would take
-    ``1,5`` for fifteen. Files of a table with text columns are read one per task, since a line
-    break may lie inside a cell.
+    ``1,5`` for fifteen. ``missing_words`` are further spellings of null. Files of a table with
+    text columns are read one per task, since a line break may lie inside a cell.
     """
     text = spark.read.csv(
         path,
@@ -98,9 +106,13 @@ def read_delimited(
         enforceSchema=False,
         mode="FAILFAST",
         escape='"',
+        # Left at its default, the NUL character, this would swallow NULs in quoted text.
+        charToEscapeQuoteEscaping='"',
         unescapedQuoteHandling="RAISE_ERROR",
         nullValue=_UNUSED_NULL_SPELLING,
         multiLine=any(isinstance(field.type, StringType) for field in table.fields),
         recursiveFileLookup=True,
     )
+    if missing_words:
+        text = text.replace(dict.fromkeys(missing_words))
     return text.select([_checked_value(field) for field in table.fields])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.cells import CP866, UTF8, decode
+from saldo.operators.skew import skewed_join
 from saldo.schemas import DETAIL_TABLES, EXTRACT_LINES, Table
 from saldo.sources.scratch import Scratch
 
@@ -84,12 +85,17 @@ def number_lines(located: DataFrame, scratch: Scratch) -> DataFrame:
         .select("path", "split", *FILE, offset.alias("offset"))
     )
     return (
-        counted.join(scratch.store(splits), ["path", "split"])
+        skewed_join(counted, scratch.store(splits), ["path", "split"], "serial")
         .withColumn("line_no", F.col("serial") + F.col("offset"))
         .select(EXTRACT_LINES.columns)
     )
 
 
+def join_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Join rows with a ``line_no`` to stored facts about their files, one of which may be huge."""
+    return skewed_join(rows, files, ["file_id", "batch_no", "table_name"], "line_no", how=how)
+
+
 def decode_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Add each line's ``encoding`` and its ``text``.
 
@@ -102,7 +108,7 @@ def decode_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
         .distinct()
     )
     return (
-        lines.join(scratch.store(legacy_files), list(FILE), "left")
+        join_files(lines, scratch.store(legacy_files), "left")
         .withColumn("encoding", F.coalesce("encoding", F.lit(UTF8)))
         .withColumn("text", decode(F.col("raw_line"), F.col("encoding")))
     )
@@ -114,18 +120,24 @@ def read_decoded(path: str, scratch: Scratch, tables: Sequence[Table] = DETAIL_T
 
 
 def write_files(lines: DataFrame, content: Column, folder: str) -> None:
-    """Replace ``folder`` with one ``<batch>-<file id>-<table>.csv`` per file of ``lines``.
+    """Fill a new ``folder`` with one ``<batch>-<file id>-<table>.csv`` per file of ``lines``.
 
     Each is a folder of parts holding ``content``, text or bytes, in line order. Sorting by range
-    lets many tasks write one large file.
+    lets many tasks write one large file. A file without a header gets an empty one, so that its
+    first row is not taken for it.
     """
-    name = F.concat(F.concat_ws("-", *FILE), F.lit(".csv"))
+    missing_headers = (
+        lines.groupBy(*FILE)
+        .agg(F.bool_or(F.col("line_no") == 0).alias("has_header"))
+        .where("NOT has_header")
+        .select(*FILE, F.lit(0).alias("line_no"), F.lit("").alias("value"))
+    )
     (
-        lines.select(name.alias("file"), "line_no", content.cast("string").alias("value"))
+        lines.select(*FILE, "line_no", content.cast("string").alias("value"))
+        .unionByName(missing_headers)
+        .withColumn("file", F.concat(F.concat_ws("-", *FILE), F.lit(".csv")))
         .orderBy("file", "line_no")
         .select("file", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("file")
+        .write.partitionBy("file")
         .text(folder)
     )

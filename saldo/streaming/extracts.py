@@ -42,7 +42,8 @@ def watch_extracts(
     """Validate and upsert a detail table's extract files as they appear, each whole, at a path.
 
     Every row remembers its file and gives way only to one that is later in file order. So neither
-    the order of arrival nor a repeated micro-batch changes the outcome.
+    the order of arrival nor a repeated micro-batch changes the outcome. In a landing table, all
+    lines of an extract must come within one micro-batch, as they do if they share a Parquet file.
     """
     spark, target = warehouse.spark, watched(table)
     warehouse.create([target, REJECTED_FILES])

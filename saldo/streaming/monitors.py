@@ -220,7 +220,7 @@ def watch_loads(
     """Keep :data:`LOAD_STATUS` current from the two load logs.
 
     A table's finish may arrive before its run's start, so all milestones are kept, and each
-    micro-batch judges anew just the runs that it has news of.
+    micro-batch judges anew the range of runs that it has news of.
     """
     warehouse.create([LOAD_MILESTONES, LOAD_STATUS])
     milestones = load_logs.milestones(
@@ -232,11 +232,7 @@ def watch_loads(
         warehouse.replace_partitions(LOAD_MILESTONES, batch.stamp(batch.rows.distinct()))
         # Run ids grow with time, so their range lets the scan skip the files of old runs.
         first, last = batch.rows.agg(F.min("log_id"), F.max("log_id")).first()
-        known = (
-            warehouse.read(LOAD_MILESTONES)
-            .where(F.col("log_id").between(first, last))
-            .join(batch.rows.select("log_id").distinct(), "log_id", "left_semi")
-        )
-        warehouse.upsert(LOAD_STATUS, batch.scratch.store(load_logs.run_status(known)))
+        in_range = warehouse.read(LOAD_MILESTONES).where(F.col("log_id").between(first, last))
+        warehouse.upsert(LOAD_STATUS, batch.scratch.store(load_logs.run_status(in_range)))
 
     return follow(milestones, warehouse, "load_status", pace, handle)

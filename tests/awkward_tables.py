@@ -16,6 +16,16 @@ from saldo import schemas
 from saldo.schemas import Table
 from tests.support import typed, write_table
 
+INPUT_TABLES = (
+    *schemas.DETAIL_TABLES,
+    schemas.EXTRACT_LINES,
+    schemas.POSTING_FEED,
+    schemas.RUN_LOG,
+    schemas.TABLE_LOG,
+    schemas.ATHLETES,
+    schemas.DISCIPLINES,
+)
+
 DAYS = [
     "2017-12-30",
     "2017-12-31",
@@ -39,7 +49,7 @@ SIDES = ["A", "A", "A", "P", "P", "А", "a", " ", ""]
 CHAPTERS = ["А", "А", "Б", "", None, '"', ",", " "]
 SPELLINGS = ["golf", "Golf", "GOLF", " golf ", "épée", "ÉPÉE", "Бег", 'a;"b"', "a\nb", " ", "", None]
 SPOILT_CELLS = [
-    *["", " ", "NA", " NaN", "x", "+1", "1e3", "5.", ".5", "1,5", "1 000", "1 000,25", "7.00"],
+    *["", " ", "NA", " NaN", "x", "+1", "1e3", "5.", ".5", "1,5", "1 000", "1\u00a0000,25", "7.00"],
     *["١٢", "9" * 19, "9" * 40, "0" * 50 + "7", "1.00005", "999999999999999.99995", "-0", "\t1"],
     *["31.02.2018", "9/1/2018", "9-1-2018", "2018/01/09", "2018-01-09 00:00:00", "9.1.18"],
     *['"', '"1"x', '1"', '"a;b"', '""', '" 1 "', "ю" * 200, '"' + 'a""' * 3000 + '"'],
@@ -121,7 +131,7 @@ class _Bank:
         encoding = self.pick(["utf-8", "cp866"])
         raw = [";".join(cells).encode(encoding, "replace") for cells in lines] + [b""]
         if encoding == "utf-8" and self.one_in(2):
-            raw[0] = "﻿".encode() + raw[0]
+            raw[0] = "\ufeff".encode() + raw[0]
         return list(enumerate(raw))[self.one_in(8) :]
 
     def extract_lines(self) -> list[tuple]:
@@ -160,7 +170,7 @@ class _Bank:
         ]
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> None:
+def write_awkward_tables(folder: Path, seed: int = 3) -> None:
     """Fill a folder with all the tables that the queries read."""
     bank = _Bank(seed)
     attempts = dict(zip(schemas.DETAIL_TABLES, (200, 700, 120, 16, 50, 16), strict=True))

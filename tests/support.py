@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +18,12 @@ from pyspark.sql.types import DateType, DecimalType, StructType, TimestampType
 
 from saldo.schemas import Table
 
+# Makes Spark treat small test tables as it would large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 _FROM_SHORTHAND = {
     DateType: date.fromisoformat,
     DecimalType: Decimal,
@@ -96,6 +103,25 @@ def assert_same(found: pa.Table, expected: pa.Table) -> None:
         ), f"{row} is not {wanted}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def data_files(folder: str | Path) -> dict[str, bytes]:
+    """The content of every data file under a local folder, by path."""
+    paths = Path(str(folder).removeprefix("file:")).rglob("[!._]*")
+    return {str(path): path.read_bytes() for path in paths if path.is_file()}
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it stood when the result had been computed."""
     result.collect()
