@@ -6,8 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from saldo.schemas import AMOUNT, ROUBLES
+from saldo.schemas import AMOUNT, AMOUNT_TOTAL, RATE, ROUBLES
 
 # Numeric currency codes of the rouble, after and before its redenomination.
 ROUBLE_CODES = ("643", "810")
@@ -19,7 +20,7 @@ def is_rouble(code: str) -> Column:
 
 
 def times_rate(amount: Column, rate: Column) -> Column:
-    """An amount, or a sum of amounts, times a rate with all twelve decimal places.
+    """An amount, or one account's sum of amounts, times a rate with all twelve decimal places.
 
     Spark keeps only six places when a sum's wider type is multiplied, so the sum is narrowed
     first. One of 10^15 or more does not fit and fails the job, as it would in the marts.
@@ -27,6 +28,12 @@ def times_rate(amount: Column, rate: Column) -> Column:
     return amount.cast(AMOUNT) * rate
 
 
+def total_times_rate(total: Column, rate: Column) -> Column:
+    """:func:`times_rate` for a sum over many accounts, which in a weak currency may pass 10^15."""
+    wide = total.cast(AMOUNT_TOTAL) * rate.cast(DecimalType(RATE.scale, RATE.scale))
+    return F.when(F.abs(rate) < 1, wide).otherwise(times_rate(total, rate))
+
+
 def in_roubles(amount: Column, rate: Column) -> Column:
     """The rouble value of an amount; without a rate it is taken at face value."""
     return times_rate(amount, F.coalesce(rate, F.lit(1)))

@@ -41,7 +41,9 @@ class Run:
         self.batch_no = batch_no
         self.run_id = run_id or str(uuid4())
 
-    def events(self, action: str, scope: str, tables: Sequence[Table | None] = (None,)) -> DataFrame:
+    def events(
+        self, action: str, scope: str, tables: Sequence[Table | None] = (None,)
+    ) -> DataFrame:
         """An event for each of the tables, or one that concerns no table."""
         shared = {"scope": scope, "action_type": action, "batch_no": self.batch_no}
         rows = [{**shared, "table_name": table and table.name} for table in tables]

@@ -1,4 +1,4 @@
-"""Finding the keys that hold a large share of the rows, and spreading their joins over many tasks."""
+"""Finding the keys that hold a large share of the rows, and spreading their joins over tasks."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ class HotKeys:
         return F.when(hashed.isin(*self.slices), F.expr(f"map({by_hash})")[hashed]).otherwise(1)
 
     def deal(self, rows: DataFrame, key: str, *others: str) -> DataFrame:
-        """Give each row of the large side a slice, by the ``others`` columns that tell them apart."""
+        """Give each row of the large side a slice, by ``others`` columns that tell rows apart."""
         return rows.withColumn(SLICE, F.pmod(F.hash(*others), self._slices_of(key)))
 
     def copy(self, lookup: DataFrame, key: str) -> DataFrame:
@@ -101,6 +101,15 @@ class HotKeys:
         return dealt.join(self.copy(lookup, on[0]), [*on, SLICE], how).drop(SLICE)
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    return lookup.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a cheap, narrow lookup for broadcast after counting it; leave a large one to Spark."""
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
 def skewed_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], *others: str, how: str = "inner"
 ) -> DataFrame:
@@ -109,6 +118,6 @@ def skewed_join(
     A lookup that is counted and found small is broadcast. Any other gets a :meth:`HotKeys.join`.
     """
     on = [on] if isinstance(on, str) else list(on)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     return HotKeys.of(rows, on[0]).join(rows, lookup, on, *others, how=how)

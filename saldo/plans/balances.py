@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from saldo.functions.accounts import ASSET, LIABILITY, balance_change, ledger_number, side_code
 from saldo.functions.dates import Period
 from saldo.functions.money import (
-    in_roubles,
     is_rouble,
     or_zero,
     sum_or_zero,
     times_rate,
     to_kopecks,
+    total_times_rate,
 )
 from saldo.operators.keyed import union_all
 from saldo.operators.versions import in_force_on, valid_during, valid_on
@@ -251,9 +251,10 @@ def currency_position(balances: DataFrame, accounts: DataFrame, rates: DataFrame
         )
         .withColumn("net_position", (F.col("assets") - F.col("liabilities")).cast(AMOUNT_TOTAL))
     )
+    net_rub = total_times_rate(F.col("net_position"), F.coalesce("rate", F.lit(1)))
     return with_rate(positions, rates_in_force(rates), day="on_date").select(
         *positions.columns,
-        to_kopecks(in_roubles(F.col("net_position"), F.col("rate"))).alias("net_rub"),
+        to_kopecks(net_rub).alias("net_rub"),
         F.col("rate").isNotNull().alias("rate_found"),
     )
 

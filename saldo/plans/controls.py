@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import in_roubles, or_zero, to_kopecks
 from saldo.operators.ordered import select_by_running_total
-from saldo.plans.legs import accounts_in_force, busy_accounts, rates_in_force, with_account, with_rate
+from saldo.operators.skew import broadcast_if_small
+from saldo.plans.legs import (
+    accounts_in_force,
+    busy_accounts,
+    rates_in_force,
+    with_account,
+    with_rate,
+)
 from saldo.schemas import AMOUNT_TOTAL, POSTINGS, ROUBLES
 from saldo.sources.scratch import Scratch
 
@@ -50,11 +57,12 @@ def unbalanced_postings(
     )
 
 
-def reversed_postings(postings: DataFrame, within_days: int = 7) -> DataFrame:
+def reversed_postings(postings: DataFrame, scratch: Scratch, within_days: int = 7) -> DataFrame:
     """The postings followed by their mirror image, legs swapped, 1 to ``within_days`` days later.
 
     With the legs put in account order, a posting and its mirrors fall in one window. The table's
-    key allows that window two rows a day at most, so no self-join is needed.
+    key allows that window two rows a day at most, so no pairs are formed. Reversals are rare, so
+    a shuffle of bare hashes first picks the few windows that have rows in both directions.
     """
     credit = F.struct(F.col("credit_account_rk").alias("key"), F.col("credit_amount").alias("sum"))
     debit = F.struct(F.col("debet_account_rk").alias("key"), F.col("debet_amount").alias("sum"))
@@ -67,7 +75,8 @@ def reversed_postings(postings: DataFrame, within_days: int = 7) -> DataFrame:
         up, down = (aggregate(F.when(way, F.col("oper_date"))) for way in (upward, ~upward))
         return F.when(upward, down.over(days_after)).otherwise(up.over(days_after))
 
-    return (
+    pair = F.xxhash64("low_leg", "high_leg")
+    oriented = (
         postings.where(F.col("credit_account_rk") != F.col("debet_account_rk"))
         .where((F.col("credit_amount") != 0) & (F.col("debet_amount") != 0))
         .withColumns(
@@ -77,6 +86,15 @@ def reversed_postings(postings: DataFrame, within_days: int = 7) -> DataFrame:
                 "day": F.unix_date("oper_date"),
             }
         )
+    )
+    two_way = (
+        oriented.groupBy(pair.alias("pair"))
+        .agg((F.min(upward) < F.max(upward)).alias("both_ways"))
+        .where("both_ways")
+    )
+    candidates = broadcast_if_small(scratch.store(two_way))
+    return (
+        oriented.join(candidates, pair == F.col("pair"), "left_semi")
         .select(
             *POSTINGS.columns,
             over_mirrors(F.min).alias("reversed_on"),
@@ -89,7 +107,7 @@ def reversed_postings(postings: DataFrame, within_days: int = 7) -> DataFrame:
 def debit_spikes(
     postings: DataFrame, history_days: int = 30, min_active_days: int = 5, factor: int = 5
 ) -> DataFrame:
-    """The days on which an account's debits exceed ``factor`` times its recent active days' mean."""
+    """The days with debits above ``factor`` times the mean of the account's recent active days."""
     recent = Window.partitionBy("account_rk").orderBy("day").rangeBetween(-history_days, -1)
     amount, prior_days = F.col("day_amount"), F.col("prior_days")
     return (

@@ -40,7 +40,7 @@ def key_cardinality(source: TableSource, tables: Sequence[Table] = DETAIL_TABLES
                 F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
                 *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in table.key],
             )
-            .unpivot(["table_name", "row_count"], list(table.key), "key_column", "distinct_estimate")
+            .unpivot(["table_name", "row_count"], table.key, "key_column", "distinct_estimate")
         )
 
     return union_all(sketched(table) for table in tables).select(

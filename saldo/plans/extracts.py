@@ -190,16 +190,16 @@ def check_extracts(
 def flawed_lines(lines: DataFrame, table: Table) -> DataFrame:
     """A table's flawed data lines, each with its first flaw as the ``reason``."""
     return parse_lines(lines, table).select(
-        *FILE, "line_no", F.col("text").alias("line_text"), _unless_null("flaw", "reason")
+        *FILE, "line_no", F.col("text").alias("line_text"), _where_filled("flaw", "reason")
     )
 
 
-def _unless_null(value: Column | str, name: str) -> Column:
-    """A column that drops the rows in which it is null.
+def _where_filled(text: Column | str, name: str) -> Column:
+    """A text column that drops the rows in which it is null or empty.
 
     A filter would be pushed below the parsing and repeat it once for every cell that it looks at.
     """
-    return F.explode(F.array_compact(F.array(value))).alias(name)
+    return F.explode(F.array_remove(F.array(F.coalesce(text, F.lit(""))), "")).alias(name)
 
 
 def change_history(checked: CheckedExtracts, stored: DataFrame) -> DataFrame:
@@ -241,7 +241,7 @@ def key_conflicts(lines: DataFrame) -> DataFrame:
             "line_no",
             F.lit(table.repeats.name).alias("rule"),
             F.array(*[F.col(field.name).cast("string") for field in table.values]).alias("row"),
-            _unless_null(F.when(_is_sound(), key), "key"),
+            _where_filled(F.when(_is_sound(), key), "key"),
         )
 
     rule = F.col("rule")
@@ -307,7 +307,7 @@ def _if_typed(kind: DataType, value: Column) -> Column:
 
 
 def _flawed_cells(lines: DataFrame) -> DataFrame:
-    """One row per flaw. Cells of all tables are judged in one scan, by their declared type."""
+    """Those :func:`single_cells` that have a ``flaw``, for all tables in one scan."""
     text = F.col("cell_text")
     readable = F.coalesce(
         *[_if_typed(kind, cells.parse_cell(text, kind).isNotNull()) for kind in _CELL_TYPES]
@@ -318,16 +318,14 @@ def _flawed_cells(lines: DataFrame) -> DataFrame:
     return (
         single_cells(lines)
         .join(declared_columns(lines.sparkSession), ["table_name", "position"], "left")
-        .withColumn("flaw", flaw)
-        .where(F.col("flaw").isNotNull())
+        .select("*", _where_filled(flaw, "flaw"))
     )
 
 
 def constraint_violations(lines: DataFrame) -> DataFrame:
     """Every flaw of every data line, with the cell at fault unless it concerns the whole line."""
-    return _flawed_cells(lines).select(
-        "file_id", "line_no", "column_name", "table_name", "flaw", "cell_text"
-    )
+    flawed = _flawed_cells(lines)
+    return flawed.select("file_id", "line_no", "column_name", "table_name", "flaw", "cell_text")
 
 
 def repaired_values(lines: DataFrame) -> DataFrame:

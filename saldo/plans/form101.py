@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import FIRST_ORDER_DIGITS, balance_change, ledger_number, side_code
 from saldo.functions.dates import Period, month_start
-from saldo.functions.money import is_rouble, or_zero, sum_or_zero, times_rate, to_thousands
+from saldo.functions.money import is_rouble, or_zero, sum_or_zero, to_thousands, total_times_rate
 from saldo.operators.keyed import union_all
+from saldo.operators.skew import broadcast_if_small
 from saldo.operators.versions import in_force, open_ended, valid_during, valid_on
 from saldo.plans.turnover import turnover_during
 from saldo.schemas import (
@@ -42,7 +44,7 @@ from saldo.sources.tables import Overlay, TableSource
 LINE = ("chapter", "num_sc", "a_p")
 
 # Control figures may differ by this many roubles.
-CONTROL_TOLERANCE = "0.01"
+CONTROL_TOLERANCE = Decimal("0.01")
 
 
 def report_months(run_dates: Sequence[date]) -> list[Period]:
@@ -101,11 +103,10 @@ def _account_months(
     )
 
 
-def _reported_accounts(
+def _account_figures(
     source: TableSource, turnover: DataFrame, run_dates: Sequence[date]
 ) -> DataFrame:
-    """One row per month and combination of valid account, currency, ledger and rate versions."""
-    months = report_months(run_dates)
+    """Each account version valid on a run date, with the account's figures for that month."""
     accounts = _versions_by_month(source, ACCOUNTS, run_dates).select(
         "date_from",
         "account_rk",
@@ -113,29 +114,39 @@ def _reported_accounts(
         ledger_number().alias("num_sc"),
         side_code().alias("a_p"),
     )
-    currencies = _versions_by_month(source, CURRENCIES, run_dates).select(
-        "date_from", "currency_rk", is_rouble("currency_code").alias("is_rouble")
-    )
-    chart = _versions_by_month(source, CHART, run_dates).select(
-        "date_from", F.col("ledger_account").cast("string").alias("num_sc"), "chapter"
-    )
-    rates = _versions_by_month(source, RATES, run_dates).select(
-        "date_from", "currency_rk", F.col("reduced_cource").alias("rate")
-    )
-    figures = _account_months(source.read(BALANCES), turnover, months)
+    figures = _account_months(source.read(BALANCES), turnover, report_months(run_dates))
+    return accounts.join(figures, ["account_rk", "date_from"], "left")
+
+
+def _lookups(source: TableSource, run_dates: Sequence[date]) -> list[DataFrame]:
+    """The currency, ledger and rate versions that are valid on each run date."""
+    columns = {
+        CURRENCIES: ("currency_rk", is_rouble("currency_code").alias("is_rouble")),
+        CHART: (F.col("ledger_account").cast("string").alias("num_sc"), "chapter"),
+        RATES: ("currency_rk", F.col("reduced_cource").alias("rate")),
+    }
+    return [
+        _versions_by_month(source, table, run_dates).select("date_from", *wanted)
+        for table, wanted in columns.items()
+    ]
+
+
+def _combinations(
+    figures: DataFrame, currencies: DataFrame, chart: DataFrame, rates: DataFrame
+) -> DataFrame:
+    """The figures once per combination of versions, with the ``opening`` in roubles.
+
+    Unlike turnover, a foreign opening balance without a rate is unknown, not face value.
+    """
+    rate = F.when(F.col("is_rouble"), 1).otherwise(F.col("rate"))
     return (
-        accounts.join(figures, ["account_rk", "date_from"], "left")
-        .join(currencies, ["date_from", "currency_rk"])
+        figures.join(currencies, ["date_from", "currency_rk"])
         .join(chart, ["date_from", "num_sc"])
         .join(rates, ["date_from", "currency_rk"], "left")
+        .withColumn("opening", total_times_rate(F.col("opening"), rate))
     )
 
 
-def _opening_in_roubles(opening: Column) -> Column:
-    """Unlike turnover, a foreign opening balance without a rate is unknown, not face value."""
-    return times_rate(opening, F.when(F.col("is_rouble"), 1).otherwise(F.col("rate")))
-
-
 def _sums_by_currency(figure: str, term: Column) -> list[Column]:
     """An account whose currency has no code is in neither part, but in the total."""
     parts = {
@@ -170,11 +181,18 @@ def trial_balance(
     opening = F.col("opening")
     if repeat_opening:
         opening *= F.greatest("active_days", F.lit(1))
+    # Most accounts share one currency, so they are summed before anything is looked up by it.
+    totals = (
+        _account_figures(source, turnover, run_dates)
+        .withColumn("opening", opening)
+        .groupBy("date_from", "num_sc", "a_p", "currency_rk")
+        .agg(*[F.sum(name).alias(name) for name in ("opening", "deb_amt_rub", "cre_amt_rub")])
+    )
     return (
-        _reported_accounts(source, turnover, run_dates)
+        _combinations(totals, *_lookups(source, run_dates))
         .groupBy("date_from", *LINE)
         .agg(
-            *_sums_by_currency("bal_in", _opening_in_roubles(opening)),
+            *_sums_by_currency("bal_in", F.col("opening")),
             *_sums_by_currency("turn_deb", or_zero("deb_amt_rub")),
             *_sums_by_currency("turn_cre", or_zero("cre_amt_rub")),
         )
@@ -192,13 +210,13 @@ def trial_balance(
 
 def account_detail(source: TableSource, turnover: DataFrame, run_date: date) -> DataFrame:
     """The accounts behind each report line. ``combinations`` above 1 shows overlapping versions."""
-    opening = _opening_in_roubles(F.col("opening"))
+    lookups = map(broadcast_if_small, _lookups(source, [run_date]))
     return (
-        _reported_accounts(source, turnover, [run_date])
+        _combinations(_account_figures(source, turnover, [run_date]), *lookups)
         .groupBy(*LINE, "account_rk")
         .agg(
             F.count("*").alias("combinations"),
-            F.sum(opening).cast(ROUBLES).alias("bal_in_total"),
+            F.sum("opening").cast(ROUBLES).alias("bal_in_total"),
             sum_or_zero("deb_amt_rub").cast(ROUBLES).alias("turn_deb_total"),
             sum_or_zero("cre_amt_rub").cast(ROUBLES).alias("turn_cre_total"),
             or_zero(F.max("active_days")).alias("active_days"),
@@ -220,8 +238,8 @@ def excluded_turnover(source: TableSource, turnover: DataFrame, run_date: date)
     standing = (
         source.read(ACCOUNTS)
         .withColumn("num_sc", ledger_number())
-        .join(currencies, "currency_rk", "left")
-        .join(chart, "num_sc", "left")
+        .join(broadcast_if_small(currencies), "currency_rk", "left")
+        .join(broadcast_if_small(chart), "num_sc", "left")
         .groupBy("account_rk")
         .agg(
             F.when(F.bool_or(is_reported), "reported")
@@ -309,7 +327,7 @@ def failed_controls(reports: DataFrame, run_dates: Sequence[date]) -> DataFrame:
         .where((F.col("check_name") != "carry_over") | F.col("date_from").isin(follow_ups))
         .where(
             (reported.isNull() != expected.isNull())
-            | (F.abs(reported - expected) > F.lit(CONTROL_TOLERANCE).cast(ROUBLES))
+            | (F.abs(reported - expected) > F.lit(CONTROL_TOLERANCE))
         )
     )
 

@@ -1,4 +1,4 @@
-"""Reports on the two-table load log: ``logs_total`` for runs and ``logs_tables`` for their tables."""
+"""Reports on the two load logs: ``logs_total`` for runs and ``logs_tables`` for their tables."""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ from saldo.functions.accounts import is_side_flag, ledger_number
 from saldo.functions.money import is_rouble
 from saldo.operators.constraints import constraint_violations, orphans
 from saldo.operators.keyed import union_all
+from saldo.operators.skew import broadcast_if_small
 from saldo.operators.versions import (
     in_force,
     in_force_on,
@@ -87,8 +88,8 @@ def account_mismatches(
     return (
         in_force_on(accounts, ACCOUNT_VERSIONS, day)
         .withColumn("num_sc", ledger_number())
-        .join(listed, "currency_rk", "left")
-        .join(charted, "num_sc", "left")
+        .join(broadcast_if_small(listed), "currency_rk", "left")
+        .join(broadcast_if_small(charted), "num_sc", "left")
         .withColumns(problems)
         .unpivot(["account_rk", "account_number"], list(problems), "problem", "applies")
         .where("applies")

@@ -51,7 +51,7 @@ def rate_jumps(
     rates: DataFrame,
     max_change: Decimal = Decimal("0.2"),
 ) -> DataFrame:
-    """The rates that move by more than ``max_change`` of the one before, and the legs they value."""
+    """The rates that move by over ``max_change`` of the one before, and the legs they value."""
     rate, previous = F.col("rate"), F.col("previous_rate")
     history = Window.partitionBy("currency_rk").orderBy(RATE_VERSIONS.start)
     jumps = (

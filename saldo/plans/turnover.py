@@ -98,7 +98,7 @@ def turnover_at_last_known_rate(
 
 def legs_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """The terms that the turnover mart adds up: one row per leg, account version and rate."""
-    versions = account_attributes(accounts, "currency_rk", account_from=F.col(ACCOUNT_VERSIONS.start))
+    versions = account_attributes(accounts, "currency_rk", account_from=F.col("data_actual_date"))
     legs = with_account(posting_legs(postings), versions, busy=busy_accounts(postings))
     return with_rate(legs, rates).select(
         "oper_date",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from saldo.jobs import exchange
 from saldo.plans.turnover import turnover_during
 from saldo.queries.form101 import warehouse_with_report
 from saldo.queries.trial import MONTH, Trial
-from saldo.schemas import FORM101, POSTINGS, TURNOVER
+from saldo.schemas import EVENTS, FORM101, FORM101_COPY, POSTINGS, TURNOVER
 from saldo.sources.database import Database, in_process_database
 from saldo.sources.delimited import read_delimited
 from saldo.sources.tables import Overlay
@@ -30,6 +31,15 @@ def form101_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_delimited(spark, path, FORM101)
 
 
+def report_transfer_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export January's report, import the file, and return what the log says of both transfers."""
+    trial = Trial(spark, data_dir)
+    warehouse, path = warehouse_with_report(trial), trial.scratch.path("form101.csv")
+    exchange.export_report(warehouse, path)
+    exchange.import_csv(warehouse.create([FORM101_COPY]), path, FORM101_COPY)
+    return warehouse.read(EVENTS).select("job", "table_name", "action_type", "row_count")
+
+
 def postings_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all postings by month, import them, and give daily control totals of the copy."""
     trial = Trial(spark, data_dir)
@@ -63,11 +73,11 @@ def turnover_database_exchange(
     Without a ``database``, the session setting ``spark.saldo.jdbc.url`` names one. Without that
     either, an in-process database stands in, which only a single-machine session can reach.
     """
-    if database is None:
-        url = spark.conf.get(DATABASE_URL_SETTING, None)
-        database = Database(spark, url) if url else in_process_database(spark)
+    if database is None and (url := spark.conf.get(DATABASE_URL_SETTING, None)):
+        database = Database(spark, url)
     trial = Trial(spark, data_dir)
     warehouse = trial.warehouse()
     source = Overlay(trial, {TURNOVER: turnover_during(trial, MONTH)})
-    exchange.send_to_database(warehouse, TURNOVER, database, source=source)
-    return exchange.fetch_from_database(warehouse, TURNOVER, database, trial.scratch)
+    with nullcontext(database) if database else in_process_database(spark) as target:
+        exchange.send_to_database(warehouse, TURNOVER, target, source=source)
+        return exchange.fetch_from_database(warehouse, TURNOVER, target, trial.scratch)

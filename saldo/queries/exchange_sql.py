@@ -5,6 +5,15 @@ from saldo.queries.turnover_sql import ACCOUNT_TURNOVER_BACKFILL
 
 FORM101_EXPORT_CSV = FORM101_REPORT
 
+REPORT_TRANSFER_LOG = f"""
+SELECT *, CASE WHEN action_type = 'finish' THEN (SELECT count(*) FROM ({FORM101_REPORT})) END
+    AS row_count
+FROM (VALUES
+    ('export_csv', 'dm_f101_round_f', 'start'), ('export_csv', 'dm_f101_round_f', 'finish'),
+    ('import_csv', 'dm_f101_round_f_v2', 'start'), ('import_csv', 'dm_f101_round_f_v2', 'finish')
+) events(job, table_name, action_type)
+"""
+
 TURNOVER_DATABASE_EXCHANGE = ACCOUNT_TURNOVER_BACKFILL
 
 POSTINGS_CSV_EXCHANGE = """

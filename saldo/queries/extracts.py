@@ -61,7 +61,7 @@ def transcode_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each accepted balance line inserts, changes or repeats a row, and the value before."""
+    """Whether each accepted balance line inserts, changes or repeats a row, and its old value."""
     trial = Trial(spark, data_dir)
     lines = read_decoded(trial.extracts, trial.scratch, [BALANCES])
     checked = extracts.check_extracts(lines, BALANCES, trial.scratch)

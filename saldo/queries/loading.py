@@ -30,7 +30,6 @@ from saldo.schemas import (
 from saldo.session import concurrently
 from saldo.sources.extracts import FILE, read_extracts
 from saldo.sources.tables import literal_rows
-from saldo.sources.warehouse import Warehouse
 
 
 def _loaded(spark: SparkSession, data_dir: str, job: str, table: Table) -> DataFrame:

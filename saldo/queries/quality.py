@@ -59,7 +59,8 @@ def unbalanced_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings undone within a week, which inflate turnover and change no balance."""
-    return controls.reversed_postings(Trial(spark, data_dir).read(POSTINGS))
+    trial = Trial(spark, data_dir)
+    return controls.reversed_postings(trial.read(POSTINGS), trial.scratch)
 
 
 def turnover_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 from datetime import date
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from saldo.functions.dates import Period
 from saldo.schemas import EVENTS, EXTRACT_LINES, Table, detail_table
@@ -22,6 +23,13 @@ QUARTER_RUN_DATES = (date(2018, 1, 1), date(2018, 2, 1), date(2018, 3, 1))
 QUARTER_END = date(2018, 3, 31)
 
 
+def _unregister(spark: SparkSession, prefix: str) -> None:
+    """Take a trial's namespaces out of a lasting metastore, if the session is still there."""
+    if SparkSession.getActiveSession():
+        for namespace in spark.catalog.listDatabases(f"{prefix}*"):
+            spark.sql(f"DROP DATABASE {namespace.name} CASCADE")
+
+
 class Trial(ParquetFolder):
     """A folder of input tables, with a place to write that lasts as long as the application."""
 
@@ -42,6 +50,8 @@ class Trial(ParquetFolder):
     def empty_warehouse(self) -> Warehouse:
         """A warehouse of its own in which nothing has been created yet."""
         prefix = f"trial_{uuid4().hex[:12]}_"
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_unregister, self.spark, prefix)
         return Warehouse(self.spark, self.scratch.path(f"{prefix}warehouse"), prefix)
 
     def warehouse(self, *tables: Table) -> Warehouse:

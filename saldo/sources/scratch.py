@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo.session import is_single_machine
 from saldo.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_single_machine(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 

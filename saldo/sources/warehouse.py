@@ -208,7 +208,7 @@ class Warehouse:
         return self.spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").isEmpty()
 
     def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored columns, regrouped so that files come out near Spark's advisory size.
+        """The stored columns, regrouped so that not every task writes to every partition.
 
         Rebalancing splits a large partition over many tasks and joins small ones.
         """
@@ -218,7 +218,7 @@ class Warehouse:
             for field in table.bookkeeping
         ]
         typed = rows.select(*table.columns, *bookkeeping).to(table.schema)
-        return typed.hint("rebalance", *table.partition_by)
+        return typed.hint("rebalance", *table.partition_by) if table.partition_by else typed
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         data_columns = [name for name in table.schema.names if name not in table.partition_by]

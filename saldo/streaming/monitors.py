@@ -199,16 +199,16 @@ def watch_double_entries(
     def handle(batch: MicroBatch) -> None:
         warehouse.replace_partitions(SEEN_POSTINGS, batch.stamp(batch.rows))
         same_days, _ = warehouse.affected_by(SEEN_POSTINGS, batch.rows)
-        likeness = F.xxhash64(*POSTINGS.columns).alias("likeness")
-        earlier_twins = skewed_join(
-            same_days.where(F.col(MICRO_BATCH.name) < batch.number).select("*", likeness),
-            batch.rows.select(likeness).distinct(),
-            "likeness",
-            "posting_id",
-            how="left_semi",
+        hashed = same_days.withColumn("likeness", F.xxhash64(*POSTINGS.columns))
+        repeated = (
+            hashed.groupBy("likeness")
+            .agg(((F.count("*") > 1) & (F.max(MICRO_BATCH.name) == batch.number)).alias("grew"))
+            .where("grew")
+        )
+        twins = skewed_join(
+            hashed, batch.scratch.store(repeated), "likeness", "posting_id", how="left_semi"
         )
-        candidates = batch.rows.unionByName(earlier_twins.select(batch.rows.columns))
-        alerts = double_entries(candidates, within, batch.scratch)
+        alerts = double_entries(twins, within, batch.scratch)
         warehouse.upsert(DOUBLE_ENTRIES, batch.scratch.store(alerts))
 
     return follow_feed(warehouse, feed, "double_entries", pace, has_full_key(), handle)

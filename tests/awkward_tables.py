@@ -38,16 +38,19 @@ DAYS = [
 STARTS = ["1900-01-01", "2017-06-01", "2017-06-02", *DAYS]
 ENDS = ["2050-12-31", "9999-12-31"] * 4 + DAYS
 SNAPSHOT_DAYS = ["2017-11-30", "2017-12-31", "2017-12-31", "2018-01-15", "2018-01-31", "2018-02-28"]
-AMOUNTS = [None, "0", "0.0001", "0.005", "-0.005", "50", "-50", "149.996", "100", "100", "98765.4321"]
+AMOUNTS = [None, *"0 0.0001 0.005 -0.005 50 -50 149.996 100 100 98765.4321".split()]
 RATE_VALUES = [None, "0", "-2", "0.00000001", "0.33333333", "1", "1.2", "57.12345678", "60"]
 ACCOUNT_KEYS = [-(2**63), -1, 0, *range(1, 25), 2**63 - 1]
 CURRENCY_KEYS = [1, 1, 2, 3, 4, 5, 6]
 CODES = ["643", "810", "840", "017", "", "NA"]
 LEDGERS = [30110, 30111, 30220, 40702, 301]
-NUMBERS = [*[f"{ledger}{'0' * 15}" for ledger in (30110, 30111, 30220, 40702, 99999)], "301", "", "я"]
+NUMBERS = [*[f"{ledger}{'0' * 15}" for ledger in (*LEDGERS[:4], 99999)], "301", "", "я"]
 SIDES = ["A", "A", "A", "P", "P", "А", "a", " ", ""]
 CHAPTERS = ["А", "А", "Б", "", None, '"', ",", " "]
-SPELLINGS = ["golf", "Golf", "GOLF", " golf ", "épée", "ÉPÉE", "Бег", 'a;"b"', "a\nb", " ", "", None]
+SPELLINGS = [
+    *["golf", "Golf", "GOLF", " golf ", "épée", "ÉPÉE", "Бег"],
+    *['a;"b"', "a\nb", " ", "", None],
+]
 SPOILT_CELLS = [
     *["", " ", "NA", " NaN", "x", "+1", "1e3", "5.", ".5", "1,5", "1 000", "1\u00a0000,25", "7.00"],
     *["١٢", "9" * 19, "9" * 40, "0" * 50 + "7", "1.00005", "999999999999999.99995", "-0", "\t1"],
@@ -159,7 +162,10 @@ class _Bank:
 
     def run_log(self) -> list[tuple]:
         actions = ["start", "start", "start", "finish", "Start", None]
-        return [(i, None if self.one_in(8) else self.instant(), self.pick(actions)) for i in range(9)]
+        return [
+            (log_id, None if self.one_in(8) else self.instant(), self.pick(actions))
+            for log_id in range(9)
+        ]
 
     def table_log(self) -> list[tuple]:
         names = [None, "", *(table.name for table in schemas.DETAIL_TABLES)]

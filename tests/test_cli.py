@@ -7,7 +7,7 @@ from saldo.cli import main
 from saldo.schemas import CHART, EVENTS, FORM101_COPY, POSTINGS, TURNOVER
 from tests.support import assert_rows
 
-LEDGER = {"chapter": "А", "ledger_account": "30110", "start_date": "1.1.2014", "end_date": "1.1.2050"}
+LEDGER = dict(chapter="А", ledger_account="30110", start_date="1.1.2014", end_date="1.1.2050")
 EXTRACTS = {
     "ft_balance_f": "31.12.2017;1;35;10",
     "ft_posting_f": "2018-01-09;2;1;115;2",

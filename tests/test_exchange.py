@@ -12,7 +12,8 @@ from saldo.sources.database import Database, in_process_database
 from tests.support import assert_rows, data_files, frame
 
 AMOUNTS = [0, None, "-0.00000001", "999999999999999.99999999", *[7] * 8]
-REPORT = [("2018-01-01", "2018-01-31", chapter, "00301", 1, *AMOUNTS) for chapter in (None, "", "А")]
+CHAPTERS = (None, "", "А")
+REPORT = [("2018-01-01", "2018-01-31", chapter, "00301", 1, *AMOUNTS) for chapter in CHAPTERS]
 
 
 @pytest.fixture
@@ -93,9 +94,15 @@ def test_large_tables_are_exported_by_month(spark, warehouse, tmp_path):
     assert months == ["month=2017-12", "month=2018-01"]
 
 
-def test_a_database_append_counts_rows_once_even_if_tasks_run_twice(spark):
+@pytest.fixture
+def database(spark):
+    with in_process_database(spark) as empty:
+        yield empty
+
+
+def test_a_database_append_counts_rows_once_even_if_tasks_run_twice(spark, database):
     rows = [(f"2018-01-{day:02}", 2**63 - 1, *AMOUNTS[:4]) for day in (1, 9, 31)]
-    database, write = in_process_database(spark), Database._write
+    write = Database._write
 
     def write_twice(*arguments):
         write(*arguments)

@@ -51,7 +51,8 @@ def test_ranks_equal_a_dense_power_iteration(spark, scratch):
 
 
 def test_funds_go_only_forward_and_the_quickest_chain_need_not_be_the_shortest(spark, scratch):
-    links = [(0, 1, 20), (0, 2, 5), (2, 3, 5), (3, 1, 6), (1, 4, 7), (1, 5, 5), (4, 0, 9), (4, 9, 9)]
+    links = [(0, 1, 20), (0, 2, 5), (2, 3, 5), (3, 1, 6), (1, 4, 7), (1, 5, 5)]
+    links += [(4, unknown, 9) for unknown in (0, 9)]
     known = frame(spark, "account_rk bigint", [(key,) for key in range(1, 6)])
     assert_rows(
         flows.funds_from_unknown_accounts(payments(spark, links), known, scratch),

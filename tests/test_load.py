@@ -84,7 +84,7 @@ def test_a_configuration_can_bind_columns_by_header(warehouse, inbox, tmp_path):
     config.write_text('[named]\ntable = "ft_balance_f"\nby_header = true\n')
     header = "NOTE;balance_out;ON_DATE ;CURRENCY_RK;ACCOUNT_RK"
     deliver(inbox, "1-1-ft_balance_f", "x;5;9.1.2018;7;1", header=header)
-    deliver(inbox, "1-2-ft_balance_f", "9.1.2018;2;7;5", header="ON_DATE;ACCOUNT_RK;CUR;BALANCE_OUT")
+    deliver(inbox, "1-2-ft_balance_f", "9.1.2018;2;7;5", header="ON_DATE;ACCOUNT_RK;?;BALANCE_OUT")
     run_configured_load(warehouse, str(inbox), "named", config)
     assert_rows(warehouse.read(BALANCES), [("2018-01-09", 1, 7, "5")])
     with pytest.raises(ValueError, match="no job 'balances'"):
@@ -103,7 +103,8 @@ def test_a_refresh_keeps_no_earlier_row(spark, warehouse, inbox):
 @pytest.mark.parametrize("moment", ["before_write", "after_write"])
 def test_a_resumed_load_ends_like_an_unbroken_one(spark, warehouse, inbox, moment):
     for batch in (1, 2):
-        deliver(inbox, f"{batch}-{batch}-ft_posting_f", f"9.1.2018;1;2;{batch};", f"9.1.2018;{batch};0;9;")
+        lines = [f"9.1.2018;1;2;{batch};", f"9.1.2018;{batch};0;9;"]
+        deliver(inbox, f"{batch}-{batch}-ft_posting_f", *lines)
     options = {"tables": [POSTINGS], "run_per_batch": True, "resume": True}
     writes = []
 

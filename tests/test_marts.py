@@ -137,6 +137,18 @@ def test_thousands_are_rounded_from_the_unrounded_sum(spark, bank):
     )
 
 
+def test_a_weak_currencys_total_may_be_wider_than_any_one_balance(spark, bank):
+    keys = range(10, 22)
+    tables = {
+        ACCOUNTS: [(*YEAR, key, "30110", "A", 35, "840") for key in keys],
+        BALANCES: [("2017-12-31", key, 35, "100000000000000.0001") for key in keys],
+        RATES: [(*YEAR, 35, "0.00001001", "840")],
+    }
+    source = Overlay(bank, {table: frame(spark, table, rows) for table, rows in tables.items()})
+    opening = trial_balance(source, [NEW_YEAR]).select("bal_in_total")
+    assert_rows(opening, [("12012000000.00000001",)])
+
+
 def test_single_days_add_up_to_the_month_and_reruns_replace_them(warehouse, bank):
     for day in (9, 10, 9, 31):
         fill_turnover(warehouse, date(2018, 1, day), source=bank)

@@ -32,7 +32,7 @@ def crash_after_first_batch(start):
 
 
 def feed_in_instalments(given, tmp_path, tables, start):
-    """Deliver the tables shuffled and in parts, restarting the stream for each and crashing once."""
+    """Deliver the tables shuffled and in parts, with a restart for each part and one crash."""
     for part in range(INSTALMENTS):
         for table in tables:
             rows = pq.read_table(given.path(table))
