@@ -22,7 +22,8 @@ TOO_LONG = "too_long"
 
 INTEGER_PATTERN = r"\A-?[0-9]++\z"
 DECIMAL_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_YEAR = r"(?!0000)[0-9]{4}"
+_DATE_PATTERN = rf"\A(?:(?:[0-9]{{1,2}}\.){{2}}{_YEAR}|{_YEAR}(?:-[0-9]{{1,2}}){{2}})\z"
 _DAY_FIRST = r"\A([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 _DAY_FIRST_MISSPELT = r"\A([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})\z"
 
@@ -63,8 +64,9 @@ def split_cells(line: Column) -> Column:
 
 
 def unquote(cell: Column) -> Column:
-    """The text of a cell from :func:`split_cells`: of each quote, only a second one stays."""
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+    """The text of a cell from :func:`split_cells`."""
+    inner = cell.substr(F.lit(2), F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def _quote_for_csv(cell: Column) -> Column:
@@ -89,16 +91,16 @@ def parse_cell(cell: Column, kind: DataType) -> Column:
     """
     if isinstance(kind, StringType):
         return cell
-    text = F.trim(cell)
+    text = castable = F.trim(cell)
     if isinstance(kind, DateType):
-        text, pattern = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"), _YEAR_FIRST
+        castable, pattern = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"), _DATE_PATTERN
     elif isinstance(kind, DecimalType):
         pattern = DECIMAL_PATTERN
     elif isinstance(kind, IntegralType):
         pattern = INTEGER_PATTERN
     else:
         raise ValueError(f"cells cannot hold values of type {kind.simpleString()}")
-    return F.when(text.rlike(pattern), text.try_cast(kind.simpleString()))
+    return F.when(text.rlike(pattern), castable.try_cast(kind.simpleString()))
 
 
 def cell_flaw(

@@ -11,13 +11,14 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, NumericType
 
 from saldo.functions import cells
-from saldo.functions.money import sum_or_zero
 from saldo.operators.keyed import last_per_key, union_all
 from saldo.schemas import DATE, DETAIL_TABLES, Repeats, Table
 from saldo.sources.extracts import FILE, FILE_ORDER, join_files
@@ -98,29 +99,35 @@ def _is_sound() -> Column:
     return F.col("is_data") & F.isnull("flaw")
 
 
-def _rows_per_key(parsed: DataFrame, table: Table) -> DataFrame:
-    """One row per file and key, cleaned by the table's rule, with ``conflict`` where that fails.
+def _line_counts() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("sound_lines", "flawed_lines")]
 
-    Each file also gets a row with a null key, which stands for its other lines.
+
+def _cleaned(parsed: DataFrame, table: Table) -> DataFrame:
+    """The lines after the table's rule on repeats, each row with the lines that it stands for.
+
+    Lines that are not sound get a null key. Sums too large for their column are a ``conflict``.
     """
-    values = table.values
-    if table.repeats is Repeats.SUM:
-        totals = [(field, F.sum(field.name)) for field in values]
-        cleaned = [total.try_cast(field.type).alias(field.name) for field, total in totals]
-        fits = [total.isNull() | total.try_cast(field.type).isNotNull() for field, total in totals]
-        conflict = F.array_contains(F.array(*fits), False)
-    else:
-        cleaned = [F.max(field.name).alias(field.name) for field in values]
-        row = F.struct(*[field.name for field in values])
-        conflict = F.min(row) != F.max(row) if table.repeats is Repeats.MERGE else F.count("*") > 1
-    return parsed.groupBy(
-        *FILE, *[F.when(_is_sound(), F.col(name)).alias(name) for name in table.key]
-    ).agg(
-        *cleaned,
-        F.min("line_no").alias("line_no"),
-        F.count_if(_is_sound()).alias("sound_lines"),
-        F.count("flaw").alias("flawed_lines"),
-        conflict.alias("conflict"),
+    values = [field.name for field in table.values]
+    lines = parsed.select(
+        *FILE,
+        "line_no",
+        *[F.when(_is_sound(), F.col(name)).alias(name) for name in table.key],
+        *values,
+        _is_sound().cast("bigint").alias("sound_lines"),
+        F.col("flaw").isNotNull().cast("bigint").alias("flawed_lines"),
+    )
+    if table.repeats is Repeats.REJECT:
+        return lines
+    counts = [F.min("line_no").alias("line_no"), *_line_counts()]
+    if table.repeats is Repeats.MERGE:
+        return lines.groupBy(*FILE, *table.columns).agg(*counts)
+    sums = {field.name: F.sum(field.name).try_cast(field.type) for field in table.values}
+    overflows = [F.sum(name).isNotNull() & total.isNull() for name, total in sums.items()]
+    return lines.groupBy(*FILE, *table.key).agg(
+        *counts,
+        *[total.alias(name) for name, total in sums.items()],
+        reduce(or_, overflows).alias("conflict"),
     )
 
 
@@ -170,20 +177,22 @@ def check_extracts(
     if it has a flawed line. Lines are grouped by file and key, never by file alone, so one huge
     file is spread over the cluster like many small ones.
     """
-    keyed = scratch.store(_rows_per_key(parse_lines(lines, table), table))
+    cleaned = keys = scratch.store(_cleaned(parse_lines(lines, table), table))
+    if table.repeats is not Repeats.SUM:
+        repeated = (F.count("*") > 1).alias("conflict")
+        keys = cleaned.groupBy(*FILE, *table.key).agg(repeated, *_line_counts())
     has_key = F.col("sound_lines") > 0
     spoils_file = has_key & F.col("conflict")
     if not tolerate_flaws:
         spoils_file |= F.col("flawed_lines") > 0
     files = scratch.store(
-        keyed.groupBy(*FILE).agg(
+        keys.groupBy(*FILE).agg(
             (~F.bool_or(spoils_file)).alias("accepted"),
             F.count_if(has_key).alias("row_count"),
-            sum_or_zero("sound_lines").alias("sound_lines"),
-            sum_or_zero("flawed_lines").alias("flawed_lines"),
+            *_line_counts(),
         )
     )
-    rows = join_files(keyed.where(has_key), files.where("accepted"), "left_semi")
+    rows = join_files(cleaned.where(has_key), files.where("accepted"), "left_semi")
     return CheckedExtracts(table, files, rows)
 
 
@@ -339,6 +348,8 @@ def repaired_values(lines: DataFrame) -> DataFrame:
     return (
         _flawed_cells(lines)
         .where(F.col("flaw") == cells.BAD_VALUE)
+        # A stage of its own for the few repairs keeps the scan's code small enough to compile.
+        .hint("rebalance")
         .select(
             "file_id",
             "line_no",

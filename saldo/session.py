@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load compiles more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM never compiles a longer method, which parsing a wide table would otherwise make.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No job adds code to the session, and isolation slows the loading of generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
 }
