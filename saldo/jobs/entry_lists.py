@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.plans import disciplines
 from saldo.schemas import ATHLETES, DISCIPLINES
 from saldo.sources.delimited import read_delimited, write_single_part
+from saldo.sources.files import Files
 
 ENTRY_SEPARATOR = ";"
 
@@ -27,6 +28,7 @@ def publish_lookup(lookup: DataFrame, folder: str) -> DataFrame:
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    Files(rows.sparkSession).check_replaceable(folder)
     rows.write.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

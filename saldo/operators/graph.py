@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.operators.keyed import union_all
-from saldo.operators.skew import SLICE, HotKeys, skewed_join
+from saldo.operators.skew import SLICE, HotKeys, join_strategy
 from saldo.sources.scratch import Scratch
 
 EDGES_PER_PARTITION = 4_000_000
@@ -69,17 +69,17 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _at_both_ends(edges: DataFrame, vertices: DataFrame, column: str) -> DataFrame:
-    """Add a column of the ``vertices`` to each edge, as ``src_<column>`` and ``dst_<column>``."""
-    hubs = HotKeys.of(edges, "src", "dst")
+def _at_both_ends(edges: DataFrame, vertices: DataFrame, size: int, column: str) -> DataFrame:
+    """Add a column of ``size`` vertices to each edge, as ``src_<column>`` and ``dst_<column>``."""
+    strategy = join_strategy(size, edges, "src", "dst")
     for end in ("src", "dst"):
         at_end = vertices.select(F.col("vertex").alias(end), F.col(column).alias(f"{end}_{column}"))
-        edges = hubs.join(edges, at_end, end, "src", "dst")
+        edges = strategy.join(edges, at_end, end, "src", "dst")
     return edges
 
 
-def _merge_targets(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """A nearby vertex for each vertex to merge into, as its ``label``.
+def _merge_targets(edges: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """A nearby vertex for each vertex to merge into, as its ``label``, and the number of vertices.
 
     Vertices get pseudo-random priorities, and each points at its best neighbour. It then takes
     the better of that neighbour and the one that the neighbour points at, so a whole star, or two
@@ -94,15 +94,16 @@ def _merge_targets(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
         .groupBy("vertex")
         .agg(F.min_by("neighbour", priority("neighbour")).alias("first"))
     )
+    size = pointers.count()
     onward = pointers.select(F.col("vertex").alias("first"), F.col("first").alias("second"))
     better = F.when(priority("first") < priority("second"), F.col("first"))
     labels = scratch.store(
-        skewed_join(pointers, onward, "first", "vertex").select(
-            "vertex", better.otherwise(F.col("second")).alias("label")
-        )
+        join_strategy(size, pointers, "first")
+        .join(pointers, onward, "first", "vertex")
+        .select("vertex", better.otherwise(F.col("second")).alias("label"))
     )
     scratch.discard(pointers)
-    return labels
+    return labels, size
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -116,7 +117,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     merges = []
     for seed in count():
         merges.append(_merge_targets(remaining, seed, scratch))
-        merged = _at_both_ends(remaining, merges[-1], "label").select(
+        merged = _at_both_ends(remaining, *merges[-1], "label").select(
             F.col("src_label").alias("src"), F.col("dst_label").alias("dst")
         )
         contracted = scratch.store(_undirected(merged))
@@ -125,13 +126,16 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         if remaining.isEmpty():
             break
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+    # Carry the last labels back through the merges, from the smallest graph to the first.
+    labels, size = merges.pop()
+    for earlier, earlier_size in reversed(merges):
         later = labels.select(F.col("vertex").alias("label"), F.col("label").alias("final"))
-        relabelled = skewed_join(earlier, later, "label", "vertex", how="left")
-        labels = scratch.store(
-            relabelled.select("vertex", F.coalesce("final", "label").alias("label"))
+        labels = (
+            join_strategy(size, earlier, "label")
+            .join(earlier, later, "label", "vertex", how="left")
+            .select("vertex", F.coalesce("final", "label").alias("label"))
         )
+        size = earlier_size
     return labels
 
 
@@ -222,7 +226,7 @@ def three_cycles(edges: DataFrame, scratch: Scratch) -> DataFrame:
     rises = F.struct("src_degree", "src") < F.struct("dst_degree", "dst")
     outgoing = F.col("outgoing")
     higher = scratch.store(
-        _from_both_ends(_at_both_ends(edges, degrees, "degree"))
+        _from_both_ends(_at_both_ends(edges, degrees, degrees.count(), "degree"))
         .where(outgoing == rises)
         .groupBy("vertex", "outgoing")
         .agg(F.map_from_entries(F.collect_list(F.struct("neighbour", "weight"))).alias("weights"))

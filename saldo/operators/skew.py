@@ -52,6 +52,10 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The number of slices into which each hot key, known by its hash, is cut for a join.
@@ -96,28 +100,39 @@ class HotKeys:
         how: str = "inner",
     ) -> DataFrame:
         """An inner, left, semi or anti join in which the first column of ``on`` has these keys."""
-        on = [on] if isinstance(on, str) else list(on)
+        on = _names(on)
         dealt = self.deal(rows, on[0], *others)
         return dealt.join(self.copy(lookup, on[0]), [*on, SLICE], how).drop(SLICE)
 
 
-def _is_small(lookup: DataFrame) -> bool:
-    return lookup.count() <= MAX_BROADCAST_ROWS
+class Broadcast:
+    """Joins like :class:`HotKeys`, but by copying a lookup that is known to be small."""
+
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        on: str | Sequence[str],
+        *_: str,
+        how: str = "inner",
+    ) -> DataFrame:
+        """An inner, left, semi or anti join that leaves ``rows`` where they are."""
+        return rows.join(F.broadcast(lookup), _names(on), how)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a cheap, narrow lookup for broadcast after counting it; leave a large one to Spark."""
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+def join_strategy(lookup_rows: int, rows: DataFrame, *columns: str) -> Broadcast | HotKeys:
+    """How to join narrow lookups of a counted size to ``columns`` in which any key may be hot."""
+    return Broadcast() if lookup_rows <= MAX_BROADCAST_ROWS else HotKeys.of(rows, *columns)
 
 
 def skewed_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], *others: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows in which any key may be hot to a narrow lookup. Both should be stored or cheap.
+    """One join by the :func:`join_strategy`. Both sides should be stored or cheap to compute."""
+    strategy = join_strategy(lookup.count(), rows, _names(on)[0])
+    return strategy.join(rows, lookup, on, *others, how=how)
 
-    A lookup that is counted and found small is broadcast. Any other gets a :meth:`HotKeys.join`.
-    """
-    on = [on] if isinstance(on, str) else list(on)
-    if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    return HotKeys.of(rows, on[0]).join(rows, lookup, on, *others, how=how)
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a cheap, narrow lookup for broadcast after counting it; leave a large one to Spark."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup

@@ -192,7 +192,7 @@ def check_extracts(
             *_line_counts(),
         )
     )
-    rows = join_files(cleaned.where(has_key), files.where("accepted"), "left_semi")
+    rows = join_files(cleaned.where(has_key), files.where("NOT accepted"), "left_anti")
     return CheckedExtracts(table, files, rows)
 
 

@@ -1,4 +1,4 @@
-"""What is learned from postings: peer groups, account sides, forecasts and unusual postings."""
+"""What an account's postings say about it: its peer group, and the side that it behaves like."""
 
 from __future__ import annotations
 
@@ -7,27 +7,18 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.accounts import ASSET_FLAG, is_side_flag, ledger_number
-from saldo.functions.dates import Period
-from saldo.functions.money import in_roubles, or_zero, sum_or_zero, to_kopecks
-from saldo.operators.skew import skewed_join
+from saldo.functions.accounts import ASSET_FLAG, is_side_flag
+from saldo.functions.money import or_zero, sum_or_zero
 from saldo.operators.versions import in_force_on
-from saldo.plans.controls import with_rouble_values
-from saldo.plans.legs import posting_legs, rates_in_force, with_rate
-from saldo.schemas import ACCOUNT_VERSIONS, POSTINGS
+from saldo.plans.legs import posting_legs
+from saldo.schemas import ACCOUNT_VERSIONS
 from saldo.session import concurrently
 from saldo.sources.scratch import Scratch
 
 SEED = 101
-# The last days of a month, on which closing entries add to the usual volume.
-MONTH_END_DAYS = 2
-# The mean's part in a forecast level, so that a ledger account that moves rarely does not get 0.
-MEAN_WEIGHT = 0.05
-# An account's usual amount starts from the bank's, which weighs as much as this many postings.
-PRIOR_POSTINGS = 3
 
 
 def account_behaviour(postings: DataFrame) -> DataFrame:
@@ -116,158 +107,3 @@ def asset_probabilities(
     by_fold = F.array(*concurrently(scratch.spark, log_odds, range(folds)))
     probability = 1 / (1 + F.exp(-by_fold[fold]))
     return examples.select("account_rk", "is_asset", probability.alias("asset_probability"))
-
-
-def ledger_debits(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, day: date
-) -> DataFrame:
-    """Debit ``postings`` and ``roubles`` per ledger account and day, by the accounts of ``day``."""
-    ledgers = in_force_on(accounts, ACCOUNT_VERSIONS, day).select(
-        F.col("account_rk").alias("debet_account_rk"),
-        ledger_number().alias("num_sc"),
-        "currency_rk",
-    )
-    debits = (
-        postings.groupBy("debet_account_rk", "oper_date")
-        .agg(F.count("*").alias("postings"), sum_or_zero("debet_amount").alias("amount"))
-        .join(ledgers, "debet_account_rk")
-    )
-    return (
-        with_rate(debits, rates_in_force(rates))
-        .groupBy("num_sc", "oper_date")
-        .agg(
-            F.sum("postings").alias("postings"),
-            to_kopecks(F.sum(in_roubles(F.col("amount"), F.col("rate")))).alias("roubles"),
-        )
-    )
-
-
-def _day_profile(history: DataFrame) -> Column:
-    """The bank's usual number of postings on a day like ``oper_date``.
-
-    It is the median of the same weekday, which a week of holidays does not move, times the median
-    excess of month-end days. Seven and then one number leave Spark.
-    """
-    weekday = F.weekday("oper_date")
-    is_month_end = F.datediff(F.last_day("oper_date"), "oper_date") < MONTH_END_DAYS
-    days = history.groupBy("oper_date").agg(F.sum("postings").alias("postings"))
-    medians = dict(days.groupBy(weekday).agg(F.median("postings")).collect())
-    usual = F.lit([medians.get(day, 0.0) for day in range(7)])[weekday]
-    (excess,) = days.where(is_month_end).agg(F.median(F.col("postings") / usual)).first()
-    return usual * F.when(is_month_end, excess or 1.0).otherwise(1.0)
-
-
-def turnover_forecast(debits: DataFrame, month: Period, scratch: Scratch) -> DataFrame:
-    """A month of :func:`ledger_debits` beside what earlier days let one expect.
-
-    A ledger account is expected to keep its share of the bank's postings. Its roubles follow the
-    same weekly rhythm, near its median level for working days or weekends: a few huge payments
-    dominate a mean, and a forecast built on it would be too high on almost every day.
-    """
-    debits = scratch.store(debits.where(F.col("oper_date") <= month.last))
-    history = debits.where(F.col("oper_date") < month.first)
-    first_day, all_postings = history.agg(F.min("oper_date"), F.sum("postings")).first()
-    calendar = F.sequence(F.lit(first_day or month.first), F.lit(month.last))
-    days = (
-        history.groupBy("num_sc")
-        .agg((F.sum("postings") / F.lit(all_postings)).alias("share"))
-        .withColumn("oper_date", F.explode(calendar))
-        .join(debits, ["num_sc", "oper_date"], "left")
-        .withColumn("usual", _day_profile(history))
-    )
-    like_days = Window.partitionBy("num_sc", F.weekday("oper_date") >= 5)
-    past_level = F.when(
-        F.col("oper_date") < month.first, F.try_divide(or_zero("roubles"), F.col("usual"))
-    )
-    median, mean = F.median(past_level).over(like_days), F.avg(past_level).over(like_days)
-    return (
-        days.withColumn("level", median + MEAN_WEIGHT * (mean - median))
-        .where(month.contains("oper_date"))
-        .select(
-            "num_sc",
-            "oper_date",
-            or_zero("postings").alias("actual_postings"),
-            or_zero("roubles").alias("actual_rub"),
-            (F.col("share") * F.col("usual")).alias("forecast_postings"),
-            (F.greatest("level", F.lit(0.0)) * F.col("usual")).alias("forecast_rub"),
-        )
-    )
-
-
-def anomaly_scores(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """Score each posting by how little it resembles the others of its debit account.
-
-    Three surprises are measured in nats, each against the account's other postings only, so that
-    an outlier cannot make itself look usual:
-
-    * ``amount_score``: half the squared z-score of the logarithm of its rouble value;
-    * ``day_score``: how much rarer its weekday is than an average one;
-    * ``counterparty_score``: how much rarer its credit account is than an average one.
-
-    Accounts with little history lean on the whole bank's habits. ``score`` is the sum of the
-    three, and ``main_reason`` names the largest.
-    """
-    size, weekday = F.col("size"), F.weekday("oper_date")
-    valued = scratch.store(
-        with_rouble_values(postings, accounts, rates, "debet").select(
-            *POSTINGS.key, F.col("debet_rub").alias("value_rub")
-        )
-    ).withColumn("size", F.log1p(F.abs("value_rub")))
-    by_weekday = F.array(*[F.count_if(weekday == day) for day in range(7)]).alias("by_weekday")
-    bank = valued.agg(
-        or_zero(F.avg(size)).alias("mean"),
-        F.greatest(F.var_pop(size), F.lit(0.01)).alias("variance"),
-        by_weekday,
-    ).first()
-
-    pairs = scratch.store(
-        valued.groupBy("debet_account_rk", "credit_account_rk").agg(F.count("*").alias("paired"))
-    )
-    offset = size - bank.mean
-    habits = scratch.store(
-        valued.groupBy("debet_account_rk")
-        .agg(
-            F.count("*").alias("postings"),
-            F.count(size).alias("sized"),
-            F.sum(offset).alias("offsets"),
-            F.sum(offset * offset).alias("squares"),
-            by_weekday,
-        )
-        .join(
-            pairs.groupBy("debet_account_rk").agg(F.count("*").alias("counterparties")),
-            "debet_account_rk",
-        )
-    )
-
-    evidence = F.col("sized") - 1 + PRIOR_POSTINGS
-    mean = (F.col("offsets") - offset) / evidence
-    squares = F.col("squares") - offset * offset + PRIOR_POSTINGS * bank.variance
-    variance = squares / evidence - mean * mean
-    bank_share = F.lit([(n + 1) / (sum(bank.by_weekday) + 7) for n in bank.by_weekday])[weekday]
-    day_share = (F.col("by_weekday")[weekday] - 1 + 7 * bank_share) / (F.col("postings") + 6)
-    counterparties = F.col("counterparties")
-    pair_share = (F.col("paired") - 1 + 1 / counterparties) / F.col("postings")
-    scores = {
-        "amount": or_zero(F.pow(offset - mean, 2) / (2 * variance)),
-        "day": F.greatest(-F.log(7 * day_share), F.lit(0.0)),
-        "counterparty": F.greatest(-F.log(counterparties * pair_share), F.lit(0.0)),
-    }
-    parts = [F.col(f"{reason}_score") for reason in scores]
-    ranked = [
-        F.struct(part.alias("part"), F.lit(reason).alias("reason"))
-        for part, reason in zip(parts, scores, strict=True)
-    ]
-    return (
-        skewed_join(valued, habits, "debet_account_rk", "credit_account_rk")
-        .join(pairs, ["debet_account_rk", "credit_account_rk"])
-        .withColumns({f"{reason}_score": score for reason, score in scores.items()})
-        .select(
-            *POSTINGS.key,
-            "value_rub",
-            *parts,
-            sum(parts).alias("score"),
-            F.greatest(*ranked)["reason"].alias("main_reason"),
-        )
-    )

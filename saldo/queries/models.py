@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.functions.dates import Period
-from saldo.plans import models
+from saldo.plans import anomalies, forecast, models
 from saldo.queries.trial import QUARTER_END, RUN_DATE, Trial
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES
 
@@ -25,11 +25,11 @@ def account_side_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger account's daily debits in March 2018, as foreseen and as they turned out."""
     trial = Trial(spark, data_dir)
-    debits = models.ledger_debits(*trial.read_all(POSTINGS, ACCOUNTS, RATES), RUN_DATE)
-    return models.turnover_forecast(debits, Period.month_of(QUARTER_END), trial.scratch)
+    debits = forecast.ledger_debits(*trial.read_all(POSTINGS, ACCOUNTS, RATES), RUN_DATE)
+    return forecast.turnover_forecast(debits, Period.month_of(QUARTER_END), trial.scratch)
 
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting scored by how unusual its amount, weekday and counterparty are."""
     trial = Trial(spark, data_dir)
-    return models.anomaly_scores(*trial.read_all(POSTINGS, ACCOUNTS, RATES), trial.scratch)
+    return anomalies.anomaly_scores(*trial.read_all(POSTINGS, ACCOUNTS, RATES), trial.scratch)

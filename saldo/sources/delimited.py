@@ -57,6 +57,7 @@ def write_single_part(
     row_count = rows.count()
     if row_count > MAX_SINGLE_FILE_ROWS:
         raise ValueError(f"{row_count} rows are too many for one file; use write_delimited")
+    Files(rows.sparkSession).check_replaceable(folder)
     in_order = rows.repartition(1).sortWithinPartitions(*order_by)
     write_delimited(in_order, folder, separator=separator, mode="overwrite")
     return row_count

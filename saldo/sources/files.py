@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+# How the names begin of the files that Spark writes into a dataset's folder.
+_SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+
 
 class Files:
     """Hadoop's file systems, configured as in the session."""
@@ -41,6 +44,12 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
+    def check_replaceable(self, folder: str) -> None:
+        """Refuse a folder that holds anything but an earlier write, before it is overwritten."""
+        foreign = [name for name in self.names_in(folder) if not name.startswith(_SPARK_FILES)]
+        if foreign:
+            raise FileExistsError(f"{folder} cannot be replaced, as it holds {foreign[0]}")
+
     def touch(self, path: str) -> None:
         """Make an empty file."""
         system, located = self._locate(path)

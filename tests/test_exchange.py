@@ -86,6 +86,13 @@ def test_the_lookup_is_exactly_one_tab_separated_file(spark, tmp_path):
     assert content.decode() == "row_id\tdiscipline\tseason\n1\tgolf\tsummer\n2\t épée\t\n"
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "minutes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="minutes.txt"):
+        entry_lists.publish_lookup(frame(spark, DISCIPLINES, []), str(tmp_path))
+    assert (tmp_path / "minutes.txt").exists()
+
+
 def test_large_tables_are_exported_by_month(spark, warehouse, tmp_path):
     postings = [(day, 1, 2, 0, None) for day in ("2017-12-31", "2018-01-01", "2018-01-31")]
     warehouse.append(POSTINGS, frame(spark, POSTINGS, postings))

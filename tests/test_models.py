@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import Period
 from saldo.plans import models
+from saldo.plans.anomalies import anomaly_scores
+from saldo.plans.forecast import turnover_forecast
 from saldo.queries import models as queries
 from saldo.queries.versions_sql import JANUARY_ACCOUNTS, LEGS, rate_in_force
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES
@@ -90,7 +92,7 @@ def test_accounts_are_scored_even_with_one_kind_of_flag_or_none(spark, datasets,
     assert scored and all(0 <= row[2] <= 1 for row in scored)
 
 
-@pytest.mark.parametrize("dataset", ["small", "medium"])
+@pytest.mark.parametrize("dataset", ["small", "medium", "awkward"])
 def test_the_forecast_beats_the_daily_mean(spark, datasets, dataset):
     debits = {row[:2]: row[2:] for row in rows_of(run_sql(datasets[dataset], LEDGER_DEBITS))}
     means = {}
@@ -104,6 +106,9 @@ def test_the_forecast_beats_the_daily_mean(spark, datasets, dataset):
     actual, forecast = (np.array([row[i : i + 2] for row in found], float) for i in (2, 4))
     baseline = np.array([means[row[0]] for row in found])
     assert (forecast >= 0).all() and forecast.any(axis=0).all()
+    if dataset == "awkward":
+        # Its days are drawn at random, so there is no rhythm to learn.
+        return
     assert ((forecast - actual)[:, 0] ** 2).sum() <= 0.95 * ((baseline - actual)[:, 0] ** 2).sum()
     assert abs(forecast - actual)[:, 1].sum() <= abs(baseline - actual)[:, 1].sum()
 
@@ -113,7 +118,7 @@ def test_the_forecast_never_sees_its_month(spark, scratch):
         rows = [("1", "2018-01-09", 2, 50), ("2", "2018-02-28", 1, -5), ("2", "2018-02-01", 1, 0)]
         rows += [(ledger, "2018-03-06", march_postings, march_postings) for ledger in "13"]
         shape = "num_sc string, oper_date date, postings bigint, roubles decimal(23,8)"
-        result = models.turnover_forecast(frame(spark, shape, rows), MARCH, scratch)
+        result = turnover_forecast(frame(spark, shape, rows), MARCH, scratch)
         return rows_of(result.drop("actual_postings", "actual_rub"))
 
     quiet = forecast(1)
@@ -131,9 +136,7 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark, scratch)
         "day": (date(2018, 1, 7), 2, 1, None, 103),
     }
     postings = frame(spark, POSTINGS, [*usual, *planted.values()])
-    scores = models.anomaly_scores(
-        postings, frame(spark, ACCOUNTS, []), frame(spark, RATES, []), scratch
-    )
+    scores = anomaly_scores(postings, frame(spark, ACCOUNTS, []), frame(spark, RATES, []), scratch)
     top = scores.orderBy(F.desc("score")).take(3)
     assert {row.main_reason: row[:3] for row in top} == {k: v[:3] for k, v in planted.items()}
 
