@@ -25,7 +25,7 @@ from saldo.plans.extracts import CheckedExtracts, bound_by_header, check_extract
 from saldo.plans.load_logs import FAILED, FINISH, START
 from saldo.schemas import DETAIL_TABLES, QUARANTINED_LINES, Table, detail_table
 from saldo.session import concurrently
-from saldo.sources.extracts import FILE, decode_lines, read_decoded, read_extracts
+from saldo.sources.extracts import FILE, decode_lines, join_files, read_decoded, read_extracts
 from saldo.sources.scratch import Scratch
 from saldo.sources.tables import Overlay, TableSource, literal_rows
 from saldo.sources.warehouse import Warehouse
@@ -136,7 +136,7 @@ def load_extracts(
         unfinished = audit.unfinished_runs(warehouse, job) if resume else {}
         if resume:
             settled = scratch.store(audit.file_outcomes(warehouse).select(*FILE))
-            lines = lines.join(settled, list(FILE), "left_anti")
+            lines = join_files(lines, settled, "left_anti")
 
         batches: list[int | None] = [None]
         if run_per_batch:

@@ -14,13 +14,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.operators.keyed import join_null_safe
+from saldo.operators.skew import broadcast_if_small
 from saldo.sources.scratch import Scratch
 
+# A search cuts each block further into *pieces* of this many consecutive rows.
+PIECE_ROWS = 256
 
-def _in_blocks(rows: DataFrame, order_by: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Stored, because the ranges come from a sample and would differ between two readers."""
-    ranged = rows.repartitionByRange(*order_by)
-    return scratch.store(ranged.withColumn("_block", F.spark_partition_id()))
+
+def _ranged(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Callers store this, as the ranges come from a sample and would differ between two readers."""
+    return rows.repartitionByRange(*order_by).withColumn("_block", F.spark_partition_id())
+
+
+def _block_totals(blocks: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+    """Per group and block, the ``group_total`` and the sum ``_before`` the block, if any."""
+    group = Window.partitionBy(*group_by)
+    earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        blocks.groupBy(*group_by, "_block")
+        .agg(F.sum(value).alias("_sum"))
+        .select(
+            *group_by,
+            "_block",
+            F.sum("_sum").over(earlier).alias("_before"),
+            F.sum("_sum").over(group).alias("group_total"),
+        )
+    )
+
+
+def _continued_sum(value: str, within: Sequence[str], order_by: Sequence[str]) -> Column:
+    """A running sum that starts from column ``_before``."""
+    so_far = (
+        Window.partitionBy(*within)
+        .orderBy(*order_by)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return F.coalesce("_before", F.lit(0)) + F.sum(value).over(so_far)
+
+
+def with_running_total(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], value: str, scratch: Scratch
+) -> DataFrame:
+    """Add the ``running_total`` of a non-null value. ``order_by`` must be unique within a group."""
+    blocks, block_key = scratch.store(_ranged(rows, [*group_by, *order_by])), [*group_by, "_block"]
+    # Only the first group of a block can have begun earlier, so this is one row per block at most.
+    carried = F.broadcast(_block_totals(blocks, group_by, value).dropna(subset="_before"))
+    return join_null_safe(blocks, carried, block_key, "left").select(
+        *rows.columns, _continued_sum(value, block_key, order_by).alias("running_total")
+    )
 
 
 def select_by_running_total(
@@ -35,33 +76,27 @@ def select_by_running_total(
     """The rows at which a group's running total of ``weight`` passes a point of interest.
 
     ``wanted(low, high, total)`` says whether there is such a point above ``low`` and not above
-    ``high`` in a group that adds up to ``total``. It is asked about whole blocks first, so only
-    the few that matter get sorted. Weights must not be null or negative, and ``order_by`` must be
-    unique within a group. The rows come back with ``running_total`` and ``group_total``.
+    ``high`` in a group that adds up to ``total``. It is asked about whole pieces first, so only
+    the few that matter are shuffled again. Weights must not be null or negative, and ``order_by``
+    must be unique within a group. The rows come back with ``running_total`` and ``group_total``.
     """
-    blocks = _in_blocks(rows, [*group_by, *order_by], scratch)
-    block_key = [*group_by, "_block"]
-    group = Window.partitionBy(*group_by)
+    position = [*group_by, *order_by]
+    block_key, piece_key = [*group_by, "_block"], [*group_by, "_piece"]
+    piece = F.call_function("div", F.monotonically_increasing_id(), F.lit(PIECE_ROWS))
+    in_order = scratch.store(
+        _ranged(rows, position).sortWithinPartitions(position).withColumn("_piece", piece)
+    )
+    pieces = in_order.groupBy(*block_key, "_piece").agg(F.sum(weight).alias("_weight"))
     before, total, running = F.col("_before"), F.col("group_total"), F.col("running_total")
     chosen = (
-        blocks.groupBy(block_key)
-        .agg(F.sum(weight).alias("_weight"))
-        .withColumns(
-            {
-                "_before": F.sum("_weight").over(group.orderBy("_block")) - F.col("_weight"),
-                "group_total": F.sum("_weight").over(group),
-            }
-        )
+        join_null_safe(pieces, _block_totals(pieces, group_by, "_weight"), block_key)
+        .withColumn("_before", _continued_sum("_weight", block_key, ["_piece"]) - F.col("_weight"))
         .where(wanted(before, before + F.col("_weight"), total))
-    )
-    within_block = (
-        Window.partitionBy(*block_key)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .select(*piece_key, before, total)
     )
     return (
-        join_null_safe(blocks, scratch.store(chosen), block_key)
-        .withColumn("running_total", before + F.sum(weight).over(within_block))
+        join_null_safe(in_order, broadcast_if_small(scratch.store(chosen)), piece_key)
+        .withColumn("running_total", _continued_sum(weight, piece_key, order_by))
         .where(wanted(running - F.col(weight), running, total))
         .select(*rows.columns, running, total)
     )
@@ -101,7 +136,7 @@ def with_previous(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """Add ``previous``: the ``order_by`` values of the row before in the group, as a struct."""
-    blocks = _in_blocks(rows, [*group_by, *order_by], scratch)
+    blocks = scratch.store(_ranged(rows, [*group_by, *order_by]))
     position = F.struct(*order_by)
 
     # Only the group at the very end of a block can go on in the next. Its last row is lent to

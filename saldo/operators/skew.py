@@ -76,12 +76,15 @@ class HotKeys:
         hot = frequent_values(hashes, "hashed", max(2 / all_slices, MIN_HOT_SHARE)).collect()
         return cls({key.value: math.ceil(all_slices * key.estimate / key.total) for key in hot})
 
+    def includes(self, key: str) -> Column:
+        """Whether a column holds one of the hot keys."""
+        return F.xxhash64(key).isin(*self.slices)
+
     def _slices_of(self, key: str) -> Column:
         if not self.slices:
             return F.lit(1)
-        hashed = F.xxhash64(key)
         by_hash = ", ".join(f"{value}L, {count}" for value, count in self.slices.items())
-        return F.when(hashed.isin(*self.slices), F.expr(f"map({by_hash})")[hashed]).otherwise(1)
+        return F.when(self.includes(key), F.expr(f"map({by_hash})")[F.xxhash64(key)]).otherwise(1)
 
     def deal(self, rows: DataFrame, key: str, *others: str) -> DataFrame:
         """Give each row of the large side a slice, by ``others`` columns that tell rows apart."""

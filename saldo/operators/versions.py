@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import Period
 from saldo.operators.keyed import last_per_key
-from saldo.operators.skew import SLICE
+from saldo.operators.skew import SLICE, HotKeys, broadcast_if_small
 from saldo.schemas import Validity
 
 
@@ -150,29 +150,40 @@ def join_versions(
     take: Mapping[str, Column],
     how: str = "left",
     slots: int = 1,
-    sliced: bool = False,
+    hot: HotKeys | None = None,
+    few_entities: bool = False,
 ) -> DataFrame:
     """Join each row to the versions of entity ``key`` valid on ``day``, adding ``take``.
 
-    A row is compared with all versions of its entity, which is wasteful for entities that change
-    daily. With ``slots`` above 1 the days take turns over that many slots, a version is filed
-    under the slots of its days, and the slot joins the key. A row then meets only about one in
-    ``slots`` of the short versions, while even an endless version is copied at most ``slots``
-    times. ``sliced`` says that both sides were prepared with :class:`~.skew.HotKeys`.
+    The other options change only the cost:
+
+    * ``slots``: a row is compared with all versions of its entity, which is wasteful if they
+      change daily. Above 1, the days take turns over that many slots, a version is filed under
+      the slots of its days, and the slot joins the key. A row then meets about one in ``slots``
+      of the short versions, while even an endless version is copied at most ``slots`` times.
+    * ``hot``: the keys by which the rows were dealt into slices. Only those entities get slots.
+    * ``few_entities``: a shuffle by entity would crowd the rows into few tasks, so the versions
+      are counted and, if small, broadcast.
     """
+
+    def slots_of(entity: str) -> Column:
+        return F.when(hot.includes(entity), slots).otherwise(1) if hot else F.lit(slots)
+
     matches = (F.col(key) == F.col("_entity")) & F.col(day).between(F.col("_start"), F.col("_end"))
-    if sliced:
-        take = {**take, "_copy": F.col(SLICE)}
-        matches &= F.col(SLICE) == F.col("_copy")
     lookup = versions.select(
         F.col(validity.entity).alias("_entity"),
         F.col(validity.start).alias("_start"),
         F.col(validity.end).alias("_end"),
         *[column.alias(name) for name, column in take.items()],
     ).where(F.col("_start") <= F.col("_end"))
+    if hot:
+        lookup = hot.copy(lookup, "_entity").withColumnRenamed(SLICE, "_copy")
+        matches &= F.col(SLICE) == F.col("_copy")
     if slots > 1:
-        first = F.unix_date("_start")
-        days = F.sequence(first, F.least(F.unix_date("_end"), first + (slots - 1)))
+        first, own_slots = F.unix_date("_start"), slots_of("_entity")
+        days = F.sequence(first, F.least(F.unix_date("_end"), first + own_slots - 1))
         lookup = lookup.withColumn("_day", F.explode(days))
-        matches &= F.pmod(F.unix_date(day), F.lit(slots)) == F.pmod("_day", F.lit(slots))
+        matches &= F.pmod(F.unix_date(day), slots_of(key)) == F.pmod("_day", own_slots)
+    if few_entities:
+        lookup = broadcast_if_small(lookup)
     return rows.join(lookup, matches, how).drop("_entity", "_start", "_end", "_day", "_copy", SLICE)

@@ -19,6 +19,7 @@ from saldo.functions.money import (
     total_times_rate,
 )
 from saldo.operators.keyed import union_all
+from saldo.operators.skew import broadcast_if_small
 from saldo.operators.versions import in_force_on, valid_during, valid_on
 from saldo.plans.legs import (
     account_days,
@@ -177,7 +178,7 @@ def revaluation(movements: DataFrame, rates: DataFrame, period: Period) -> DataF
             F.sum("change").alias("closing"),
         )
         .where(F.col("opening_rub").isNotNull())
-        .join(closing_rates, "currency_rk")
+        .join(broadcast_if_small(closing_rates), "currency_rk")
         .select(
             "account_rk",
             "currency_rk",

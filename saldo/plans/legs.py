@@ -16,8 +16,8 @@ from saldo.operators.skew import HotKeys
 from saldo.operators.versions import carried_forward, in_force, join_versions
 from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT_TOTAL, POSTINGS, RATE_VERSIONS
 
-# Rates change daily, so their lookup is spread over slots; see ``join_versions``.
-RATE_SLOTS = 64
+# Rates change daily and so may a busy account, so these lookups use slots; see ``join_versions``.
+DAY_SLOTS = 64
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -100,11 +100,16 @@ def with_account(
     whose share of the join is then spread over many tasks.
     """
     names = [name for name in attributes.columns if name not in astuple(ACCOUNT_VERSIONS)]
-    if busy:
-        rows, attributes = busy.deal(rows, key, *POSTINGS.key), busy.copy(attributes, "account_rk")
-    take = {prefix + name: F.col(name) for name in names}
     return join_versions(
-        rows, attributes, ACCOUNT_VERSIONS, key=key, day=day, take=take, how=how, sliced=bool(busy)
+        busy.deal(rows, key, *POSTINGS.key) if busy else rows,
+        attributes,
+        ACCOUNT_VERSIONS,
+        key=key,
+        day=day,
+        take={prefix + name: F.col(name) for name in names},
+        how=how,
+        slots=DAY_SLOTS if busy else 1,
+        hot=busy,
     )
 
 
@@ -113,7 +118,9 @@ def with_rate(
 ) -> DataFrame:
     """Add ``rate`` and its start, ``rate_from``, of each rate version valid on a row's day."""
     take = {"rate": F.col("reduced_cource"), "rate_from": F.col(RATE_VERSIONS.start)}
-    return join_versions(rows, rates, RATE_VERSIONS, key=key, day=day, take=take, slots=RATE_SLOTS)
+    return join_versions(
+        rows, rates, RATE_VERSIONS, key=key, day=day, take=take, slots=DAY_SLOTS, few_entities=True
+    )
 
 
 def last_known_rates(rates: DataFrame) -> DataFrame:

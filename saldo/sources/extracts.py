@@ -31,16 +31,18 @@ def is_landing_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _is_for(tables: Sequence[Table]) -> Column:
+    return F.col("table_name").isin([table.name for table in tables])
+
+
 def read_extracts(
     path: str, scratch: Scratch, tables: Sequence[Table] = DETAIL_TABLES
 ) -> DataFrame:
     """The lines of all extracts at ``path`` that are meant for one of the ``tables``."""
     if is_landing_table(path):
-        lines = scratch.spark.read.schema(EXTRACT_LINES.schema).parquet(path)
-    else:
-        text = scratch.spark.read.text(path, recursiveFileLookup=True)
-        lines = number_lines(locate_lines(text), scratch)
-    return lines.where(F.col("table_name").isin([table.name for table in tables]))
+        return scratch.spark.read.schema(EXTRACT_LINES.schema).parquet(path).where(_is_for(tables))
+    text = scratch.spark.read.text(path, recursiveFileLookup=True)
+    return number_lines(locate_lines(text), tables, scratch)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -52,25 +54,26 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _file_of(path: Column) -> dict[str, Column]:
-    def number(group: int) -> Column:
-        digits = F.regexp_extract(path, _FILE_NAME, group)
-        return F.when(digits != "", digits).otherwise("0")
+def _number_in_name(group: int) -> Column:
+    digits = F.regexp_extract("path", _FILE_NAME, group)
+    return F.when(digits != "", digits).otherwise("0")
 
-    return {
-        "batch_no": number(1).cast("int"),
-        "file_id": number(2).cast("bigint"),
-        "table_name": F.regexp_extract(path, _FILE_NAME, 3),
-    }
 
-
-def number_lines(located: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give the output of :func:`locate_lines` the columns of the landing table.
+def number_lines(located: DataFrame, tables: Sequence[Table], scratch: Scratch) -> DataFrame:
+    """Give those lines of :func:`locate_lines` that are for ``tables`` the landing table's columns.
 
     A large file is read by many tasks. Each counts the lines of its own split, and the counts of
-    the splits before it say where its numbers start, so no lines are sorted or shuffled.
+    the splits before it say where its numbers start, so no lines are sorted or shuffled. Lines are
+    stored with their target, which lets a scan for one table skip those of the others.
     """
-    counted = scratch.store(located.withColumn("serial", F.monotonically_increasing_id()))
+    counted = scratch.store(
+        located.withColumns(
+            {
+                "serial": F.monotonically_increasing_id(),
+                "table_name": F.regexp_extract("path", _FILE_NAME, 3),
+            }
+        ).where(_is_for(tables))
+    )
     same_file = Window.partitionBy(*FILE)
     name = F.regexp_replace("path", r"/part-[^/]*\z", "")
     lines_before = F.sum("lines").over(same_file.orderBy("path", "split")) - F.col("lines")
@@ -78,11 +81,11 @@ def number_lines(located: DataFrame, scratch: Scratch) -> DataFrame:
         F.raise_error(F.concat(F.lit("two extract files share the name of "), name))
     )
     splits = (
-        counted.groupBy("path", "split")
+        counted.groupBy("path", "split", "table_name")
         .agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-        .withColumns(_file_of(F.col("path")))
-        .where(F.col("table_name") != "")
-        .select("path", "split", *FILE, offset.alias("offset"))
+        .withColumn("batch_no", _number_in_name(1).cast("int"))
+        .withColumn("file_id", _number_in_name(2).cast("bigint"))
+        .select("path", "split", *FILE_ORDER, offset.alias("offset"))
     )
     return (
         skewed_join(counted, scratch.store(splits), ["path", "split"], "serial")

@@ -10,7 +10,7 @@ it was. If it stops after, :meth:`Warehouse.read` shows the staged rows, and the
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
@@ -127,24 +127,25 @@ class Warehouse:
         self._complete_stopped_rewrite(table)
         self._insert(table, self._laid_out(table, rows), overwrite=False)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in. The rows must not be read from the table.
 
         Nothing is staged: after a stop, computing and writing the rows again repairs the table.
+        Rows that all fall in one partition need no ``regroup``, which saves a shuffle.
         """
         if not table.partition_by:
             raise ValueError(f"{table.name} has no partitions")
         self._complete_stopped_rewrite(table)
-        self._insert(table, self._laid_out(table, rows), overwrite=True)
+        self._insert(table, self._laid_out(table, rows, regroup), overwrite=True)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of these days, emptying the days that they have no row for."""
         (column,) = table.partition_by
         location = self.location(table)
         present = set(self._files.names_in(location))
         folders = {day: f"{column}={day}" for day in days if f"{column}={day}" in present}
         before = {day: self._files.names_in(f"{location}/{name}") for day, name in folders.items()}
-        self.replace_partitions(table, rows)
+        self.replace_partitions(table, rows, regroup=len(days) > 1)
         nothing = ", ".join(["NULL"] * (len(table.schema) - 1))
         for day, name in folders.items():
             if before[day] and self._files.names_in(f"{location}/{name}") == before[day]:
@@ -207,7 +208,7 @@ class Warehouse:
     def _is_empty(self, namespace: str) -> bool:
         return self.spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").isEmpty()
 
-    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, table: Table, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """The stored columns, regrouped so that not every task writes to every partition.
 
         Rebalancing splits a large partition over many tasks and joins small ones.
@@ -218,7 +219,9 @@ class Warehouse:
             for field in table.bookkeeping
         ]
         typed = rows.select(*table.columns, *bookkeeping).to(table.schema)
-        return typed.hint("rebalance", *table.partition_by) if table.partition_by else typed
+        if regroup and table.partition_by:
+            return typed.hint("rebalance", *table.partition_by)
+        return typed
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         data_columns = [name for name in table.schema.names if name not in table.partition_by]

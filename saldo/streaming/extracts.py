@@ -54,11 +54,10 @@ def watch_extracts(
 
     def on_batch(rows: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
-            for_table = F.col("table_name") == table.name
             if is_landing_table(extracts):
-                lines = scratch.store(rows.where(for_table))
+                lines = scratch.store(rows.where(F.col("table_name") == table.name))
             else:
-                lines = number_lines(rows, scratch).where(for_table)
+                lines = number_lines(rows, [table], scratch)
             checked = check_extracts(decode_lines(lines, scratch), table, scratch)
             rejected = checked.files.where("NOT accepted")
             warehouse.replace_partitions(

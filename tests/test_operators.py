@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 from datetime import date, timedelta
+from itertools import accumulate
 from unittest.mock import patch
 
 import pytest
@@ -85,6 +86,25 @@ def test_slots_never_change_an_interval_join(spark, history, slots):
     assert_rows(joined, expected)
 
 
+def test_a_hot_entity_with_daily_versions_joins_like_any_other(spark, history):
+    history += [(-1, day(n), day(n + n % 3), n) for n in range(-200, 200)]
+    probes = [(-1 if n % 2 else n % 40, day(n % 61), n) for n in range(4000)]
+    rows = frame(spark, "who int, day date, n int", probes)
+    hot = skew.HotKeys.of(rows.where("who < 1"), "who")
+    joined = versions.join_versions(
+        hot.deal(rows, "who", "n"),
+        frame(spark, VERSIONS, history),
+        VALIDITY,
+        key="who",
+        day="day",
+        take={"since": F.col("first")},
+        how="inner",
+        slots=16,
+        hot=hot,
+    )
+    assert_rows(joined, [(*p, v[1]) for p in probes for v in valid_versions(history, *p[:2])])
+
+
 def test_medians_are_exact_across_blocks(spark, scratch):
     rng = random.Random(2)
     groups = {
@@ -98,6 +118,34 @@ def test_medians_are_exact_across_blocks(spark, scratch):
     assert_rows(medians, [(name, len(v), statistics.median(v)) for name, v in groups.items()])
 
 
+def test_running_totals_carry_across_blocks(spark, scratch):
+    sizes = {None: 700, "a": 1, "b": 2000, "c": 3}
+    rows = [(name, n, n % 7 - 2) for name, size in sizes.items() for n in range(size)]
+    values = frame(spark, "g string, n int, v int", rows)
+    found = ordered.with_running_total(values, ["g"], ["n"], "v", scratch)
+    assert_rows(found, [(name, n, v, sum(k % 7 - 2 for k in range(n + 1))) for name, n, v in rows])
+
+
+@pytest.mark.parametrize("piece_rows", [1, 16, 4096])
+def test_points_are_found_whatever_the_size_of_a_piece(spark, scratch, piece_rows):
+    weights = [n % 5 * 3 for n in range(3000)]
+    with patch.object(ordered, "PIECE_ROWS", piece_rows):
+        found = ordered.select_by_running_total(
+            frame(spark, "n int, w int", enumerate(weights)),
+            group_by=[],
+            order_by=["n"],
+            weight="w",
+            wanted=lambda low, high, _: F.floor(low / 1000) < F.floor(high / 1000),
+            scratch=scratch,
+        )
+    expected = [
+        (n, weights[n], running, sum(weights))
+        for n, running in enumerate(accumulate(weights))
+        if (running - weights[n]) // 1000 < running // 1000
+    ]
+    assert_rows(found, expected)
+
+
 def test_predecessors_are_found_across_blocks(spark, scratch):
     sizes = {None: 700, "a": 1, "b": 2000, "c": 3}
     rows = [(name, n) for name, size in sizes.items() for n in range(size)]

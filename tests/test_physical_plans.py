@@ -35,6 +35,13 @@ def test_turnover_reads_only_its_period_and_sums_before_it_joins(given):
     assert above_scan.rindex("partial_sum") > above_scan.rindex("Exchange")
 
 
+@pytest.mark.parametrize("query", [turnover.turnover_last_known_rate, quality.unbalanced_postings])
+def test_rates_come_to_the_postings_even_if_spark_broadcasts_nothing(spark, given, query):
+    plan = executed_plan(query(spark, given.folder))
+    assert not re.search(r"SortMergeJoin \[currency_rk", plan)
+    assert re.search(r"BroadcastHashJoin \[currency_rk", plan)
+
+
 def test_a_quarter_of_reports_reads_each_table_once(given):
     plan = executed_plan(trial_balance(given, QUARTER_RUN_DATES))
     assert len(scans_of("ft_posting_f", plan)) == len(scans_of("ft_balance_f", plan)) == 1
