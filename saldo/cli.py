@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import argparse
 import importlib
 import inspect
 import pkgutil
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from saldo import queries
-from saldo.jobs import exchange, extract_files, load, marts, month_end
+from saldo.jobs import corrections, exchange, extract_files, load, marts, month_end
 from saldo.plans import extracts, profiling
 from saldo.schemas import DETAIL_TABLES, EVENTS, WAREHOUSE_TABLES, Table, detail_table
 from saldo.session import single_machine_settings, start_session
@@ -24,7 +25,8 @@ from saldo.streaming.extracts import watch_extracts
 from saldo.streaming.runner import Pace
 
 Query = Callable[[SparkSession, str], DataFrame]
-Action = Callable[[SparkSession, argparse.Namespace], object]
+Action = Callable[[SparkSession, Namespace], object]
+AddCommand = Callable[..., ArgumentParser]
 
 _ROWS_SHOWN = 50
 
@@ -50,15 +52,69 @@ def available_queries() -> dict[str, Query]:
     return dict(sorted(found.items()))
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.prefix).create()
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.prefix).open()
 
 
-def _chosen_tables(args: argparse.Namespace) -> list[Table]:
+def _chosen_tables(args: Namespace) -> list[Table]:
     return [table for table in WAREHOUSE_TABLES if not args.table or table.name in args.table]
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> object:
+# Each command is named after its function, whose docstring is its help.
+
+
+def _create(spark: SparkSession, args: Namespace) -> None:
+    """Create the namespaces and tables, and complete writes that were stopped."""
+    _warehouse(spark, args).create(_chosen_tables(args))
+
+
+def _truncate(spark: SparkSession, args: Namespace) -> None:
+    """Remove all rows of the tables."""
+    _warehouse(spark, args).truncate(_chosen_tables(args))
+
+
+def _drop(spark: SparkSession, args: Namespace) -> None:
+    """Remove the tables and their namespaces."""
+    _warehouse(spark, args).drop(_chosen_tables(args))
+
+
+def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the warehouse's log, newest first."""
+    return _warehouse(spark, args).read(EVENTS).sort("action_time", ascending=False)
+
+
+def _add_upkeep(command: AddCommand) -> None:
+    names = [table.name for table in WAREHOUSE_TABLES]
+    for action in (_create, _truncate, _drop):
+        command(action, "warehouse").add_argument("--table", action="append", choices=names)
+    command(_log, "warehouse")
+
+
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile extracts against their keys."""
+    keys = {table: table.key for table in DETAIL_TABLES}
+    for name, columns in args.key or ():
+        keys[detail_table(name)] = columns.split(",")
+    return profiling.profile_keys(read_decoded(args.extracts, Scratch(spark)), keys)
+
+
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the flaws of extracts."""
+    return extracts.constraint_violations(read_decoded(args.extracts, Scratch(spark)))
+
+
+def _transcode(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite extracts as comma-separated UTF-8."""
+    return extract_files.transcode(args.extracts, args.target_folder, Scratch(spark))
+
+
+def _dry_run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what loading each extract would do, and change nothing."""
+    return load.dry_run(_warehouse(spark, args), args.extracts, Scratch(spark))
+
+
+def _load(spark: SparkSession, args: Namespace) -> object:
+    """Load extracts into the detail layer."""
     warehouse = _warehouse(spark, args)
     if args.job:
         return load.run_configured_load(
@@ -71,175 +127,165 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> object:
     return load.load_and_summarise(warehouse, args.extracts)
 
 
-def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    keys = {table: table.key for table in DETAIL_TABLES}
-    for name, columns in args.key or ():
-        keys[detail_table(name)] = columns.split(",")
-    return profiling.profile_keys(read_decoded(args.extracts, Scratch(spark)), keys)
-
-
-def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse, pace = _warehouse(spark, args), Pace(args.every)
-    if args.keep in _FEED_STREAMS:
-        stream = _FEED_STREAMS[args.keep](warehouse, args.feed, pace)
-    elif args.date:
-        stream = _DATED_FEED_STREAMS[args.keep](warehouse, args.feed, args.date, pace)
-    else:
-        raise SystemExit(f"{args.keep} needs --date")
-    stream.awaitTermination()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="saldo", description="A bank ledger warehouse on Spark.")
-    parser.add_argument("--cores", type=int, help="run on this many cores of this machine")
-    parser.add_argument("--output", help="write a tabular result to this new Parquet dataset")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    day = date.fromisoformat
-
-    def command(name: str, summary: str, action: Action, *paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(action=action)
-        for path in paths:
-            sub.add_argument(path, help=f"path of the {path.replace('_', ' ')}")
-        if "warehouse" in paths:
-            sub.add_argument("--prefix", default="", help="prefix of its catalog namespaces")
-        return sub
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Load extracts, and recompute the days of turnover that they affect."""
+    for day in corrections.load_and_refresh(_warehouse(spark, args), args.extracts):
+        print(day)
 
-    command("create", "create the namespaces and tables", _warehouse, "warehouse")
-    for name, summary, method in (
-        ("truncate", "remove all rows of the tables", Warehouse.truncate),
-        ("drop", "remove the tables and their namespaces", Warehouse.drop),
-    ):
-        command(
-            name,
-            summary,
-            lambda s, a, method=method: method(_warehouse(s, a), _chosen_tables(a)),
-            "warehouse",
-        ).add_argument("--table", action="append", choices=[t.name for t in WAREHOUSE_TABLES])
-    command(
-        "log",
-        "show the warehouse's log, newest first",
-        lambda s, a: _warehouse(s, a).read(EVENTS).sort("action_time", ascending=False),
-        "warehouse",
-    )
 
-    command("profile", "profile extracts against their keys", _profile, "extracts").add_argument(
+def _add_loading(command: AddCommand) -> None:
+    command(_profile, "extracts").add_argument(
         "--key", nargs=2, action="append", metavar=("TABLE", "COLUMNS"), help="another key to try"
     )
-    command(
-        "validate",
-        "list the flaws of extracts",
-        lambda s, a: extracts.constraint_violations(read_decoded(a.extracts, Scratch(s))),
-        "extracts",
-    )
-    command(
-        "transcode",
-        "rewrite extracts as comma-separated UTF-8",
-        lambda s, a: extract_files.transcode(a.extracts, a.target_folder, Scratch(s)),
-        "extracts",
-        "target_folder",
-    )
-    sub = command("load", "load extracts into the detail layer", _load, "warehouse", "extracts")
+    command(_validate, "extracts")
+    command(_transcode, "extracts", "target_folder")
+    command(_dry_run, "warehouse", "extracts")
+    sub = command(_load, "warehouse", "extracts")
     scope = sub.add_mutually_exclusive_group()
     scope.add_argument("--job", help="load only the table of this configured job")
     scope.add_argument("--run-per-batch", action="store_true", help="log a run for each delivery")
     sub.add_argument("--config", default=load.DEFAULT_CONFIG, help="the file that defines the jobs")
     sub.add_argument("--resume", action="store_true", help="skip files that the log shows as done")
+    command(_correct, "warehouse", "extracts")
+
+
+def _turnover(spark: SparkSession, args: Namespace) -> None:
+    """Fill the turnover mart for a day or a period."""
+    marts.fill_turnover(_warehouse(spark, args), args.first_day, args.last_day)
+
+
+def _balances(spark: SparkSession, args: Namespace) -> None:
+    """Fill the daily balance mart for a month."""
+    marts.fill_daily_balances(_warehouse(spark, args), args.run_date)
+
 
-    sub = command(
-        "turnover",
-        "fill the turnover mart for a day or a period",
-        lambda s, a: marts.fill_turnover(_warehouse(s, a), a.first_day, a.last_day),
-        "warehouse",
+def _form101(spark: SparkSession, args: Namespace) -> None:
+    """Build Form 101 for one or more months."""
+    marts.fill_form101(
+        _warehouse(spark, args),
+        args.run_date,
+        repeat_opening=args.repeat_opening,
+        open_ended=args.open_ended,
+        rebuild_openings=args.rebuild_openings,
     )
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write Form 101 to one CSV file."""
+    exchange.export_report(_warehouse(spark, args), args.report_file)
+
+
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Append a report file to the report's copy."""
+    exchange.import_csv(_warehouse(spark, args), args.report_file, missing_words=args.missing_word)
+
+
+def _close_month(spark: SparkSession, args: Namespace) -> None:
+    """Run the whole chain from extracts to the report file."""
+    month_end.close_month(_warehouse(spark, args), args.extracts, args.run_date, args.report_file)
+
+
+def _add_reporting(command: AddCommand) -> None:
+    day = date.fromisoformat
+    sub = command(_turnover, "warehouse")
     sub.add_argument("first_day", type=day)
     sub.add_argument("last_day", type=day, nargs="?")
-    command(
-        "balances",
-        "fill the daily balance mart for a month",
-        lambda s, a: marts.fill_daily_balances(_warehouse(s, a), a.run_date),
-        "warehouse",
-    ).add_argument("run_date", type=day)
-    sub = command(
-        "form101",
-        "build Form 101 for one or more months",
-        lambda s, a: marts.fill_form101(
-            _warehouse(s, a), a.run_date, repeat_opening=a.repeat_opening, open_ended=a.open_ended
-        ),
-        "warehouse",
-    )
+    command(_balances, "warehouse").add_argument("run_date", type=day)
+    sub = command(_form101, "warehouse")
     sub.add_argument("run_date", type=day, nargs="+")
     sub.add_argument("--repeat-opening", action="store_true", help="count openings per active day")
     sub.add_argument("--open-ended", action="store_true", help="read null ends as still valid")
-    command(
-        "export",
-        "write Form 101 to one CSV file",
-        lambda s, a: exchange.export_report(_warehouse(s, a), a.report_file),
-        "warehouse",
-        "report_file",
-    )
-    command(
-        "import",
-        "append a report file to the report's copy",
-        lambda s, a: exchange.import_csv(_warehouse(s, a), a.report_file),
-        "warehouse",
-        "report_file",
-    )
-    command(
-        "close-month",
-        "run the whole chain from extracts to the report file",
-        lambda s, a: month_end.close_month(_warehouse(s, a), a.extracts, a.run_date, a.report_file),
-        "warehouse",
-        "extracts",
-        "report_file",
-    ).add_argument("run_date", type=day)
-
-    feed = command(
-        "follow-feed", "keep a table current from a feed", _follow_feed, "warehouse", "feed"
+    sub.add_argument("--rebuild-openings", action="store_true", help="derive missing openings")
+    command(_export, "warehouse", "report_file")
+    command(_import, "warehouse", "report_file").add_argument(
+        "--missing-word", action="append", default=[], help="a spelling of null, such as NaN"
     )
+    sub = command(_close_month, "warehouse", "extracts", "report_file")
+    sub.add_argument("run_date", type=day)
+
+
+def _follow_feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep a table current from a posting feed."""
+    warehouse, pace = _warehouse(spark, args), Pace(args.every)
+    if args.keep in _FEED_STREAMS:
+        return _FEED_STREAMS[args.keep](warehouse, args.feed, pace)
+    if not args.date:
+        raise SystemExit(f"{args.keep} needs --date")
+    return _DATED_FEED_STREAMS[args.keep](warehouse, args.feed, args.date, pace)
+
+
+def _follow_extracts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Load a table's extracts as they land."""
+    table = detail_table(args.table)
+    return watch_extracts(_warehouse(spark, args), args.extracts, table, Pace(args.every))
+
+
+def _follow_loads(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the status of load runs current from their logs."""
+    warehouse = _warehouse(spark, args)
+    return monitors.watch_loads(warehouse, args.run_log, args.table_log, Pace(args.every))
+
+
+def _add_streams(command: AddCommand) -> None:
+    feed = command(_follow_feed, "warehouse", "feed")
     feed.add_argument("keep", choices=[*_FEED_STREAMS, *_DATED_FEED_STREAMS])
-    feed.add_argument("--date", type=day, help="the run date of form101, the first day of balances")
-    folder = command(
-        "follow-extracts",
-        "load a table's extracts as they land",
-        lambda s, a: watch_extracts(
-            _warehouse(s, a), a.extracts, detail_table(a.table), Pace(a.every)
-        ).awaitTermination(),
-        "warehouse",
-        "extracts",
+    feed.add_argument(
+        "--date", type=date.fromisoformat, help="the run date of form101, the first day of balances"
     )
+    folder = command(_follow_extracts, "warehouse", "extracts")
     folder.add_argument("table", choices=[table.name for table in DETAIL_TABLES])
-    logs = command(
-        "follow-loads",
-        "keep the status of load runs current from their logs",
-        lambda s, a: monitors.watch_loads(
-            _warehouse(s, a), a.run_log, a.table_log, Pace(a.every)
-        ).awaitTermination(),
-        "warehouse",
-        "run_log",
-        "table_log",
-    )
+    logs = command(_follow_loads, "warehouse", "run_log", "table_log")
     for sub in (feed, folder, logs):
         sub.add_argument("--every", help='poll at an interval like "1 minute" instead of stopping')
 
-    named = available_queries()
-    command(
-        "query",
-        "run a ready-made query on a folder of Parquet tables",
-        lambda s, a: named[a.name](s, a.folder),
-        "folder",
-    ).add_argument("name", choices=named, metavar="name", help=", ".join(named))
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a warehouse or on a folder of Parquet tables."""
+    query = available_queries()[args.name]
+    if not args.date:
+        return query(spark, args.folder)
+    if "run_date" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no date")
+    return query(spark, args.folder, run_date=args.date)
+
+
+def _add_queries(command: AddCommand) -> None:
+    names = list(available_queries())
+    sub = command(_query, "folder")
+    sub.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    sub.add_argument("--date", type=date.fromisoformat, help="the run date of a dated report")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="saldo", description="A bank ledger warehouse on Spark.")
+    parser.add_argument("--cores", type=int, help="run on this many cores of this machine")
+    parser.add_argument("--output", help="write a tabular result to this new Parquet dataset")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(action: Action, *paths: str) -> ArgumentParser:
+        name = action.__name__.strip("_").replace("_", "-")
+        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        sub.set_defaults(action=action)
+        for path in paths:
+            sub.add_argument(path, help=f"path of the {path.replace('_', ' ')}")
+        if "warehouse" in paths:
+            sub.add_argument("--prefix", default="", help="prefix of its catalog namespaces")
+        return sub
+
+    for add_commands in (_add_upkeep, _add_loading, _add_reporting, _add_streams, _add_queries):
+        add_commands(command)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show or store its result if that is a table."""
+    """Run one command; show or store its result if that is a table, and wait for a stream."""
     args = _parser().parse_args(argv)
     settings = single_machine_settings(args.cores) if args.cores else None
     spark = SparkSession.getActiveSession() or start_session(settings)
     result = args.action(spark, args)
-    if isinstance(result, DataFrame):
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(_ROWS_SHOWN, truncate=False)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif isinstance(result, DataFrame) and args.output:
+        result.write.parquet(args.output)
+    elif isinstance(result, DataFrame):
+        result.show(_ROWS_SHOWN, truncate=False)

@@ -46,6 +46,12 @@ class Period:
         return F.col(day).between(self.first, self.last)
 
 
+def month_starts_of_quarter(day: date) -> list[date]:
+    """The first days of the three months of the calendar quarter around ``day``."""
+    first_month = day.month - (day.month - 1) % 3
+    return [date(day.year, first_month + offset, 1) for offset in range(3)]
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

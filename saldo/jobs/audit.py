@@ -107,12 +107,13 @@ def file_outcomes(warehouse: Warehouse) -> DataFrame:
 
 
 def two_table_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events in the layout of ``logs_total`` and ``logs_tables``, for the reports on those.
+    """The events of loads in the layout of ``logs_total`` and ``logs_tables``, for their reports.
 
     Serial ids need a single counter, so the microsecond of an event stands in for its id.
     """
     serial, action_date = F.unix_micros("action_time"), F.col("action_time").alias("action_date")
-    of_runs = events.where(F.col("scope") == RUN_SCOPE)
+    # The runs of all other jobs name the one table that they work on.
+    of_runs = events.where((F.col("scope") == RUN_SCOPE) & F.isnull("table_name"))
     starts = of_runs.where(F.col("action_type") == START)
     tables = events.where(F.col("scope") == TABLE_SCOPE).join(
         starts.select("run_id", serial.alias("process_log_id")), "run_id"

@@ -21,7 +21,13 @@ from saldo.functions.money import sum_or_zero
 from saldo.jobs import audit
 from saldo.jobs.audit import FILE_SCOPE, RUN_SCOPE, TABLE_SCOPE, Run
 from saldo.operators.keyed import union_all
-from saldo.plans.extracts import CheckedExtracts, bound_by_header, check_extracts, flawed_lines
+from saldo.plans.extracts import (
+    CheckedExtracts,
+    bound_by_header,
+    check_extracts,
+    file_effects,
+    flawed_lines,
+)
 from saldo.plans.load_logs import FAILED, FINISH, START
 from saldo.schemas import DETAIL_TABLES, QUARANTINED_LINES, Table, detail_table
 from saldo.session import concurrently
@@ -211,11 +217,17 @@ def load_and_summarise(
     )
 
 
+def _check_all(extracts: str, scratch: Scratch) -> list[CheckedExtracts]:
+    lines = read_decoded(extracts, scratch)
+    return concurrently(scratch.spark, lambda t: check_extracts(lines, t, scratch), DETAIL_TABLES)
+
+
 def as_if_loaded(source: TableSource, extracts: str, scratch: Scratch) -> TableSource:
     """The detail layer as it would be after loading the extracts, without changing any table."""
-    lines = read_decoded(extracts, scratch)
+    checks = _check_all(extracts, scratch)
+    return Overlay(source, {c.table: c.applied_to(source.read(c.table)) for c in checks})
 
-    def loaded(table: Table) -> tuple[Table, DataFrame]:
-        return table, check_extracts(lines, table, scratch).applied_to(source.read(table))
 
-    return Overlay(source, dict(concurrently(scratch.spark, loaded, DETAIL_TABLES)))
+def dry_run(source: TableSource, extracts: str, scratch: Scratch) -> DataFrame:
+    """Whether a load would accept each file and what its rows would do, without loading any."""
+    return union_all(file_effects(c, source.read(c.table)) for c in _check_all(extracts, scratch))

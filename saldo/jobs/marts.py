@@ -47,17 +47,21 @@ def fill_form101(
     source: TableSource | None = None,
     repeat_opening: bool = False,
     open_ended: bool = False,
+    rebuild_openings: bool = False,
     keep_turnover: bool = False,
 ) -> None:
     """Fill the turnover mart for the months of the run dates, and Form 101 from it.
 
     ``repeat_opening`` counts an opening balance once per day with turnover, as some filed reports
     did. ``open_ended`` reads missing end dates as "still valid" and resolves overlapping versions.
+    ``rebuild_openings`` rolls an earlier snapshot forward where an opening balance is missing.
     ``keep_turnover`` trusts the turnover mart as it is.
     """
     source = source or warehouse
     if open_ended:
         source = form101.with_resolved_versions(source)
+    if rebuild_openings:
+        source = form101.with_rebuilt_openings(source, run_dates)
     months = form101.report_months(run_dates)
     if not keep_turnover:
         _replace_turnover(warehouse, source, months)

@@ -19,25 +19,57 @@ from saldo.functions.money import (
     total_times_rate,
 )
 from saldo.operators.keyed import union_all
+from saldo.operators.ordered import with_running_total
 from saldo.operators.skew import broadcast_if_small
 from saldo.operators.versions import in_force_on, valid_during, valid_on
 from saldo.plans.legs import (
     account_days,
     accounts_in_force,
+    busy_accounts,
     last_known_rates,
     net_debit,
     posting_legs,
     rates_in_force,
+    side_name,
     with_account,
     with_rate,
 )
 from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT_TOTAL, EXACT_ROUBLES, RATE_VERSIONS
+from saldo.sources.scratch import Scratch
 
 
 def _known(balances: DataFrame) -> DataFrame:
     return balances.where(F.col("balance_out").isNotNull()).drop("currency_rk")
 
 
+def _last_snapshots(balances: DataFrame, day: date) -> DataFrame:
+    """Each account's latest known ``balance_out`` through ``day``, and its ``balance_date``."""
+    return (
+        _known(balances)
+        .where(F.col("on_date") <= day)
+        .groupBy("account_rk")
+        .agg(
+            F.max("on_date").alias("balance_date"),
+            F.max_by("balance_out", "on_date").alias("balance_out"),
+        )
+    )
+
+
+def _openings(balances: DataFrame, period: Period) -> DataFrame:
+    on_eve = _known(balances).where(F.col("on_date") == period.eve)
+    return on_eve.select("account_rk", F.col("balance_out").alias("opening"))
+
+
+def _attributes(accounts: DataFrame, day: date) -> DataFrame:
+    return in_force_on(accounts, ACCOUNT_VERSIONS, day).select(
+        "account_rk",
+        "currency_rk",
+        "currency_code",
+        ledger_number().alias("num_sc"),
+        side_code().alias("a_p"),
+    )
+
+
 def balance_movements(
     balances: DataFrame, postings: DataFrame, accounts: DataFrame, period: Period
 ) -> DataFrame:
@@ -48,26 +80,12 @@ def balance_movements(
     Accounts need a snapshot on the eve of the period and a version in force on its first day,
     which gives their attributes throughout.
     """
-    attributes = in_force_on(accounts, ACCOUNT_VERSIONS, period.first).select(
-        "account_rk",
-        "currency_rk",
-        "currency_code",
-        ledger_number().alias("num_sc"),
-        side_code().alias("a_p"),
-    )
-    openings = (
-        _known(balances)
-        .where(F.col("on_date") == period.eve)
-        .select(
-            "account_rk",
-            F.lit(period.first).alias("oper_date"),
-            F.col("balance_out").alias("opening"),
-        )
-    )
+    openings = _openings(balances, period).withColumn("oper_date", F.lit(period.first))
+    opened = _attributes(accounts, period.first).join(openings, "account_rk", "left_semi")
     days = account_days(postings.where(period.contains("oper_date")))
     return (
         union_all([openings, days])
-        .join(attributes.join(openings, "account_rk", "left_semi"), "account_rk")
+        .join(opened, "account_rk")
         .withColumn("change", F.coalesce("opening", balance_change(net_debit())))
     )
 
@@ -190,6 +208,60 @@ def revaluation(movements: DataFrame, rates: DataFrame, period: Period) -> DataF
     )
 
 
+def statements(
+    balances: DataFrame, postings: DataFrame, accounts: DataFrame, period: Period, scratch: Scratch
+) -> DataFrame:
+    """Each leg in the period of the accounts of :func:`balance_movements`, and the balance after.
+
+    Postings have no time of day, so a day lists credits before debits, each by opposite account.
+    A settlement account's statement is spread over many tasks like any other large table.
+    """
+    postings = postings.where(period.contains("oper_date"))
+    opened = _attributes(accounts, period.first).join(_openings(balances, period), "account_rk")
+    is_debit, amount = F.col("is_debit"), or_zero("amount")
+    change = balance_change(F.when(is_debit, amount).otherwise(-amount))
+    order = ["oper_date", "is_debit", "other_account_rk"]
+    legs = (
+        busy_accounts(postings)
+        .join(posting_legs(postings), opened, "account_rk", *order)
+        .select("account_rk", *order, "amount", "opening", change.alias("change"))
+    )
+    return with_running_total(legs, ["account_rk"], order, "change", scratch).select(
+        "account_rk",
+        "oper_date",
+        side_name(),
+        "other_account_rk",
+        "amount",
+        (F.col("opening") + F.col("running_total")).cast(AMOUNT_TOTAL).alias("balance_after"),
+    )
+
+
+def missing_openings(
+    balances: DataFrame, postings: DataFrame, accounts: DataFrame, run_date: date
+) -> DataFrame:
+    """The accounts in force on a run date whose balance on the eve of its month is not known.
+
+    ``rebuilt_opening`` is the last known balance rolled forward through the ``legs`` since, and
+    null for an account that has none.
+    """
+    eve = Period.month_of(run_date).eve
+    lacking = (
+        _attributes(accounts, run_date)
+        .join(_last_snapshots(balances, eve), "account_rk", "left")
+        .where(~F.col("balance_date").eqNullSafe(eve))
+    )
+    is_later = F.col("oper_date") > F.col("balance_date")
+    moved = balance_change(sum_or_zero(F.when(is_later, net_debit())))
+    return (
+        lacking.join(account_days(postings.where(F.col("oper_date") <= eve)), "account_rk", "left")
+        .groupBy("account_rk", "a_p", "balance_date", "balance_out")
+        .agg(
+            sum_or_zero(F.when(is_later, F.col("legs"))).alias("legs"),
+            (F.col("balance_out") + moved).cast(AMOUNT_TOTAL).alias("rebuilt_opening"),
+        )
+    )
+
+
 def unexplained_snapshots(
     balances: DataFrame, postings: DataFrame, accounts: DataFrame
 ) -> DataFrame:
@@ -269,20 +341,11 @@ def dormant_accounts(
         .groupBy("account_rk")
         .agg(F.max("oper_date").alias("last_posting_date"))
     )
-    last_balances = (
-        _known(balances)
-        .where(F.col("on_date") <= day)
-        .groupBy("account_rk")
-        .agg(
-            F.max("on_date").alias("balance_date"),
-            F.max_by("balance_out", "on_date").alias("balance_out"),
-        )
-    )
     last_posting = F.col("last_posting_date")
     return (
         in_force_on(accounts, ACCOUNT_VERSIONS, day)
         .select("account_rk", "account_number")
         .join(last_postings, "account_rk", "left")
         .where(last_posting.isNull() | (last_posting <= day - timedelta(days=idle_days)))
-        .join(last_balances, "account_rk", "left")
+        .join(_last_snapshots(balances, day), "account_rk", "left")
     )

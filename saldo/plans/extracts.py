@@ -226,7 +226,7 @@ def change_history(checked: CheckedExtracts, stored: DataFrame) -> DataFrame:
         .join(stored.select(*table.key, values.alias("stored")), list(table.key), "left")
         .withColumn("old", F.coalesce(F.lag(new).over(in_file_order), "stored"))
         .select(
-            "file_id",
+            *FILE,
             "line_no",
             *table.key,
             F.when(old.isNull(), "insert")
@@ -239,6 +239,21 @@ def change_history(checked: CheckedExtracts, stored: DataFrame) -> DataFrame:
     )
 
 
+def file_effects(checked: CheckedExtracts, stored: DataFrame) -> DataFrame:
+    """Each file's verdict, and the rows of :func:`change_history` that it accounts for."""
+    counted = {"rows_inserted": "insert", "rows_updated": "update", "rows_repeated": "same"}
+    effects = (
+        change_history(checked, stored)
+        .groupBy(*FILE)
+        .agg(*[F.count_if(F.col("change_type") == kind).alias(n) for n, kind in counted.items()])
+    )
+    return (
+        checked.files.select(*FILE, "accepted", "flawed_lines")
+        .join(effects, list(FILE), "left")
+        .fillna(0, list(counted))
+    )
+
+
 def key_conflicts(lines: DataFrame) -> DataFrame:
     """The keys that a file's sound lines hold more than once, and what cleaning makes of them."""
 

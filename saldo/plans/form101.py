@@ -22,10 +22,12 @@ from saldo.functions.money import is_rouble, or_zero, sum_or_zero, to_thousands,
 from saldo.operators.keyed import union_all
 from saldo.operators.skew import broadcast_if_small
 from saldo.operators.versions import in_force, open_ended, valid_during, valid_on
+from saldo.plans.balances import missing_openings
 from saldo.plans.turnover import turnover_during
 from saldo.schemas import (
     ACCOUNT_VERSIONS,
     ACCOUNTS,
+    AMOUNT,
     BALANCES,
     CHART,
     CHART_VERSIONS,
@@ -35,6 +37,7 @@ from saldo.schemas import (
     EXACT_ROUBLES,
     FORM101,
     FORM101_AMOUNTS,
+    POSTINGS,
     RATES,
     ROUBLES,
     Table,
@@ -42,6 +45,7 @@ from saldo.schemas import (
 from saldo.sources.tables import Overlay, TableSource
 
 LINE = ("chapter", "num_sc", "a_p")
+PARTS = ("rub", "curr", "total")
 
 # Control figures may differ by this many roubles.
 CONTROL_TOLERANCE = Decimal("0.01")
@@ -70,6 +74,20 @@ def with_resolved_versions(source: TableSource) -> TableSource:
     )
 
 
+def with_rebuilt_openings(source: TableSource, run_dates: Sequence[date]) -> TableSource:
+    """The source with the opening balances that it lacks rolled forward from earlier snapshots."""
+    balances, postings, accounts = map(source.read, (BALANCES, POSTINGS, ACCOUNTS))
+    rebuilt = [
+        missing_openings(balances, postings, accounts, run_date).select(
+            F.lit(Period.month_of(run_date).eve).alias("on_date"),
+            "account_rk",
+            F.col("rebuilt_opening").cast(AMOUNT).alias("balance_out"),
+        )
+        for run_date in run_dates
+    ]
+    return Overlay(source, {BALANCES: union_all([balances, *rebuilt]).dropna(subset="balance_out")})
+
+
 def _versions_by_month(source: TableSource, table: Table, run_dates: Sequence[date]) -> DataFrame:
     """Each version once for every run date that it is valid on, with that month's ``date_from``."""
     validity = table.validity
@@ -81,41 +99,44 @@ def _versions_by_month(source: TableSource, table: Table, run_dates: Sequence[da
     )
 
 
-def _account_months(
-    balances: DataFrame, turnover: DataFrame, months: Sequence[Period]
-) -> DataFrame:
-    """Opening balance and turnover per month and account; one shuffle serves both tables."""
+def _entries(balances: DataFrame, turnover: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """The months' ``opening`` balances and daily turnover, stacked so that they share a shuffle."""
     openings = balances.where(F.col("on_date").isin([month.eve for month in months])).select(
-        F.date_add("on_date", 1).alias("date_from"), "account_rk", "balance_out"
+        F.date_add("on_date", 1).alias("date_from"),
+        "account_rk",
+        F.col("balance_out").alias("opening"),
     )
     days = turnover.where(
         F.col("oper_date").isin([day for month in months for day in month.days])
     ).withColumn("date_from", month_start("oper_date"))
-    return (
-        union_all([openings, days])
-        .groupBy("account_rk", "date_from")
-        .agg(
-            F.sum("balance_out").alias("opening"),
-            F.sum("deb_amt_rub").alias("deb_amt_rub"),
-            F.sum("cre_amt_rub").alias("cre_amt_rub"),
-            F.count("oper_date").alias("active_days"),
-        )
-    )
+    return union_all([openings, days])
 
 
-def _account_figures(
-    source: TableSource, turnover: DataFrame, run_dates: Sequence[date]
-) -> DataFrame:
-    """Each account version valid on a run date, with the account's figures for that month."""
-    accounts = _versions_by_month(source, ACCOUNTS, run_dates).select(
+def _entry_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("opening", "deb_amt_rub", "cre_amt_rub")]
+
+
+def _reported_accounts(source: TableSource, run_dates: Sequence[date]) -> DataFrame:
+    return _versions_by_month(source, ACCOUNTS, run_dates).select(
         "date_from",
         "account_rk",
         "currency_rk",
         ledger_number().alias("num_sc"),
         side_code().alias("a_p"),
     )
-    figures = _account_months(source.read(BALANCES), turnover, report_months(run_dates))
-    return accounts.join(figures, ["account_rk", "date_from"], "left")
+
+
+def _account_figures(
+    source: TableSource, turnover: DataFrame, run_dates: Sequence[date]
+) -> DataFrame:
+    """Each account version valid on a run date, with the account's figures for that month."""
+    key = ["account_rk", "date_from"]
+    figures = (
+        _entries(source.read(BALANCES), turnover, report_months(run_dates))
+        .groupBy(key)
+        .agg(*_entry_sums(), F.count("oper_date").alias("active_days"))
+    )
+    return _reported_accounts(source, run_dates).join(figures, key, "left")
 
 
 def _lookups(source: TableSource, run_dates: Sequence[date]) -> list[DataFrame]:
@@ -157,9 +178,29 @@ def _sums_by_currency(figure: str, term: Column) -> list[Column]:
     return [F.sum(t).cast(EXACT_ROUBLES).alias(f"{figure}_{part}") for part, t in parts.items()]
 
 
-def _closing(part: str) -> Column:
-    net_debit = F.col(f"turn_deb_{part}") - F.col(f"turn_cre_{part}")
-    return F.col(f"bal_in_{part}") + balance_change(net_debit)
+def _line_sums() -> list[Column]:
+    return [
+        *_sums_by_currency("bal_in", F.col("opening")),
+        *_sums_by_currency("turn_deb", or_zero("deb_amt_rub")),
+        *_sums_by_currency("turn_cre", or_zero("cre_amt_rub")),
+    ]
+
+
+def _change(part: str) -> Column:
+    return balance_change(F.col(f"turn_deb_{part}") - F.col(f"turn_cre_{part}"))
+
+
+def _closed(lines: DataFrame, date_to: Column) -> DataFrame:
+    """Lines with openings and turnover, completed to the report's columns."""
+    roubles, foreign = (F.col(f"bal_in_{part}") + _change(part) for part in ("rub", "curr"))
+    return lines.withColumns(
+        {
+            "date_to": date_to,
+            "bal_out_rub": roubles,
+            "bal_out_curr": foreign,
+            "bal_out_total": roubles + foreign,
+        }
+    ).to(FORM101.schema)
 
 
 def trial_balance(
@@ -186,26 +227,46 @@ def trial_balance(
         _account_figures(source, turnover, run_dates)
         .withColumn("opening", opening)
         .groupBy("date_from", "num_sc", "a_p", "currency_rk")
-        .agg(*[F.sum(name).alias(name) for name in ("opening", "deb_amt_rub", "cre_amt_rub")])
+        .agg(*_entry_sums())
     )
-    return (
-        _combinations(totals, *_lookups(source, run_dates))
+    combinations = _combinations(totals, *_lookups(source, run_dates))
+    lines = combinations.groupBy("date_from", *LINE).agg(*_line_sums())
+    return _closed(lines, F.last_day("date_from"))
+
+
+def daily_trial_balance(source: TableSource, turnover: DataFrame, run_date: date) -> DataFrame:
+    """The run date's :func:`trial_balance` cut into one report per day of the month.
+
+    The first day opens as the month does and the last closes as it does, and the days' turnover
+    adds up to the month's.
+    """
+    month = Period.month_of(run_date)
+    entries = _entries(source.read(BALANCES), turnover, [month])
+    moved_on, day = F.coalesce("oper_date", "date_from").alias("moved_on"), F.col("date_from")
+    totals = (
+        _reported_accounts(source, [run_date])
+        .join(entries, ["account_rk", "date_from"], "left")
+        .groupBy("date_from", "num_sc", "a_p", "currency_rk", moved_on)
+        .agg(*_entry_sums())
+    )
+
+    def figures_of_day(part: str) -> dict[str, Column]:
+        earlier = sum_or_zero(F.when(F.col("moved_on") < day, _change(part)))
+        opening = F.sum(f"bal_in_{part}").cast(EXACT_ROUBLES) + earlier.cast(EXACT_ROUBLES)
+        return {f"bal_in_{part}": opening} | {
+            name: sum_or_zero(F.when(F.col("moved_on") == day, F.col(name))).cast(EXACT_ROUBLES)
+            for name in (f"turn_deb_{part}", f"turn_cre_{part}")
+        }
+
+    lines = (
+        _combinations(totals, *_lookups(source, [run_date]))
+        .groupBy(*LINE, "moved_on")
+        .agg(*_line_sums())
+        .withColumn("date_from", F.explode(F.lit(month.days)))
         .groupBy("date_from", *LINE)
-        .agg(
-            *_sums_by_currency("bal_in", F.col("opening")),
-            *_sums_by_currency("turn_deb", or_zero("deb_amt_rub")),
-            *_sums_by_currency("turn_cre", or_zero("cre_amt_rub")),
-        )
-        .withColumns(
-            {
-                "date_to": F.last_day("date_from"),
-                "bal_out_rub": _closing("rub"),
-                "bal_out_curr": _closing("curr"),
-                "bal_out_total": _closing("rub") + _closing("curr"),
-            }
-        )
-        .to(FORM101.schema)
+        .agg(*[sums.alias(name) for part in PARTS for name, sums in figures_of_day(part).items()])
     )
+    return _closed(lines, day)
 
 
 def account_detail(source: TableSource, turnover: DataFrame, run_date: date) -> DataFrame:

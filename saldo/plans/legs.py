@@ -38,6 +38,11 @@ def posting_legs(postings: DataFrame) -> DataFrame:
     )
 
 
+def side_name() -> Column:
+    """The ``side`` of a row of :func:`posting_legs` as a word."""
+    return F.when(F.col("is_debit"), "debit").otherwise("credit").alias("side")
+
+
 def account_days(postings: DataFrame) -> DataFrame:
     """The legs of each account and day, summed in the account's currency.
 

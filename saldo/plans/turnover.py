@@ -19,6 +19,7 @@ from saldo.plans.legs import (
     last_known_rates,
     posting_legs,
     rates_in_force,
+    side_name,
     with_account,
     with_rate,
 )
@@ -102,7 +103,7 @@ def legs_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame)
     legs = with_account(posting_legs(postings), versions, busy=busy_accounts(postings))
     return with_rate(legs, rates).select(
         "oper_date",
-        F.when(F.col("is_debit"), "debit").otherwise("credit").alias("side"),
+        side_name(),
         "account_rk",
         "other_account_rk",
         "account_from",

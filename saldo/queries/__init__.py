@@ -1,6 +1,7 @@
-"""Ready-made runs of every job on a folder of Parquet tables.
+"""Ready-made runs of every job and report, on a folder of Parquet tables or on a warehouse.
 
-Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. The folder is only
-read: a job that writes does so in a trial warehouse under the session's shared folder. Beside
-each module, ``<module>_sql.py`` states the same results independently in DuckDB's SQL.
+Each query is a function of ``(spark, data_dir)`` that returns a DataFrame; those that report on a
+day or month also take a ``run_date``. The folder is only read: a job that writes does so in a trial
+warehouse under the session's shared folder. Beside each module, ``<module>_sql.py`` states the same
+results independently in DuckDB's SQL.
 """

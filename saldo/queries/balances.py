@@ -1,41 +1,68 @@
-"""Balances by day for January 2018, and reports on the balance snapshots."""
+"""A month's balances by day and by leg, and reports on the balance snapshots."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo.functions.dates import Period
 from saldo.jobs.marts import fill_daily_balances
 from saldo.plans import balances
-from saldo.queries.trial import MONTH, QUARTER_END, RUN_DATE, Trial
+from saldo.queries.trial import QUARTER_END, RUN_DATE, Trial
 from saldo.schemas import ACCOUNTS, BALANCES, DAILY_BALANCES, POSTINGS, RATES
 
 
-def _movements(trial: Trial) -> DataFrame:
-    return balances.balance_movements(*trial.read_all(BALANCES, POSTINGS, ACCOUNTS), MONTH)
+def _movements(trial: Trial, month: Period) -> DataFrame:
+    return balances.balance_movements(*trial.read_all(BALANCES, POSTINGS, ACCOUNTS), month)
 
 
-def daily_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the daily balance mart: each account's closing balance on every day of January."""
+def daily_account_balances(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Fill the daily balance mart: each account's closing balance on every day of the month."""
     trial = Trial(spark, data_dir)
     warehouse = trial.warehouse(DAILY_BALANCES)
-    fill_daily_balances(warehouse, RUN_DATE, source=trial)
+    fill_daily_balances(warehouse, run_date, source=trial)
     return warehouse.read(DAILY_BALANCES)
 
 
-def average_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January's mean, lowest and highest daily balance per ledger account, side and currency."""
-    return balances.average_balances(_movements(Trial(spark, data_dir)), MONTH)
+def average_daily_balances(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The month's mean, lowest and highest daily balance per ledger account, side and currency."""
+    trial, month = Trial(spark, data_dir), Period.month_of(run_date)
+    return balances.average_balances(_movements(trial, month), month)
 
 
-def negative_balance_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of January days on which an account closed below zero."""
-    return balances.negative_spells(_movements(Trial(spark, data_dir)), MONTH)
+def negative_balance_spells(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The runs of the month's days on which an account closed below zero."""
+    trial, month = Trial(spark, data_dir), Period.month_of(run_date)
+    return balances.negative_spells(_movements(trial, month), month)
 
 
-def currency_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January's exchange gain or loss per foreign-currency account, which Form 101 omits."""
-    trial = Trial(spark, data_dir)
-    return balances.revaluation(_movements(trial), trial.read(RATES), MONTH)
+def currency_revaluation(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The month's exchange gain or loss per foreign-currency account, which Form 101 omits."""
+    trial, month = Trial(spark, data_dir), Period.month_of(run_date)
+    return balances.revaluation(_movements(trial, month), trial.read(RATES), month)
+
+
+def account_statements(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every account's statement for the month: each leg with the balance that it leaves."""
+    trial, month = Trial(spark, data_dir), Period.month_of(run_date)
+    return balances.statements(*trial.read_all(BALANCES, POSTINGS, ACCOUNTS), month, trial.scratch)
+
+
+def missing_opening_balances(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The accounts without an opening balance, and the one that an earlier snapshot implies."""
+    tables = Trial(spark, data_dir).read_all(BALANCES, POSTINGS, ACCOUNTS)
+    return balances.missing_openings(*tables, run_date)
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +76,7 @@ def currency_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.currency_position(*Trial(spark, data_dir).read_all(BALANCES, ACCOUNTS, RATES))
 
 
-def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that are open on 31 March 2018 and have not moved for 90 days."""
+def dormant_accounts(spark: SparkSession, data_dir: str, run_date: date = QUARTER_END) -> DataFrame:
+    """The accounts that are open on the run date and have not moved for 90 days."""
     tables = Trial(spark, data_dir).read_all(BALANCES, POSTINGS, ACCOUNTS)
-    return balances.dormant_accounts(*tables, QUARTER_END)
+    return balances.dormant_accounts(*tables, run_date)

@@ -74,6 +74,33 @@ SELECT account_rk, currency_rk, round(opened, 2)::DECIMAL(23,8) AS opening_rub,
 FROM valued WHERE opened IS NOT NULL
 """
 
+_CHANGE = "coalesce(if((side = 'debit') = (a_p = 1), amount, -amount), 0)"
+
+ACCOUNT_STATEMENTS = f"""
+SELECT account_rk, oper_date, side, other_account_rk, amount,
+       (balance_out + sum({_CHANGE}) OVER (
+           PARTITION BY account_rk ORDER BY oper_date, side, other_account_rk
+       ))::DECIMAL(29,4) AS balance_after
+FROM {LEGS} JOIN {JANUARY_ACCOUNTS} USING (account_rk) JOIN ft_balance_f USING (account_rk)
+WHERE on_date = DATE '2017-12-31' AND balance_out IS NOT NULL
+    AND oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
+"""
+
+MISSING_OPENING_BALANCES = f"""
+SELECT a.account_rk, a_p, on_date AS balance_date, balance_out, count(side) AS legs,
+       (balance_out + sum({_CHANGE}))::DECIMAL(29,4) AS rebuilt_opening
+FROM {JANUARY_ACCOUNTS} a
+LEFT JOIN LATERAL (
+    SELECT on_date, balance_out FROM ft_balance_f b
+    WHERE b.account_rk = a.account_rk AND on_date <= DATE '2017-12-31' AND balance_out IS NOT NULL
+    ORDER BY on_date DESC LIMIT 1
+) ON true
+LEFT JOIN {LEGS} l
+    ON l.account_rk = a.account_rk AND oper_date > on_date AND oper_date <= DATE '2017-12-31'
+WHERE on_date IS DISTINCT FROM DATE '2017-12-31'
+GROUP BY a.account_rk, a_p, on_date, balance_out
+"""
+
 BALANCE_RECONCILIATION = f"""
 WITH pairs AS (
     SELECT account_rk, on_date, balance_out, lag(on_date) OVER w AS previous_date,

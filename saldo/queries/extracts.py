@@ -68,5 +68,5 @@ def balance_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         extracts.change_history(checked, trial.read(BALANCES))
         .withColumns({f"{age}_balance": F.col(f"{age}.balance_out") for age in ("old", "new")})
-        .drop("old", "new")
+        .drop("batch_no", "table_name", "old", "new")
     )

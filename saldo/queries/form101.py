@@ -7,12 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo.functions.dates import Period, month_starts_of_quarter
 from saldo.jobs.load import as_if_loaded
 from saldo.jobs.marts import fill_form101
 from saldo.jobs.month_end import close_month
 from saldo.plans import form101
 from saldo.plans.turnover import turnover_during
-from saldo.queries.trial import MONTH, QUARTER_RUN_DATES, RUN_DATE, Trial
+from saldo.queries.trial import QUARTER_RUN_DATES, RUN_DATE, Trial
 from saldo.schemas import DETAIL_TABLES, FORM101, FORM101_COPY, TURNOVER
 from saldo.sources.warehouse import Warehouse
 
@@ -41,40 +42,60 @@ def form101_open_ended_versions(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse_with_report(Trial(spark, data_dir), open_ended=True).read(FORM101)
 
 
+def form101_rebuilt_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with missing opening balances rolled forward from earlier snapshots."""
+    return warehouse_with_report(Trial(spark, data_dir), rebuild_openings=True).read(FORM101)
+
+
+def form101_by_day(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The month's report for each single day, to find when a line moved."""
+    trial, month = Trial(spark, data_dir), Period.month_of(run_date)
+    return form101.daily_trial_balance(trial, turnover_during(trial, month), run_date)
+
+
 def form101_quarter_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports for January, February and March 2018 from one run."""
     return warehouse_with_report(Trial(spark, data_dir), QUARTER_RUN_DATES).read(FORM101)
 
 
-def form101_account_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that make up each line of January's report."""
-    trial = Trial(spark, data_dir)
-    return form101.account_detail(trial, turnover_during(trial, MONTH), RUN_DATE)
+def form101_account_detail(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The accounts that make up each line of the month's report."""
+    trial, month = Trial(spark, data_dir), Period.month_of(run_date)
+    return form101.account_detail(trial, turnover_during(trial, month), run_date)
 
 
-def form101_excluded_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January's turnover that reaches no line of the report, by account and reason."""
-    trial = Trial(spark, data_dir)
-    return form101.excluded_turnover(trial, turnover_during(trial, MONTH), RUN_DATE)
+def form101_excluded_turnover(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The month's turnover that reaches no line of the report, by account and reason."""
+    trial, month = Trial(spark, data_dir), Period.month_of(run_date)
+    return form101.excluded_turnover(trial, turnover_during(trial, month), run_date)
 
 
-def form101_ledger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """January's report in thousands of roubles, with subtotals up the chart of accounts."""
-    return form101.ledger_rollup(form101.trial_balance(Trial(spark, data_dir), [RUN_DATE]))
+def form101_ledger_rollup(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The month's report in thousands of roubles, with subtotals up the chart of accounts."""
+    return form101.ledger_rollup(form101.trial_balance(Trial(spark, data_dir), [run_date]))
 
 
-def form101_control_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def form101_control_checks(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The control checks that the quarter's reports would fail when filed."""
-    reports = form101.trial_balance(Trial(spark, data_dir), QUARTER_RUN_DATES)
-    return form101.failed_controls(reports, QUARTER_RUN_DATES)
+    run_dates = month_starts_of_quarter(run_date)
+    reports = form101.trial_balance(Trial(spark, data_dir), run_dates)
+    return form101.failed_controls(reports, run_dates)
 
 
-def form101_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of January's report that would change if the waiting extracts were loaded."""
+def form101_restatement(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The figures of the month's report that would change if the waiting extracts were loaded."""
     trial = Trial(spark, data_dir)
     corrected = as_if_loaded(trial, trial.extracts, trial.scratch)
     return form101.restatement(
-        form101.trial_balance(trial, [RUN_DATE]), form101.trial_balance(corrected, [RUN_DATE])
+        form101.trial_balance(trial, [run_date]), form101.trial_balance(corrected, [run_date])
     )
 
 

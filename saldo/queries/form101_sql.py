@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
+from saldo.queries.balances_sql import MISSING_OPENING_BALANCES
 from saldo.queries.loading_sql import loaded
 from saldo.queries.turnover_sql import ACCOUNT_TURNOVER_BACKFILL, mart, valued_legs
 from saldo.queries.versions_sql import ROUBLE_CODES, valid
-from saldo.schemas import DETAIL_TABLES, FORM101, FORM101_AMOUNTS, Table
+from saldo.schemas import BALANCES, DETAIL_TABLES, FORM101, FORM101_AMOUNTS, Table
 
 _PARTS = {"rub": "is_rouble", "curr": "NOT is_rouble", "total": "true"}
 _TERMS = {"bal_in": "opening * weight", "turn_deb": "debited", "turn_cre": "credited"}
@@ -59,6 +60,32 @@ LEFT JOIN moved USING (account_rk)
 """
 
 
+def _lines(combinations: str) -> str:
+    """The report from combinations that also have a ``date_from`` and a ``date_to``."""
+    sums = ", ".join(
+        f"sum(if({feeds}, {term}, 0)) AS {figure}_{part}"
+        for figure, term in _TERMS.items()
+        for part, feeds in _PARTS.items()
+    )
+    return f"""
+SELECT date_from, date_to, chapter, num_sc, a_p, {sums} FROM ({combinations}) GROUP BY ALL
+"""
+
+
+def _change(part: str) -> str:
+    return f"(3 - 2 * a_p) * (turn_deb_{part} - turn_cre_{part})"
+
+
+def _closed(lines: str) -> str:
+    """:func:`_lines` with closing balances, rounded to the report's types."""
+    closings = ", ".join(f"bal_in_{p} + {_change(p)} AS bal_out_{p}" for p in ("rub", "curr"))
+    rounded = ", ".join(f"round({n}, 8)::DECIMAL(23,8) AS {n}" for n in ("a_p", *FORM101_AMOUNTS))
+    return f"""
+SELECT date_from, date_to, chapter, num_sc, {rounded}
+FROM (SELECT *, {closings}, bal_out_rub + bal_out_curr AS bal_out_total FROM ({lines}))
+"""
+
+
 def report(
     run_date: str = "2018-01-01",
     tables: Mapping[Table, str] | None = None,
@@ -67,29 +94,13 @@ def report(
     open_ended: bool = False,
 ) -> str:
     """Form 101 for one run date."""
-    sums = ", ".join(
-        f"sum(if({feeds}, {term}, 0)) AS {figure}_{part}"
-        for figure, term in _TERMS.items()
-        for part, feeds in _PARTS.items()
-    )
-    closings = ", ".join(
-        f"bal_in_{part} + (3 - 2 * a_p) * (turn_deb_{part} - turn_cre_{part}) AS bal_out_{part}"
-        for part in ("rub", "curr")
-    )
-    rounded = ", ".join(f"round({n}, 8)::DECIMAL(23,8) AS {n}" for n in ("a_p", *FORM101_AMOUNTS))
     weight = "greatest(active_days, 1)::INT" if repeat_opening else "1"
-    return f"""
-SELECT date_trunc('month', DATE '{run_date}')::DATE AS date_from,
-       last_day(DATE '{run_date}') AS date_to, chapter, num_sc, {rounded}
-FROM (
-    SELECT *, {closings}, bal_out_rub + bal_out_curr AS bal_out_total
-    FROM (
-        SELECT chapter, num_sc, a_p, {sums}
-        FROM (SELECT *, {weight} AS weight FROM ({_combinations(run_date, tables, open_ended)}))
-        GROUP BY ALL
-    )
-)
+    combinations = f"""
+SELECT *, {weight} AS weight, date_trunc('month', DATE '{run_date}')::DATE AS date_from,
+       last_day(DATE '{run_date}') AS date_to
+FROM ({_combinations(run_date, tables, open_ended)})
 """
+    return _closed(_lines(combinations))
 
 
 FORM101_REPORT = report()
@@ -97,6 +108,38 @@ FORM101_REPEATED_OPENING = report(repeat_opening=True)
 FORM101_OPEN_ENDED_VERSIONS = report(open_ended=True)
 EXTRACTS_TO_FORM101 = report(tables={table: loaded(table) for table in DETAIL_TABLES})
 
+_WITH_REBUILT_OPENINGS = f"""
+SELECT on_date, account_rk, balance_out FROM ft_balance_f WHERE balance_out IS NOT NULL
+UNION ALL
+SELECT DATE '2017-12-31', account_rk, rebuilt_opening::DECIMAL(19,4)
+FROM ({MISSING_OPENING_BALANCES})
+"""
+
+FORM101_REBUILT_OPENINGS = report(tables={BALANCES: _WITH_REBUILT_OPENINGS})
+
+_COMBINATIONS_BY_DAY = f"""
+SELECT c.* REPLACE (coalesce(deb_amt_rub, 0) AS debited, coalesce(cre_amt_rub, 0) AS credited),
+       1 AS weight, date_from AS date_to
+FROM (
+    SELECT *, DATE '2018-01-01' + unnest(range(31))::INT AS date_from
+    FROM ({_combinations("2018-01-01")})
+) c
+LEFT JOIN ({ACCOUNT_TURNOVER_BACKFILL}) t ON t.account_rk = c.account_rk AND oper_date = date_from
+"""
+
+_CARRIED_OVER = ", ".join(
+    f"bal_in_{part} + coalesce(sum({_change(part)}) OVER earlier, 0) AS bal_in_{part}"
+    for part in _PARTS
+)
+
+FORM101_BY_DAY = _closed(f"""
+SELECT * REPLACE ({_CARRIED_OVER}) FROM ({_lines(_COMBINATIONS_BY_DAY)})
+WINDOW earlier AS (
+    PARTITION BY chapter, num_sc, a_p ORDER BY date_from
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
+""")
+
 FORM101_QUARTER_BY_MONTH = " UNION ALL ".join(
     report(run_date) for run_date in ("2018-01-01", "2018-02-01", "2018-03-01")
 )

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from saldo.functions.money import sum_or_zero
 from saldo.jobs import audit
 from saldo.jobs.extract_files import unpack
-from saldo.jobs.load import LoadMode, load_and_summarise, load_extracts, run_configured_load
+from saldo.jobs.load import (
+    LoadMode,
+    dry_run,
+    load_and_summarise,
+    load_extracts,
+    run_configured_load,
+)
 from saldo.operators.keyed import union_all
 from saldo.plans.load_logs import FINISH
 from saldo.queries.trial import Trial
@@ -101,6 +107,12 @@ def load_extract_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_and_summarise(trial.warehouse_with_copies(*DETAIL_TABLES), folder)
 
 
+def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each waiting file would load, and how many rows it would insert, change or repeat."""
+    trial = Trial(spark, data_dir)
+    return dry_run(trial, trial.extracts, trial.scratch)
+
+
 def load_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivery as a run of its own, and return what the log says of runs and files."""
     trial = Trial(spark, data_dir)

@@ -75,6 +75,28 @@ SELECT '{table.name}' AS table_name,
 
 LOAD_EXTRACT_FOLDER = LOAD_DETAIL_LAYER
 
+LOAD_DRY_RUN = " UNION ALL ".join(
+    f"""
+SELECT {FILE}, accepted, coalesce(flawed, 0) AS flawed_lines,
+       count(content) FILTER (earlier IS NULL) AS rows_inserted,
+       count(content) FILTER (earlier <> content) AS rows_updated,
+       count(content) FILTER (earlier = content) AS rows_repeated
+FROM ({_files(table)})
+LEFT JOIN (
+    SELECT {FILE}, count(*) AS flawed FROM ({parsed_lines(table)}) WHERE len(flaws) > 0 GROUP BY ALL
+) USING ({FILE})
+LEFT JOIN (
+    SELECT {FILE}, json_array({", ".join(f"{n}::VARCHAR" for n in table.columns)}) AS content,
+           lag(content) OVER (
+               PARTITION BY {", ".join(table.key)} ORDER BY batch_no NULLS FIRST, file_id
+           ) AS earlier
+    FROM (SELECT * FROM {table.name} UNION ALL BY NAME ({accepted_rows(table)}))
+) USING ({FILE})
+GROUP BY ALL
+"""
+    for table in DETAIL_TABLES
+)
+
 LOAD_RESUME_AFTER_STOP = " UNION ALL ".join(
     f"""(
 WITH applied AS ({accepted_rows(table)}), lasting AS ({_last_per_key(table, "FROM applied")})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.functions.dates import Period
@@ -16,17 +18,19 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.account_segments(trial.read(POSTINGS), trial.scratch)
 
 
-def account_side_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_side_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How much each account behaves like an asset, as a second opinion on its side flag."""
     trial = Trial(spark, data_dir)
-    return models.asset_probabilities(*trial.read_all(POSTINGS, ACCOUNTS), RUN_DATE, trial.scratch)
+    return models.asset_probabilities(*trial.read_all(POSTINGS, ACCOUNTS), run_date, trial.scratch)
 
 
-def ledger_turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ledger account's daily debits in March 2018, as foreseen and as they turned out."""
+def ledger_turnover_forecast(
+    spark: SparkSession, data_dir: str, run_date: date = QUARTER_END
+) -> DataFrame:
+    """Each ledger account's daily debits in the month, as foreseen and as they turned out."""
     trial = Trial(spark, data_dir)
     debits = forecast.ledger_debits(*trial.read_all(POSTINGS, ACCOUNTS, RATES), RUN_DATE)
-    return forecast.turnover_forecast(debits, Period.month_of(QUARTER_END), trial.scratch)
+    return forecast.turnover_forecast(debits, Period.month_of(run_date), trial.scratch)
 
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.plans import controls, master_data, rates
@@ -29,10 +31,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_data.orphan_keys(Trial(spark, data_dir))
 
 
-def account_master_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts at odds with the chart or the currency list on 1 January 2018."""
+def account_master_mismatches(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The accounts at odds with the chart or the currency list on the run date."""
     tables = Trial(spark, data_dir).read_all(ACCOUNTS, CURRENCIES, CHART)
-    return master_data.account_mismatches(*tables, RUN_DATE)
+    return master_data.account_mismatches(*tables, run_date)
 
 
 def missing_rate_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.functions.dates import Period
-from saldo.schemas import EVENTS, EXTRACT_LINES, Table, detail_table
+from saldo.functions.dates import Period, month_starts_of_quarter
+from saldo.jobs.audit import two_table_log
+from saldo.schemas import EVENTS, EXTRACT_LINES, RUN_LOG, TABLE_LOG, Table, detail_table
 from saldo.session import concurrently
 from saldo.sources.scratch import Scratch
 from saldo.sources.tables import ParquetFolder
@@ -19,7 +20,7 @@ from saldo.sources.warehouse import Warehouse
 RUN_DATE = date(2018, 1, 1)
 MONTH = Period.month_of(RUN_DATE)
 MID_MONTH = date(2018, 1, 15)
-QUARTER_RUN_DATES = (date(2018, 1, 1), date(2018, 2, 1), date(2018, 3, 1))
+QUARTER_RUN_DATES = month_starts_of_quarter(RUN_DATE)
 QUARTER_END = date(2018, 3, 31)
 
 
@@ -31,7 +32,25 @@ def _unregister(spark: SparkSession, prefix: str) -> None:
 
 
 class Trial(ParquetFolder):
-    """A folder of input tables, with a place to write that lasts as long as the application."""
+    """A folder of input tables, with a place to write that lasts as long as the application.
+
+    The folder may also be the root of a warehouse, which is then only read.
+    """
+
+    @cached_property
+    def _given_warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if warehouse.was_created() else None
+
+    def read(self, table: Table) -> DataFrame:
+        """An input table."""
+        given = self._given_warehouse
+        if given is None:
+            return super().read(table)
+        if table in (RUN_LOG, TABLE_LOG):
+            run_log, table_log = two_table_log(given.read_files(EVENTS))
+            return run_log if table == RUN_LOG else table_log
+        return given.read_files(table)
 
     @cached_property
     def scratch(self) -> Scratch:

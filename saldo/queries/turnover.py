@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.functions.dates import Period
 from saldo.jobs import marts
+from saldo.jobs.corrections import load_and_refresh
 from saldo.jobs.load import run_configured_load
 from saldo.plans import turnover
 from saldo.queries.trial import MID_MONTH, MONTH, RUN_DATE, Trial
-from saldo.schemas import ACCOUNTS, POSTINGS, RATES, TURNOVER
+from saldo.schemas import ACCOUNTS, POSTINGS, RATES, STALE_DAYS, TURNOVER
 from saldo.sources.tables import Overlay
 
 
@@ -40,6 +44,15 @@ def turnover_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse.read(TURNOVER).withColumn("refreshed", F.col("oper_date").isin(days))
 
 
+def turnover_refresh_after_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole mart, load corrected accounts and rates, and recompute the days affected."""
+    trial = Trial(spark, data_dir)
+    warehouse = trial.warehouse_with_copies(ACCOUNTS, RATES).create([TURNOVER, STALE_DAYS])
+    warehouse.append(TURNOVER, turnover.daily_turnover(*trial.read_all(POSTINGS, ACCOUNTS, RATES)))
+    days = load_and_refresh(warehouse, trial.extracts, [ACCOUNTS, RATES], source=trial)
+    return warehouse.read(TURNOVER).withColumn("refreshed", F.col("oper_date").isin(days))
+
+
 def turnover_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily turnover in which a day without a rate takes the last one known, not face value."""
     tables = Trial(spark, data_dir).read_all(POSTINGS, ACCOUNTS, RATES)
@@ -51,11 +64,13 @@ def posting_legs_in_roubles(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.legs_in_roubles(*Trial(spark, data_dir).read_all(POSTINGS, ACCOUNTS, RATES))
 
 
-def top_accounts_per_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest accounts of each ledger account in January 2018, with their shares."""
+def top_accounts_per_ledger(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The month's ten busiest accounts of each ledger account, with their shares."""
     trial = Trial(spark, data_dir)
-    month = turnover.turnover_during(trial, MONTH)
-    return turnover.top_accounts(month, trial.read(ACCOUNTS), RUN_DATE)
+    month = turnover.turnover_during(trial, Period.month_of(run_date))
+    return turnover.top_accounts(month, trial.read(ACCOUNTS), run_date)
 
 
 def ledger_correspondence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

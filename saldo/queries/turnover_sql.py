@@ -1,7 +1,7 @@
 """The turnover queries in DuckDB's SQL."""
 
 from saldo.queries.extracts_sql import accepted_rows
-from saldo.queries.loading_sql import LOAD_POSTINGS
+from saldo.queries.loading_sql import LOAD_ACCOUNTS, LOAD_EXCHANGE_RATES, LOAD_POSTINGS
 from saldo.queries.versions_sql import (
     JANUARY_ACCOUNTS,
     KNOWN_RATES,
@@ -57,6 +57,32 @@ SELECT *, oper_date IN (SELECT oper_date FROM ({accepted_rows(POSTINGS)})) AS re
 FROM ({mart(valued_legs("corrected"))})
 """
 
+
+def _days_that_differ(facts: str, before: str, after: str) -> str:
+    """The days with a row that ``facts`` gives on only one of two tables."""
+    old, new = facts.format(before), facts.format(after)
+    return f"SELECT oper_date FROM (({old} EXCEPT ALL {new}) UNION ALL ({new} EXCEPT ALL {old}))"
+
+
+_CURRENCIES_BY_DAY = f"""(
+SELECT oper_date, account_rk, currency_rk FROM (SELECT DISTINCT oper_date, account_rk FROM {LEGS})
+JOIN {{}} v USING (account_rk) WHERE {valid("v", "oper_date")}
+)"""
+
+_RATES_BY_DAY = f"""(
+SELECT oper_date, currency_rk, reduced_cource FROM (SELECT DISTINCT oper_date FROM ft_posting_f)
+JOIN {{}} v ON {valid("v", "oper_date")}
+)"""
+
+TURNOVER_REFRESH_AFTER_MASTER_DATA = f"""
+WITH accounts AS ({LOAD_ACCOUNTS}), rates AS ({LOAD_EXCHANGE_RATES}), stale AS (
+    {_days_that_differ(_CURRENCIES_BY_DAY, "md_account_d", "accounts")}
+    UNION {_days_that_differ(_RATES_BY_DAY, "md_exchange_rate_d", "rates")}
+)
+SELECT *, oper_date IN (FROM stale) AS refreshed
+FROM ({mart(valued_legs(accounts="accounts", rates="rates"))})
+"""
+
 TURNOVER_LAST_KNOWN_RATE = mart(f"""
 SELECT l.*, amount * coalesce(r.reduced_cource, 1) AS roubles
 FROM {LEGS} l

@@ -280,7 +280,15 @@ DAILY_BALANCES = Table(
     partition_by=("on_date",),
 )
 
-MART_TABLES = (TURNOVER, FORM101, FORM101_COPY, DAILY_BALANCES)
+STALE_DAYS = Table(
+    "dm",
+    "stale_turnover_days",
+    (Field("oper_date", DATE, required=True),),
+    partition_by=("entry_id",),
+    bookkeeping=(Field("entry_id", TEXT),),
+)
+
+MART_TABLES = (TURNOVER, FORM101, FORM101_COPY, DAILY_BALANCES, STALE_DAYS)
 
 # The logs.
 

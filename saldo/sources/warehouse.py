@@ -4,7 +4,8 @@ Parquet has no MERGE, and Spark cannot safely overwrite a table from a plan that
 change to stored rows is first written in full to a staging folder and marked ready, and only then
 copied over the partitions that it replaces. If the process stops before the mark, the table is as
 it was. If it stops after, :meth:`Warehouse.read` shows the staged rows, and the next write or
-:meth:`Warehouse.create` completes the copy. Each table takes one writer at a time.
+:meth:`Warehouse.create` completes the copy. Each table takes one writer at a time, and any number
+of readers in other processes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from saldo.session import concurrently
 from saldo.sources.files import Files
 from saldo.sources.tables import literal_rows
 
+_NAMESPACES = "_namespaces"
 _READY = "_READY"
 _COPIED = "_COPIED"
 _WHOLE_TABLE = "table"
@@ -67,15 +69,27 @@ class Warehouse:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name(table))
 
+    def was_created(self) -> bool:
+        """Whether any session has set up a warehouse under the root."""
+        return self._files.exists(f"{self.root}/{_NAMESPACES}")
+
     def create(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Warehouse:
-        """Make the tables and their namespaces, keeping any rows that are already under the root.
+        """:meth:`open` the tables as their only writer, completing any rewrite that was stopped."""
+        tables = list(tables)
+        self.open(tables)
+        for table in tables:
+            self._complete_stopped_rewrite(table)
+        return self
+
+    def open(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Warehouse:
+        """Enter the tables and their namespaces in the catalog, with any rows under the root.
 
-        This is also how a new session without a lasting metastore opens an existing warehouse.
+        This writes no rows, so it is safe while other processes are at work on the tables.
         """
         tables = list(tables)
         for namespace in {table.namespace for table in tables}:
             # A folder of its own, since dropping a namespace removes its folder.
-            folder = _quoted(f"{self.root}/_namespaces/{namespace}")
+            folder = _quoted(f"{self.root}/{_NAMESPACES}/{namespace}")
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.prefix}{namespace} LOCATION {folder}"
             )
@@ -84,7 +98,6 @@ class Warehouse:
                 self._check_registration(table)
             else:
                 self._register(table)
-            self._complete_stopped_rewrite(table)
         return self
 
     def truncate(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
@@ -92,7 +105,7 @@ class Warehouse:
 
         def empty(table: Table) -> None:
             self._complete_stopped_rewrite(table)
-            if any(name[0] not in "._" for name in self._files.names_in(self.location(table))):
+            if self._data_entries(table):
                 self._overwrite_all(table, literal_rows(self.spark, [], table.schema))
 
         concurrently(self.spark, empty, tables)
@@ -112,15 +125,16 @@ class Warehouse:
                 self.spark.sql(f"DROP DATABASE {namespace}")
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows, with its columns in declared order."""
-        rows = self.spark.table(self.name(table))
-        if stopped := self._stopped_rewrite(table):
-            staged = self._staged_rows(table, stopped)
-            if stopped.whole:
-                return staged
-            replaced = staged.select(*table.partition_by).distinct()
-            rows = rows.join(replaced, list(table.partition_by), "left_anti").unionByName(staged)
-        return rows.select(table.schema.names)
+        """The table's rows as they are now, with its columns in declared order."""
+        self._catch_up(table)
+        return self._with_staged(table, self.spark.table(self.name(table)))
+
+    def read_files(self, table: Table) -> DataFrame:
+        """:meth:`read` for a table that is not open, at the price of listing all its partitions."""
+        if not self._data_entries(table):
+            return self._with_staged(table, literal_rows(self.spark, [], table.schema))
+        reader = self.spark.read.schema(table.schema)
+        return self._with_staged(table, reader.parquet(self.location(table)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking for repeats."""
@@ -184,6 +198,28 @@ class Warehouse:
         days = sorted(day for (day,) in rows.select(column).distinct().collect())
         return self.read(table).where(F.col(column).isin(days)), days
 
+    def _data_entries(self, table: Table) -> set[str]:
+        """The names of the table's files or, if it is partitioned, of its top folders."""
+        return {name for name in self._files.names_in(self.location(table)) if name[0] not in "._"}
+
+    def _catch_up(self, table: Table) -> None:
+        """Let the session see the files and partitions that other processes have written."""
+        name = self.name(table)
+        if table.partition_by:
+            known = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+            if self._data_entries(table) - {path.split("/")[0] for (path,) in known}:
+                self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
+    def _with_staged(self, table: Table, rows: DataFrame) -> DataFrame:
+        if stopped := self._stopped_rewrite(table):
+            staged = self._staged_rows(table, stopped)
+            if stopped.whole:
+                return staged
+            replaced = staged.select(*table.partition_by).distinct()
+            rows = rows.join(replaced, list(table.partition_by), "left_anti").unionByName(staged)
+        return rows.select(table.schema.names)
+
     def _register(self, table: Table) -> None:
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""

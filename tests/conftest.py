@@ -56,3 +56,10 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """A new warehouse with all of its tables, empty."""
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid4().hex}_").create()
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> Path:
+    """An empty folder for extract files."""
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"

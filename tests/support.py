@@ -66,6 +66,12 @@ def write_table(folder: Path, table: Table, rows: Iterable[Sequence]) -> None:
     pq.write_table(arrow_table(table, rows), folder / f"{table.name}.parquet")
 
 
+def deliver(inbox: Path, name: str, *lines: str, header: str = "ignored") -> None:
+    """Write ``<name>.csv`` as an extract file, with a row number before each line."""
+    numbered = [f"{number};{line}" for number, line in enumerate([header, *lines])]
+    (inbox / f"{name}.csv").write_text("\n".join(numbered) + "\n", encoding="utf-8")
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by all of their exact values, nulls last."""
     return sorted(rows, key=lambda row: [(v is None, v) for v in row if not isinstance(v, float)])

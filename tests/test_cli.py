@@ -2,31 +2,44 @@
 
 import csv
 from decimal import Decimal
+from unittest.mock import patch
+from uuid import uuid4
+
+import pytest
 
 from saldo.cli import main
-from saldo.schemas import CHART, EVENTS, FORM101_COPY, POSTINGS, TURNOVER
-from tests.support import assert_rows
+from saldo.schemas import CHART, CURRENCIES, EVENTS, FORM101_COPY, POSTINGS, TURNOVER
+from saldo.sources.warehouse import Warehouse
+from saldo.streaming.monitors import days_to_refresh
+from tests.support import assert_rows, data_files, frame
 
 LEDGER = dict(chapter="А", ledger_account="30110", start_date="1.1.2014", end_date="1.1.2050")
 EXTRACTS = {
     "ft_balance_f": "31.12.2017;1;35;10",
     "ft_posting_f": "2018-01-09;2;1;115;2",
-    "md_account_d": "2018-01-01;2018-01-31;1;30110840000000000001;A;35;840",
+    "md_account_d": "2018-01-01;2018-12-31;1;30110840000000000001;A;35;840",
     "md_currency_d": "35;2017-05-11;2050-12-31;840;USD",
     "md_exchange_rate_d": "2018-01-01;2018-01-31;35;57.5;840",
     "md_ledger_account_s": ";".join(LEDGER.get(name, "") for name in CHART.columns),
 }
 
 
-def test_closing_a_month_twice_gives_one_report(warehouse, tmp_path):
-    inbox, report = tmp_path / "inbox", tmp_path / "form101.csv"
-    inbox.mkdir()
+@pytest.fixture
+def delivery(inbox):
     for table, line in EXTRACTS.items():
         (inbox / f"{table}.csv").write_bytes(f"header\r\n0;{line}\r\n".encode("cp866"))
-    where = [warehouse.root, "--prefix", warehouse.prefix]
+    return str(inbox)
+
+
+@pytest.fixture
+def where(warehouse):
+    return [warehouse.root, "--prefix", warehouse.prefix]
 
+
+def test_closing_a_month_twice_gives_one_report(warehouse, where, delivery, tmp_path):
+    report = tmp_path / "form101.csv"
     for _ in range(2):
-        main(["close-month", *where, str(inbox), str(report), "2018-01-01"])
+        main(["close-month", *where, delivery, str(report), "2018-01-01"])
 
     (line,) = csv.DictReader(report.read_text(encoding="utf-8").splitlines())
     assert (line["chapter"], line["num_sc"], Decimal(line["bal_out_curr"])) == ("А", "30110", 690)
@@ -41,8 +54,44 @@ def test_closing_a_month_twice_gives_one_report(warehouse, tmp_path):
     assert (warehouse.read(TURNOVER).count(), warehouse.read(POSTINGS).count()) == (0, 1)
 
 
+def test_reports_run_on_a_warehouse_for_any_month(spark, warehouse, where, delivery, tmp_path):
+    def result_of(*command):
+        output = str(tmp_path / uuid4().hex)
+        main(["--output", output, *command])
+        return spark.read.parquet(output)
+
+    assert_rows(result_of("dry-run", *where, delivery).select("rows_inserted"), [(1,)] * 6)
+    assert result_of("query", warehouse.root, "latest_load_run").isEmpty()
+
+    main(["correct", *where, delivery])
+    assert warehouse.read(TURNOVER).count() == 2
+    statements = result_of("query", warehouse.root, "account_statements")
+    assert_rows(statements, [(1, "2018-01-09", "debit", 2, 2, 12)])
+    missing = result_of("query", warehouse.root, "missing_opening_balances", "--date", "2018-02-01")
+    assert_rows(missing, [(1, 1, "2017-12-31", 10, 1, 12)])
+    progress = result_of("query", warehouse.root, "latest_load_run")
+    assert_rows(progress.select("table_name", "finishes"), [(name, 1) for name in EXTRACTS])
+    with pytest.raises(SystemExit, match="takes no date"):
+        main(["query", warehouse.root, "check_constraints", "--date", "2018-02-01"])
+
+
+def test_a_stream_is_followed_until_it_has_caught_up(warehouse, where, datasets):
+    main(["follow-feed", *where, f"{datasets['awkward']}/posting_feed.parquet", "delays"])
+    assert not days_to_refresh(warehouse).isEmpty()
+
+
 def test_a_query_is_shown_or_stored(spark, datasets, tmp_path, capsys):
     main(["query", datasets["small"], "first_disciplines"])
     assert "|position|" in capsys.readouterr().out
     main(["--output", str(tmp_path / "result"), "query", datasets["small"], "first_disciplines"])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+
+
+def test_a_command_leaves_alone_the_rewrite_that_another_process_has_under_way(spark, warehouse):
+    rouble = frame(spark, CURRENCIES, [(1, "2018-01-01", None, "643", "RUB")])
+    with patch.object(Warehouse, "_copy_in", side_effect=KeyboardInterrupt):
+        with pytest.raises(KeyboardInterrupt):
+            warehouse.upsert(CURRENCIES, rouble)
+    before = data_files(warehouse.root)
+    main(["log", warehouse.root, "--prefix", f"other_{warehouse.prefix}"])
+    assert data_files(warehouse.root) == before

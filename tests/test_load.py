@@ -13,18 +13,7 @@ from saldo.queries.loading import load_audit_trail
 from saldo.queries.loading_sql import LOAD_RESUME_AFTER_STOP
 from saldo.schemas import BALANCES, EVENTS, POSTINGS, QUARANTINED_LINES, RATES
 from saldo.sources.warehouse import Warehouse
-from tests.support import assert_rows, data_files, frame, rows_of, run_sql
-
-
-@pytest.fixture
-def inbox(tmp_path):
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
-
-
-def deliver(inbox, name, *lines, header="ignored"):
-    numbered = [f"{number};{line}" for number, line in enumerate([header, *lines])]
-    (inbox / f"{name}.csv").write_text("\n".join(numbered) + "\n", encoding="utf-8")
+from tests.support import assert_rows, data_files, deliver, frame, rows_of, run_sql
 
 
 def logged(warehouse, scope, *columns):

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import Period
 from saldo.jobs.marts import fill_daily_balances, fill_form101, fill_turnover, refresh_turnover
-from saldo.plans.form101 import trial_balance, with_resolved_versions
+from saldo.plans.form101 import (
+    daily_trial_balance,
+    trial_balance,
+    with_rebuilt_openings,
+    with_resolved_versions,
+)
 from saldo.plans.turnover import turnover_during
 from saldo.schemas import (
     ACCOUNTS,
@@ -129,6 +134,22 @@ def test_the_run_date_picks_the_opening_rate_but_not_the_period(bank):
         trial_balance(bank, [NEW_YEAR, date(2018, 1, 10)])
 
 
+def test_the_days_of_a_month_chain_from_its_opening_to_its_closing(bank):
+    turnover = turnover_during(bank, Period.month_of(NEW_YEAR))
+    days = daily_trial_balance(bank, turnover, NEW_YEAR).where("num_sc = '30110'").sort("date_from")
+    balances = days.select("bal_in_total", "bal_out_total").collect()
+    closings = [1575] * 8 + [1840] * 22 + [1810]
+    assert balances == list(zip([1575, *closings], closings, strict=False))
+
+
+def test_a_missing_opening_is_rolled_forward_from_the_snapshot_before(bank):
+    report = trial_balance(with_rebuilt_openings(bank, [FEBRUARY]), [FEBRUARY])
+    assert_rows(
+        report.select("num_sc", "bal_in_rub"),
+        [("30110", 1180), ("30111", 70), ("30114", 0), ("30220", 735)],
+    )
+
+
 def test_thousands_are_rounded_from_the_unrounded_sum(spark, bank):
     postings = frame(spark, POSTINGS, [("2018-01-09", 1, 3, "149.996", -150)])
     assert_rows(

@@ -72,6 +72,13 @@ def test_the_next_write_completes_a_stopped_one(spark, warehouse):
     assert_rows(spark.table(warehouse.name(CURRENCIES)), [first, second])
 
 
+def test_a_reader_sees_what_another_process_has_rewritten(spark, filled):
+    reader = reopened(filled)
+    assert_rows(reader.read(BALANCES), STORED)
+    filled.upsert(BALANCES, frame(spark, BALANCES, CHANGES))
+    assert_rows(reader.read(BALANCES), MERGED)
+
+
 def test_replacing_days_empties_those_without_new_rows(spark, filled):
     filled.replace_days(
         BALANCES, frame(spark, BALANCES, CHANGES[1:]), [date(2018, 1, 2), date(2018, 1, 3)]
