@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,6 +15,19 @@ MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def day_literal(day: date) -> Column:
+    """A date that comes from the data, as a constant.
+
+    ``lit`` goes through Java's old calendar, which refuses a mistyped year like 0218.
+    """
+    return F.expr(f"DATE '{day}'")
+
+
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days."""
+    return F.col(column).isin([day_literal(day) for day in days])
+
+
 @dataclass(frozen=True, order=True)
 class Period:
     """The days from ``first`` through ``last``, both included."""
@@ -43,7 +57,7 @@ class Period:
 
     def contains(self, day: str) -> Column:
         """Whether the date column lies in the period."""
-        return F.col(day).between(self.first, self.last)
+        return F.col(day).between(day_literal(self.first), day_literal(self.last))
 
 
 def month_starts_of_quarter(day: date) -> list[date]:

@@ -56,14 +56,17 @@ class Run:
                 "run_id": F.lit(self.run_id),
                 "job": F.lit(self.job),
                 "action_time": F.current_timestamp(),
-                "entry_id": F.lit(uuid4().hex),
+                "entry_id": F.lit(f"{self.run_id}-{uuid4().hex}"),
             }
         )
         if self._continued:
-            logged = self._warehouse.read(EVENTS).where(F.col("run_id") == self.run_id)
-            stamped = join_null_safe(stamped, logged, _EVENT_IDENTITY, "left_anti")
+            stamped = join_null_safe(stamped, self.so_far(), _EVENT_IDENTITY, "left_anti")
         self._warehouse.replace_partitions(EVENTS, stamped)
 
+    def so_far(self) -> DataFrame:
+        """The events logged for this run, read without opening the partitions of other runs."""
+        return self._warehouse.read(EVENTS).where(F.col("entry_id").startswith(self.run_id))
+
 
 @dataclass
 class Outcome:

@@ -17,7 +17,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.money import sum_or_zero
 from saldo.jobs import audit
 from saldo.jobs.audit import FILE_SCOPE, RUN_SCOPE, TABLE_SCOPE, Run
 from saldo.operators.keyed import union_all
@@ -86,9 +85,7 @@ class _Load:
         except Exception:
             run.log(run.events(FAILED, RUN_SCOPE))
             raise
-        rejections = audit.file_outcomes(self.warehouse).where(
-            (F.col("run_id") == run.run_id) & (F.col("action_type") == FAILED)
-        )
+        rejections = run.so_far().where(F.col("action_type") == FAILED)
         run.log(run.events(FAILED if rejections.count() else FINISH, RUN_SCOPE))
 
     def _check(self, table: Table) -> CheckedExtracts:
@@ -194,7 +191,7 @@ def load_and_summarise(
         stored, _ = warehouse.affected_by(table, checked.rows)
         changed = (
             stored.select(*table.key, values.alias("old"))
-            .join(checked.latest_rows(), list(table.key))
+            .join(checked.latest_rows(), table.match_key)
             .where(F.col("old") != values)
         )
         counted = {
@@ -203,8 +200,8 @@ def load_and_summarise(
             "rows_before": warehouse.read(table),
             "rows_changed": changed,
         }
-        counts = union_all(rows.agg(F.count("*").alias(name)) for name, rows in counted.items())
-        totals = counts.agg(*[sum_or_zero(name).alias(name) for name in counted]).first()
+        marks = union_all(rows.select(F.lit(True).alias(name)) for name, rows in counted.items())
+        totals = marks.agg(*[F.count(name).alias(name) for name in counted]).first()
         findings.append({"table_name": table.name, **totals.asDict()})
 
     load_extracts(warehouse, extracts, tables, before_write=measure)

@@ -69,12 +69,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _at_both_ends(edges: DataFrame, vertices: DataFrame, size: int, column: str) -> DataFrame:
+def _at_both_ends(
+    edges: DataFrame, vertices: DataFrame, size: int, column: str, *within: str
+) -> DataFrame:
     """Add a column of ``size`` vertices to each edge, as ``src_<column>`` and ``dst_<column>``."""
     strategy = join_strategy(size, edges, "src", "dst")
     for end in ("src", "dst"):
-        at_end = vertices.select(F.col("vertex").alias(end), F.col(column).alias(f"{end}_{column}"))
-        edges = strategy.join(edges, at_end, end, "src", "dst")
+        at_end = vertices.withColumnsRenamed({"vertex": end, column: f"{end}_{column}"})
+        edges = strategy.join(edges, at_end, [end, *within], "src", "dst")
     return edges
 
 
@@ -211,33 +213,34 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, scratch: Scratch) ->
     )
 
 
-def three_cycles(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def three_cycles(edges: DataFrame, scratch: Scratch, *within: str) -> DataFrame:
     """Every cycle ``a -> b -> c -> a`` once, with the summed ``weight`` of its edges.
 
-    Edges must be distinct and not loops. Vertices are ranked by degree, and each lists only its
-    neighbours of higher rank. Of m edges, such a list holds at most the square root of 2m, and a
-    hub's is nearly empty. A cycle is found at the edge opposite its highest vertex, by
-    intersecting two lists, so no pairs of neighbours are ever produced.
+    Each value of the columns ``within`` has a graph of its own, whose edges must be distinct and
+    not loops. Vertices are ranked by degree, and each lists only its neighbours of higher rank.
+    Of m edges, such a list holds at most the square root of 2m, and a hub's is nearly empty. A
+    cycle is found at the edge opposite its highest vertex, by intersecting two lists, so no pairs
+    of neighbours are ever produced.
     """
     edges = scratch.store(edges)
     degrees = scratch.store(
-        _from_both_ends(edges).groupBy("vertex").agg(F.count("*").alias("degree"))
+        _from_both_ends(edges).groupBy("vertex", *within).agg(F.count("*").alias("degree"))
     )
     rises = F.struct("src_degree", "src") < F.struct("dst_degree", "dst")
     outgoing = F.col("outgoing")
     higher = scratch.store(
-        _from_both_ends(_at_both_ends(edges, degrees, degrees.count(), "degree"))
+        _from_both_ends(_at_both_ends(edges, degrees, degrees.count(), "degree", *within))
         .where(outgoing == rises)
-        .groupBy("vertex", "outgoing")
+        .groupBy("vertex", *within, outgoing)
         .agg(F.map_from_entries(F.collect_list(F.struct("neighbour", "weight"))).alias("weights"))
     )
-    onward = higher.where(outgoing).select(F.col("vertex").alias("b"), F.col("weights").alias("bc"))
-    back = higher.where(~outgoing).select(F.col("vertex").alias("a"), F.col("weights").alias("ca"))
+    onward = higher.where(outgoing).selectExpr("vertex AS b", "weights AS bc", *within)
+    back = higher.where(~outgoing).selectExpr("vertex AS a", "weights AS ca", *within)
     weight = F.col("ab") + F.col("bc")[F.col("c")] + F.col("ca")[F.col("c")]
-    first_edges = edges.select("src", "dst", "weight").toDF("a", "b", "ab")
+    first_edges = edges.withColumnsRenamed({"src": "a", "dst": "b", "weight": "ab"})
     hubs = HotKeys.of(first_edges, "a", "b")
     return (
-        hubs.join(hubs.join(first_edges, onward, "b", "a"), back, "a", "b")
+        hubs.join(hubs.join(first_edges, onward, ["b", *within], "a"), back, ["a", *within], "b")
         .withColumn("c", F.explode(F.array_intersect(F.map_keys("bc"), F.map_keys("ca"))))
-        .select("a", "b", "c", weight.alias("weight"))
+        .select(*within, "a", "b", "c", weight.alias("weight"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saldo.operators.keyed import join_null_safe
 from saldo.operators.skew import broadcast_if_small
+from saldo.session import shuffle_partitions
 from saldo.sources.scratch import Scratch
 
 # A search cuts each block further into *pieces* of this many consecutive rows.
@@ -26,6 +27,11 @@ def _ranged(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order_by).withColumn("_block", F.spark_partition_id())
 
 
+def _task_per_block(blocks: DataFrame) -> DataFrame:
+    """Hashing would put several of a large group's blocks into the same task."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "_block")
+
+
 def _block_totals(blocks: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     """Per group and block, the ``group_total`` and the sum ``_before`` the block, if any."""
     group = Window.partitionBy(*group_by)
@@ -59,7 +65,7 @@ def with_running_total(
     blocks, block_key = scratch.store(_ranged(rows, [*group_by, *order_by])), [*group_by, "_block"]
     # Only the first group of a block can have begun earlier, so this is one row per block at most.
     carried = F.broadcast(_block_totals(blocks, group_by, value).dropna(subset="_before"))
-    return join_null_safe(blocks, carried, block_key, "left").select(
+    return join_null_safe(_task_per_block(blocks), carried, block_key, "left").select(
         *rows.columns, _continued_sum(value, block_key, order_by).alias("running_total")
     )
 
@@ -149,7 +155,7 @@ def with_previous(
     )
     within_block = Window.partitionBy(*group_by, "_block").orderBy(*order_by)
     return (
-        blocks.unionByName(lent, allowMissingColumns=True)
+        _task_per_block(blocks.unionByName(lent, allowMissingColumns=True))
         .withColumn("previous", F.lag(position).over(within_block))
         .where(F.col("_lent").isNull())
         .select(*rows.columns, "previous")

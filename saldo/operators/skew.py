@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldo.session import shuffle_partitions
+
 SLICE = "_slice"
 
 # The sketches of all tasks are merged in this many groups before they are merged into one.
@@ -70,8 +72,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> HotKeys:
         """Measure the keys in one or more columns of the same type. This reads only those."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        all_slices = partitions * SLICES_PER_PARTITION * len(columns)
+        all_slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION * len(columns)
         hashes = rows.select(F.explode(F.array(*map(F.xxhash64, columns))).alias("hashed"))
         hot = frequent_values(hashes, "hashed", max(2 / all_slices, MIN_HOT_SHARE)).collect()
         return cls({key.value: math.ceil(all_slices * key.estimate / key.total) for key in hot})

@@ -8,16 +8,20 @@ version per start date, so the calendar bounds every window here, however large
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import Period
+from saldo.functions.dates import Period, day_literal
 from saldo.operators.keyed import last_per_key
 from saldo.operators.skew import SLICE, HotKeys, broadcast_if_small
 from saldo.schemas import Validity
 
+# The slots of :func:`join_versions` for entities that may change daily.
+DAY_SLOTS = 64
+
 
 def _end_of_time() -> Column:
     return F.lit("9999-12-31").cast("date")
@@ -34,9 +38,8 @@ def _preceding(window: WindowSpec) -> WindowSpec:
 
 def valid_during(versions: DataFrame, validity: Validity, period: Period) -> DataFrame:
     """The versions that can be valid on some day of the period."""
-    return versions.where(
-        (F.col(validity.start) <= period.last) & (F.col(validity.end) >= period.first)
-    )
+    first, last = day_literal(period.first), day_literal(period.last)
+    return versions.where((F.col(validity.start) <= last) & (F.col(validity.end) >= first))
 
 
 def valid_on(versions: DataFrame, validity: Validity, day: date) -> DataFrame:
@@ -187,3 +190,26 @@ def join_versions(
     if few_entities:
         lookup = broadcast_if_small(lookup)
     return rows.join(lookup, matches, how).drop("_entity", "_start", "_end", "_day", "_copy", SLICE)
+
+
+def join_by_day(
+    rows: DataFrame,
+    versions: DataFrame,
+    validity: Validity,
+    *,
+    day: str,
+    take: Mapping[str, Column],
+    how: str,
+) -> DataFrame:
+    """Join each row to those of a few versions that are valid on its ``day``, of any entity."""
+    return join_versions(
+        rows.withColumn("_anyone", F.lit(0)),
+        versions.withColumn("_anyone", F.lit(0)),
+        replace(validity, entity="_anyone"),
+        key="_anyone",
+        day=day,
+        take=take,
+        how=how,
+        slots=DAY_SLOTS,
+        few_entities=True,
+    ).drop("_anyone")

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldo.functions.filters import where_filled
 from saldo.functions.money import in_roubles, or_zero, to_kopecks
 from saldo.operators.ordered import select_by_running_total
 from saldo.operators.skew import broadcast_if_small
@@ -37,6 +38,25 @@ def with_rouble_values(
     return postings
 
 
+def control_totals(copy: DataFrame, originals: DataFrame) -> DataFrame:
+    """Daily totals of a copy of postings, with the ``changed_rows`` that equal no original."""
+    amounts = F.struct("credit_amount", "debet_amount")
+    null_amounts = 2 * F.count("*") - F.count("credit_amount") - F.count("debet_amount")
+    return (
+        copy.join(
+            originals.select(*POSTINGS.key, amounts.alias("original")), POSTINGS.match_key, "left"
+        )
+        .groupBy("oper_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("credit_amount").alias("credit_total"),
+            F.sum("debet_amount").alias("debet_total"),
+            null_amounts.alias("null_amounts"),
+            F.count_if(~amounts.eqNullSafe(F.col("original"))).alias("changed_rows"),
+        )
+    )
+
+
 def unbalanced_postings(
     postings: DataFrame,
     accounts: DataFrame,
@@ -50,11 +70,8 @@ def unbalanced_postings(
     problem = F.when(credit.isNull() != debit.isNull(), "one_sided").when(
         (gap > F.lit(tolerance_rub)) & (gap > larger * F.lit(tolerance_share)), "unequal"
     )
-    return (
-        with_rouble_values(postings, accounts, rates, "credit", "debet")
-        .select(*POSTINGS.key, credit, debit, problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    valued = with_rouble_values(postings, accounts, rates, "credit", "debet")
+    return valued.select(*POSTINGS.key, credit, debit, where_filled(problem, "problem"))
 
 
 def reversed_postings(postings: DataFrame, scratch: Scratch, within_days: int = 7) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, NumericType
 
 from saldo.functions import cells
+from saldo.functions.filters import where_filled
 from saldo.operators.keyed import last_per_key, union_all
-from saldo.schemas import DATE, DETAIL_TABLES, Repeats, Table
+from saldo.schemas import DATE, DETAIL_TABLES, Field, Repeats, Table
 from saldo.sources.extracts import FILE, FILE_ORDER, join_files
 from saldo.sources.scratch import Scratch
 from saldo.sources.tables import literal_rows
@@ -68,33 +69,37 @@ def with_cells(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> Dat
     )
 
 
-def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """All lines of a table's files with its typed columns, and ``flaw`` unless a line is sound.
+@cache
+def _parsing_steps(fields: tuple[Field, ...]) -> tuple[dict[str, Column], ...]:
+    """The columns that lead from ``cells`` to texts, then to values, then to the first ``flaw``.
 
-    ``flaw`` names the first one found. Headers and empty lines stay, with ``is_data`` false, so
-    that a file without rows is still seen.
+    A wide table takes seconds to express, which a stream must not pay for every micro-batch.
     """
-    texts = {field: f"{field.name}_text" for field in table.fields}
+    texts = {field: f"{field.name}_text" for field in fields}
     flaws = [
         F.concat(cells.field_flaw(F.col(text), F.col(f.name), f), F.lit(f" in {f.name}"))
         for f, text in texts.items()
     ]
     first_flaw = F.when(F.isnull("cells"), cells.CELL_COUNT).otherwise(F.coalesce(*flaws))
     return (
-        with_cells(lines.where(F.col("table_name") == table.name), [table])
-        .withColumns({t: cells.unquote(F.col("cells")[i]) for i, t in enumerate(texts.values())})
-        .withColumns({f.name: cells.parse_cell(F.col(text), f.type) for f, text in texts.items()})
-        .select(
-            *FILE,
-            "line_no",
-            "text",
-            is_data_line().alias("is_data"),
-            F.when(is_data_line(), first_flaw).alias("flaw"),
-            *table.columns,
-        )
+        {text: cells.unquote(F.col("cells")[i]) for i, text in enumerate(texts.values())},
+        {f.name: cells.parse_cell(F.col(text), f.type) for f, text in texts.items()},
+        {"is_data": is_data_line(), "flaw": F.when(is_data_line(), first_flaw)},
     )
 
 
+def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """All lines of a table's files with its typed columns, and ``flaw`` unless a line is sound.
+
+    ``flaw`` names the first one found. Headers and empty lines stay, with ``is_data`` false, so
+    that a file without rows is still seen.
+    """
+    parsed = with_cells(lines.where(F.col("table_name") == table.name), [table])
+    for step in _parsing_steps(table.fields):
+        parsed = parsed.withColumns(step)
+    return parsed.select(*FILE, "line_no", "text", "is_data", "flaw", *table.columns)
+
+
 def _is_sound() -> Column:
     return F.col("is_data") & F.isnull("flaw")
 
@@ -160,11 +165,11 @@ class CheckedExtracts:
 
     def latest_rows(self) -> DataFrame:
         """Of :meth:`sourced_rows`, each key's row from the last file that has it."""
-        return last_per_key(self.sourced_rows(), self.table.key, SOURCE_ORDER)
+        return last_per_key(self.sourced_rows(), self.table.match_key, SOURCE_ORDER)
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """The ``stored`` rows as they are after upserting the accepted files one by one."""
-        untouched = stored.join(self.rows, list(self.table.key), "left_anti")
+        untouched = stored.join(self.rows, self.table.match_key, "left_anti")
         return self.latest_rows().select(stored.columns).unionByName(untouched)
 
 
@@ -199,18 +204,10 @@ def check_extracts(
 def flawed_lines(lines: DataFrame, table: Table) -> DataFrame:
     """A table's flawed data lines, each with its first flaw as the ``reason``."""
     return parse_lines(lines, table).select(
-        *FILE, "line_no", F.col("text").alias("line_text"), _where_filled("flaw", "reason")
+        *FILE, "line_no", F.col("text").alias("line_text"), where_filled("flaw", "reason")
     )
 
 
-def _where_filled(text: Column | str, name: str) -> Column:
-    """A text column that drops the rows in which it is null or empty.
-
-    A filter would be pushed below the parsing and repeat it once for every cell that it looks at.
-    """
-    return F.explode(F.array_remove(F.array(F.coalesce(text, F.lit(""))), "")).alias(name)
-
-
 def change_history(checked: CheckedExtracts, stored: DataFrame) -> DataFrame:
     """What each accepted row does when the files are applied in order to the ``stored`` rows.
 
@@ -219,11 +216,11 @@ def change_history(checked: CheckedExtracts, stored: DataFrame) -> DataFrame:
     """
     table = checked.table
     values = F.struct(*[field.name for field in table.values])
-    in_file_order = Window.partitionBy(*table.key).orderBy(*FILE_ORDER)
+    in_file_order = Window.partitionBy(table.match_key).orderBy(*FILE_ORDER)
     old, new = F.col("old"), F.col("new")
     return (
         checked.rows.withColumn("new", values)
-        .join(stored.select(*table.key, values.alias("stored")), list(table.key), "left")
+        .join(stored.select(*table.key, values.alias("stored")), table.match_key, "left")
         .withColumn("old", F.coalesce(F.lag(new).over(in_file_order), "stored"))
         .select(
             *FILE,
@@ -265,7 +262,7 @@ def key_conflicts(lines: DataFrame) -> DataFrame:
             "line_no",
             F.lit(table.repeats.name).alias("rule"),
             F.array(*[F.col(field.name).cast("string") for field in table.values]).alias("row"),
-            _where_filled(F.when(_is_sound(), key), "key"),
+            where_filled(F.when(_is_sound(), key), "key"),
         )
 
     rule = F.col("rule")
@@ -342,7 +339,7 @@ def _flawed_cells(lines: DataFrame) -> DataFrame:
     return (
         single_cells(lines)
         .join(declared_columns(lines.sparkSession), ["table_name", "position"], "left")
-        .select("*", _where_filled(flaw, "flaw"))
+        .select("*", where_filled(flaw, "flaw"))
     )
 
 

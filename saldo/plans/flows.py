@@ -67,21 +67,15 @@ def funds_from_unknown_accounts(
 
 def circular_transfers(postings: DataFrame, scratch: Scratch) -> DataFrame:
     """The rings of three accounts that pay one another within a month, lowest key first."""
-
-    def in_month(account: str) -> Column:
-        month = month_start("oper_date").alias("month")
-        return F.struct(month, F.col(account).alias("account")).alias(account)
-
     links = (
         _payments(postings)
         .where(F.col("src") != F.col("dst"))
-        .groupBy(in_month("src"), in_month("dst"))
+        .groupBy("src", "dst", month_start("oper_date").alias("month_start"))
         .agg(F.count("*").alias("weight"))
     )
-    a, b, c = (F.col(f"{corner}.account") for corner in "abc")
-    ring = F.least(F.array(a, b, c), F.array(b, c, a), F.array(c, a, b))
-    return graph.three_cycles(links, scratch).select(
-        F.col("a.month").alias("month_start"),
+    ring = F.least(F.array("a", "b", "c"), F.array("b", "c", "a"), F.array("c", "a", "b"))
+    return graph.three_cycles(links, scratch, "month_start").select(
+        "month_start",
         *[ring[index].alias(f"account_{corner}") for index, corner in enumerate("abc")],
         F.col("weight").alias("postings"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from saldo.plans.legs import rates_in_force, with_rate
 from saldo.schemas import ACCOUNT_VERSIONS
 from saldo.sources.scratch import Scratch
 
+# How far back the weekly rhythm and the levels are learned from.
+RECENT_PAST = timedelta(days=90)
 # The last days of a month, on which closing entries add to the usual volume.
 MONTH_END_DAYS = 2
 # The mean's part in a forecast level, so that a ledger account that moves rarely does not get 0.
@@ -69,14 +71,17 @@ def turnover_forecast(debits: DataFrame, month: Period, scratch: Scratch) -> Dat
     """
     debits = scratch.store(debits.where(F.col("oper_date") <= month.last))
     history = debits.where(F.col("oper_date") < month.first)
-    first_day, all_postings = history.agg(F.min("oper_date"), F.sum("postings")).first()
+    is_recent = F.col("oper_date") >= month.first - RECENT_PAST
+    first_day, all_postings = history.agg(
+        F.min(F.when(is_recent, F.col("oper_date"))), F.sum("postings")
+    ).first()
     calendar = F.sequence(F.lit(first_day or month.first), F.lit(month.last))
     days = (
         history.groupBy("num_sc")
         .agg((F.sum("postings") / F.lit(all_postings)).alias("share"))
         .withColumn("oper_date", F.explode(calendar))
         .join(debits, ["num_sc", "oper_date"], "left")
-        .withColumn("usual", _day_profile(history))
+        .withColumn("usual", _day_profile(history.where(is_recent)))
     )
     like_days = Window.partitionBy("num_sc", F.weekday("oper_date") >= 5)
     past_level = F.when(

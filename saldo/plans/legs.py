@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import or_zero, sum_or_zero
 from saldo.operators.skew import HotKeys
-from saldo.operators.versions import carried_forward, in_force, join_versions
+from saldo.operators.versions import DAY_SLOTS, carried_forward, in_force, join_versions
 from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT_TOTAL, POSTINGS, RATE_VERSIONS
 
-# Rates change daily and so may a busy account, so these lookups use slots; see ``join_versions``.
-DAY_SLOTS = 64
-
 
 def posting_legs(postings: DataFrame) -> DataFrame:
     """Each posting twice, with ``is_debit``, ``account_rk``, ``other_account_rk`` and ``amount``.

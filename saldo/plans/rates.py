@@ -7,8 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.money import is_rouble, sum_or_zero
+from saldo.functions.money import is_rouble, or_zero
 from saldo.operators.ordered import exact_median
+from saldo.operators.versions import join_by_day
 from saldo.plans.legs import (
     account_attributes,
     account_days,
@@ -60,25 +61,29 @@ def rate_jumps(
         .withColumn("previous_rate", F.lag(rate).over(history))
         .where(F.abs(rate - previous) > previous * F.lit(max_change))
     )
-    # Overlapping versions of an account may name the same currency; its legs still count once.
-    versions = account_attributes(accounts, currency=F.col("currency_rk"))
-    currency_days = (
-        with_account(account_days(postings), versions, how="inner")
-        .select("account_rk", "oper_date", "currency", "legs", "gross_amount")
+    # Few days have a jump, and the postings of the others are dropped before anything is summed.
+    on_their_days = join_by_day(
+        postings, jumps, RATE_VERSIONS, day="oper_date", take={}, how="left_semi"
+    )
+    currency_days = with_account(
+        account_days(on_their_days), account_attributes(accounts, "currency_rk"), how="inner"
+    )
+    valued = (
+        with_rate(currency_days, jumps.withColumnRenamed("rate", "reduced_cource"))
+        .where(rate.isNotNull())
+        # Overlapping versions of an account may name the same currency; its legs still count once.
+        .select("account_rk", "oper_date", "currency_rk", "rate_from", "legs", "gross_amount")
         .distinct()
-        .groupBy("currency", "oper_date")
+        .groupBy("currency_rk", F.col("rate_from").alias(RATE_VERSIONS.start))
         .agg(F.sum("legs").alias("legs"), F.sum("gross_amount").alias("gross_amount"))
     )
-    values_them = (F.col("currency") == F.col("currency_rk")) & F.col("oper_date").between(
-        F.col(RATE_VERSIONS.start), F.col(RATE_VERSIONS.end)
-    )
-    return (
-        jumps.join(currency_days, values_them, "left")
-        .groupBy("currency_rk", RATE_VERSIONS.start, "rate", "previous_rate")
-        .agg(
-            sum_or_zero("legs").alias("legs"),
-            sum_or_zero("gross_amount").cast(AMOUNT_TOTAL).alias("gross_amount"),
-        )
+    return jumps.join(valued, ["currency_rk", RATE_VERSIONS.start], "left").select(
+        "currency_rk",
+        RATE_VERSIONS.start,
+        rate,
+        previous,
+        or_zero("legs").alias("legs"),
+        or_zero("gross_amount").cast(AMOUNT_TOTAL).alias("gross_amount"),
     )
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.operators.keyed import union_all
+from saldo.operators.versions import join_by_day
 from saldo.plans.legs import account_attributes, with_account
 from saldo.schemas import ACCOUNTS, RATE_VERSIONS, RATES, Table
 
 
 def _exchanged(stored: DataFrame, corrections: DataFrame, table: Table) -> DataFrame:
     """The corrections with ``sign`` 1, and the stored versions that they replace with -1."""
-    replaced = stored.join(corrections, list(table.key), "left_semi")
+    replaced = stored.join(corrections, table.match_key, "left_semi")
     return union_all(
         rows.select(*table.columns, F.lit(sign).alias("sign"))
         for rows, sign in ((corrections, 1), (replaced, -1))
@@ -39,16 +40,7 @@ def after_accounts(turnover: DataFrame, stored: DataFrame, corrections: DataFram
 def after_rates(turnover: DataFrame, stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """The days with turnover on which a currency gains, loses or changes a rate."""
     days = turnover.select("oper_date").distinct()
-    first, last = days.agg(F.min("oper_date"), F.max("oper_date")).first()
-    if first is None:
-        return days
-    start, end = F.col(RATE_VERSIONS.start), F.col(RATE_VERSIONS.end)
-    since, until = F.greatest(start, F.lit(first)), F.least(end, F.lit(last))
-    signed = (
-        _exchanged(stored, corrections, RATES)
-        .where(end.isNotNull() & (since <= until))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(until, since))))
-        .withColumn("oper_date", F.date_add(since, "offset"))
-    )
-    differing = _days_that_differ(signed, "currency_rk", "reduced_cource")
-    return days.join(differing, "oper_date", "left_semi")
+    versions, facts = _exchanged(stored, corrections, RATES), ("currency_rk", "reduced_cource")
+    take = {name: F.col(name) for name in (*facts, "sign")}
+    signed = join_by_day(days, versions, RATE_VERSIONS, day="oper_date", take=take, how="inner")
+    return _days_that_differ(signed, *facts)

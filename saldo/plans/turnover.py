@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import ledger_number
-from saldo.functions.dates import Period, month_start
+from saldo.functions.dates import Period, is_one_of, month_start
 from saldo.functions.money import in_roubles, or_zero, to_kopecks, to_thousands
 from saldo.operators.versions import carried_forward, in_force_on, valid_during
 from saldo.plans.legs import (
@@ -80,7 +80,7 @@ def turnover_during(source: TableSource, *periods: Period) -> DataFrame:
     days = sorted({day for period in periods for day in period.days})
     postings = source.read(POSTINGS).where(span.contains("oper_date"))
     if len(days) <= (span.last - span.first).days:
-        postings = postings.where(F.col("oper_date").isin(days))
+        postings = postings.where(is_one_of("oper_date", days))
     return daily_turnover(
         postings,
         valid_during(source.read(ACCOUNTS), ACCOUNT_VERSIONS, span),

@@ -6,9 +6,9 @@ from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from saldo.jobs import exchange
+from saldo.plans.controls import control_totals
 from saldo.plans.turnover import turnover_during
 from saldo.queries.form101 import warehouse_with_report
 from saldo.queries.trial import MONTH, Trial
@@ -46,23 +46,7 @@ def postings_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, folder = trial.warehouse(POSTINGS_COPY), trial.scratch.path("postings")
     exchange.export_by_month(warehouse, POSTINGS, folder, source=trial)
     exchange.import_csv(warehouse, folder, POSTINGS_COPY)
-
-    amounts = F.struct("credit_amount", "debet_amount")
-    originals = trial.read(POSTINGS).select(*POSTINGS.key, amounts.alias("original"))
-    return (
-        warehouse.read(POSTINGS_COPY)
-        .join(originals, list(POSTINGS.key), "left")
-        .groupBy("oper_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("credit_amount").alias("credit_total"),
-            F.sum("debet_amount").alias("debet_total"),
-            (2 * F.count("*") - F.count("credit_amount") - F.count("debet_amount")).alias(
-                "null_amounts"
-            ),
-            F.count_if(~amounts.eqNullSafe(F.col("original"))).alias("changed_rows"),
-        )
-    )
+    return control_totals(warehouse.read(POSTINGS_COPY), trial.read(POSTINGS))
 
 
 def turnover_database_exchange(

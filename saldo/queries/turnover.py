@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import Period
+from saldo.functions.dates import Period, is_one_of
 from saldo.jobs import marts
 from saldo.jobs.corrections import load_and_refresh
 from saldo.jobs.load import run_configured_load
@@ -41,7 +41,7 @@ def turnover_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     days = run_configured_load(warehouse, trial.extracts, "postings")
     corrected = Overlay(trial, {POSTINGS: warehouse.read(POSTINGS)})
     marts.refresh_turnover(warehouse, days, source=corrected)
-    return warehouse.read(TURNOVER).withColumn("refreshed", F.col("oper_date").isin(days))
+    return warehouse.read(TURNOVER).withColumn("refreshed", is_one_of("oper_date", days))
 
 
 def turnover_refresh_after_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def turnover_refresh_after_master_data(spark: SparkSession, data_dir: str) -> Da
     warehouse = trial.warehouse_with_copies(ACCOUNTS, RATES).create([TURNOVER, STALE_DAYS])
     warehouse.append(TURNOVER, turnover.daily_turnover(*trial.read_all(POSTINGS, ACCOUNTS, RATES)))
     days = load_and_refresh(warehouse, trial.extracts, [ACCOUNTS, RATES], source=trial)
-    return warehouse.read(TURNOVER).withColumn("refreshed", F.col("oper_date").isin(days))
+    return warehouse.read(TURNOVER).withColumn("refreshed", is_one_of("oper_date", days))
 
 
 def turnover_last_known_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,12 @@ class Table:
         """The business columns outside the key."""
         return [field for field in self.fields if field.name not in self.key]
 
+    @property
+    def match_key(self) -> list[str]:
+        """The key with its dates last. Spark sorts much faster if the first column varies most."""
+        dates = {field.name for field in self.fields if field.type == DATE}
+        return sorted(self.key, key=lambda name: name in dates)
+
     @property
     def schema(self) -> StructType:
         """All stored columns."""

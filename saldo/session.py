@@ -17,6 +17,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a busy account's share of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Feed streams remember every posting, which is more than the executors' heaps can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the Python call site of every expression makes building wide plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load compiles more than the 100 generated classes that Spark keeps by default.
@@ -50,6 +56,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.functions.dates import is_one_of
 from saldo.operators.keyed import upsert
 from saldo.schemas import WAREHOUSE_TABLES, Table
 from saldo.session import concurrently
@@ -188,7 +189,7 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> list[date]:
         """Let each row replace the stored one with its key, or add it. See :meth:`merge`."""
-        return self.merge(table, rows, lambda stored: upsert(stored, rows, table.key))
+        return self.merge(table, rows, lambda stored: upsert(stored, rows, table.match_key))
 
     def affected_by(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[date]]:
         """The stored rows that may share a key with ``rows``, and their days if partitioned."""
@@ -196,7 +197,7 @@ class Warehouse:
             return self.read(table), []
         column = table.partition_by[0]
         days = sorted(day for (day,) in rows.select(column).distinct().collect())
-        return self.read(table).where(F.col(column).isin(days)), days
+        return self.read(table).where(is_one_of(column, days)), days
 
     def _data_entries(self, table: Table) -> set[str]:
         """The names of the table's files or, if it is partitioned, of its top folders."""

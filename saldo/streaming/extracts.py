@@ -66,7 +66,7 @@ def watch_extracts(
 
             def keep_latest(stored: DataFrame) -> DataFrame:
                 candidates = stored.unionByName(checked.sourced_rows())
-                return last_per_key(candidates, table.key, SOURCE_ORDER)
+                return last_per_key(candidates, table.match_key, SOURCE_ORDER)
 
             warehouse.merge(target, checked.rows, keep_latest)
 

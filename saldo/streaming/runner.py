@@ -129,7 +129,7 @@ def accumulate(
                 *[aggregate(name).alias(name) for name, aggregate in measures.items()],
             )
         )
-        untouched = stored.where(number.isNull()).join(changes, list(table.key), "left_anti")
+        untouched = stored.where(number.isNull()).join(changes, table.match_key, "left_anti")
         return finish(totals).to(table.schema).unionByName(untouched)
 
     warehouse.merge(table, changes, combine)

@@ -34,10 +34,15 @@ DAYS = [
     "2018-02-28",
     "2018-03-31",
     "2018-04-01",
+    "0218-01-09",
+    "9999-12-31",
 ]
 STARTS = ["1900-01-01", "2017-06-01", "2017-06-02", *DAYS]
 ENDS = ["2050-12-31", "9999-12-31"] * 4 + DAYS
-SNAPSHOT_DAYS = ["2017-11-30", "2017-12-31", "2017-12-31", "2018-01-15", "2018-01-31", "2018-02-28"]
+SNAPSHOT_DAYS = [
+    *["1582-10-10", "2017-11-30", "2018-01-15", "2018-01-31", "2018-02-28"],
+    *["2017-12-31"] * 3,
+]
 AMOUNTS = [None, *"0 0.0001 0.005 -0.005 50 -50 149.996 100 100 98765.4321".split()]
 RATE_VALUES = [None, "0", "-2", "0.00000001", "0.33333333", "1", "1.2", "57.12345678", "60"]
 ACCOUNT_KEYS = [-(2**63), -1, 0, *range(1, 25), 2**63 - 1]

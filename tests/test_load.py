@@ -46,6 +46,14 @@ def test_postings_add_up_within_a_file_but_not_across_files(warehouse, inbox):
     assert_rows(warehouse.read(POSTINGS), [("2018-01-09", 1, 2, "0.0002", None)])
 
 
+def test_mistyped_years_are_days_like_any_other(warehouse, inbox):
+    days = ["0001-01-01", "0218-01-09", "1582-10-10", "9999-12-31"]
+    for account in (1, 2):
+        deliver(inbox, "ft_balance_f", *[f"{day};{account};7;5" for day in days])
+        run_configured_load(warehouse, str(inbox), "balances")
+    assert_rows(warehouse.read(BALANCES), [(day, key, 7, 5) for day in days for key in (1, 2)])
+
+
 def test_rates_may_repeat_but_not_disagree(warehouse, inbox):
     deliver(inbox, "1-1-md_exchange_rate_d", "9.1.2018;;1;5;036", "2018-01-09;;1;5.0;036")
     deliver(inbox, "1-2-md_exchange_rate_d", "9.1.2018;;2;5;036", "9.1.2018;;2;;036")
