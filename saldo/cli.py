@@ -5,18 +5,21 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo import queries
-from saldo.jobs import corrections, exchange, extract_files, load, marts, month_end
+from saldo.jobs import corrections, entry_lists, exchange, extract_files, load, marts, month_end
 from saldo.plans import extracts, profiling
 from saldo.schemas import DETAIL_TABLES, EVENTS, WAREHOUSE_TABLES, Table, detail_table
 from saldo.session import single_machine_settings, start_session
+from saldo.sources.database import Database
 from saldo.sources.extracts import read_decoded
 from saldo.sources.scratch import Scratch
 from saldo.sources.warehouse import Warehouse
@@ -30,6 +33,8 @@ AddCommand = Callable[..., ArgumentParser]
 
 _ROWS_SHOWN = 50
 
+_KEYED_TABLES = {table.name: table for table in WAREHOUSE_TABLES if table.key}
+
 _FEED_STREAMS = {
     "postings": ledger.keep_postings,
     "turnover": ledger.keep_turnover,
@@ -56,6 +61,12 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.prefix).open()
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    """The connection comes from a file, which keeps its password off the command line."""
+    properties = tomllib.loads(args.connection.read_text(encoding="utf-8"))
+    return Database(spark, properties.pop("url"), properties)
+
+
 def _chosen_tables(args: Namespace) -> list[Table]:
     return [table for table in WAREHOUSE_TABLES if not args.table or table.name in args.table]
 
@@ -204,6 +215,36 @@ def _add_reporting(command: AddCommand) -> None:
     sub.add_argument("run_date", type=day)
 
 
+def _send(spark: SparkSession, args: Namespace) -> None:
+    """Append a table's rows to its namesake in a database."""
+    table = _KEYED_TABLES[args.table]
+    exchange.send_to_database(_warehouse(spark, args), table, _database(spark, args))
+
+
+def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a whole table from a database."""
+    warehouse, table = _warehouse(spark, args), _KEYED_TABLES[args.table]
+    return exchange.fetch_from_database(warehouse, table, _database(spark, args), Scratch(spark))
+
+
+def _count_entries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count an entry list by discipline, and store the counts as Parquet."""
+    if not args.lookup:
+        return entry_lists.store_counts(spark, args.entries, args.target_folder)
+    lookup = entry_lists.read_lookup(spark, args.lookup)
+    return entry_lists.store_coverage(spark, args.entries, lookup, args.target_folder)
+
+
+def _add_exchange(command: AddCommand) -> None:
+    for action in (_send, _fetch):
+        sub = command(action, "warehouse")
+        sub.add_argument("connection", type=Path, help="TOML file with a JDBC url and properties")
+        sub.add_argument("table", choices=_KEYED_TABLES)
+    command(_count_entries, "entries", "target_folder").add_argument(
+        "--lookup", help="count only the disciplines of this tab-separated list, zeros included"
+    )
+
+
 def _follow_feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table current from a posting feed."""
     warehouse, pace = _warehouse(spark, args), Pace(args.every)
@@ -272,8 +313,12 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--prefix", default="", help="prefix of its catalog namespaces")
         return sub
 
-    for add_commands in (_add_upkeep, _add_loading, _add_reporting, _add_streams, _add_queries):
-        add_commands(command)
+    _add_upkeep(command)
+    _add_loading(command)
+    _add_reporting(command)
+    _add_exchange(command)
+    _add_streams(command)
+    _add_queries(command)
     return parser
 
 

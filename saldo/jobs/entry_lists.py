@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.plans import disciplines
-from saldo.schemas import ATHLETES, DISCIPLINES
-from saldo.sources.delimited import read_delimited, write_single_part
+from saldo.schemas import DISCIPLINES
+from saldo.sources.delimited import read_delimited, read_text_cells, write_single_part
 from saldo.sources.files import Files
 
 ENTRY_SEPARATOR = ";"
+LOOKUP_SEPARATOR = "\t"
 
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
-    """The entry list at ``path``, every column as text."""
-    return read_delimited(spark, path, ATHLETES, separator=ENTRY_SEPARATOR)
+    """The entry list at ``path`` as text, with whatever columns it has beside ``discipline``."""
+    entries = read_text_cells(spark, path, separator=ENTRY_SEPARATOR)
+    return entries.toDF(*[name.lower() for name in entries.columns])
+
+
+def read_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """The discipline list at ``path``, as :func:`publish_lookup` writes it."""
+    return read_delimited(spark, path, DISCIPLINES, separator=LOOKUP_SEPARATOR)
 
 
 def publish_lookup(lookup: DataFrame, folder: str) -> DataFrame:
@@ -23,8 +30,8 @@ def publish_lookup(lookup: DataFrame, folder: str) -> DataFrame:
     The file is for people and spreadsheets, so it does not tell empty text from null.
     """
     rows = lookup.to(DISCIPLINES.schema).replace("", None)
-    write_single_part(rows, folder, DISCIPLINES.key, separator="\t")
-    return read_delimited(lookup.sparkSession, folder, DISCIPLINES, separator="\t")
+    write_single_part(rows, folder, DISCIPLINES.key, separator=LOOKUP_SEPARATOR)
+    return read_lookup(lookup.sparkSession, folder)
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

@@ -84,24 +84,22 @@ def _checked_value(field: Field) -> Column:
     return F.when(flaw.isNull(), value).otherwise(F.raise_error(complaint)).alias(field.name)
 
 
-def read_delimited(
+def read_text_cells(
     spark: SparkSession,
     path: str,
-    table: Table,
+    columns: Sequence[str] | None = None,
     *,
     separator: str = ",",
-    missing_words: Sequence[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read a file, or all files under a folder, with the table's columns and types.
+    """Read a file, or all files under a folder, with every column as text.
 
-    The job that uses the rows fails on a wrong header, a wrong number of cells or a cell that
-    breaks its column's declaration. Cells are parsed here because Spark's typed reader would take
-    ``1,5`` for fifteen. ``missing_words`` are further spellings of null. Files of a table with
-    text columns are read one per task, since a line break may lie inside a cell.
+    The ``columns`` are those of the files' header unless given. The job that uses the rows fails
+    on another header. Files whose cells may hold ``line_breaks`` are read one per task.
     """
-    text = spark.read.csv(
+    return spark.read.csv(
         path,
-        schema=StructType([StructField(name, StringType()) for name in table.columns]),
+        schema=columns and StructType([StructField(name, StringType()) for name in columns]),
         sep=separator,
         header=True,
         enforceSchema=False,
@@ -111,9 +109,27 @@ def read_delimited(
         charToEscapeQuoteEscaping='"',
         unescapedQuoteHandling="RAISE_ERROR",
         nullValue=_UNUSED_NULL_SPELLING,
-        multiLine=any(isinstance(field.type, StringType) for field in table.fields),
+        multiLine=line_breaks,
         recursiveFileLookup=True,
     )
+
+
+def read_delimited(
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    *,
+    separator: str = ",",
+    missing_words: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`read_text_cells` with a table's columns and types.
+
+    The job that uses the rows also fails on a wrong number of cells or a cell that breaks its
+    column's declaration. Cells are parsed here because Spark's typed reader would take ``1,5``
+    for fifteen. ``missing_words`` are further spellings of null.
+    """
+    has_text = any(isinstance(field.type, StringType) for field in table.fields)
+    text = read_text_cells(spark, path, table.columns, separator=separator, line_breaks=has_text)
     if missing_words:
         text = text.replace(dict.fromkeys(missing_words))
     return text.select([_checked_value(field) for field in table.fields])

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from saldo.operators.skew import MAX_BROADCAST_ROWS
+from saldo.plans.legs import posting_legs
 from saldo.schemas import POSTING_FEED, POSTINGS
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.runner import MicroBatch, Pace, follow, read_stream
@@ -35,6 +37,17 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def of_accounts_in(batch: MicroBatch, *tables: DataFrame) -> list[DataFrame]:
+    """Tables with an ``account_rk``, cut down to a micro-batch's accounts if it is a small one.
+
+    A few postings then do not cost a shuffle of all of the bank's accounts.
+    """
+    if 2 * batch.rows.count() > MAX_BROADCAST_ROWS:
+        return list(tables)
+    touched = F.broadcast(posting_legs(batch.rows).select("account_rk"))
+    return [rows.join(touched, "account_rk", "left_semi") for rows in tables]
+
+
 def follow_feed(
     warehouse: Warehouse,
     feed: str,

@@ -40,7 +40,7 @@ from saldo.schemas import (
 )
 from saldo.sources.tables import TableSource
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.feed import follow_feed, has_full_key
+from saldo.streaming.feed import follow_feed, has_full_key, of_accounts_in
 from saldo.streaming.runner import CATCH_UP, MICRO_BATCH, MicroBatch, Pace, accumulate
 
 LIVE_POSTINGS = replace(POSTINGS, namespace="live").keeping(
@@ -99,7 +99,8 @@ def keep_postings(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP) -> Str
 def _add_turnover(
     warehouse: Warehouse, table: Table, source: TableSource, batch: MicroBatch
 ) -> None:
-    changes = exact_turnover(batch.rows, source.read(ACCOUNTS), source.read(RATES))
+    (accounts,) = of_accounts_in(batch, source.read(ACCOUNTS))
+    changes = exact_turnover(batch.rows, accounts, source.read(RATES))
     measures = dict.fromkeys(("cre_exact", "deb_exact"), F.sum)
     accumulate(warehouse, table, batch, batch.scratch.store(changes), measures, with_mart_amounts)
 
@@ -162,8 +163,9 @@ def keep_balances(
         return totals.withColumn("balance", F.col("opening") + balance_change(F.col("net_debit")))
 
     def handle(batch: MicroBatch) -> None:
-        openings = source.read(BALANCES).where(F.col("on_date") == eve)
-        accounts = in_force_on(source.read(ACCOUNTS), ACCOUNT_VERSIONS, first_day)
+        balances, versions = of_accounts_in(batch, source.read(BALANCES), source.read(ACCOUNTS))
+        openings = balances.where(F.col("on_date") == eve)
+        accounts = in_force_on(versions, ACCOUNT_VERSIONS, first_day)
         signed = F.when(F.col("is_debit"), F.col("amount")).otherwise(-F.col("amount"))
         changes = (
             posting_legs(batch.rows)

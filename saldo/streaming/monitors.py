@@ -32,7 +32,7 @@ from saldo.schemas import (
 from saldo.sources.scratch import Scratch
 from saldo.sources.tables import TableSource
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.feed import follow_feed, has_full_key
+from saldo.streaming.feed import follow_feed, has_full_key, of_accounts_in
 from saldo.streaming.runner import (
     CATCH_UP,
     MICRO_BATCH,
@@ -131,7 +131,8 @@ def watch_hourly_volume(
             )
             .withColumn("entered_on", utc_day("hour_start"))
         )
-        versions = accounts_in_force((source or warehouse).read(ACCOUNTS), "currency_rk")
+        (accounts,) = of_accounts_in(batch, (source or warehouse).read(ACCOUNTS))
+        versions = accounts_in_force(accounts, "currency_rk")
         changes = (
             with_account(account_hours, versions, key="debet_account_rk", day="entered_on")
             .groupBy(*HOURLY_VOLUME.key)

@@ -9,6 +9,7 @@ import pytest
 
 from saldo.cli import main
 from saldo.schemas import CHART, CURRENCIES, EVENTS, FORM101_COPY, POSTINGS, TURNOVER
+from saldo.sources.database import in_process_database
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.monitors import days_to_refresh
 from tests.support import assert_rows, data_files, frame
@@ -36,6 +37,16 @@ def where(warehouse):
     return [warehouse.root, "--prefix", warehouse.prefix]
 
 
+@pytest.fixture
+def result_of(spark, tmp_path):
+    def run(*command):
+        output = str(tmp_path / uuid4().hex)
+        main(["--output", output, *map(str, command)])
+        return spark.read.parquet(output)
+
+    return run
+
+
 def test_closing_a_month_twice_gives_one_report(warehouse, where, delivery, tmp_path):
     report = tmp_path / "form101.csv"
     for _ in range(2):
@@ -54,12 +65,7 @@ def test_closing_a_month_twice_gives_one_report(warehouse, where, delivery, tmp_
     assert (warehouse.read(TURNOVER).count(), warehouse.read(POSTINGS).count()) == (0, 1)
 
 
-def test_reports_run_on_a_warehouse_for_any_month(spark, warehouse, where, delivery, tmp_path):
-    def result_of(*command):
-        output = str(tmp_path / uuid4().hex)
-        main(["--output", output, *command])
-        return spark.read.parquet(output)
-
+def test_reports_run_on_a_warehouse_for_any_month(warehouse, where, delivery, result_of):
     assert_rows(result_of("dry-run", *where, delivery).select("rows_inserted"), [(1,)] * 6)
     assert result_of("query", warehouse.root, "latest_load_run").isEmpty()
 
@@ -75,6 +81,27 @@ def test_reports_run_on_a_warehouse_for_any_month(spark, warehouse, where, deliv
         main(["query", warehouse.root, "check_constraints", "--date", "2018-02-01"])
 
 
+def test_a_table_is_sent_to_a_database_and_fetched(spark, warehouse, where, result_of, tmp_path):
+    postings = [("2018-01-09", 1, 2, "0.0001", None), ("2018-01-31", 1, 2, -5, 5)]
+    warehouse.append(POSTINGS, frame(spark, POSTINGS, postings))
+    connection = tmp_path / "connection.toml"
+    with in_process_database(spark) as database:
+        connection.write_text(f'url = "{database.url}"')
+        main(["send", *where, str(connection), POSTINGS.name])
+        assert_rows(result_of("fetch", *where, connection, POSTINGS.name), postings)
+
+
+def test_entries_are_counted_with_or_without_a_list(result_of, tmp_path):
+    entries, lookup, counts = tmp_path / "entries.csv", tmp_path / "list.tsv", tmp_path / "counts"
+    entries.write_text("athlete_name;team;discipline\na;x;Golf\nb;x;Golf\nc;y;Polo\n")
+    lookup.write_text("row_id\tdiscipline\tseason\n1\tgolf\tsummer\n2\tluge\twinter\n")
+    assert_rows(result_of("count-entries", entries, counts), [("Golf", 2), ("Polo", 1)])
+    assert_rows(
+        result_of("count-entries", entries, counts, "--lookup", lookup),
+        [(1, "golf", "summer", 2), (2, "luge", "winter", 0)],
+    )
+
+
 def test_a_stream_is_followed_until_it_has_caught_up(warehouse, where, datasets):
     main(["follow-feed", *where, f"{datasets['awkward']}/posting_feed.parquet", "delays"])
     assert not days_to_refresh(warehouse).isEmpty()

@@ -119,3 +119,15 @@ def test_a_database_append_counts_rows_once_even_if_tasks_run_twice(spark, datab
         database.append(TURNOVER, frame(spark, TURNOVER, rows))
     database.append(TURNOVER, frame(spark, TURNOVER, rows[:1]))
     assert_rows(database.read(TURNOVER), rows + rows[:1])
+
+
+def test_the_report_reaches_a_database_with_its_text_unchanged(spark, database):
+    database.append(FORM101, frame(spark, FORM101, REPORT))
+    assert_rows(database.read(FORM101), REPORT)
+
+
+def test_an_entry_list_needs_only_a_discipline_column(spark, tmp_path):
+    entries = tmp_path / "entries.csv"
+    entries.write_text("Surname;DISCIPLINE;Club;Born\na;Golf;x;1990\nb;Golf;y;\n")
+    counts = entry_lists.store_counts(spark, str(entries), str(tmp_path / "counts"))
+    assert_rows(counts, [("Golf", 2)])
