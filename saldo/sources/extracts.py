@@ -3,7 +3,8 @@
 Extracts come in one of two forms, and every job takes either:
 
 * a folder of ``;``-separated files named ``<table>.csv`` or ``<batch>-<file id>-<table>.csv``,
-  where a large file may itself be a folder of parts that follow each other in name order;
+  where a large file may be compressed (``.gz``, ``.bz2``) or be a folder of parts that follow
+  each other in name order;
 * a landing table, whose path ends in ``.parquet`` and which holds such files line by line.
 """
 
@@ -23,7 +24,7 @@ from saldo.sources.scratch import Scratch
 FILE = ("batch_no", "file_id", "table_name")
 FILE_ORDER = FILE[:2]
 
-_FILE_NAME = r"/(?:file=)?(?:(-?[0-9]+)-(-?[0-9]+)-)?(\w+)\.csv(?:/part-[^/]*)?\z"
+_FILE_NAME = r"/(?:file=)?(?:(-?[0-9]+)-(-?[0-9]+)-)?(\w+)\.csv(?:\.gz|\.bz2|/part-[^/]*)?\z"
 
 
 def is_landing_table(path: str) -> bool:

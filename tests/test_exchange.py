@@ -6,7 +6,16 @@ from unittest.mock import patch
 import pytest
 
 from saldo.jobs import entry_lists, exchange
-from saldo.schemas import ATHLETES, DISCIPLINES, EVENTS, FORM101, FORM101_COPY, POSTINGS, TURNOVER
+from saldo.schemas import (
+    ATHLETES,
+    BALANCES,
+    DISCIPLINES,
+    EVENTS,
+    FORM101,
+    FORM101_COPY,
+    POSTINGS,
+    TURNOVER,
+)
 from saldo.sources import delimited
 from saldo.sources.database import Database, in_process_database
 from tests.support import assert_rows, data_files, frame
@@ -126,6 +135,16 @@ def test_the_report_reaches_a_database_with_its_text_unchanged(spark, database):
     assert_rows(database.read(FORM101), REPORT)
 
 
+def test_a_table_that_the_databases_owner_made_is_used_as_it_is(spark, database):
+    database._execute(
+        "CREATE TABLE FT_BALANCE_F "
+        "(ACCOUNT_RK BIGINT, ON_DATE DATE, BALANCE_OUT DECIMAL(19,4), CURRENCY_RK BIGINT)"
+    )
+    rows = [("2018-01-01", 1, 7, "0.0001"), ("2018-01-31", 1, None, None)]
+    database.append(BALANCES, frame(spark, BALANCES, rows))
+    assert_rows(database.read(BALANCES), rows)
+
+
 def test_an_entry_list_needs_only_a_discipline_column(spark, tmp_path):
     entries = tmp_path / "entries.csv"
     entries.write_text("Surname;DISCIPLINE;Club;Born\na;Golf;x;1990\nb;Golf;y;\n")

@@ -1,5 +1,8 @@
 """Reading extracts from real files, and writing files from them. Their content is made up."""
 
+import bz2
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
@@ -23,6 +26,16 @@ def test_names_give_batch_file_and_target(tmp_path, scratch):
     assert_rows(lines.select(*FILE, "line_no", "raw_line"), expected)
 
 
+def test_compressed_files_are_read_like_plain_ones(tmp_path, scratch):
+    content = "header\nсчёт".encode("cp866")
+    (tmp_path / "1-1-md_account_d.csv.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "1-2-md_account_d.csv.bz2").write_bytes(bz2.compress(content))
+    assert_rows(
+        read_decoded(str(tmp_path), scratch).select("file_id", "line_no", "text"),
+        [(file_id, *line) for file_id in (1, 2) for line in enumerate(["header", "счёт"])],
+    )
+
+
 def test_two_files_of_one_name_are_refused(tmp_path, scratch):
     for folder in ("monday", "tuesday"):
         (tmp_path / folder).mkdir()

@@ -54,6 +54,17 @@ def test_mistyped_years_are_days_like_any_other(warehouse, inbox):
     assert_rows(warehouse.read(BALANCES), [(day, key, 7, 5) for day in days for key in (1, 2)])
 
 
+def test_paths_may_hold_spaces_quotes_and_percent_signs(spark, warehouse, tmp_path):
+    home = tmp_path / "the bank's 100% share"
+    (home / "inbox").mkdir(parents=True)
+    elsewhere = Warehouse(spark, str(home / "warehouse"), f"odd_{warehouse.prefix}").create()
+    for account in (1, 2):
+        deliver(home / "inbox", "ft_balance_f", f"9.1.2018;{account};7;5")
+        run_configured_load(elsewhere, str(home / "inbox"), "balances")
+    assert_rows(elsewhere.open().read(BALANCES), [("2018-01-09", key, 7, 5) for key in (1, 2)])
+    assert data_files(home / "warehouse" / "ds")
+
+
 def test_rates_may_repeat_but_not_disagree(warehouse, inbox):
     deliver(inbox, "1-1-md_exchange_rate_d", "9.1.2018;;1;5;036", "2018-01-09;;1;5.0;036")
     deliver(inbox, "1-2-md_exchange_rate_d", "9.1.2018;;2;5;036", "9.1.2018;;2;;036")
