@@ -65,13 +65,17 @@ class Files:
             source_system.open(source_path), system.create(target_path, True), self._settings
         )
 
-    def new_folder(self, path: str) -> OwnFolder:
-        """Make a folder that does not exist yet."""
+    def ensure_folder(self, path: str) -> None:
+        """Make a folder unless it exists."""
         system, located = self._locate(path)
-        if system.exists(located):
-            raise FileExistsError(path)
         if not system.mkdirs(located):
             raise OSError(f"cannot make the folder {path}")
+
+    def new_folder(self, path: str) -> OwnFolder:
+        """Make a folder that does not exist yet."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.ensure_folder(path)
         return OwnFolder(self, path)
 
 

@@ -224,13 +224,14 @@ class Warehouse:
     def _register(self, table: Table) -> None:
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        self._files.ensure_folder(self.location(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
             f"LOCATION {_quoted(self.location(table))} "
             f"TBLPROPERTIES ('saldo.root' = {_quoted(self.root)})"
         )
-        if table.partition_by and self._files.exists(self.location(table)):
+        if table.partition_by and self._data_entries(table):
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def _check_registration(self, table: Table) -> None:
