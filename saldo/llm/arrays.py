@@ -64,6 +64,11 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+def list_sizes(lists: pa.Array) -> np.ndarray:
+    """The length of each list of a column, and 0 for a null."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def rows_as_lists(matrix: np.ndarray) -> pa.Array:
     """An Arrow column with one list for each row of a matrix."""
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
@@ -81,18 +86,16 @@ def from_binaries(column: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) ->
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column of texts into stretches of about ``size`` bytes. No text is ever split."""
-    weights = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    cuts = [*run_starts(bounds_of(weights)[:-1] // size).tolist(), len(texts)]
+def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut columns of texts into stretches of about ``size`` bytes. No text is ever split."""
+    weights = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
+    cuts = [*run_starts(bounds_of(weights + _ROW_BYTES)[:-1] // size).tolist(), len(weights)]
     return map(slice, cuts, cuts[1:])
 
 
-def sliced(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``size`` bytes of one column."""
-    return (batch[part] for batch in batches for part in slices(batch[column], size))
+def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of ``text``."""
+    return (batch[part] for batch in batches for part in slices(batch["text"], size=size))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -123,9 +126,15 @@ def window_hashes(hashes: np.ndarray, at: np.ndarray, offsets: Iterable[int]) ->
     return mix(combined)
 
 
-def per_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Alter hashes by the number of their text, so that they are equal only within one text."""
-    return hashes + text.astype(np.uint64) * _ODD
+def in_own_list(hashes: np.ndarray, rows: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each hash is in the list of its row. A null list holds nothing."""
+
+    def marked(values: np.ndarray, numbers: np.ndarray) -> pa.Array:
+        return pa.array(values.view(np.uint64) + numbers.astype(np.uint64) * _ODD)
+
+    list_numbers = np.repeat(np.arange(len(lists)), list_sizes(lists))
+    listed = marked(lists.flatten().to_numpy(), list_numbers)
+    return pc.is_in(marked(hashes, rows), listed).to_numpy(zero_copy_only=False)
 
 
 @dataclass(frozen=True)

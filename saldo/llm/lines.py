@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm.rows import ascii_lower, boxed, row_key, unboxed
+from saldo.llm.rows import ascii_lower, restore, row_key, set_aside
 from saldo.operators.keyed import union_all
 from saldo.operators.skew import skewed_join
 from saldo.session import shuffle_partitions
@@ -192,11 +192,11 @@ def drop_lines(documents: DataFrame, lines: DataFrame, repeated: DataFrame) -> D
     dropped, n_lines = F.col("dropped"), F.size("lines")
     numbers = F.array_except(F.sequence(F.lit(0), n_lines - 1), dropped)
     remainder = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
-    return unboxed(
-        boxed(documents, row_key())
+    return restore(
+        set_aside(documents, row_key(), "text")
         .join(losses, "row_key", "left")
-        .withColumn("text", F.col("row.text"))
         .withColumn("lines", _lines()),
+        documents,
         {
             "text": F.when(dropped.isNull(), F.col("text")).otherwise(remainder),
             "n_lines": n_lines.cast("long"),

@@ -21,14 +21,22 @@ def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
     return F.struct(*parts).alias("row_key")
 
 
-def boxed(rows: DataFrame, *helpers: Column | str) -> DataFrame:
-    """All columns inside one struct ``row``, where no name can clash with those of ``helpers``."""
-    return rows.select(F.struct("*").alias("row"), *helpers)
+def _private_names(rows: DataFrame) -> list[str]:
+    return [f"_own{place}" for place in range(len(rows.columns))]
 
 
-def unboxed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """The columns that were :func:`boxed`, with ``results`` added or put in their place."""
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return rows.select(row.alias("row")).select("row.*")
+def set_aside(rows: DataFrame, *helpers: Column | str) -> DataFrame:
+    """Add ``helpers``, and give the rows' own columns names that clash with nothing."""
+    return rows.select("*", *helpers).toDF(*_private_names(rows), *rows.select(*helpers).columns)
+
+
+def restore(worked: DataFrame, rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The columns of ``rows`` that were :func:`set_aside`, with ``results`` added or in place."""
+    added = dict(results)
+    own = [
+        added.pop(name.lower()).alias(name.lower())
+        if name.lower() in added
+        else F.col(private).alias(name)
+        for name, private in zip(rows.columns, _private_names(rows))
+    ]
+    return worked.select(*own, *[value.alias(name) for name, value in added.items()])

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm.rows import ascii_lower, boxed, row_key, unboxed
+from saldo.llm.rows import ascii_lower, restore, row_key, set_aside
 from saldo.operators.skew import broadcast_if_small, skewed_join
 from saldo.sources.scratch import Scratch
 from saldo.sources.tables import literal_rows
@@ -111,11 +111,12 @@ def judge_urls(
         .groupBy("row_key")
         .agg(F.max(strength).alias("winner"))
     )
-    return unboxed(
-        boxed(pages, key, host.alias("host"), path.alias("path")).join(winners, "row_key", "left"),
+    return restore(
+        set_aside(pages, key, "url").join(winners, "row_key", "left"),
+        pages,
         {
-            "host": F.col("host"),
-            "path": F.col("path"),
+            "host": host,
+            "path": path,
             "rule": F.col("winner.rule"),
             "verdict": F.coalesce("winner.verdict", F.lit(default)),
         },
