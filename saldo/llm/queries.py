@@ -6,15 +6,28 @@ whole texts, its query reports a digest of each, which is enough to compare two
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.credentials import PATTERNS, find_credentials
+from saldo.llm.decontamination import flag_contamination
 from saldo.llm.lines import deduplicate_lines
 from saldo.llm.main_text import extract_main_text
+from saldo.llm.near_duplicates import group_near_duplicates
+from saldo.llm.packing import pack_mixture
+from saldo.llm.quality import NeighbourModel, fit_neighbours, score_quality
+from saldo.llm.substrings import remove_repeated_passages
+from saldo.llm.tokens import Vocabulary
 from saldo.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from saldo.sources.scratch import Scratch
 
+VOCABULARY_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+# The least quality score of a document that is accepted.
+PASS_MARK = 0.5
+
 # The crawl's policy for particular sites.
 SITE_RULES = {
     "org/": ALLOW,
@@ -43,6 +56,23 @@ def sha256(text: Column | str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third whose labels are kept for measuring accuracy."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def quality_model(documents: DataFrame, data_dir: str) -> NeighbourModel:
+    """A model of the folder's quality labels, of those documents that are not held out."""
+    labels = read_table(documents.sparkSession, data_dir, "labels").where(~is_held_out())
+    return fit_neighbours(documents, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def standard_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The vocabulary for packing, from a folder that defaults to the variable TOKENIZER_DIR."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return Vocabulary.from_file(path, END_OF_DOCUMENT)
+
+
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the strong ones, and a list of all spans."""
 
@@ -62,6 +92,12 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, of how many items, and how long."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contamination(_texts(spark, data_dir), benchmark, Scratch(spark)).drop("text")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long lines that three or more documents hold."""
     return deduplicate_lines(_texts(spark, data_dir), Scratch(spark)).select(
@@ -69,6 +105,37 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies, in sequences that mirror the corpus's sources."""
+    documents = read_table(spark, data_dir, "documents")
+    return pack_mixture(documents, standard_vocabulary(), Scratch(spark)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "source",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    documents = _texts(spark, data_dir)
+    return score_quality(documents, quality_model(documents, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= PASS_MARK).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return group_near_duplicates(_texts(spark, data_dir), Scratch(spark))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).select(
@@ -89,3 +156,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "verdict",
         F.when(rule.isin(*GENERAL_RULES), rule).alias("general_rule"),
     )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", sha256("text").alias("kept_sha256")
+    )
