@@ -142,8 +142,10 @@ class LineIndex:
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return self._spark.createDataFrame([], _RUN_COLUMNS)
+        # Spark 4.1 takes a union of bare scans to be in their common buckets, yet pairs the buckets
+        # up only if some step stands between scan and union. This filter drops nothing.
         return (
-            union_all([self._read(run) for run in runs])
+            union_all([self._read(run).where(F.col("documents") > 0) for run in runs])
             .groupBy(*_HASH)
             .agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
         )
