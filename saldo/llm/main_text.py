@@ -32,8 +32,10 @@ FURNITURE_WORDS = frozenset(
 )
 # A list or box with several links is a menu if they hold this share of its text.
 MENU_LINK_SHARE = 0.8
+# Density counts this many times beside a headline, so a long thread does not outweigh its article.
+HEADLINE_WEIGHT = 5
 # A further region must have this share of the best one's density sum.
-REGION_SHARE = 0.5
+REGION_SHARE = 0.25
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
@@ -125,27 +127,47 @@ def _measure(elements: list[Element], furniture: set[Element]) -> None:
         element.density_sum += composite_density(chars, 0, 0, 0, link_share)
 
 
+def _densest(elements: list[Element], allowed: set[Element]) -> Element:
+    """The allowed container with the greatest density sum; of equal ones, the innermost."""
+    holders = [e.parent for e in elements if e.tag == "h1" and e in allowed]
+    headed = {holder.parent if holder.tag == "header" else holder for holder in holders}
+
+    def weight(element: Element) -> float:
+        beside_headline = element in headed or element.parent in headed
+        return element.density_sum * (HEADLINE_WEIGHT if beside_headline else 1)
+
+    return max((e for e in reversed(elements) if e.tag in CONTAINERS and e in allowed), key=weight)
+
+
+def _continues(best: Element, other: Element) -> bool:
+    """Whether an article goes on in another box: a twin beside it, of several blocks of prose."""
+    return (
+        (other.tag, other.attributes, other.parent) == (best.tag, best.attributes, best.parent)
+        and other.tags > 1
+        and other.density_sum >= REGION_SHARE * best.density_sum
+        and other.density >= REGION_SHARE * best.density
+    )
+
+
 def _regions(elements: list[Element], furniture: set[Element], content: list[Element]) -> set:
     """The elements whose subtrees make up the article."""
     content = [e for e in content if e.chars and e not in furniture] or elements[:1]
-    allowed = _with_descendants(content, elements) - furniture
-    candidates = [e for e in elements if e.tag in CONTAINERS and e in allowed]
-    best = max(reversed(candidates), key=lambda element: element.density_sum)
+    best = _densest(elements, _with_descendants(content, elements) - furniture)
     path = list(_lineage(best))
     threshold = min(element.density for element in path)
     passed_over = _with_descendants((e for e in elements if e.density < threshold), elements)
     passed_over.update(path)
-    least = REGION_SHARE * best.density_sum
-    regions = {e for e in candidates if e.density_sum >= least and e not in passed_over}
+    regions = {e for e in elements if e not in passed_over and _continues(best, e)}
 
     # Short sections and the headline are never dense, but belong with the rest.
     whole = next((e for e in path if e.tag == "article"), None)
     if whole:
-        return {whole, *regions}
-    whole = next(element for element in path if element.tag != "section")
-    start = (whole.parent or whole).first
-    headlines = [e for e in elements if e.tag == "h1" and start <= e.first < whole.last]
-    return {whole, *regions, *headlines[-1:]}
+        return {whole}
+    headlines = [e for e in elements if e.tag == "h1" and e.first < best.last]
+    if not headlines or headlines[-1].first < (best.parent or best).first:
+        return {best, *regions}
+    is_one_section = best.tag == "section" and headlines[-1].parent is best.parent
+    return {best.parent if is_one_section else best, *regions, headlines[-1]}
 
 
 def _is_menu(element: Element) -> bool:
@@ -166,8 +188,8 @@ def main_text(html: str | None) -> str:
     no_menus = _with_ancestors([*regions, *(e for e in furniture if e.chars)])
     dropped = furniture.union(e for e in elements if e not in no_menus and _is_menu(e))
 
-    kept = [""] * len(pieces)
-    for tops, source in ((regions, pieces), (dropped, kept.copy())):
+    kept = [" "] * len(pieces)
+    for tops, source in ((regions, pieces), (dropped, [""] * len(pieces))):
         done = 0
         for element in elements:
             if element in tops and element.first >= done:
