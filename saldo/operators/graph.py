@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.operators.keyed import union_all
-from saldo.operators.skew import SLICE, HotKeys, join_strategy
+from saldo.operators.skew import MAX_BROADCAST_ROWS, SLICE, HotKeys, join_strategy, skewed_join
 from saldo.sources.scratch import Scratch
 
 EDGES_PER_PARTITION = 4_000_000
+HOPS_PER_WRITE = 12
 
 
 class OutEdges:
@@ -180,37 +181,63 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, scratch: Scratc
     return scores.select("vertex", "score", "weight_in")
 
 
+def _best_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Each vertex's least ``time`` and ``hops``, ``fresh`` if only fresh rows have that time."""
+    time, settled = F.min("time"), F.min(F.when(~F.col("fresh"), F.col("time")))
+    fresh = settled.isNull() | (time < settled)
+    return arrivals.groupBy("vertex").agg(
+        time.alias("time"), F.min("hops").alias("hops"), fresh.alias("fresh")
+    )
+
+
+def _advanced(frontier: DataFrame, edges: DataFrame, hops: range) -> DataFrame:
+    """The :func:`_best_arrivals` after these hops along stored edges, all in one plan."""
+    onward = edges.withColumnRenamed("time", "leaves")
+    usable = (F.col("vertex") == F.col("src")) & F.col("fresh") & (F.col("leaves") >= F.col("time"))
+    hubs = None if edges.count() <= MAX_BROADCAST_ROWS else HotKeys.of(edges, "src")
+    if hubs:
+        onward = hubs.deal(onward, "src", "dst", "leaves").withColumnRenamed(SLICE, "slice")
+        usable &= F.col(SLICE) == F.col("slice")
+    else:
+        onward = F.broadcast(onward)
+    for hop in hops:
+        stay_or_go = F.expr(f"stack(2, vertex, time, hops, false, dst, leaves, {hop}, true)")
+        frontier = _best_arrivals(
+            (hubs.copy(frontier, "vertex") if hubs else frontier)
+            .join(onward, usable, "left")
+            .select(stay_or_go.alias("vertex", "time", "hops", "fresh"))
+            .dropna(subset="vertex")
+        )
+    return frontier
+
+
 def earliest_arrivals(edges: DataFrame, origins: DataFrame, scratch: Scratch) -> DataFrame:
     """Where paths that never go back in ``time`` lead from the ``origins``.
 
     An origin is a ``vertex`` with the ``time`` from which it may be left. Each other vertex that
     a path reaches is returned with the earliest ``time`` of arrival and the fewest ``hops`` of
-    any path. Iteration n follows edges only from the vertices that n - 1 hops reached earlier
-    than fewer hops did, and the search ends when there are none.
+    any path. Hop n leaves only the *fresh* vertices, which n - 1 hops reached earlier than fewer
+    did, and the search ends when there are none. Every few hops the best arrivals are written,
+    and the edges that can no longer improve one are dropped.
     """
-    folder = scratch.path("arrivals")
-    frontier = origins.select("vertex", "time")
-    reader = scratch.spark.read.schema(frontier.schema)
-    with OutEdges(edges) as out_edges:
-        for hops in count():
-            frontier.write.parquet(f"{folder}/hops={hops}")
-            frontier, arrivals = reader.parquet(f"{folder}/hops={hops}"), reader.parquet(folder)
-            if frontier.isEmpty():
-                break
-            known = arrivals.select(F.col("vertex").alias("seen"), F.col("time").alias("seen_at"))
-            no_better = (F.col("vertex") == F.col("seen")) & (F.col("time") >= F.col("seen_at"))
-            frontier = (
-                out_edges.leaving(frontier.toDF("src", "arrived"))
-                .where(F.col("time") >= F.col("arrived"))
-                .groupBy(F.col("dst").alias("vertex"))
-                .agg(F.min("time").alias("time"))
-                .join(known, no_better, "left_anti")
-            )
-    return (
-        arrivals.groupBy("vertex")
-        .agg(F.min("time").alias("time"), F.min("hops").cast("int").alias("hops"))
-        .where(F.col("hops") > 0)
-    )
+    best = scratch.store(origins.selectExpr("vertex", "time", "0 AS hops", "true AS fresh"))
+    spent = []
+    for first in count(1, HOPS_PER_WRITE):
+        reached = best.select(F.col("vertex").alias("dst"), F.col("time").alias("reached"))
+        edges = scratch.store(
+            skewed_join(edges, reached, "dst", "src", "time", how="left")
+            .where(F.isnull("reached") | (F.col("time") < F.col("reached")))
+            .drop("reached")
+        )
+        further = _advanced(best.where("fresh"), edges, range(first, first + HOPS_PER_WRITE))
+        settled = best.withColumn("fresh", F.lit(False))
+        improved = scratch.store(_best_arrivals(settled.unionByName(further)))
+        for stored in (best, *spent):
+            scratch.discard(stored)
+        best, spent = improved, [edges]
+        if best.where("fresh").isEmpty():
+            break
+    return best.where(F.col("hops") > 0).drop("fresh")
 
 
 def three_cycles(edges: DataFrame, scratch: Scratch, *within: str) -> DataFrame:
@@ -239,6 +266,8 @@ def three_cycles(edges: DataFrame, scratch: Scratch, *within: str) -> DataFrame:
     weight = F.col("ab") + F.col("bc")[F.col("c")] + F.col("ca")[F.col("c")]
     first_edges = edges.withColumnsRenamed({"src": "a", "dst": "b", "weight": "ab"})
     hubs = HotKeys.of(first_edges, "a", "b")
+    # An edge takes on the list of one end only if its other end has a list too.
+    first_edges = hubs.join(first_edges, back.drop("ca"), ["a", *within], "b", how="left_semi")
     return (
         hubs.join(hubs.join(first_edges, onward, ["b", *within], "a"), back, ["a", *within], "b")
         .withColumn("c", F.explode(F.array_intersect(F.map_keys("bc"), F.map_keys("ca"))))

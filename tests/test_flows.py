@@ -60,6 +60,22 @@ def test_funds_go_only_forward_and_the_quickest_chain_need_not_be_the_shortest(s
     )
 
 
+@pytest.mark.parametrize("few_edges", [True, False])
+def test_funds_are_traced_along_a_chain_of_many_writes(spark, scratch, monkeypatch, few_edges):
+    length = 80 if few_edges else 7
+    if not few_edges:
+        monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(graph, "HOPS_PER_WRITE", 3)
+    # Every account is one late hop from the source, and earlier along the chain.
+    accounts = range(1, length + 1)
+    links = [(n - 1, n, 1 + n // 4) for n in accounts] + [(0, n, 30) for n in accounts]
+    known = frame(spark, "account_rk bigint", [(n,) for n in accounts])
+    with patch.object(graph, "_advanced", wraps=graph._advanced) as writes:
+        traced = flows.funds_from_unknown_accounts(payments(spark, links), known, scratch)
+    assert_rows(traced, [(n, f"2018-01-{1 + n // 4:02}", 1) for n in accounts])
+    assert writes.call_count == length // graph.HOPS_PER_WRITE + 1
+
+
 def test_rings_through_a_hub_are_each_found_once(spark, scratch):
     rng = random.Random(3)
     links = {(rng.randrange(40), rng.randrange(40)) for _ in range(200)}
