@@ -19,24 +19,29 @@ def is_rouble(code: str) -> Column:
     return F.col(code).isin(*ROUBLE_CODES)
 
 
-def times_rate(amount: Column, rate: Column) -> Column:
-    """An amount, or one account's sum of amounts, times a rate with all twelve decimal places.
-
-    Spark keeps only six places when a sum's wider type is multiplied, so the sum is narrowed
-    first. One of 10^15 or more does not fit and fails the job, as it would in the marts.
-    """
+def _times_rate(amount: Column, rate: Column) -> Column:
     return amount.cast(AMOUNT) * rate
 
 
 def total_times_rate(total: Column, rate: Column) -> Column:
-    """:func:`times_rate` for a sum over many accounts, which in a weak currency may pass 10^15."""
+    """A sum of amounts times a rate, with all twelve decimal places.
+
+    Spark keeps only six places of a product whose factors have too many digits. So a rate below 1
+    is narrowed, and for any other rate the sum is, which fails only if the roubles would not fit
+    the marts.
+    """
     wide = total.cast(AMOUNT_TOTAL) * rate.cast(DecimalType(RATE.scale, RATE.scale))
-    return F.when(F.abs(rate) < 1, wide).otherwise(times_rate(total, rate))
+    return F.when(F.abs(rate) < 1, wide).otherwise(_times_rate(total, rate))
 
 
 def in_roubles(amount: Column, rate: Column) -> Column:
-    """The rouble value of an amount; without a rate it is taken at face value."""
-    return times_rate(amount, F.coalesce(rate, F.lit(1)))
+    """The rouble value of a single amount; without a rate it is taken at face value."""
+    return _times_rate(amount, F.coalesce(rate, F.lit(1)))
+
+
+def total_in_roubles(total: str, rate: str = "rate") -> Column:
+    """:func:`in_roubles` for a sum, which in a weak currency may be too large for one amount."""
+    return total_times_rate(F.col(total), F.coalesce(rate, F.lit(1)))
 
 
 def to_kopecks(roubles: Column | str) -> Column:

@@ -14,18 +14,19 @@ from saldo.functions.money import (
     is_rouble,
     or_zero,
     sum_or_zero,
-    times_rate,
     to_kopecks,
+    total_in_roubles,
     total_times_rate,
 )
 from saldo.operators.keyed import union_all
 from saldo.operators.ordered import with_running_total
-from saldo.operators.skew import broadcast_if_small
+from saldo.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from saldo.operators.versions import in_force_on, valid_during, valid_on
 from saldo.plans.legs import (
     account_days,
     accounts_in_force,
     busy_accounts,
+    daily_sums,
     last_known_rates,
     net_debit,
     posting_legs,
@@ -183,9 +184,9 @@ def revaluation(movements: DataFrame, rates: DataFrame, period: Period) -> DataF
     closing_rates = valid_on(rates, RATE_VERSIONS, period.last).select(
         "currency_rk", F.col("reduced_cource").alias("closing_rate")
     )
-    value = times_rate(F.col("change"), F.col("rate"))
+    value = total_times_rate(F.col("change"), F.col("rate"))
     is_opening = F.col("opening").isNotNull()
-    closing = times_rate(F.col("closing"), F.col("closing_rate")).cast(EXACT_ROUBLES)
+    closing = total_times_rate(F.col("closing"), F.col("closing_rate")).cast(EXACT_ROUBLES)
     gain = closing - F.col("opening_rub") - F.col("movement_rub")
     return (
         with_rate(movements.where(~is_rouble("currency_code")), rates)
@@ -211,8 +212,9 @@ def revaluation(movements: DataFrame, rates: DataFrame, period: Period) -> DataF
 def statements(
     balances: DataFrame, postings: DataFrame, accounts: DataFrame, period: Period, scratch: Scratch
 ) -> DataFrame:
-    """Each leg in the period of the accounts of :func:`balance_movements`, and the balance after.
+    """Every leg of the period, and its account's balance after it.
 
+    The balance is null for an account without an opening snapshot or a version that gives its side.
     Postings have no time of day, so a day lists credits before debits, each by opposite account.
     A settlement account's statement is spread over many tasks like any other large table.
     """
@@ -223,8 +225,8 @@ def statements(
     order = ["oper_date", "is_debit", "other_account_rk"]
     legs = (
         busy_accounts(postings)
-        .join(posting_legs(postings), opened, "account_rk", *order)
-        .select("account_rk", *order, "amount", "opening", change.alias("change"))
+        .join(posting_legs(postings), opened, "account_rk", *order, how="left")
+        .select("account_rk", *order, "amount", "opening", or_zero(change).alias("change"))
     )
     return with_running_total(legs, ["account_rk"], order, "change", scratch).select(
         "account_rk",
@@ -237,23 +239,30 @@ def statements(
 
 
 def missing_openings(
-    balances: DataFrame, postings: DataFrame, accounts: DataFrame, run_date: date
+    balances: DataFrame, postings: DataFrame, accounts: DataFrame, run_date: date, scratch: Scratch
 ) -> DataFrame:
     """The accounts in force on a run date whose balance on the eve of its month is not known.
 
-    ``rebuilt_opening`` is the last known balance rolled forward through the ``legs`` since, and
-    null for an account that has none.
+    They need not reach a line of Form 101. ``rebuilt_opening`` is the last known balance rolled
+    forward through the ``legs`` since, and null for an account that has none. No posting is read
+    from before the oldest of those balances.
     """
     eve = Period.month_of(run_date).eve
-    lacking = (
+    lacking = scratch.store(
         _attributes(accounts, run_date)
         .join(_last_snapshots(balances, eve), "account_rk", "left")
         .where(~F.col("balance_date").eqNullSafe(eve))
     )
+    oldest, rebuilt = lacking.agg(F.min("balance_date"), F.count("balance_date")).first()
+    since = Period(oldest + timedelta(days=1) if oldest else eve, eve)
+    legs = posting_legs(postings.where(since.contains("oper_date")))
+    if rebuilt <= MAX_BROADCAST_ROWS:
+        wanted = lacking.dropna(subset="balance_date").select("account_rk")
+        legs = legs.join(F.broadcast(wanted), "account_rk", "left_semi")
     is_later = F.col("oper_date") > F.col("balance_date")
     moved = balance_change(sum_or_zero(F.when(is_later, net_debit())))
     return (
-        lacking.join(account_days(postings.where(F.col("oper_date") <= eve)), "account_rk", "left")
+        lacking.join(daily_sums(legs), "account_rk", "left")
         .groupBy("account_rk", "a_p", "balance_date", "balance_out")
         .agg(
             sum_or_zero(F.when(is_later, F.col("legs"))).alias("legs"),
@@ -324,10 +333,9 @@ def currency_position(balances: DataFrame, accounts: DataFrame, rates: DataFrame
         )
         .withColumn("net_position", (F.col("assets") - F.col("liabilities")).cast(AMOUNT_TOTAL))
     )
-    net_rub = total_times_rate(F.col("net_position"), F.coalesce("rate", F.lit(1)))
     return with_rate(positions, rates_in_force(rates), day="on_date").select(
         *positions.columns,
-        to_kopecks(net_rub).alias("net_rub"),
+        to_kopecks(total_in_roubles("net_position")).alias("net_rub"),
         F.col("rate").isNotNull().alias("rate_found"),
     )
 

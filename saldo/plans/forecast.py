@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import ledger_number
 from saldo.functions.dates import Period
-from saldo.functions.money import in_roubles, or_zero, sum_or_zero, to_kopecks
+from saldo.functions.money import or_zero, sum_or_zero, to_kopecks, total_in_roubles
 from saldo.operators.versions import in_force_on
 from saldo.plans.legs import rates_in_force, with_rate
 from saldo.schemas import ACCOUNT_VERSIONS
 from saldo.sources.scratch import Scratch
 
-# How far back the weekly rhythm and the levels are learned from.
-RECENT_PAST = timedelta(days=90)
 # The last days of a month, on which closing entries add to the usual volume.
 MONTH_END_DAYS = 2
 # The mean's part in a forecast level, so that a ledger account that moves rarely does not get 0.
@@ -42,7 +40,7 @@ def ledger_debits(
         .groupBy("num_sc", "oper_date")
         .agg(
             F.sum("postings").alias("postings"),
-            to_kopecks(F.sum(in_roubles(F.col("amount"), F.col("rate")))).alias("roubles"),
+            to_kopecks(F.sum(total_in_roubles("amount"))).alias("roubles"),
         )
     )
 
@@ -62,8 +60,30 @@ def _day_profile(history: DataFrame) -> Column:
     return usual * F.when(is_month_end, excess or 1.0).otherwise(1.0)
 
 
+def _is_weekend() -> Column:
+    return F.weekday("oper_date") >= 5
+
+
+def _levels(history: DataFrame, usual: Column) -> DataFrame:
+    """Each ledger account's roubles per ``usual`` posting of the bank, on working days or weekends.
+
+    Every day on which the bank posted anything counts, so a mistyped year adds one day and not
+    centuries. The days on which a ledger account was idle enter as one zero with their number.
+    """
+    history = history.withColumn("weekend", _is_weekend())
+    open_days = dict(history.groupBy("weekend").agg(F.count_distinct("oper_date")).collect())
+    all_days = F.when(F.col("weekend"), open_days.get(True, 0)).otherwise(open_days.get(False, 0))
+    group = ["num_sc", "weekend"]
+    active = history.select(*group, (F.col("roubles") / usual).alias("level"), F.lit(1).alias("n"))
+    idle = history.groupBy(group).agg(F.lit(0.0).alias("level"), (all_days - F.count("*")).alias("n"))
+    median = F.percentile("level", 0.5, F.col("n"))
+    mean = F.sum("level") / F.sum("n")
+    level = (median + MEAN_WEIGHT * (mean - median)).alias("level")
+    return active.unionByName(idle).groupBy(group).agg(level)
+
+
 def turnover_forecast(debits: DataFrame, month: Period, scratch: Scratch) -> DataFrame:
-    """A month of :func:`ledger_debits` beside what earlier days let one expect.
+    """A month of :func:`ledger_debits` beside what all earlier days let one expect.
 
     A ledger account is expected to keep its share of the bank's postings. Its roubles follow the
     same weekly rhythm, near its median level for working days or weekends: a few huge payments
@@ -71,26 +91,15 @@ def turnover_forecast(debits: DataFrame, month: Period, scratch: Scratch) -> Dat
     """
     debits = scratch.store(debits.where(F.col("oper_date") <= month.last))
     history = debits.where(F.col("oper_date") < month.first)
-    is_recent = F.col("oper_date") >= month.first - RECENT_PAST
-    first_day, all_postings = history.agg(
-        F.min(F.when(is_recent, F.col("oper_date"))), F.sum("postings")
-    ).first()
-    calendar = F.sequence(F.lit(first_day or month.first), F.lit(month.last))
-    days = (
+    usual = _day_profile(history)
+    (all_postings,) = history.agg(F.sum("postings")).first()
+    return (
         history.groupBy("num_sc")
         .agg((F.sum("postings") / F.lit(all_postings)).alias("share"))
-        .withColumn("oper_date", F.explode(calendar))
-        .join(debits, ["num_sc", "oper_date"], "left")
-        .withColumn("usual", _day_profile(history.where(is_recent)))
-    )
-    like_days = Window.partitionBy("num_sc", F.weekday("oper_date") >= 5)
-    past_level = F.when(
-        F.col("oper_date") < month.first, F.try_divide(or_zero("roubles"), F.col("usual"))
-    )
-    median, mean = F.median(past_level).over(like_days), F.avg(past_level).over(like_days)
-    return (
-        days.withColumn("level", median + MEAN_WEIGHT * (mean - median))
-        .where(month.contains("oper_date"))
+        .withColumn("oper_date", F.explode(F.lit(month.days)))
+        .withColumns({"usual": usual, "weekend": _is_weekend()})
+        .join(debits.where(month.contains("oper_date")), ["num_sc", "oper_date"], "left")
+        .join(_levels(history, usual), ["num_sc", "weekend"], "left")
         .select(
             "num_sc",
             "oper_date",

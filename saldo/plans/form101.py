@@ -42,6 +42,7 @@ from saldo.schemas import (
     ROUBLES,
     Table,
 )
+from saldo.sources.scratch import Scratch
 from saldo.sources.tables import Overlay, TableSource
 
 LINE = ("chapter", "num_sc", "a_p")
@@ -74,11 +75,13 @@ def with_resolved_versions(source: TableSource) -> TableSource:
     )
 
 
-def with_rebuilt_openings(source: TableSource, run_dates: Sequence[date]) -> TableSource:
+def with_rebuilt_openings(
+    source: TableSource, run_dates: Sequence[date], scratch: Scratch
+) -> TableSource:
     """The source with the opening balances that it lacks rolled forward from earlier snapshots."""
     balances, postings, accounts = map(source.read, (BALANCES, POSTINGS, ACCOUNTS))
     rebuilt = [
-        missing_openings(balances, postings, accounts, run_date).select(
+        missing_openings(balances, postings, accounts, run_date, scratch).select(
             F.lit(Period.month_of(run_date).eve).alias("on_date"),
             "account_rk",
             F.col("rebuilt_opening").cast(AMOUNT).alias("balance_out"),
@@ -190,8 +193,8 @@ def _change(part: str) -> Column:
     return balance_change(F.col(f"turn_deb_{part}") - F.col(f"turn_cre_{part}"))
 
 
-def _closed(lines: DataFrame, date_to: Column) -> DataFrame:
-    """Lines with openings and turnover, completed to the report's columns."""
+def with_closing(lines: DataFrame, date_to: Column) -> DataFrame:
+    """Add the last day and the closing balances to lines with openings and turnover."""
     roubles, foreign = (F.col(f"bal_in_{part}") + _change(part) for part in ("rub", "curr"))
     return lines.withColumns(
         {
@@ -200,7 +203,7 @@ def _closed(lines: DataFrame, date_to: Column) -> DataFrame:
             "bal_out_curr": foreign,
             "bal_out_total": roubles + foreign,
         }
-    ).to(FORM101.schema)
+    )
 
 
 def trial_balance(
@@ -219,6 +222,14 @@ def trial_balance(
     """
     if turnover is None:
         turnover = turnover_during(source, *report_months(run_dates))
+    lines = open_lines(source, run_dates, turnover, repeat_opening)
+    return with_closing(lines, F.last_day("date_from")).to(FORM101.schema)
+
+
+def open_lines(
+    source: TableSource, run_dates: Sequence[date], turnover: DataFrame, repeat_opening: bool = False
+) -> DataFrame:
+    """The lines of :func:`trial_balance` with unrounded openings and turnover, and no closings."""
     opening = F.col("opening")
     if repeat_opening:
         opening *= F.greatest("active_days", F.lit(1))
@@ -230,15 +241,16 @@ def trial_balance(
         .agg(*_entry_sums())
     )
     combinations = _combinations(totals, *_lookups(source, run_dates))
-    lines = combinations.groupBy("date_from", *LINE).agg(*_line_sums())
-    return _closed(lines, F.last_day("date_from"))
+    return combinations.groupBy("date_from", *LINE).agg(*_line_sums())
 
 
 def daily_trial_balance(source: TableSource, turnover: DataFrame, run_date: date) -> DataFrame:
     """The run date's :func:`trial_balance` cut into one report per day of the month.
 
     The first day opens as the month does and the last closes as it does, and the days' turnover
-    adds up to the month's.
+    adds up to the month's. Rouble and foreign balances open as they closed the day before. Totals
+    do so only where they are the sum of those two: an opening total also counts currencies without
+    a code and skips an unknown part, and a closing total does neither.
     """
     month = Period.month_of(run_date)
     entries = _entries(source.read(BALANCES), turnover, [month])
@@ -266,7 +278,7 @@ def daily_trial_balance(source: TableSource, turnover: DataFrame, run_date: date
         .groupBy("date_from", *LINE)
         .agg(*[sums.alias(name) for part in PARTS for name, sums in figures_of_day(part).items()])
     )
-    return _closed(lines, day)
+    return with_closing(lines, day).to(FORM101.schema)
 
 
 def account_detail(source: TableSource, turnover: DataFrame, run_date: date) -> DataFrame:

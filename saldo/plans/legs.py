@@ -47,16 +47,17 @@ def account_days(postings: DataFrame) -> DataFrame:
     account's legs to one row per day, so the joins that follow see no busy key. Spark computes
     only the sums that the caller goes on to use.
     """
+    return daily_sums(posting_legs(postings))
+
+
+def daily_sums(legs: DataFrame) -> DataFrame:
+    """:func:`account_days` for a choice of :func:`posting_legs`."""
     is_debit, amount = F.col("is_debit"), F.col("amount")
-    return (
-        posting_legs(postings)
-        .groupBy("account_rk", "oper_date")
-        .agg(
-            F.count("*").alias("legs"),
-            F.sum(F.when(~is_debit, amount)).alias("credit_amount"),
-            F.sum(F.when(is_debit, amount)).alias("debet_amount"),
-            sum_or_zero(F.abs(amount)).alias("gross_amount"),
-        )
+    return legs.groupBy("account_rk", "oper_date").agg(
+        F.count("*").alias("legs"),
+        F.sum(F.when(~is_debit, amount)).alias("credit_amount"),
+        F.sum(F.when(is_debit, amount)).alias("debet_amount"),
+        sum_or_zero(F.abs(amount)).alias("gross_amount"),
     )
 
 

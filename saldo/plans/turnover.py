@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.accounts import ledger_number
 from saldo.functions.dates import Period, is_one_of, month_start
-from saldo.functions.money import in_roubles, or_zero, to_kopecks, to_thousands
+from saldo.functions.money import in_roubles, or_zero, to_kopecks, to_thousands, total_in_roubles
 from saldo.operators.versions import carried_forward, in_force_on, valid_during
 from saldo.plans.legs import (
     account_attributes,
@@ -50,7 +50,7 @@ def exact_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         .groupBy("oper_date", "account_rk")
         .agg(
             *[
-                F.sum(in_roubles(F.col(amount), F.col("rate"))).cast(EXACT_ROUBLES).alias(name)
+                F.sum(total_in_roubles(amount)).cast(EXACT_ROUBLES).alias(name)
                 for name, amount in sides.items()
             ]
         )

@@ -61,8 +61,9 @@ def missing_opening_balances(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The accounts without an opening balance, and the one that an earlier snapshot implies."""
-    tables = Trial(spark, data_dir).read_all(BALANCES, POSTINGS, ACCOUNTS)
-    return balances.missing_openings(*tables, run_date)
+    trial = Trial(spark, data_dir)
+    tables = trial.read_all(BALANCES, POSTINGS, ACCOUNTS)
+    return balances.missing_openings(*tables, run_date, trial.scratch)
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

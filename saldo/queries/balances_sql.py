@@ -81,9 +81,10 @@ SELECT account_rk, oper_date, side, other_account_rk, amount,
        (balance_out + sum({_CHANGE}) OVER (
            PARTITION BY account_rk ORDER BY oper_date, side, other_account_rk
        ))::DECIMAL(29,4) AS balance_after
-FROM {LEGS} JOIN {JANUARY_ACCOUNTS} USING (account_rk) JOIN ft_balance_f USING (account_rk)
-WHERE on_date = DATE '2017-12-31' AND balance_out IS NOT NULL
-    AND oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
+FROM {LEGS} LEFT JOIN (
+    FROM {JANUARY_ACCOUNTS} JOIN ft_balance_f USING (account_rk) WHERE on_date = DATE '2017-12-31'
+) USING (account_rk)
+WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
 """
 
 MISSING_OPENING_BALANCES = f"""

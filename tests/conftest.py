@@ -34,16 +34,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+class Datasets(dict):
+    """Folders of input tables by name. Only tests of the given tables need TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the given tables")
+        scale = {"small": "sf0.001", "medium": "sf0.01"}[name]
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of input tables by name."""
+def datasets(tmp_path_factory: pytest.TempPathFactory) -> Datasets:
+    """The given tables in two sizes, a made-up awkward set, and an empty one."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_tables(awkward)
     for table in INPUT_TABLES:
         write_table(empty, table, [])
-    given = Path(os.environ["TEST_DATA_DIR"])
-    folders = {"small": given / "sf0.001", "medium": given / "sf0.01"}
-    return {name: str(path) for name, path in dict(folders, awkward=awkward, empty=empty).items()}
+    return Datasets(awkward=str(awkward), empty=str(empty))
 
 
 @pytest.fixture

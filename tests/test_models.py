@@ -127,6 +127,14 @@ def test_the_forecast_never_sees_its_month(spark, scratch):
     assert len(figures) == 62 and (figures >= 0).all() and figures.any(axis=0).all()
 
 
+def test_the_forecast_learns_from_history_of_any_age_but_not_from_a_mistyped_year(spark, scratch):
+    november = [date(2017, 11, day) for day in range(1, 31)]
+    rows = [("1", day, 4, 100) for day in [*november, date(217, 11, 5)]]
+    shape = "num_sc string, oper_date date, postings bigint, roubles decimal(23,8)"
+    result = turnover_forecast(frame(spark, shape, rows), MARCH, scratch)
+    assert rows_of(result.select("forecast_postings", "forecast_rub")) == [(4, 100)] * 31
+
+
 def test_planted_oddities_score_highest_and_for_the_right_reason(spark, scratch):
     mondays = [NEW_YEAR + timedelta(weeks=n) for n in range(100)]
     usual = [(day, 2 + n % 2, 1, None, 100 + n % 7) for n, day in enumerate(mondays[2:])]
