@@ -6,6 +6,8 @@ and decimals keep every digit without an exponent.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from saldo.functions.cells import field_flaw, parse_cell
+from saldo.operators.counting import Counted
 from saldo.schemas import Field, Table
 from saldo.sources.files import Files
 from saldo.sources.scratch import Scratch
 
-# One task writes a single file, so it is offered only for reports and lookup lists.
-MAX_SINGLE_FILE_ROWS = 5_000_000
+_ONLY_PART = "part-00000.csv"
 
 # Spark reads both kinds of empty cell as null unless null is given a spelling of its own.
 # This one is made of Unicode noncharacters, which are not exchanged in text.
@@ -31,7 +33,7 @@ def write_delimited(
     *,
     separator: str = ",",
     partition_by: Sequence[str] = (),
-    mode: str = "errorifexists",
+    header: bool = True,
 ) -> None:
     """Write the rows into a folder, in as many files as there are tasks."""
     plain_decimals = {
@@ -41,39 +43,39 @@ def write_delimited(
     }
     rows.withColumns(plain_decimals).write.partitionBy(*partition_by).csv(
         folder,
-        mode=mode,
         sep=separator,
-        header=True,
+        header=header,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
 
 
-def write_single_part(
-    rows: DataFrame, folder: str, order_by: Sequence[str], *, separator: str = ","
-) -> int:
-    """Replace ``folder`` with exactly one sorted data file, and return its number of rows."""
-    row_count = rows.count()
-    if row_count > MAX_SINGLE_FILE_ROWS:
-        raise ValueError(f"{row_count} rows are too many for one file; use write_delimited")
-    Files(rows.sparkSession).check_replaceable(folder)
-    in_order = rows.repartition(1).sortWithinPartitions(*order_by)
-    write_delimited(in_order, folder, separator=separator, mode="overwrite")
-    return row_count
-
-
 def write_single_file(
     rows: DataFrame, path: str, order_by: Sequence[str], *, separator: str = ","
 ) -> int:
-    """Replace the file at ``path`` with the sorted rows, and return their number."""
-    files = Files(rows.sparkSession)
+    """Replace the file at ``path`` with any number of sorted rows, and return their number.
+
+    Tasks sort and format ranges of the rows side by side; their parts are then put end to end.
+    """
+    files, header = Files(rows.sparkSession), io.StringIO()
+    csv.writer(header, delimiter=separator, lineterminator="\n").writerow(rows.columns)
+    counted = Counted(rows.orderBy(*order_by))
     with Scratch(rows.sparkSession) as scratch:
-        folder = scratch.path("single")
-        row_count = write_single_part(rows, folder, order_by, separator=separator)
-        (part,) = (name for name in files.names_in(folder) if name.startswith("part-"))
-        files.copy_file(f"{folder}/{part}", path)
-    return row_count
+        parts = scratch.path("parts")
+        write_delimited(counted.rows, parts, separator=separator, header=False)
+        files.concatenate(header.getvalue().encode(), files.parts_in(parts), path)
+    return counted.total()
+
+
+def write_single_part(
+    rows: DataFrame, folder: str, order_by: Sequence[str], *, separator: str = ","
+) -> int:
+    """:func:`write_single_file` as the only file of a ``folder``, which must hold no other."""
+    others = set(Files(rows.sparkSession).names_in(folder)) - {_ONLY_PART}
+    if others:
+        raise FileExistsError(f"{folder} cannot be replaced, as it holds {min(others)}")
+    return write_single_file(rows, f"{folder}/{_ONLY_PART}", order_by, separator=separator)
 
 
 def _checked_value(field: Field) -> Column:
@@ -84,6 +86,14 @@ def _checked_value(field: Field) -> Column:
     return F.when(flaw.isNull(), value).otherwise(F.raise_error(complaint)).alias(field.name)
 
 
+def _has_a_row_per_line(spark: SparkSession, path: str) -> bool:
+    """Whether no line ends inside quotes, or is all blanks, which Spark's line reader would skip."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.where((quotes % 2 == 1) | line.rlike(r"\A[\x00-\x20]+\z")).count() == 0
+
+
 def read_text_cells(
     spark: SparkSession,
     path: str,
@@ -95,7 +105,8 @@ def read_text_cells(
     """Read a file, or all files under a folder, with every column as text.
 
     The ``columns`` are those of the files' header unless given. The job that uses the rows fails
-    on another header. Files whose cells may hold ``line_breaks`` are read one per task.
+    on another header. Large files are split over tasks. If cells may hold ``line_breaks``, a scan
+    looks for one first, and only if it finds one is each file read by a single task.
     """
     return spark.read.csv(
         path,
@@ -109,7 +120,7 @@ def read_text_cells(
         charToEscapeQuoteEscaping='"',
         unescapedQuoteHandling="RAISE_ERROR",
         nullValue=_UNUSED_NULL_SPELLING,
-        multiLine=line_breaks,
+        multiLine=line_breaks and not _has_a_row_per_line(spark, path),
         recursiveFileLookup=True,
     )
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # How the names begin of the files that Spark writes into a dataset's folder.
 _SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+_SMALL_FILE_BYTES = 16 << 20
 
 
 class Files:
@@ -15,6 +20,7 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._path = self._hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -42,7 +48,21 @@ class Files:
         system, located = self._locate(folder)
         if not system.exists(located):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(located))
+        # Fetched as one text, since a call into the JVM for each entry would take far longer.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(system.listStatus(located))
+        listed = self._as_sequence(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listed.split("\0") if entry)
+
+    def parts_in(self, folder: str) -> list[str]:
+        """The paths of the data files that Spark wrote into a folder, in the order of its tasks."""
+        names = [name for name in self.names_in(folder) if name.startswith("part-")]
+        return [f"{folder}/{name}" for name in sorted(names, key=len)]
+
+    def surplus_files(self, folder: str) -> int:
+        """How many more files lie anywhere under a folder than their size calls for."""
+        system, located = self._locate(folder)
+        summary = system.getContentSummary(located)
+        return summary.getFileCount() - summary.getLength() // _SMALL_FILE_BYTES
 
     def check_replaceable(self, folder: str) -> None:
         """Refuse a folder that holds anything but an earlier write, before it is overwritten."""
@@ -55,15 +75,26 @@ class Files:
         system, located = self._locate(path)
         system.create(located).close()
 
-    def copy_file(self, source: str, target: str) -> None:
-        """Copy one file over another, leaving no checksum that an edit by hand would break."""
-        source_system, source_path = self._locate(source)
-        system, target_path = self._locate(target)
+    def claim(self, path: str) -> bool:
+        """Make an empty file, and say so, unless someone else has made it."""
+        system, located = self._locate(path)
+        try:
+            return system.createNewFile(located)
+        except Py4JJavaError:
+            if system.exists(located):
+                return False
+            raise
+
+    def concatenate(self, head: bytes, sources: Iterable[str], target: str) -> None:
+        """Stream files into one, after ``head``, leaving no checksum that an edit would break."""
+        system, located = self._locate(target)
         if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
             system = system.getRawFileSystem()
-        self._hadoop.io.IOUtils.copyBytes(
-            source_system.open(source_path), system.create(target_path, True), self._settings
-        )
+        with closing(system.create(located, True)) as output:
+            output.write(head)
+            for source_system, source in map(self._locate, sources):
+                with closing(source_system.open(source)) as content:
+                    self._hadoop.io.IOUtils.copyBytes(content, output, self._settings, False)
 
     def ensure_folder(self, path: str) -> None:
         """Make a folder unless it exists."""
@@ -86,6 +117,13 @@ class OwnFolder:
         self._files = files
         self.path = path
 
+    def publish(self, name: str, folder: str) -> None:
+        """Move the data files of a subfolder into an existing ``folder``, each in one step."""
+        for part in self._files.parts_in(f"{self.path}/{name}"):
+            system, source = self._files._locate(part)
+            if not system.rename(source, self._files._locate(f"{folder}/{source.getName()}")[1]):
+                raise OSError(f"cannot move {part} into {folder}")
+
     def remove_entry(self, name: str) -> None:
         """Remove one file or subfolder."""
         system, located = self._files._locate(f"{self.path}/{name}")

@@ -3,6 +3,8 @@
 import itertools
 from unittest.mock import patch
 
+import numpy as np
+import pyarrow.csv
 import pytest
 
 from saldo.jobs import entry_lists, exchange
@@ -18,7 +20,7 @@ from saldo.schemas import (
 )
 from saldo.sources import delimited
 from saldo.sources.database import Database, in_process_database
-from tests.support import assert_rows, data_files, frame
+from tests.support import AS_IF_LARGE, assert_rows, data_files, frame, settings
 
 AMOUNTS = [0, None, "-0.00000001", "999999999999999.99999999", *[7] * 8]
 CHAPTERS = (None, "", "А")
@@ -71,9 +73,10 @@ def test_a_malformed_file_fails_and_appends_nothing(warehouse, exported):
     assert warehouse.read(EVENTS).where("action_type = 'failed'").count() == len(edits)
 
 
+@pytest.mark.parametrize("breaks", ["\n\r", ""])
 @pytest.mark.parametrize("separator", [",", ";", "\t"])
-def test_any_text_survives_a_round_trip(spark, tmp_path, separator):
-    pieces = ["", " ", '"', ";", ",", "\t", "\\", "\n", "\r", "#", "\0", "\ufeff", "'", "é", "NA"]
+def test_any_text_survives_a_round_trip(spark, tmp_path, separator, breaks):
+    pieces = ["", " ", '"', ";", ",", "\t", "\\", *breaks, "#", "\0", "\ufeff", "'", "é", "NA"]
     texts = [None, *map("".join, itertools.product(pieces, repeat=3))]
     rows = [(text, text, text) for text in texts]
     folder = str(tmp_path / "entries")
@@ -81,10 +84,21 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, separator):
     assert_rows(delimited.read_delimited(spark, folder, ATHLETES, separator=separator), rows)
 
 
-def test_a_single_file_is_refused_for_many_rows(spark, tmp_path):
-    rows = spark.range(delimited.MAX_SINGLE_FILE_ROWS + 1)
-    with pytest.raises(ValueError, match="too many"):
-        delimited.write_single_file(rows, str(tmp_path / "all.csv"), ["id"])
+def test_a_single_file_takes_millions_of_rows_from_many_tasks(spark, tmp_path):
+    size, path = 5_000_001, tmp_path / "all.csv"
+    with settings(spark, AS_IF_LARGE):
+        assert delimited.write_single_file(spark.range(size, 0, -1), str(path), ["id"]) == size
+    assert (pyarrow.csv.read_csv(path)["id"].to_numpy() == np.arange(1, size + 1)).all()
+
+
+def test_a_large_file_is_split_over_tasks_unless_a_cell_holds_a_line_break(spark, tmp_path):
+    entries = tmp_path / "entries.csv"
+    for name, is_split in (('a ""b"";c', True), ("two\nlines", False)):
+        entries.write_text("name;discipline\n" + f'"{name}";Golf\n' * 1000)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+            rows = entry_lists.read_entries(spark, str(entries))
+            assert (rows.rdd.getNumPartitions() > 1) == is_split
+            assert_rows(rows, [(name.replace('""', '"'), "Golf")] * 1000)
 
 
 def test_the_lookup_is_exactly_one_tab_separated_file(spark, tmp_path):
@@ -135,6 +149,20 @@ def test_the_report_reaches_a_database_with_its_text_unchanged(spark, database):
     assert_rows(database.read(FORM101), REPORT)
 
 
+def test_text_that_is_too_long_fails_the_transfer_and_is_never_cut(spark, database):
+    padded = [(*row[:3], "00301" + " " * 4000 + "x", *row[4:]) for row in REPORT]
+    with pytest.raises(Exception, match="too_long in column num_sc"):
+        database.append(FORM101, frame(spark, FORM101, padded))
+    assert database.read(FORM101).isEmpty()
+
+
+def test_sending_rows_again_can_replace_them_by_key(spark, database):
+    database.append(FORM101, frame(spark, FORM101, REPORT))
+    restated = [(*row[:-1], 8) for row in REPORT[:2]]
+    database.append(FORM101, frame(spark, FORM101, restated), replace_keys=True)
+    assert_rows(database.read(FORM101), restated + REPORT[2:])
+
+
 def test_a_table_that_the_databases_owner_made_is_used_as_it_is(spark, database):
     database._execute(
         "CREATE TABLE FT_BALANCE_F "
