@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo import queries
+from saldo.functions.cells import STANDARD, Dialect
 from saldo.jobs import corrections, entry_lists, exchange, extract_files, load, marts, month_end
+from saldo.jobs.config import DEFAULT_CONFIG
 from saldo.plans import extracts, profiling
 from saldo.schemas import DETAIL_TABLES, EVENTS, WAREHOUSE_TABLES, Table, detail_table
 from saldo.session import single_machine_settings, start_session
@@ -109,6 +111,12 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.profile_keys(read_decoded(args.extracts, Scratch(spark)), keys)
 
 
+def _profile_file(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile any delimited file by the columns in its header."""
+    dialect = Dialect(args.delimiter, args.encoding, tuple(args.date_format), args.row_numbers)
+    return extract_files.profile_file(args.file, Scratch(spark), args.key, dialect)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the flaws of extracts."""
     return extracts.constraint_violations(read_decoded(args.extracts, Scratch(spark)))
@@ -148,6 +156,12 @@ def _add_loading(command: AddCommand) -> None:
     command(_profile, "extracts").add_argument(
         "--key", nargs=2, action="append", metavar=("TABLE", "COLUMNS"), help="another key to try"
     )
+    sub = command(_profile_file, "file")
+    sub.add_argument("--key", action="append", default=[], help="count only such columns' values")
+    sub.add_argument("--delimiter", default=STANDARD.delimiter)
+    sub.add_argument("--encoding", help="the file's encoding, if not UTF-8 or CP866")
+    sub.add_argument("--date-format", action="append", default=[], help="such as dd/MM/yyyy")
+    sub.add_argument("--row-numbers", action="store_true", help="skip each line's first cell")
     command(_validate, "extracts")
     command(_transcode, "extracts", "target_folder")
     command(_dry_run, "warehouse", "extracts")
@@ -155,7 +169,7 @@ def _add_loading(command: AddCommand) -> None:
     scope = sub.add_mutually_exclusive_group()
     scope.add_argument("--job", help="load only the table of this configured job")
     scope.add_argument("--run-per-batch", action="store_true", help="log a run for each delivery")
-    sub.add_argument("--config", default=load.DEFAULT_CONFIG, help="the file that defines the jobs")
+    sub.add_argument("--config", default=DEFAULT_CONFIG, help="the file that defines the jobs")
     sub.add_argument("--resume", action="store_true", help="skip files that the log shows as done")
     command(_correct, "warehouse", "extracts")
 
@@ -192,8 +206,10 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 
 def _close_month(spark: SparkSession, args: Namespace) -> None:
-    """Run the whole chain from extracts to the report file."""
-    month_end.close_month(_warehouse(spark, args), args.extracts, args.run_date, args.report_file)
+    """Run the whole chain from extracts to the report file; print other months' corrected days."""
+    warehouse = _warehouse(spark, args)
+    for day in month_end.close_month(warehouse, args.extracts, args.run_date, args.report_file):
+        print(day)
 
 
 def _add_reporting(command: AddCommand) -> None:
@@ -217,8 +233,8 @@ def _add_reporting(command: AddCommand) -> None:
 
 def _send(spark: SparkSession, args: Namespace) -> None:
     """Append a table's rows to its namesake in a database."""
-    table = _KEYED_TABLES[args.table]
-    exchange.send_to_database(_warehouse(spark, args), table, _database(spark, args))
+    warehouse, table = _warehouse(spark, args), _KEYED_TABLES[args.table]
+    exchange.send_to_database(warehouse, table, _database(spark, args), upsert=args.upsert)
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -240,6 +256,8 @@ def _add_exchange(command: AddCommand) -> None:
         sub = command(action, "warehouse")
         sub.add_argument("connection", type=Path, help="TOML file with a JDBC url and properties")
         sub.add_argument("table", choices=_KEYED_TABLES)
+        if action is _send:
+            sub.add_argument("--upsert", action="store_true", help="replace rows with the same key")
     command(_count_entries, "entries", "target_folder").add_argument(
         "--lookup", help="count only the disciplines of this tab-separated list, zeros included"
     )

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
@@ -27,23 +32,50 @@ _DATE_PATTERN = rf"\A(?:(?:[0-9]{{1,2}}\.){{2}}{_YEAR}|{_YEAR}(?:-[0-9]{{1,2}}){
 _DAY_FIRST = r"\A([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 _DAY_FIRST_MISSPELT = r"\A([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})\z"
 
-# Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^;]*+)'
-_WELL_QUOTED_LINE = rf"\A{_CELL}(?:;{_CELL})*+\z"
-
 _HIGH_BYTES = bytes(range(128, 256))
 
 
-def decode(raw: Column, encoding: Column) -> Column:
-    """Bytes as text, in the encoding named by a column: UTF-8 or CP866.
+@dataclass(frozen=True)
+class Dialect:
+    """How a sender writes its files.
 
-    Spark has no CP866 decoder. Both it and Latin-1 map each byte to one character and agree on
-    ASCII, so decoding as Latin-1 and translating the upper half gives the same text.
+    Without an ``encoding``, each file is UTF-8 if it can be and CP866 otherwise; a named one is
+    UTF-8 or any single-byte extension of ASCII. ``date_formats`` are Spark's patterns, such as
+    ``dd/MM/yyyy``, and replace the usual two spellings. With ``row_numbers``, the first cell of
+    every line has no meaning.
     """
-    legacy = F.translate(
-        F.decode(raw, "ISO-8859-1"), _HIGH_BYTES.decode("latin-1"), _HIGH_BYTES.decode("cp866")
-    )
-    return F.when(encoding == CP866, legacy).otherwise(raw.cast("string"))
+
+    delimiter: str = ";"
+    encoding: str | None = None
+    date_formats: tuple[str, ...] = ()
+    row_numbers: bool = True
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
+            raise ValueError(f"{self.delimiter!r} cannot separate cells")
+        if self.encoding and not _is_utf8(self.encoding):
+            characters = bytes(range(256)).decode(self.encoding, "replace")
+            if len(characters) != 256 or characters[:128].encode() != bytes(range(128)):
+                raise ValueError(f"{self.encoding} is not a single-byte extension of ASCII")
+
+
+STANDARD = Dialect()
+
+
+def _is_utf8(encoding: str) -> bool:
+    return codecs.lookup(encoding).name == "utf-8"
+
+
+def decode(raw: Column, encoding: str) -> Column:
+    """Bytes as text in an encoding that a :class:`Dialect` allows, or null if they are not.
+
+    Spark has few decoders. A single-byte encoding and Latin-1 both map each byte to one character
+    and agree on ASCII, so decoding as Latin-1 and translating the upper half gives the same text.
+    """
+    if _is_utf8(encoding):
+        return F.try_validate_utf8(raw.cast("string"))
+    upper_half = _HIGH_BYTES.decode(encoding, "replace")
+    return F.translate(F.decode(raw, "ISO-8859-1"), _HIGH_BYTES.decode("latin-1"), upper_half)
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -51,15 +83,18 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, "\\A\ufeff", "")
 
 
-def split_cells(line: Column) -> Column:
-    """The cells of a ``;``-separated line as written, or null if its quoting is broken.
+def split_cells(line: Column, delimiter: str = STANDARD.delimiter) -> Column:
+    """The cells of a delimited line as written, or null if its quoting is broken.
 
     Callers :func:`unquote` the cells that they take out. Doing it here would need a lambda over
     the array, which would keep all parsing out of Spark's generated code.
     """
-    written = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_CELL});"), 1)
-    return F.when(~line.contains('"'), F.split(line, ";")).when(
-        line.rlike(_WELL_QUOTED_LINE), written
+    mark = rf"\x{{{ord(delimiter):x}}}"
+    # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
+    cell = rf'(?:"(?:[^"]++|"")*+"|(?!")[^{mark}]*+)'
+    written = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({cell}){mark}"), 1)
+    return F.when(~line.contains('"'), F.split(line, re.escape(delimiter))).when(
+        line.rlike(rf"\A{cell}(?:{mark}{cell})*+\z"), written
     )
 
 
@@ -82,16 +117,19 @@ def with_commas(line: Column) -> Column:
     )
 
 
-def parse_cell(cell: Column, kind: DataType) -> Column:
+def parse_cell(cell: Column, kind: DataType, date_formats: Sequence[str] = ()) -> Column:
     """A cell's value, or null if it is blank or not written as ``kind`` demands.
 
-    Text is never changed. Dates are ``day.month.year`` or ``year-month-day``; numbers are plain
-    digits with an optional minus and, for decimals, a point. Spark's own casts accept much more,
-    which would let a typing error through as a wrong amount.
+    Text is never changed. Dates follow the first of the ``date_formats`` that fits or, without any,
+    are ``day.month.year`` or ``year-month-day``. Numbers are plain digits with an optional minus
+    and, for decimals, a point. Spark's own casts accept much more, which would let a typing error
+    through as a wrong amount.
     """
     if isinstance(kind, StringType):
         return cell
     text = castable = F.trim(cell)
+    if isinstance(kind, DateType) and date_formats:
+        return F.coalesce(*[F.try_to_date(text, spelling) for spelling in date_formats])
     if isinstance(kind, DateType):
         castable, pattern = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"), _DATE_PATTERN
     elif isinstance(kind, DecimalType):

@@ -1,8 +1,8 @@
 """The warehouse's append-only log of what ran, when, and with what outcome.
 
-An event belongs to a run and concerns the whole run, one of its tables or one file. Events that
-are logged together become one new partition, which appears all at once and lets any number of
-jobs write to the log at the same time.
+An event belongs to a run and concerns the whole run, one of its tables or one file. The log is a
+:class:`Journal`: events that are logged together appear together, and any number of jobs may write
+to it at the same time.
 """
 
 from __future__ import annotations
@@ -10,23 +10,30 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.money import sum_or_zero
 from saldo.operators.keyed import join_null_safe, union_all
 from saldo.plans.load_logs import FAILED, FINISH, START
 from saldo.schemas import EVENTS, Table
+from saldo.sources.extracts import FILE, FILE_ORDER
+from saldo.sources.journal import Journal
+from saldo.sources.scratch import Scratch
 from saldo.sources.tables import literal_rows
 from saldo.sources.warehouse import Warehouse
 
 RUN_SCOPE = "run"
 TABLE_SCOPE = "table"
 FILE_SCOPE = "file"
+# A file among the extracts whose name fits no table.
+STRAY_SCOPE = "stray"
+IGNORED = "ignored"
 
-_EVENT_IDENTITY = ("run_id", "scope", "batch_no", "table_name", "file_id", "action_type")
+_EVENT_IDENTITY = ("run_id", "scope", *FILE, "digest", "path", "action_type")
 
 
 class Run:
@@ -37,6 +44,7 @@ class Run:
     ) -> None:
         self._warehouse = warehouse
         self._continued = run_id is not None
+        self._one_at_a_time = Lock()
         self.job = job
         self.batch_no = batch_no
         self.run_id = run_id or str(uuid4())
@@ -56,16 +64,19 @@ class Run:
                 "run_id": F.lit(self.run_id),
                 "job": F.lit(self.job),
                 "action_time": F.current_timestamp(),
-                "entry_id": F.lit(f"{self.run_id}-{uuid4().hex}"),
             }
         )
-        if self._continued:
-            stamped = join_null_safe(stamped, self.so_far(), _EVENT_IDENTITY, "left_anti")
-        self._warehouse.replace_partitions(EVENTS, stamped)
+        journal = Journal(self._warehouse, EVENTS)
+        if not self._continued:
+            journal.add(stamped)
+            return
+        # An entry may set off a compaction, which would pull the log from under another thread.
+        with self._one_at_a_time:
+            journal.add(join_null_safe(stamped, self.so_far(), _EVENT_IDENTITY, "left_anti"))
 
     def so_far(self) -> DataFrame:
-        """The events logged for this run, read without opening the partitions of other runs."""
-        return self._warehouse.read(EVENTS).where(F.col("entry_id").startswith(self.run_id))
+        """The events logged for this run."""
+        return self._warehouse.read(EVENTS).where(F.col("run_id") == self.run_id)
 
 
 @dataclass
@@ -109,6 +120,35 @@ def file_outcomes(warehouse: Warehouse) -> DataFrame:
     return events.where((F.col("scope") == FILE_SCOPE) & (F.col("action_type") != START))
 
 
+def files_due(warehouse: Warehouse, waiting: DataFrame, scratch: Scratch) -> DataFrame:
+    """Those ``waiting`` files that a load must take for the tables to end as if it took them all.
+
+    They are the files that have no logged outcome for their present ``digest``, and the loaded
+    ones that must be applied again because one that is earlier in file order comes, or came, late.
+    """
+    logged_as = F.max(F.struct("action_time", "action_type", "digest")).alias("last")
+    is_waiting, was_loaded = F.col("digest").isNotNull(), F.col("last.action_type") == FINISH
+    is_new = is_waiting & ~F.col("digest").eqNullSafe(F.col("last.digest"))
+    loaded_at = F.when(was_loaded, F.col("last.action_time"))
+    so_far = Window.partitionBy("table_name").orderBy(*FILE_ORDER)
+    overtaken = F.col("after_new") | (F.max(loaded_at).over(so_far) > loaded_at)
+    due = scratch.store(
+        file_outcomes(warehouse)
+        .join(waiting.select("table_name").distinct(), "table_name", "left_semi")
+        .groupBy(*FILE)
+        .agg(logged_as)
+        .join(waiting, list(FILE), "full")
+        .withColumn("after_new", F.bool_or(is_new).over(so_far))
+        .withColumn("due", is_new | (was_loaded & overtaken))
+        .where(F.col("due") & (is_waiting | F.col("after_new")))
+        .select(waiting.columns)
+    )
+    if gone := due.where(~is_waiting).first():
+        name = "-".join(str(gone[column]) for column in FILE)
+        raise FileNotFoundError(f"{name} must be applied again after a late file; put it back")
+    return due
+
+
 def two_table_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events of loads in the layout of ``logs_total`` and ``logs_tables``, for their reports.
 
@@ -150,6 +190,7 @@ def outcome_events(files: DataFrame) -> DataFrame:
         "batch_no",
         "table_name",
         "file_id",
+        "digest",
         F.when(accepted, FINISH).otherwise(FAILED).alias("action_type"),
         F.when(accepted, F.col("row_count")).alias("row_count"),
         F.when(accepted, F.col("sound_lines")).otherwise(0).alias("lines_used"),

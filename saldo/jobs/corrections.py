@@ -1,39 +1,26 @@
-"""Loading corrections and bringing the turnover mart up to date with them.
-
-Once a correction is written, nothing shows what it replaced. So the days that it puts out of date
-are listed in the warehouse first, and the list is emptied only after they are recomputed. If the
-job stops anywhere in between, the next run still finds them.
-"""
+"""Loading corrections and bringing the turnover mart up to date with them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from uuid import uuid4
-
-from pyspark.sql import functions as F
 
+from saldo.jobs import stale_days
 from saldo.jobs.audit import logged
 from saldo.jobs.load import load_extracts
 from saldo.jobs.marts import refresh_turnover
-from saldo.plans import staleness
-from saldo.plans.extracts import CheckedExtracts
-from saldo.schemas import ACCOUNTS, DETAIL_TABLES, POSTINGS, RATES, STALE_DAYS, TURNOVER, Table
+from saldo.schemas import DETAIL_TABLES, TURNOVER, Table
 from saldo.sources.tables import Overlay, TableSource
 from saldo.sources.warehouse import Warehouse
 
-_STALE_AFTER = {ACCOUNTS.name: staleness.after_accounts, RATES.name: staleness.after_rates}
-
 
-def _list_stale_days(warehouse: Warehouse, checked: CheckedExtracts) -> None:
-    table = checked.table
-    if table.name == POSTINGS.name:
-        days = checked.rows.select("oper_date").distinct()
-    elif stale_after := _STALE_AFTER.get(table.name):
-        days = stale_after(warehouse.read(TURNOVER), warehouse.read(table), checked.latest_rows())
-    else:
-        return
-    warehouse.replace_partitions(STALE_DAYS, days.withColumn("entry_id", F.lit(uuid4().hex)))
+def refresh_stale_days(warehouse: Warehouse, *, source: TableSource | None = None) -> list[date]:
+    """Recompute the days of turnover that any load has put out of date, and return them."""
+    days = stale_days.listed(warehouse)
+    if days:
+        with logged(warehouse, "refresh_turnover", TURNOVER):
+            refresh_turnover(warehouse, days, source=source)
+    return days
 
 
 def load_and_refresh(
@@ -43,17 +30,10 @@ def load_and_refresh(
     *,
     source: TableSource | None = None,
 ) -> list[date]:
-    """Load the tables' extracts, recompute the days of turnover they affect, and return those.
+    """Load the tables' extracts, then :func:`refresh_stale_days`.
 
     Detail tables that are not loaded are read from ``source``, or else from the warehouse.
     """
-    load_extracts(
-        warehouse, extracts, tables, before_write=lambda files: _list_stale_days(warehouse, files)
-    )
+    load_extracts(warehouse, extracts, tables)
     corrected = Overlay(source or warehouse, {table: warehouse.read(table) for table in tables})
-    with logged(warehouse, "refresh_turnover", TURNOVER):
-        listed = warehouse.read(STALE_DAYS).select("oper_date").distinct()
-        days = sorted(day for (day,) in listed.collect())
-        refresh_turnover(warehouse, days, source=corrected)
-        warehouse.truncate([STALE_DAYS])
-    return days
+    return refresh_stale_days(warehouse, source=corrected)

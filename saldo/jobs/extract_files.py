@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.plans.extracts import comma_separated
-from saldo.sources.extracts import read_decoded, read_extracts, write_files
+from saldo.functions.cells import STANDARD, Dialect
+from saldo.plans.extracts import comma_separated, header_cells, is_header
+from saldo.plans.profiling import profile_columns, profile_keys
+from saldo.schemas import TEXT, Field, Table
+from saldo.sources.extracts import (
+    FILE,
+    decode_lines,
+    locate_lines,
+    number_lines,
+    read_decoded,
+    read_extracts,
+    write_files,
+)
 from saldo.sources.scratch import Scratch
 
 
@@ -24,3 +37,27 @@ def transcode(extracts: str, folder: str, scratch: Scratch) -> DataFrame:
 def unpack(landing_table: str, folder: str, scratch: Scratch) -> None:
     """Fill a new ``folder`` with the files that a landing table holds, byte for byte."""
     write_files(read_extracts(landing_table, scratch), F.col("raw_line"), folder)
+
+
+def profile_file(
+    path: str, scratch: Scratch, keys: Sequence[str] = (), dialect: Dialect = STANDARD
+) -> DataFrame:
+    """Profile any delimited file before a table is declared for it, by the names in its header.
+
+    Each column gets its width, kinds of cells and apparent type. The ``keys``, or all columns if
+    none is named, also get their number of different values beside the file's number of rows.
+    """
+    located = locate_lines(scratch.spark.read.text(path))
+    located = located.withColumns(dict(zip(FILE, map(F.lit, (0, 0, "file")))))
+    lines = number_lines(located, located.limit(0), scratch)
+    lines = decode_lines(lines, scratch, dialect.encoding)
+    (names,) = lines.where(is_header()).select(header_cells(dialect)).first() or ([],)
+    if not names or len(set(names)) < len(names) or not set(keys) <= set(names):
+        raise ValueError(f"the header of {path} must name every column once, but has {names}")
+    table = Table("", "file", tuple(Field(name, TEXT) for name in names))
+    counts = profile_keys(lines, {table: keys or names}, dialect)
+    return (
+        profile_columns(lines, [table], dialect)
+        .join(counts, F.col("column_name") == F.col("key_column"), "left")
+        .drop("table_name", "key_column")
+    )

@@ -7,43 +7,54 @@ changes nothing, so after a stop it is always safe to repeat whatever the log do
 
 from __future__ import annotations
 
-import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from enum import Enum
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.jobs import audit
-from saldo.jobs.audit import FILE_SCOPE, RUN_SCOPE, TABLE_SCOPE, Run
+from saldo.functions.cells import STANDARD, Dialect
+from saldo.jobs import audit, stale_days
+from saldo.jobs.audit import FILE_SCOPE, IGNORED, RUN_SCOPE, STRAY_SCOPE, TABLE_SCOPE, Run
+from saldo.jobs.config import DEFAULT_CONFIG, LoadMode, read_job
+from saldo.operators.counting import Counted
 from saldo.operators.keyed import union_all
 from saldo.plans.extracts import (
     CheckedExtracts,
     bound_by_header,
     check_extracts,
     file_effects,
-    flawed_lines,
+    unused_lines,
 )
 from saldo.plans.load_logs import FAILED, FINISH, START
-from saldo.schemas import DETAIL_TABLES, QUARANTINED_LINES, Table, detail_table
+from saldo.schemas import DETAIL_TABLES, QUARANTINED_LINES, STALE_DAYS, Table
 from saldo.session import concurrently
-from saldo.sources.extracts import FILE, decode_lines, join_files, read_decoded, read_extracts
+from saldo.sources.extracts import (
+    FILE,
+    decode_lines,
+    describe_files,
+    is_landing_table,
+    join_files,
+    read_decoded,
+    read_extracts,
+    stray_files,
+)
 from saldo.sources.scratch import Scratch
 from saldo.sources.tables import Overlay, TableSource, literal_rows
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, regrouped, sharing_days
+
+# Upserts a table's accepted files, and returns the days that it rewrote.
+Upsert = Callable[[Warehouse, CheckedExtracts], list[date]]
 
-DEFAULT_CONFIG = Path(__file__).with_name("loads.toml")
 
+def _upsert(warehouse: Warehouse, checked: CheckedExtracts) -> list[date]:
+    return warehouse.merge(checked.table, checked.rows, checked.applied_to)
 
-class LoadMode(Enum):
-    """How a load treats flawed lines and stored rows; ``loads.toml`` describes each."""
 
-    UPSERT = "upsert"
-    QUARANTINE = "quarantine"
-    REFRESH = "refresh"
+def _as_events(rows: DataFrame, action: str, scope: str) -> DataFrame:
+    return rows.withColumns({"action_type": F.lit(action), "scope": F.lit(scope)})
 
 
 @dataclass
@@ -51,34 +62,38 @@ class _Load:
     """The state that the runs of one call share."""
 
     warehouse: Warehouse
+    files: DataFrame
     lines: DataFrame
     tables: Sequence[Table]
     mode: LoadMode
+    dialect: Dialect
     scratch: Scratch
+    upsert: Upsert
     before_write: Callable[[CheckedExtracts], None] | None
     after_write: Callable[[Table, int | None], None] | None
     checked: dict[Table, CheckedExtracts] = field(default_factory=dict)
     days: dict[Table, set[date]] = field(default_factory=dict)
 
-    def execute(self, run: Run) -> None:
+    def execute(self, run: Run, *remarks: DataFrame) -> None:
         """Load the run's batch, or all files if it has none."""
         in_run = F.lit(True) if run.batch_no is None else F.col("batch_no") == run.batch_no
-        files = self.lines.where(in_run).select(*FILE).distinct()
         run.log(
             run.events(START, RUN_SCOPE),
             run.events(START, TABLE_SCOPE, self.tables),
-            files.withColumns({"scope": F.lit(FILE_SCOPE), "action_type": F.lit(START)}),
+            _as_events(self.files.where(in_run), START, FILE_SCOPE),
+            *remarks,
         )
 
         def load(table: Table) -> None:
             checked = self._check(table).where(in_run)
             if self.mode is LoadMode.QUARANTINE:
-                flawed = flawed_lines(self.lines.where(in_run), table)
+                unused = unused_lines(self.lines.where(in_run), checked, self.dialect)
                 self.warehouse.replace_partitions(
-                    QUARANTINED_LINES, flawed.withColumn("run_id", F.lit(run.run_id))
+                    QUARANTINED_LINES, unused.withColumn("run_id", F.lit(run.run_id))
                 )
             self._write(checked, run)
-            run.log(run.events(FINISH, TABLE_SCOPE, [table]), audit.outcome_events(checked.files))
+            outcomes = audit.outcome_events(checked.files.join(self.files, list(FILE)))
+            run.log(run.events(FINISH, TABLE_SCOPE, [table]), outcomes)
 
         try:
             concurrently(self.warehouse.spark, load, self.tables)
@@ -91,8 +106,9 @@ class _Load:
     def _check(self, table: Table) -> CheckedExtracts:
         """The first run validates the files of all batches, so that each is parsed only once."""
         if table not in self.checked:
+            tolerant = self.mode is LoadMode.QUARANTINE
             self.checked[table] = check_extracts(
-                self.lines, table, self.scratch, tolerate_flaws=self.mode is LoadMode.QUARANTINE
+                self.lines, table, self.scratch, tolerate_flaws=tolerant, dialect=self.dialect
             )
         return self.checked[table]
 
@@ -100,11 +116,11 @@ class _Load:
         table = checked.table
         if self.before_write:
             self.before_write(checked)
+        stale_days.record(self.warehouse, checked, whole_table=self.mode is LoadMode.REFRESH)
         if self.mode is LoadMode.REFRESH:
             self.warehouse.replace(table, checked.latest_rows())
         else:
-            days = self.warehouse.merge(table, checked.rows, checked.applied_to)
-            self.days.setdefault(table, set()).update(days)
+            self.days.setdefault(table, set()).update(self.upsert(self.warehouse, checked))
         if self.after_write:
             self.after_write(table, run.batch_no)
 
@@ -116,41 +132,55 @@ def load_extracts(
     *,
     job: str = "load",
     mode: LoadMode = LoadMode.UPSERT,
+    dialect: Dialect = STANDARD,
     by_header: bool = False,
     run_per_batch: bool = False,
     resume: bool = False,
+    upsert: Upsert = _upsert,
     before_write: Callable[[CheckedExtracts], None] | None = None,
     after_write: Callable[[Table, int | None], None] | None = None,
 ) -> dict[Table, list[date]]:
     """Validate the extracts at a path and load the accepted files into their tables.
 
     Rejected files change nothing and do not stop the load; the log shows them, and their run, as
-    failed. Cells are bound to columns by position, or with ``by_header`` by name. With
-    ``run_per_batch`` every delivery is a logged run of its own. With ``resume``, files whose
-    outcome is in the log are skipped and an unfinished run is continued.
-    ``before_write`` and ``after_write`` are called around each table's write, in its thread.
+    failed. It also names any file that fits no table. Days of turnover that the load puts out of
+    date are listed in :mod:`saldo.jobs.stale_days`.
+
+    Cells are bound to columns by position, or with ``by_header`` by name. With ``run_per_batch``
+    every delivery is a logged run of its own. With ``resume``, only the :func:`audit.files_due`
+    are taken and an unfinished run is continued. ``before_write`` and ``after_write`` are called
+    around each table's ``upsert``, in its thread.
 
     Returns the days that were upserted in each table that is partitioned by day.
     """
     if mode is LoadMode.REFRESH and (run_per_batch or resume):
         raise ValueError("a refresh replaces the table, so it needs all of its files in one run")
+    if warehouse.exists(STALE_DAYS):
+        warehouse.create([STALE_DAYS])
     with Scratch(warehouse.spark) as scratch:
         lines = read_extracts(extracts, scratch, tables)
+        files = scratch.store(describe_files(lines))
         unfinished = audit.unfinished_runs(warehouse, job) if resume else {}
         if resume:
-            settled = scratch.store(audit.file_outcomes(warehouse).select(*FILE))
-            lines = join_files(lines, settled, "left_anti")
+            files = audit.files_due(warehouse, files, scratch)
+            lines = join_files(lines, files, "left_semi")
 
         batches: list[int | None] = [None]
         if run_per_batch:
-            waiting = {row.batch_no for row in lines.select("batch_no").distinct().collect()}
+            waiting = {row.batch_no for row in files.select("batch_no").distinct().collect()}
             batches = sorted(waiting | (unfinished.keys() - {None}))
-        lines = decode_lines(lines, scratch)
+        lines = decode_lines(lines, scratch, dialect.encoding, files)
         if by_header:
-            lines = bound_by_header(lines, tables, scratch)
-        load = _Load(warehouse, lines, tables, mode, scratch, before_write, after_write)
+            lines = bound_by_header(lines, tables, scratch, dialect)
+        remarks = []
+        if not is_landing_table(extracts):
+            strays = stray_files(warehouse.spark, extracts, tables)
+            remarks.append(_as_events(strays, IGNORED, STRAY_SCOPE))
+        hooks = (upsert, before_write, after_write)
+        load = _Load(warehouse, files, lines, tables, mode, dialect, scratch, *hooks)
         for batch_no in batches:
-            load.execute(Run(warehouse, job, batch_no, unfinished.get(batch_no)))
+            load.execute(Run(warehouse, job, batch_no, unfinished.get(batch_no)), *remarks)
+            remarks = []
     return {table: sorted(load.days.get(table, ())) for table in tables}
 
 
@@ -162,53 +192,59 @@ def run_configured_load(
     *,
     resume: bool = False,
 ) -> list[date]:
-    """Load the one table that a configuration file names for ``job``; return the days upserted."""
-    jobs = tomllib.loads(Path(config).read_text(encoding="utf-8"))
-    if job not in jobs:
-        raise ValueError(f"{config} has no job {job!r}; it has {', '.join(jobs)}")
-    table = detail_table(jobs[job]["table"])
+    """Load the one table that a configuration file names or declares for ``job``.
+
+    The table is created if the warehouse lacks it. Returns the days that were upserted.
+    """
+    configured = read_job(job, config)
     days = load_extracts(
-        warehouse,
+        warehouse.open([configured.table]),
         extracts,
-        [table],
+        [configured.table],
         job=job,
-        mode=LoadMode(jobs[job].get("mode", "upsert")),
-        by_header=jobs[job].get("by_header", False),
+        mode=configured.mode,
+        dialect=configured.dialect,
+        by_header=configured.by_header,
         resume=resume,
     )
-    return days[table]
+    return days[configured.table]
 
 
 def load_and_summarise(
     warehouse: Warehouse, extracts: str, tables: Sequence[Table] = DETAIL_TABLES
 ) -> DataFrame:
-    """Load all extracts in one run and report, per table, on its files and on what changed."""
+    """Load all extracts in one run and report, per table, on its files and on what changed.
+
+    Changes are counted while they are written, so the stored rows are joined only once.
+    """
     findings = []
 
-    def measure(checked: CheckedExtracts) -> None:
-        table = checked.table
-        values = F.struct(*[column.name for column in table.values])
-        stored, _ = warehouse.affected_by(table, checked.rows)
-        changed = (
-            stored.select(*table.key, values.alias("old"))
-            .join(checked.latest_rows(), table.match_key)
-            .where(F.col("old") != values)
+    def upsert_and_count(warehouse: Warehouse, checked: CheckedExtracts) -> list[date]:
+        table, writes = checked.table, []
+
+        def combine(stored: DataFrame) -> DataFrame:
+            merged = regrouped(table, checked.compared_with(stored))
+            writes.append(Counted(merged, inserted=F.col("inserted"), changed=F.col("changed")))
+            return writes[0].rows
+
+        days = warehouse.merge(table, checked.rows, combine, regroup=False)
+        inserted, changed = (sum(w.total(kind) for w in writes) for kind in ("inserted", "changed"))
+        verdicts = checked.files.select("accepted")
+        marks = union_all([verdicts, warehouse.read(table).select(F.lit(True).alias("row"))])
+        found = marks.agg(
+            F.count_if("accepted").alias("files_loaded"),
+            F.count_if(~F.col("accepted")).alias("files_rejected"),
+            F.count("row").alias("rows_after"),
+            (F.count("row") - inserted).alias("rows_before"),
+            F.lit(changed).alias("rows_changed"),
         )
-        counted = {
-            "files_loaded": checked.files.where("accepted"),
-            "files_rejected": checked.files.where("NOT accepted"),
-            "rows_before": warehouse.read(table),
-            "rows_changed": changed,
-        }
-        marks = union_all(rows.select(F.lit(True).alias(name)) for name, rows in counted.items())
-        totals = marks.agg(*[F.count(name).alias(name) for name in counted]).first()
-        findings.append({"table_name": table.name, **totals.asDict()})
-
-    load_extracts(warehouse, extracts, tables, before_write=measure)
-    sizes = concurrently(warehouse.spark, lambda t: (t.name, warehouse.read(t).count()), tables)
+        findings.append({"table_name": table.name, **found.first().asDict()})
+        return days
+
+    load_extracts(warehouse, extracts, tables, upsert=upsert_and_count)
     return literal_rows(
         warehouse.spark,
-        ({**row, "rows_after": dict(sizes)[row["table_name"]]} for row in findings),
+        findings,
         "table_name string, files_loaded bigint, files_rejected bigint, "
         "rows_before bigint, rows_after bigint, rows_changed bigint",
     )
@@ -227,4 +263,9 @@ def as_if_loaded(source: TableSource, extracts: str, scratch: Scratch) -> TableS
 
 def dry_run(source: TableSource, extracts: str, scratch: Scratch) -> DataFrame:
     """Whether a load would accept each file and what its rows would do, without loading any."""
-    return union_all(file_effects(c, source.read(c.table)) for c in _check_all(extracts, scratch))
+
+    def effects(checked: CheckedExtracts) -> DataFrame:
+        stored, _ = sharing_days(checked.table, source.read(checked.table), checked.rows)
+        return file_effects(checked, stored)
+
+    return union_all(map(effects, _check_all(extracts, scratch)))

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from saldo.functions.dates import Period
+from saldo.jobs import stale_days
 from saldo.plans import balances, form101
 from saldo.plans.turnover import turnover_during
 from saldo.schemas import ACCOUNTS, BALANCES, DAILY_BALANCES, FORM101, POSTINGS, TURNOVER
+from saldo.sources.scratch import Scratch
 from saldo.sources.tables import TableSource
 from saldo.sources.warehouse import Warehouse
 
@@ -19,6 +21,7 @@ from saldo.sources.warehouse import Warehouse
 def _replace_turnover(warehouse: Warehouse, source: TableSource, periods: Sequence[Period]) -> None:
     days = [day for period in periods for day in period.days]
     warehouse.replace_days(TURNOVER, turnover_during(source, *periods), days)
+    stale_days.clear(warehouse, days)
 
 
 def fill_turnover(
@@ -53,22 +56,25 @@ def fill_form101(
     """Fill the turnover mart for the months of the run dates, and Form 101 from it.
 
     ``repeat_opening`` counts an opening balance once per day with turnover, as some filed reports
-    did. ``open_ended`` reads missing end dates as "still valid" and resolves overlapping versions.
+    did. ``open_ended`` reads missing end dates as "still valid" and resolves overlapping versions;
+    that values turnover differently, so the mart is then neither read nor written.
     ``rebuild_openings`` rolls an earlier snapshot forward where an opening balance is missing.
     ``keep_turnover`` trusts the turnover mart as it is.
     """
-    source = source or warehouse
+    source, months, turnover = source or warehouse, form101.report_months(run_dates), None
     if open_ended:
         source = form101.with_resolved_versions(source)
-    if rebuild_openings:
-        source = form101.with_rebuilt_openings(source, run_dates)
-    months = form101.report_months(run_dates)
-    if not keep_turnover:
-        _replace_turnover(warehouse, source, months)
-    report = form101.trial_balance(
-        source, run_dates, turnover=warehouse.read(TURNOVER), repeat_opening=repeat_opening
-    )
-    warehouse.replace_days(FORM101, report, [month.first for month in months])
+    else:
+        if not keep_turnover:
+            _replace_turnover(warehouse, source, months)
+        turnover = warehouse.read(TURNOVER)
+    with Scratch(warehouse.spark) as scratch:
+        if rebuild_openings:
+            source = form101.with_rebuilt_openings(source, run_dates, scratch)
+        report = form101.trial_balance(
+            source, run_dates, turnover=turnover, repeat_opening=repeat_opening
+        )
+        warehouse.replace_days(FORM101, report, [month.first for month in months])
 
 
 def fill_daily_balances(

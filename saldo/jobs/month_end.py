@@ -6,6 +6,7 @@ from datetime import date
 
 from saldo.functions.dates import Period
 from saldo.jobs.audit import logged
+from saldo.jobs.corrections import refresh_stale_days
 from saldo.jobs.exchange import export_report, import_csv
 from saldo.jobs.load import load_extracts
 from saldo.jobs.marts import fill_form101, fill_turnover
@@ -13,18 +14,25 @@ from saldo.schemas import FORM101, FORM101_COPY, TURNOVER
 from saldo.sources.warehouse import Warehouse
 
 
-def close_month(warehouse: Warehouse, extracts: str, run_date: date, report_file: str) -> None:
+def close_month(
+    warehouse: Warehouse, extracts: str, run_date: date, report_file: str
+) -> list[date]:
     """Load the extracts, fill both marts, export Form 101 and read the file back.
 
     The copy table is emptied first, so it ends up holding exactly what the file's readers get,
     however often the chain runs. Rejected extracts are logged and do not stop it.
+
+    Turnover of other months that the extracts correct is recomputed too, and those days are
+    returned. The reports of their months stay as they were filed.
     """
     month = Period.month_of(run_date)
     load_extracts(warehouse, extracts)
     with logged(warehouse, "fill_turnover", TURNOVER):
         fill_turnover(warehouse, month.first, month.last)
+    corrected = refresh_stale_days(warehouse)
     with logged(warehouse, "fill_form101", FORM101):
         fill_form101(warehouse, [run_date], keep_turnover=True)
     export_report(warehouse, report_file)
     warehouse.truncate([FORM101_COPY])
     import_csv(warehouse, report_file, FORM101_COPY)
+    return corrected

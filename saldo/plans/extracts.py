@@ -19,14 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, NumericType
 
 from saldo.functions import cells
+from saldo.functions.cells import STANDARD, Dialect
 from saldo.functions.filters import where_filled
 from saldo.operators.keyed import last_per_key, union_all
+from saldo.operators.skew import skewed_join
 from saldo.schemas import DATE, DETAIL_TABLES, Field, Repeats, Table
 from saldo.sources.extracts import FILE, FILE_ORDER, join_files
 from saldo.sources.scratch import Scratch
 from saldo.sources.tables import literal_rows
 
 REPAIRED_NUMBER = DecimalType(27, 8)
+# Why the lines of a key that cleaning could not resolve are set aside.
+SUM_TOO_LARGE = "sum_too_large"
+REPEATED_KEY = "repeated_key"
 SOURCE_ORDER = ("source_batch_no", "source_file_id")
 
 _CELL_TYPES = list(dict.fromkeys(field.type for table in DETAIL_TABLES for field in table.fields))
@@ -53,24 +58,27 @@ def per_table(values: Mapping[Table, object]) -> Column:
     return F.create_map(*pairs)[F.col("table_name")]
 
 
-def with_cells(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
+def with_cells(
+    lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES, dialect: Dialect = STANDARD
+) -> DataFrame:
     """Add ``cells``: one written cell per column of the target, or null if the line lacks that.
 
     Lines from :func:`bound_by_header` give theirs in the order that the header calls for.
     """
-    found = F.col("cells")
+    found, skipped = F.col("cells"), int(dialect.row_numbers)
     if "layout" in lines.columns:
-        cell_count, wanted = F.col("header_size"), F.transform("layout", lambda at: found[at])
+        width, wanted = F.col("header_size"), F.transform("layout", lambda at: found[at + skipped])
     else:
         width = per_table({table: len(table.fields) for table in tables})
-        cell_count, wanted = width + 1, F.slice(found, 2, width)
-    return lines.withColumn("cells", cells.split_cells(F.col("text"))).withColumn(
-        "cells", F.when(F.size(found) == cell_count, wanted)
-    )
+        wanted = F.slice(found, 1 + skipped, width)
+    split = lines.withColumn("cells", cells.split_cells(F.col("text"), dialect.delimiter))
+    return split.withColumn("cells", F.when(F.size(found) == width + skipped, wanted))
 
 
 @cache
-def _parsing_steps(fields: tuple[Field, ...]) -> tuple[dict[str, Column], ...]:
+def _parsing_steps(
+    fields: tuple[Field, ...], date_formats: tuple[str, ...]
+) -> tuple[dict[str, Column], ...]:
     """The columns that lead from ``cells`` to texts, then to values, then to the first ``flaw``.
 
     A wide table takes seconds to express, which a stream must not pay for every micro-batch.
@@ -83,19 +91,19 @@ def _parsing_steps(fields: tuple[Field, ...]) -> tuple[dict[str, Column], ...]:
     first_flaw = F.when(F.isnull("cells"), cells.CELL_COUNT).otherwise(F.coalesce(*flaws))
     return (
         {text: cells.unquote(F.col("cells")[i]) for i, text in enumerate(texts.values())},
-        {f.name: cells.parse_cell(F.col(text), f.type) for f, text in texts.items()},
+        {f.name: cells.parse_cell(F.col(text), f.type, date_formats) for f, text in texts.items()},
         {"is_data": is_data_line(), "flaw": F.when(is_data_line(), first_flaw)},
     )
 
 
-def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
+def parse_lines(lines: DataFrame, table: Table, dialect: Dialect = STANDARD) -> DataFrame:
     """All lines of a table's files with its typed columns, and ``flaw`` unless a line is sound.
 
     ``flaw`` names the first one found. Headers and empty lines stay, with ``is_data`` false, so
     that a file without rows is still seen.
     """
-    parsed = with_cells(lines.where(F.col("table_name") == table.name), [table])
-    for step in _parsing_steps(table.fields):
+    parsed = with_cells(lines.where(F.col("table_name") == table.name), [table], dialect)
+    for step in _parsing_steps(table.fields, dialect.date_formats):
         parsed = parsed.withColumns(step)
     return parsed.select(*FILE, "line_no", "text", "is_data", "flaw", *table.columns)
 
@@ -141,18 +149,19 @@ class CheckedExtracts:
     """A table's extracts after one pass of parsing, cleaning and validation.
 
     ``files`` has a row per file with ``accepted``, ``row_count``, ``sound_lines`` and
-    ``flawed_lines``. ``rows`` has one per accepted file and key.
+    ``flawed_lines``. ``rows`` has one per accepted file and key. ``conflicts`` has the keys that
+    cleaning could not resolve.
     """
 
     table: Table
     files: DataFrame
     rows: DataFrame
+    conflicts: DataFrame
 
     def where(self, which_files: Column) -> CheckedExtracts:
         """Only some of the files."""
-        return CheckedExtracts(
-            self.table, self.files.where(which_files), self.rows.where(which_files)
-        )
+        parts = (self.files, self.rows, self.conflicts)
+        return CheckedExtracts(self.table, *[part.where(which_files) for part in parts])
 
     def sourced_rows(self) -> DataFrame:
         """The accepted rows with the table's columns and those that say where they came from."""
@@ -172,40 +181,79 @@ class CheckedExtracts:
         untouched = stored.join(self.rows, self.table.match_key, "left_anti")
         return self.latest_rows().select(stored.columns).unionByName(untouched)
 
+    def compared_with(self, stored: DataFrame) -> DataFrame:
+        """:meth:`applied_to` with whether each row was ``inserted`` or ``changed``, in one join."""
+        key, latest = self.table.match_key, self.latest_rows()
+        rest = F.struct(*[name for name in stored.columns if name not in key])
+        old, new = F.col("old"), F.col("new")
+        differences = [~old[f.name].eqNullSafe(new[f.name]) for f in self.table.values]
+        changed = old.isNotNull() & new.isNotNull() & reduce(or_, differences, F.lit(False))
+        return (
+            stored.select(*key, rest.alias("old"))
+            .join(latest.select(*key, rest.alias("new")), key, "full")
+            .withColumn("row", F.coalesce(new, old))
+            .select(*key, "row.*", old.isNull().alias("inserted"), changed.alias("changed"))
+        )
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, table: Table, how: str) -> DataFrame:
+    on = [*table.match_key, *FILE]
+    return skewed_join(rows, keys.select(on), on, "line_no", how=how)
+
 
 def check_extracts(
-    lines: DataFrame, table: Table, scratch: Scratch, *, tolerate_flaws: bool = False
+    lines: DataFrame,
+    table: Table,
+    scratch: Scratch,
+    *,
+    tolerate_flaws: bool = False,
+    dialect: Dialect = STANDARD,
 ) -> CheckedExtracts:
     """Validate a table's files.
 
-    A file is rejected whole if cleaning leaves a key in conflict or, unless ``tolerate_flaws``,
-    if it has a flawed line. Lines are grouped by file and key, never by file alone, so one huge
-    file is spread over the cluster like many small ones.
+    A file is rejected whole if it has a flawed line or cleaning leaves a key in conflict. With
+    ``tolerate_flaws`` none is; the lines of such a key then count as flawed. Lines are grouped by
+    file and key, never by file alone, so one huge file is spread over the cluster like many small
+    ones.
     """
-    cleaned = keys = scratch.store(_cleaned(parse_lines(lines, table), table))
+    cleaned = keys = scratch.store(_cleaned(parse_lines(lines, table, dialect), table))
     if table.repeats is not Repeats.SUM:
         repeated = (F.count("*") > 1).alias("conflict")
         keys = cleaned.groupBy(*FILE, *table.key).agg(repeated, *_line_counts())
-    has_key = F.col("sound_lines") > 0
-    spoils_file = has_key & F.col("conflict")
-    if not tolerate_flaws:
-        spoils_file |= F.col("flawed_lines") > 0
+    sound, flawed = F.col("sound_lines"), F.col("flawed_lines")
+    in_conflict = (sound > 0) & F.col("conflict")
+    set_aside = F.when(in_conflict & tolerate_flaws, sound).otherwise(0)
     files = scratch.store(
         keys.groupBy(*FILE).agg(
-            (~F.bool_or(spoils_file)).alias("accepted"),
-            F.count_if(has_key).alias("row_count"),
-            *_line_counts(),
+            (~F.bool_or(in_conflict | (flawed > 0)) | tolerate_flaws).alias("accepted"),
+            F.count_if(sound > set_aside).alias("row_count"),
+            F.sum(sound - set_aside).alias("sound_lines"),
+            F.sum(flawed + set_aside).alias("flawed_lines"),
         )
     )
-    rows = join_files(cleaned.where(has_key), files.where("NOT accepted"), "left_anti")
-    return CheckedExtracts(table, files, rows)
+    rows, conflicts = cleaned.where(sound > 0), keys.where(in_conflict).select(*FILE, *table.key)
+    if tolerate_flaws:
+        conflicts = scratch.store(conflicts)
+        rows = _join_keys(rows, conflicts, table, "left_anti")
+    else:
+        rows = join_files(rows, files.where("NOT accepted"), "left_anti")
+    return CheckedExtracts(table, files, rows, conflicts)
 
 
-def flawed_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """A table's flawed data lines, each with its first flaw as the ``reason``."""
-    return parse_lines(lines, table).select(
-        *FILE, "line_no", F.col("text").alias("line_text"), where_filled("flaw", "reason")
-    )
+def unused_lines(
+    lines: DataFrame, checked: CheckedExtracts, dialect: Dialect = STANDARD
+) -> DataFrame:
+    """The data lines that a tolerant check leaves out, each with its first flaw as ``reason``."""
+    table = checked.table
+    parsed = parse_lines(lines, table, dialect).withColumnRenamed("text", "line_text")
+    columns = (*FILE, "line_no", "line_text")
+    flawed = parsed.select(*columns, where_filled("flaw", "reason"))
+    if checked.conflicts.isEmpty():
+        return flawed
+    reason = F.when(_is_sound(), SUM_TOO_LARGE if table.repeats is Repeats.SUM else REPEATED_KEY)
+    sound = parsed.select(*columns, *table.key, where_filled(reason, "reason"))
+    in_conflict = _join_keys(sound, checked.conflicts, table, "left_semi")
+    return flawed.union(in_conflict.select(flawed.columns))
 
 
 def change_history(checked: CheckedExtracts, stored: DataFrame) -> DataFrame:
@@ -311,13 +359,15 @@ def declared_columns(spark: SparkSession, tables: Sequence[Table] = DETAIL_TABLE
     return F.broadcast(columns)
 
 
-def single_cells(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
+def single_cells(
+    lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES, dialect: Dialect = STANDARD
+) -> DataFrame:
     """Each cell of each data line as ``position`` and ``cell_text``.
 
     A line without the right cells gives one row, in which both are null.
     """
     return (
-        with_cells(lines.where(is_data_line()), tables)
+        with_cells(lines.where(is_data_line()), tables, dialect)
         .select(*FILE, "line_no", F.posexplode_outer("cells").alias("position", "cell_text"))
         .withColumn("cell_text", cells.unquote(F.col("cell_text")))
     )
@@ -378,22 +428,32 @@ def _column_name(header_cell: Column) -> Column:
     return F.translate(F.trim(header_cell), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _headers(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
-    """Each file's ``found`` header cells, none if it has no readable header, and ``expected``."""
-    written = F.coalesce(cells.split_cells(_unmarked_text()), F.array())
+def header_cells(dialect: Dialect = STANDARD) -> Column:
+    """The names in a header line, none if it cannot be read."""
+    written = F.coalesce(cells.split_cells(_unmarked_text(), dialect.delimiter), F.array())
+    named = F.filter(written, lambda _, at: at >= int(dialect.row_numbers))
+    return F.transform(named, cells.unquote)
+
+
+def _headers(
+    lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES, dialect: Dialect = STANDARD
+) -> DataFrame:
+    """Each file's ``found`` header cells, none if it has no header, and those ``expected``."""
     return (
         lines.select(*FILE)
         .distinct()
         .join(lines.where(is_header()), list(FILE), "left")
         .select(
             *FILE,
-            F.transform(F.filter(written, lambda _, at: at > 0), cells.unquote).alias("found"),
+            header_cells(dialect).alias("found"),
             per_table({table: table.columns for table in tables}).alias("expected"),
         )
     )
 
 
-def bound_by_header(lines: DataFrame, tables: Sequence[Table], scratch: Scratch) -> DataFrame:
+def bound_by_header(
+    lines: DataFrame, tables: Sequence[Table], scratch: Scratch, dialect: Dialect = STANDARD
+) -> DataFrame:
     """The lines, to be read by the names in their file's header and not by position.
 
     Columns may then come in any order, and extra ones are ignored. If a header lacks a column of
@@ -403,14 +463,14 @@ def bound_by_header(lines: DataFrame, tables: Sequence[Table], scratch: Scratch)
 
     def place(column: Column) -> Column:
         only_once = F.size(names) - F.size(F.array_remove(names, column)) == 1
-        return F.when(only_once, F.array_position(names, column).cast("int"))
+        return F.when(only_once, F.array_position(names, column).cast("int") - 1)
 
     layout = F.transform("expected", place)
     layouts = (
-        _headers(lines, tables)
+        _headers(lines, tables, dialect)
         .withColumn("names", F.transform("found", _column_name))
         .where(F.forall(layout, F.isnotnull))
-        .select(*FILE, layout.alias("layout"), (F.size(names) + 1).alias("header_size"))
+        .select(*FILE, layout.alias("layout"), F.size(names).alias("header_size"))
     )
     return join_files(lines, scratch.store(layouts), "left")
 

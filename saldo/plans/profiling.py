@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import cells
+from saldo.functions.cells import STANDARD, Dialect
 from saldo.functions.money import sum_or_zero
 from saldo.plans.extracts import declared_columns, is_data_line, per_table, single_cells, with_cells
 from saldo.schemas import DATE, DETAIL_TABLES, Table
@@ -16,7 +17,9 @@ _WHOLE_ROW = -1
 _CELL_KINDS = ("empty", "na", "integer", "decimal", "date", "text")
 
 
-def profile_keys(lines: DataFrame, candidate_keys: Mapping[Table, Sequence[str]]) -> DataFrame:
+def profile_keys(
+    lines: DataFrame, candidate_keys: Mapping[Table, Sequence[str]], dialect: Dialect = STANDARD
+) -> DataFrame:
     """Rows, repeated rows and different values per candidate key column, over each table's files.
 
     Cells are compared as text. The whole row is treated as one more column, so a single scan and
@@ -34,7 +37,7 @@ def profile_keys(lines: DataFrame, candidate_keys: Mapping[Table, Sequence[str]]
     position, value = F.col("position"), F.col("value")
     is_row = position == _WHOLE_ROW
     counts = (
-        with_cells(lines.where(is_data_line()), tables)
+        with_cells(lines.where(is_data_line()), tables, dialect)
         .withColumn("cells", F.transform("cells", unless_missing))
         .select("table_name", "cells", F.explode(positions).alias("position"))
         .groupBy(
@@ -74,7 +77,9 @@ def profile_keys(lines: DataFrame, candidate_keys: Mapping[Table, Sequence[str]]
     )
 
 
-def profile_columns(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -> DataFrame:
+def profile_columns(
+    lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES, dialect: Dialect = STANDARD
+) -> DataFrame:
     """Each column's width, its cells counted by what they look like, and the type they suggest."""
     text = F.trim("cell_text")
     kind = (
@@ -82,13 +87,13 @@ def profile_columns(lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES) -
         .when(text.isin(*cells.MISSING_WORDS), "na")
         .when(text.rlike(cells.INTEGER_PATTERN), "integer")
         .when(text.rlike(cells.DECIMAL_PATTERN), "decimal")
-        .when(cells.parse_cell(text, DATE).isNotNull(), "date")
+        .when(cells.parse_cell(text, DATE, dialect.date_formats).isNotNull(), "date")
         .otherwise("text")
     )
     integers, decimals, dates, texts = (F.col(f"{name}_cells") for name in _CELL_KINDS[2:])
     filled = integers + decimals + dates + texts
     return (
-        single_cells(lines, tables)
+        single_cells(lines, tables, dialect)
         .groupBy("table_name", "position", kind.alias("kind"))
         .agg(F.count("*").alias("cells"), F.max(F.length("cell_text")).alias("longest"))
         .groupBy("table_name", "position")

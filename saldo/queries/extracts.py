@@ -10,6 +10,7 @@ from saldo.plans import extracts, profiling
 from saldo.queries.trial import Trial
 from saldo.schemas import BALANCES, DETAIL_TABLES
 from saldo.sources.extracts import read_decoded
+from saldo.sources.warehouse import sharing_days
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,9 @@ def balance_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     lines = read_decoded(trial.extracts, trial.scratch, [BALANCES])
     checked = extracts.check_extracts(lines, BALANCES, trial.scratch)
+    stored, _ = sharing_days(BALANCES, trial.read(BALANCES), checked.rows)
     return (
-        extracts.change_history(checked, trial.read(BALANCES))
+        extracts.change_history(checked, stored)
         .withColumns({f"{age}_balance": F.col(f"{age}.balance_out") for age in ("old", "new")})
         .drop("batch_no", "table_name", "old", "new")
     )

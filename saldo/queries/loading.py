@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import sum_or_zero
 from saldo.jobs import audit
+from saldo.jobs.config import LoadMode
 from saldo.jobs.extract_files import unpack
-from saldo.jobs.load import (
-    LoadMode,
-    dry_run,
-    load_and_summarise,
-    load_extracts,
-    run_configured_load,
-)
+from saldo.jobs.load import dry_run, load_and_summarise, load_extracts, run_configured_load
 from saldo.operators.keyed import union_all
 from saldo.plans.load_logs import FINISH
 from saldo.queries.trial import Trial

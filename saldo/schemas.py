@@ -70,6 +70,9 @@ class Table:
 
     ``fields`` are its business columns, in the order that extracts deliver them. ``bookkeeping``
     holds further stored columns that a job maintains, such as the file a row came from.
+
+    A table that is ``versioned_by`` a column is changed by appending: of the stored rows with one
+    key, only that with the greatest value there counts.
     """
 
     namespace: str
@@ -80,6 +83,7 @@ class Table:
     repeats: Repeats = Repeats.REJECT
     validity: Validity | None = None
     bookkeeping: tuple[Field, ...] = ()
+    versioned_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -286,12 +290,15 @@ DAILY_BALANCES = Table(
     partition_by=("on_date",),
 )
 
+# The partitions of a table that many jobs add to at once; see :mod:`saldo.sources.journal`.
+SEGMENT = Field("segment", INT)
+
 STALE_DAYS = Table(
     "dm",
     "stale_turnover_days",
     (Field("oper_date", DATE, required=True),),
-    partition_by=("entry_id",),
-    bookkeeping=(Field("entry_id", TEXT),),
+    partition_by=(SEGMENT.name,),
+    bookkeeping=(SEGMENT,),
 )
 
 MART_TABLES = (TURNOVER, FORM101, FORM101_COPY, DAILY_BALANCES, STALE_DAYS)
@@ -308,10 +315,11 @@ EVENTS = Table(
         Field("file_id", BIGINT),
         Field("action_type", TEXT),
         Field("action_time", TIMESTAMP),
-        *_fields(BIGINT, "row_count", "lines_used", "lines_refused"),
+        *_fields(BIGINT, "row_count", "lines_used", "lines_refused", "digest"),
+        Field("path", TEXT),
     ),
-    partition_by=("entry_id",),
-    bookkeeping=(Field("entry_id", TEXT),),
+    partition_by=(SEGMENT.name,),
+    bookkeeping=(SEGMENT,),
 )
 
 QUARANTINED_LINES = Table(

@@ -12,19 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.cells import CP866, UTF8, decode
 from saldo.operators.skew import skewed_join
 from saldo.schemas import DETAIL_TABLES, EXTRACT_LINES, Table
 from saldo.sources.scratch import Scratch
+from saldo.sources.tables import literal_rows
 
 # The columns that identify a file. Files take effect in the order of the first two.
 FILE = ("batch_no", "file_id", "table_name")
 FILE_ORDER = FILE[:2]
 
-_FILE_NAME = r"/(?:file=)?(?:(-?[0-9]+)-(-?[0-9]+)-)?(\w+)\.csv(?:\.gz|\.bz2|/part-[^/]*)?\z"
+_FILE_NAME = r"(?i)/(?:file=)?(?:(-?[0-9]+)-(-?[0-9]+)-)?(\w+)\.csv(?:\.gz|\.bz2|/part-[^/]*)?\z"
 
 
 def is_landing_table(path: str) -> bool:
@@ -36,18 +37,52 @@ def _is_for(tables: Sequence[Table]) -> Column:
     return F.col("table_name").isin([table.name for table in tables])
 
 
+def named_by_path(rows: DataFrame) -> DataFrame:
+    """Add the :data:`FILE` columns that a ``path`` spells, in either case, else an empty table."""
+
+    def number(group: int) -> Column:
+        digits = F.regexp_extract("path", _FILE_NAME, group)
+        return F.when(digits != "", digits).otherwise("0")
+
+    table_name = F.lower(F.regexp_extract("path", _FILE_NAME, 3))
+    return rows.withColumns(
+        dict(zip(FILE, (number(1).cast("int"), number(2).cast("bigint"), table_name)))
+    )
+
+
+def _listed(text: DataFrame) -> DataFrame:
+    """All files of a text source. Unlike its rows, the listing has those without a byte."""
+    paths = ({"path": path} for path in text.inputFiles())
+    return named_by_path(literal_rows(text.sparkSession, paths, "path string"))
+
+
+def stray_files(spark: SparkSession, folder: str, tables: Sequence[Table]) -> DataFrame:
+    """The ``path`` of each file in a folder whose name fits none of these and no detail table."""
+    listed = _listed(spark.read.text(folder, recursiveFileLookup=True))
+    return listed.where(~_is_for([*tables, *DETAIL_TABLES])).select("path")
+
+
 def read_extracts(
-    path: str, scratch: Scratch, tables: Sequence[Table] = DETAIL_TABLES
+    path: str,
+    scratch: Scratch,
+    tables: Sequence[Table] = DETAIL_TABLES,
+    only: Column | bool = True,
 ) -> DataFrame:
-    """The lines of all extracts at ``path`` that are meant for one of the ``tables``."""
+    """The lines of all extracts at ``path`` that are meant for one of the ``tables``.
+
+    ``only`` is a further condition on the :data:`FILE` columns. A file of no bytes has one empty
+    line as its header.
+    """
+    wanted = _is_for(tables) & only
     if is_landing_table(path):
-        return scratch.spark.read.schema(EXTRACT_LINES.schema).parquet(path).where(_is_for(tables))
+        return scratch.spark.read.schema(EXTRACT_LINES.schema).parquet(path).where(wanted)
     text = scratch.spark.read.text(path, recursiveFileLookup=True)
-    return number_lines(locate_lines(text), tables, scratch)
+    located = named_by_path(locate_lines(text)).where(wanted)
+    return number_lines(located, _listed(text).where(wanted), scratch)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
-    """The rows of Spark's text source, batch or stream, as bytes with their path and split."""
+    """The rows of Spark's text source as bytes, with their path and split."""
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -55,43 +90,35 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def _number_in_name(group: int) -> Column:
-    digits = F.regexp_extract("path", _FILE_NAME, group)
-    return F.when(digits != "", digits).otherwise("0")
-
-
-def number_lines(located: DataFrame, tables: Sequence[Table], scratch: Scratch) -> DataFrame:
-    """Give those lines of :func:`locate_lines` that are for ``tables`` the landing table's columns.
+def number_lines(located: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
+    """The landing table's columns for :func:`locate_lines` of these ``files``, with their names.
 
     A large file is read by many tasks. Each counts the lines of its own split, and the counts of
     the splits before it say where its numbers start, so no lines are sorted or shuffled. Lines are
     stored with their target, which lets a scan for one table skip those of the others.
     """
-    counted = scratch.store(
-        located.withColumns(
-            {
-                "serial": F.monotonically_increasing_id(),
-                "table_name": F.regexp_extract("path", _FILE_NAME, 3),
-            }
-        ).where(_is_for(tables))
-    )
+    counted = scratch.store(located.withColumn("serial", F.monotonically_increasing_id()))
     same_file = Window.partitionBy(*FILE)
     name = F.regexp_replace("path", r"/part-[^/]*\z", "")
     lines_before = F.sum("lines").over(same_file.orderBy("path", "split")) - F.col("lines")
     offset = F.when(name == F.min(name).over(same_file), lines_before - F.col("first")).otherwise(
         F.raise_error(F.concat(F.lit("two extract files share the name of "), name))
     )
-    splits = (
-        counted.groupBy("path", "split", "table_name")
+    splits = scratch.store(
+        counted.groupBy("path", "split", *FILE)
         .agg(F.min("serial").alias("first"), F.count("*").alias("lines"))
-        .withColumn("batch_no", _number_in_name(1).cast("int"))
-        .withColumn("file_id", _number_in_name(2).cast("bigint"))
-        .select("path", "split", *FILE_ORDER, offset.alias("offset"))
+        .select("path", "split", *FILE, offset.alias("offset"))
+    )
+    lines = skewed_join(counted, splits.drop(*FILE), ["path", "split"], "serial")
+    empty_headers = (
+        files.select(*FILE)
+        .subtract(splits.select(*FILE))
+        .withColumns({"line_no": F.lit(0), "raw_line": F.lit(b"")})
     )
     return (
-        skewed_join(counted, scratch.store(splits), ["path", "split"], "serial")
-        .withColumn("line_no", F.col("serial") + F.col("offset"))
+        lines.withColumn("line_no", F.col("serial") + F.col("offset"))
         .select(EXTRACT_LINES.columns)
+        .unionByName(scratch.store(empty_headers))
     )
 
 
@@ -100,21 +127,33 @@ def join_files(rows: DataFrame, files: DataFrame, how: str) -> DataFrame:
     return skewed_join(rows, files, ["file_id", "batch_no", "table_name"], "line_no", how=how)
 
 
-def decode_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Each file with a ``digest`` of its content, and whether all of its lines are ``utf8``."""
+    return lines.groupBy(*FILE).agg(
+        F.bit_xor(F.xxhash64("line_no", "raw_line")).alias("digest"),
+        F.bool_and(F.is_valid_utf8(F.col("raw_line").cast("string"))).alias("utf8"),
+    )
+
+
+def decode_lines(
+    lines: DataFrame, scratch: Scratch, encoding: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
     """Add each line's ``encoding`` and its ``text``.
 
-    A file is UTF-8 if all of its lines are, and CP866 otherwise. Finding out takes one pass over
-    the lines, which keeps only the list of CP866 files.
+    Unless an encoding is named, a file is UTF-8 if all of its lines are, and CP866 otherwise.
+    Finding out takes one pass over the lines, or none for a caller who has their stored
+    :func:`describe_files`.
     """
-    legacy_files = (
-        lines.where(~F.is_valid_utf8(F.col("raw_line").cast("string")))
-        .select(*FILE, F.lit(CP866).alias("encoding"))
-        .distinct()
-    )
+    raw = F.col("raw_line")
+    if encoding:
+        return lines.withColumns({"encoding": F.lit(encoding), "text": decode(raw, encoding)})
+    described = describe_files(lines) if files is None else files
+    legacy = described.where("NOT utf8").select(*FILE, F.lit(CP866).alias("encoding"))
+    text = F.when(F.col("encoding") == CP866, decode(raw, CP866)).otherwise(raw.cast("string"))
     return (
-        join_files(lines, scratch.store(legacy_files), "left")
+        join_files(lines, scratch.store(legacy) if files is None else legacy, "left")
         .withColumn("encoding", F.coalesce("encoding", F.lit(UTF8)))
-        .withColumn("text", decode(F.col("raw_line"), F.col("encoding")))
+        .withColumn("text", text)
     )
 
 

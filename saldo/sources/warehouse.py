@@ -11,6 +11,7 @@ of readers in other processes.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from typing import NamedTuple
@@ -20,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import is_one_of
-from saldo.operators.keyed import upsert
+from saldo.operators.counting import Counted
+from saldo.operators.keyed import last_per_key, upsert
 from saldo.schemas import WAREHOUSE_TABLES, Table
 from saldo.session import concurrently
 from saldo.sources.files import Files
 from saldo.sources.tables import literal_rows
 
+# A table may have this many small files beyond one for each partition.
+SPARE_FILES = 128
+
 _NAMESPACES = "_namespaces"
 _READY = "_READY"
 _COPIED = "_COPIED"
@@ -40,6 +45,30 @@ class _Staged(NamedTuple):
     whole: bool
 
 
+def current_rows(table: Table, stored: DataFrame) -> DataFrame:
+    """Of a table's stored rows, those that no later version supersedes."""
+    if table.versioned_by is None:
+        return stored
+    return last_per_key(stored, table.match_key, [table.versioned_by])
+
+
+def sharing_days(table: Table, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The ``stored`` rows that may share a key with ``rows``, and their days if partitioned."""
+    if not table.partition_by:
+        return stored, []
+    column = table.partition_by[0]
+    days = sorted(day for (day,) in rows.select(column).distinct().collect())
+    return stored.where(is_one_of(column, days)), days
+
+
+def regrouped(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows dealt so that not every task writes to every partition.
+
+    Rebalancing splits a large partition over many tasks and joins small ones.
+    """
+    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -57,6 +86,8 @@ class Warehouse:
         self._files = Files(spark)
         self.root = self._files.absolute(root)
         self.prefix = prefix
+        # The top folders of each table that the catalog is known to have as partitions.
+        self._in_catalog: dict[str, set[str]] = defaultdict(set)
 
     def name(self, table: Table) -> str:
         """The table's name in the catalog."""
@@ -125,22 +156,42 @@ class Warehouse:
             if catalog.databaseExists(namespace) and self._is_empty(namespace):
                 self.spark.sql(f"DROP DATABASE {namespace}")
 
+    def refresh(self, table: Table) -> None:
+        """Let the session see the files and partitions that others have written."""
+        name = self.name(table)
+        if table.partition_by:
+            present = self._data_entries(table)
+            if present - self._in_catalog[name]:
+                self.spark.catalog.recoverPartitions(name)
+            self._in_catalog[name] = present
+        self.spark.catalog.refreshTable(name)
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows as they are now, with its columns in declared order."""
-        self._catch_up(table)
+        return current_rows(table, self.read_versions(table))
+
+    def read_versions(self, table: Table) -> DataFrame:
+        """:meth:`read` with the rows that later versions supersede."""
+        self.refresh(table)
         return self._with_staged(table, self.spark.table(self.name(table)))
 
+    def partitions(self, table: Table) -> list[str]:
+        """The values that name the table's top folders. No rows are read for it."""
+        return [name.partition("=")[2] for name in self._data_entries(table)]
+
     def read_files(self, table: Table) -> DataFrame:
         """:meth:`read` for a table that is not open, at the price of listing all its partitions."""
         if not self._data_entries(table):
             return self._with_staged(table, literal_rows(self.spark, [], table.schema))
         reader = self.spark.read.schema(table.schema)
-        return self._with_staged(table, reader.parquet(self.location(table)))
+        return current_rows(table, self._with_staged(table, reader.parquet(self.location(table))))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without looking for repeats."""
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add rows without looking for repeats, and return their number."""
         self._complete_stopped_rewrite(table)
-        self._insert(table, self._laid_out(table, rows), overwrite=False)
+        counted = Counted(self._laid_out(table, rows))
+        self._insert(table, counted.rows, overwrite=False)
+        return counted.total()
 
     def replace_partitions(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in. The rows must not be read from the table.
@@ -171,20 +222,37 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._rewrite(table, rows, whole=True)
+        self._rewrite(table, self._laid_out(table, rows), whole=True)
+
+    def is_fragmented(self, table: Table) -> bool:
+        """Whether appends have left the table with many more files than its size calls for."""
+        partitions = len(self.partitions(table)) if table.partition_by else 1
+        return self._files.surplus_files(self.location(table)) > partitions + SPARE_FILES
+
+    def compact(self, table: Table, rows: DataFrame) -> None:
+        """Rewrite the partitions that ``rows`` were read from as just those rows, in few files."""
+        typed = self._laid_out(table, rows, regroup=False)
+        self._rewrite(table, typed.hint("rebalance", *table.partition_by), not table.partition_by)
 
     def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        *,
+        regroup: bool = True,
     ) -> list[date]:
         """Replace the stored rows that ``rows`` may affect with ``combine(those stored rows)``.
 
         In a table partitioned by a day of its key, only the days of ``rows`` are read and
         rewritten, and they are returned. Any other table is rewritten whole, unless there are no
-        ``rows``. They are evaluated more than once, so they should be stored or cheap.
+        ``rows``. They are evaluated more than once, so they should be stored or cheap. A result that
+        is :func:`regrouped` already needs no ``regroup``.
         """
         stored, days = self.affected_by(table, rows)
         if days or not (table.partition_by or rows.isEmpty()):
-            self._rewrite(table, combine(stored), whole=not table.partition_by)
+            merged = self._laid_out(table, combine(stored), regroup)
+            self._rewrite(table, merged, whole=not table.partition_by)
         return days
 
     def upsert(self, table: Table, rows: DataFrame) -> list[date]:
@@ -193,25 +261,12 @@ class Warehouse:
 
     def affected_by(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[date]]:
         """The stored rows that may share a key with ``rows``, and their days if partitioned."""
-        if not table.partition_by:
-            return self.read(table), []
-        column = table.partition_by[0]
-        days = sorted(day for (day,) in rows.select(column).distinct().collect())
-        return self.read(table).where(is_one_of(column, days)), days
+        return sharing_days(table, self.read(table), rows)
 
     def _data_entries(self, table: Table) -> set[str]:
         """The names of the table's files or, if it is partitioned, of its top folders."""
         return {name for name in self._files.names_in(self.location(table)) if name[0] not in "._"}
 
-    def _catch_up(self, table: Table) -> None:
-        """Let the session see the files and partitions that other processes have written."""
-        name = self.name(table)
-        if table.partition_by:
-            known = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-            if self._data_entries(table) - {path.split("/")[0] for (path,) in known}:
-                self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-
     def _with_staged(self, table: Table, rows: DataFrame) -> DataFrame:
         if stopped := self._stopped_rewrite(table):
             staged = self._staged_rows(table, stopped)
@@ -231,8 +286,7 @@ class Warehouse:
             f"LOCATION {_quoted(self.location(table))} "
             f"TBLPROPERTIES ('saldo.root' = {_quoted(self.root)})"
         )
-        if table.partition_by and self._data_entries(table):
-            self.spark.catalog.recoverPartitions(self.name(table))
+        self.refresh(table)
 
     def _check_registration(self, table: Table) -> None:
         """Refuse to use a table of the same name that belongs to someone else."""
@@ -247,24 +301,22 @@ class Warehouse:
         return self.spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").isEmpty()
 
     def _laid_out(self, table: Table, rows: DataFrame, regroup: bool = True) -> DataFrame:
-        """The stored columns, regrouped so that not every task writes to every partition.
-
-        Rebalancing splits a large partition over many tasks and joins small ones.
-        """
+        """The stored columns with their declared types."""
         given = set(rows.columns)
         bookkeeping = [
             field.name if field.name in given else F.lit(None).cast(field.type).alias(field.name)
             for field in table.bookkeeping
         ]
         typed = rows.select(*table.columns, *bookkeeping).to(table.schema)
-        if regroup and table.partition_by:
-            return typed.hint("rebalance", *table.partition_by)
-        return typed
+        return regrouped(table, typed) if regroup else typed
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         data_columns = [name for name in table.schema.names if name not in table.partition_by]
         ordered = rows.select(*data_columns, *table.partition_by)
+        before = self._data_entries(table)
         ordered.write.insertInto(self.name(table), overwrite)
+        if table.partition_by:
+            self._in_catalog[self.name(table)] |= self._data_entries(table) - before
         self.spark.catalog.refreshTable(self.name(table))
 
     def _overwrite_all(self, table: Table, rows: DataFrame) -> None:
@@ -272,6 +324,7 @@ class Warehouse:
         writer.partitionBy(*table.partition_by).parquet(self.location(table))
         if table.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)} SYNC PARTITIONS")
+            self._in_catalog[self.name(table)] = self._data_entries(table)
         self.spark.catalog.refreshTable(self.name(table))
 
     def _staging(self, table: Table) -> str:
@@ -285,7 +338,7 @@ class Warehouse:
         scope = _WHOLE_TABLE if whole else _SOME_PARTITIONS
         folder = self._files.new_folder(f"{self._staging(table)}/{scope}-{uuid4().hex}")
         try:
-            self._laid_out(table, rows).write.parquet(f"{folder.path}/rows")
+            rows.write.parquet(f"{folder.path}/rows")
         except Exception:
             folder.remove()
             raise

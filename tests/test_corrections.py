@@ -5,8 +5,10 @@ from unittest.mock import patch
 
 import pytest
 
-from saldo.jobs import corrections
+from saldo.jobs import corrections, stale_days
+from saldo.jobs.load import load_extracts
 from saldo.jobs.marts import fill_turnover
+from saldo.jobs.month_end import close_month
 from saldo.plans.turnover import daily_turnover
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES, TURNOVER
 from tests.support import deliver, frame, rows_of
@@ -54,3 +56,15 @@ def test_a_stop_between_load_and_refresh_is_made_good_by_the_next_run(bank, inbo
     assert corrections.load_and_refresh(bank, str(inbox), [RATES]) == january(15, 20)
     assert_mart_is_current(bank)
     assert corrections.load_and_refresh(bank, str(inbox), [RATES]) == []
+
+
+def test_every_load_lists_stale_days_and_closing_any_month_refreshes_them(bank, inbox, tmp_path):
+    deliver(inbox, "ft_posting_f", "5.1.2018;2;1;90;9", "10.1.2018;2;1;90;9")
+    load_extracts(bank, str(inbox), [POSTINGS])
+    fill_turnover(bank, *january(10))
+    assert stale_days.listed(bank) == january(5)
+
+    deliver(inbox, "ft_posting_f", "15.1.2018;2;1;90;9", "1.2.2018;2;1;90;9")
+    corrected = close_month(bank, str(inbox), date(2018, 2, 1), str(tmp_path / "report.csv"))
+    assert corrected == january(5, 15) and stale_days.listed(bank) == []
+    assert_mart_is_current(bank)

@@ -6,7 +6,8 @@ import gzip
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from saldo.jobs.extract_files import transcode
+from saldo.functions.cells import Dialect
+from saldo.jobs.extract_files import profile_file, transcode
 from saldo.plans.profiling import profile_keys
 from saldo.schemas import TEXT, Field, Table
 from saldo.sources.extracts import FILE, read_decoded, read_extracts
@@ -85,3 +86,14 @@ def test_any_declared_table_can_be_profiled_against_any_key(tmp_path, scratch):
         profile_keys(lines, {branches: ["code", "city"]}),
         [("branches", "code", 3, 2, 1, 1), ("branches", "city", 3, 1, 1, 1)],
     )
+
+
+def test_an_unknown_file_is_profiled_by_its_header(tmp_path, scratch):
+    path = tmp_path / "new data.txt"
+    path.write_bytes("Код,Opened On\n1,09/01/2018\n1,09/01/2018\n22,NA\n".encode("cp1251"))
+    dialect = Dialect(",", "cp1251", ("dd/MM/yyyy",), row_numbers=False)
+    wanted = ("column_name", "inferred_type", "row_count", "distinct_values", "duplicate_rows")
+    assert_rows(
+        profile_file(str(path), scratch, dialect=dialect).select(*wanted),
+        [("Код", "integer", 3, 2, 1), ("Opened On", "date", 3, 1, 1)],
+    )

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo.jobs import audit
-from saldo.jobs.load import LoadMode, load_extracts, run_configured_load
+from saldo.jobs.config import LoadMode, read_job
+from saldo.jobs.load import load_and_summarise, load_extracts, run_configured_load
 from saldo.plans.load_logs import latest_run
 from saldo.queries.loading import load_audit_trail
 from saldo.queries.loading_sql import LOAD_RESUME_AFTER_STOP
-from saldo.schemas import BALANCES, EVENTS, POSTINGS, QUARANTINED_LINES, RATES
+from saldo.schemas import BALANCES, CURRENCIES, EVENTS, POSTINGS, QUARANTINED_LINES, RATES
 from saldo.sources.warehouse import Warehouse
 from tests.support import assert_rows, data_files, deliver, frame, rows_of, run_sql
 
@@ -87,6 +88,86 @@ def test_each_line_is_either_used_or_quarantined(warehouse, inbox):
     assert_rows(audit.load_statistics(warehouse), [(0, POSTINGS.name, 1, 0, 1, 1, 3)])
 
 
+def test_keys_that_cannot_be_resolved_are_quarantined_and_the_rest_loads(warehouse, inbox):
+    deliver(inbox, "ft_posting_f", *["9.1.2018;1;2;900000000000000;"] * 2, "9.1.2018;1;3;5;5")
+    deliver(inbox, "ft_balance_f", "9.1.2018;1;7;5", "9.1.2018;1;7;6", "9.1.2018;2;7;5")
+    load_extracts(warehouse, str(inbox), [POSTINGS, BALANCES], mode=LoadMode.QUARANTINE)
+    assert_rows(warehouse.read(POSTINGS), [("2018-01-09", 1, 3, 5, 5)])
+    assert_rows(warehouse.read(BALANCES), [("2018-01-09", 2, 7, 5)])
+    assert_rows(
+        warehouse.read(QUARANTINED_LINES).select("line_no", "reason"),
+        [(line_no, reason) for line_no in (1, 2) for reason in ("sum_too_large", "repeated_key")],
+    )
+    assert_rows(audit.load_statistics(warehouse).drop("table_name"), [(0, 1, 0, 1, 1, 2)] * 2)
+
+
+def test_every_file_of_a_folder_leaves_a_trace(warehouse, inbox):
+    (inbox / "1-2-md_currency_d.csv").touch()
+    (inbox / "1-3-MD_CURRENCY_D.CSV").write_text("header\n1;34;1.1.2018;;643;RUB\n")
+    (inbox / "1-4-md_curency_d.csv").touch()
+    summary = load_and_summarise(warehouse, str(inbox), [CURRENCIES])
+    assert_rows(summary, [(CURRENCIES.name, 2, 0, 0, 1, 0)])
+    assert_rows(audit.file_outcomes(warehouse).select("file_id", "row_count"), [(2, 0), (3, 1)])
+    strays = logged(warehouse, "stray", "action_type", F.substring_index("path", "/", -1))
+    assert_rows(strays, [("ignored", "1-4-md_curency_d.csv")])
+
+
+def test_resuming_keeps_file_order_and_notices_new_content(warehouse, inbox):
+    def resumed(**options):
+        load_extracts(warehouse, str(inbox), [BALANCES], resume=True, **options)
+        return warehouse.read(BALANCES).select("account_rk", "balance_out")
+
+    def stop_in_batch_two(checked):
+        if checked.files.first().batch_no == 2:
+            raise KeyboardInterrupt
+
+    deliver(inbox, "2-2-ft_balance_f", "9.1.2018;1;7;20")
+    resumed()
+    deliver(inbox, "1-1-ft_balance_f", "9.1.2018;1;7;10", "9.1.2018;2;7;10")
+    with pytest.raises(KeyboardInterrupt):
+        resumed(run_per_batch=True, before_write=stop_in_batch_two)
+    assert_rows(resumed(), [(1, 20), (2, 10)])
+    deliver(inbox, "2-2-ft_balance_f", "9.1.2018;1;7;21")
+    assert_rows(resumed(), [(1, 21), (2, 10)])
+    assert_rows(audit.file_outcomes(warehouse).groupBy("file_id").count(), [(1, 1), (2, 3)])
+
+    (inbox / "2-2-ft_balance_f.csv").unlink()
+    deliver(inbox, "1-5-ft_balance_f", "9.1.2018;1;7;15")
+    with pytest.raises(FileNotFoundError, match="2-2-ft_balance_f"):
+        resumed()
+
+
+def test_a_further_table_in_another_format_loads_by_configuration(warehouse, inbox, tmp_path):
+    config = tmp_path / "jobs.toml"
+    config.write_text(
+        """
+        [branches]
+        table = "branch"
+        columns = ["opened date not null", "city string(5) not null", "rent decimal(9,2)"]
+        key = ["opened", "city"]
+        partition_by = "opened"
+        repeats = "sum"
+        delimiter = "|"
+        encoding = "cp1251"
+        date_formats = ["dd/MM/yyyy", "yyyyMMdd"]
+        row_numbers = false
+
+        [misspelt]
+        table = "ft_balance_f"
+        delimeter = ","
+        """
+    )
+    lines = 'opened|city|rent\n09/01/2018|Тверь|1.5\n20180109|Тверь|2\n20180110|"a|b"|\n'
+    (inbox / "branch.csv").write_bytes(lines.encode("cp1251"))
+    run_configured_load(warehouse, str(inbox), "branches", config)
+    assert_rows(
+        warehouse.read(read_job("branches", config).table),
+        [("2018-01-09", "Тверь", "3.5"), ("2018-01-10", "a|b", None)],
+    )
+    with pytest.raises(ValueError, match="unknown setting 'delimeter'"):
+        read_job("misspelt", config)
+
+
 def test_a_configuration_can_bind_columns_by_header(warehouse, inbox, tmp_path):
     config = tmp_path / "jobs.toml"
     config.write_text('[named]\ntable = "ft_balance_f"\nby_header = true\n')

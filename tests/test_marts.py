@@ -142,8 +142,8 @@ def test_the_days_of_a_month_chain_from_its_opening_to_its_closing(bank):
     assert balances == list(zip([1575, *closings], closings, strict=False))
 
 
-def test_a_missing_opening_is_rolled_forward_from_the_snapshot_before(bank):
-    report = trial_balance(with_rebuilt_openings(bank, [FEBRUARY]), [FEBRUARY])
+def test_a_missing_opening_is_rolled_forward_from_the_snapshot_before(bank, scratch):
+    report = trial_balance(with_rebuilt_openings(bank, [FEBRUARY], scratch), [FEBRUARY])
     assert_rows(
         report.select("num_sc", "bal_in_rub"),
         [("30110", 1180), ("30111", 70), ("30114", 0), ("30220", 735)],
@@ -204,3 +204,35 @@ def test_daily_balances_carry_over_idle_days(warehouse, bank):
 def test_a_leap_february_has_29_days():
     month = Period.month_of(date(2020, 2, 10))
     assert (month.eve, month.last, len(month.days)) == (date(2020, 1, 31), date(2020, 2, 29), 29)
+
+
+def test_a_variant_report_leaves_the_turnover_mart_as_it_was(warehouse, bank):
+    fill_form101(warehouse, [NEW_YEAR], source=bank)
+    fill_form101(warehouse, [NEW_YEAR], source=bank, open_ended=True)
+    assert_rows(warehouse.read(TURNOVER), JANUARY_TURNOVER)
+    assert_rows(warehouse.read(FORM101).where("num_sc = 30114").select("turn_deb_curr"), [(350,)])
+
+
+def test_a_sum_too_large_for_one_amount_converts_if_its_roubles_fit(spark, bank):
+    postings = frame(spark, POSTINGS, [("2018-01-09", key, 2, None, 6 * 10**14) for key in (1, 3)])
+    weak = {POSTINGS: postings, RATES: frame(spark, RATES, [(*YEAR, 35, "0.0015", "840")])}
+    turnover = turnover_during(Overlay(bank, weak), Period.month_of(NEW_YEAR))
+    assert_rows(turnover.where("account_rk = 2").select("deb_amt_rub"), [(18 * 10**11,)])
+
+
+def test_daily_totals_chain_only_where_they_are_roubles_plus_foreign(spark, bank):
+    # Without a code, the dollars of ledger account 30110 are in neither part.
+    codes = frame(spark, CURRENCIES, [(34, *YEAR, "643", ""), (35, *YEAR, None, "")])
+    source = Overlay(bank, {CURRENCIES: codes})
+    days = daily_trial_balance(source, frame(spark, TURNOVER, JANUARY_TURNOVER), NEW_YEAR)
+    assert_rows(
+        days.where("num_sc IN (30110, 30220) AND day(date_from) IN (9, 10)").select(
+            "num_sc", "bal_in_rub", "bal_out_rub", "bal_in_total", "bal_out_total"
+        ),
+        [
+            ("30110", 1000, 1150, 1575, 1150),
+            ("30110", 1150, 1210, 1840, 1210),
+            ("30220", 500, 765, 500, 765),
+            ("30220", 765, 765, 765, 765),
+        ],
+    )

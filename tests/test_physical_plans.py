@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from saldo.plans.extracts import check_extracts
 from saldo.plans.form101 import trial_balance
 from saldo.plans.turnover import turnover_during
-from saldo.queries import balances, estimates, extracts, quality, turnover
+from saldo.queries import balances, estimates, extracts, loading, quality, turnover
 from saldo.queries.trial import MONTH, QUARTER_RUN_DATES
+from saldo.schemas import BALANCES, EXTRACT_LINES
+from saldo.sources.extracts import read_decoded
 from saldo.sources.tables import ParquetFolder
 from tests.support import AS_IF_LARGE, executed_plan, settings
 
@@ -85,3 +88,22 @@ def test_single_postings_are_never_shuffled_by_account_alone(spark, given, query
 def test_no_python_no_cross_join_and_no_single_task(spark, given, query):
     plan = executed_plan(query(spark, given.folder))
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "bound"),
+    [
+        (loading.load_dry_run, "ft_posting_f", "In(oper_date"),
+        (extracts.balance_change_history, "ft_balance_f", "In(on_date"),
+        (balances.missing_opening_balances, "ft_posting_f", "GreaterThanOrEqual(oper_date"),
+    ],
+)
+def test_facts_are_read_only_for_the_days_that_matter(spark, given, query, table, bound):
+    (scan,) = scans_of(table, executed_plan(query(spark, given.folder)))
+    assert bound in scan.partition("PushedFilters")[2]
+
+
+def test_an_upsert_that_counts_its_changes_joins_the_stored_rows_once(given, scratch):
+    lines = read_decoded(given.path(EXTRACT_LINES), scratch, [BALANCES])
+    merged = check_extracts(lines, BALANCES, scratch).compared_with(given.read(BALANCES))
+    assert len(scans_of("ft_balance_f", executed_plan(merged))) == 1
