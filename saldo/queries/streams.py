@@ -76,7 +76,7 @@ def stream_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     warehouse = trial.empty_warehouse()
     monitors.watch_double_entries(warehouse, trial.path(POSTING_FEED)).awaitTermination()
-    return warehouse.read(monitors.DOUBLE_ENTRIES)
+    return _business_columns(warehouse, monitors.DOUBLE_ENTRIES)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +84,4 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir)
     warehouse = trial.empty_warehouse()
     monitors.watch_loads(warehouse, trial.path(RUN_LOG), trial.path(TABLE_LOG)).awaitTermination()
-    return warehouse.read(monitors.LOAD_STATUS)
+    return _business_columns(warehouse, monitors.LOAD_STATUS)

@@ -10,24 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldo.operators.keyed import last_per_key
 from saldo.plans.extracts import SOURCE_ORDER, check_extracts
-from saldo.schemas import BIGINT, EXTRACT_LINES, INT, LINEAGE, TEXT, Field, Table
-from saldo.sources.extracts import decode_lines, is_landing_table, locate_lines, number_lines
-from saldo.sources.scratch import Scratch
+from saldo.schemas import BIGINT, EXTRACT_LINES, INT, LINEAGE, Field, Table
+from saldo.sources.extracts import (
+    FILE_ORDER,
+    decode_lines,
+    is_landing_table,
+    named_by_path,
+    read_extracts,
+)
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.runner import CATCH_UP, MICRO_BATCH, Pace, read_stream, start
-
-REJECTED_FILES = Table(
-    "live",
-    "rejected_files",
-    (
-        Field("batch_no", INT),
-        Field("file_id", BIGINT),
-        Field("table_name", TEXT),
-        Field("sound_lines", BIGINT),
-        Field("flawed_lines", BIGINT),
-    ),
-    partition_by=("table_name", MICRO_BATCH.name),
-    bookkeeping=(MICRO_BATCH,),
+from saldo.streaming.runner import (
+    CATCH_UP,
+    MicroBatch,
+    Pace,
+    append_versions,
+    follow,
+    read_stream,
+    versioned,
+)
+
+_VERDICT = (
+    Field("batch_no", INT),
+    Field("file_id", BIGINT),
+    Field("sound_lines", BIGINT),
+    Field("flawed_lines", BIGINT),
 )
 
 
@@ -36,38 +42,48 @@ def watched(table: Table) -> Table:
     return replace(table, namespace="watched").keeping(*LINEAGE)
 
 
+def rejected_files(table: Table) -> Table:
+    """The table in which :func:`watch_extracts` lists a detail table's rejected files."""
+    return versioned(Table("watched", f"{table.name}_rejected", _VERDICT, key=FILE_ORDER))
+
+
 def watch_extracts(
     warehouse: Warehouse, extracts: str, table: Table, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Validate and upsert a detail table's extract files as they appear, each whole, at a path.
 
-    Every row remembers its file and gives way only to one that is later in file order. So neither
-    the order of arrival nor a repeated micro-batch changes the outcome. In a landing table, all
-    lines of an extract must come within one micro-batch, as they do if they share a Parquet file.
+    A micro-batch only tells which extracts have arrived. Each of those is then read in full, in
+    however many parts it lies. Every row remembers its file and gives way only to one that is
+    later in file order. So neither the order of arrival, nor the size of micro-batches, nor a
+    repeated one changes the outcome.
     """
-    spark, target = warehouse.spark, watched(table)
-    warehouse.create([target, REJECTED_FILES])
+    spark, target, rejected = warehouse.spark, watched(table), rejected_files(table)
+    warehouse.create([target, rejected])
     if is_landing_table(extracts):
-        arriving = read_stream(spark, extracts, EXTRACT_LINES, pace)
+        parts = read_stream(spark, extracts, EXTRACT_LINES, pace)
     else:
-        arriving = locate_lines(pace.reader(spark).text(extracts, recursiveFileLookup=True))
-
-    def on_batch(rows: DataFrame, number: int) -> None:
-        with Scratch(spark) as scratch:
-            if is_landing_table(extracts):
-                lines = scratch.store(rows.where(F.col("table_name") == table.name))
-            else:
-                lines = number_lines(rows, [table], scratch)
-            checked = check_extracts(decode_lines(lines, scratch), table, scratch)
-            rejected = checked.files.where("NOT accepted")
-            warehouse.replace_partitions(
-                REJECTED_FILES, rejected.withColumn(MICRO_BATCH.name, F.lit(number))
-            )
-
-            def keep_latest(stored: DataFrame) -> DataFrame:
-                candidates = stored.unionByName(checked.sourced_rows())
-                return last_per_key(candidates, table.match_key, SOURCE_ORDER)
-
-            warehouse.merge(target, checked.rows, keep_latest)
-
-    return start(arriving, warehouse, f"extracts_{table.name}", pace, on_batch)
+        # Of this source only the listing is read, not the content.
+        reader = pace.reader(spark).format("binaryFile").option("recursiveFileLookup", True)
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        parts = named_by_path(reader.schema(columns).load(extracts))
+    arriving = parts.where(F.col("table_name") == table.name).select(*FILE_ORDER)
+
+    def handle(batch: MicroBatch) -> None:
+        # No more than the files of the micro-batch, whose names Spark holds here anyway.
+        arrived = batch.rows.distinct().collect()
+        if not arrived:
+            return
+        # The ids alone let the scan skip other files; the pairs say exactly which are meant.
+        only = F.col("file_id").isin([file.file_id for file in arrived])
+        only &= F.concat_ws(" ", *FILE_ORDER).isin([f"{a} {b}" for a, b in arrived])
+        lines = read_extracts(extracts, batch.scratch, [table], only)
+        checked = check_extracts(decode_lines(lines, batch.scratch), table, batch.scratch)
+        append_versions(warehouse, rejected, batch, checked.files.where("NOT accepted"))
+
+        def keep_latest(stored: DataFrame) -> DataFrame:
+            candidates = stored.unionByName(checked.sourced_rows())
+            return last_per_key(candidates, table.match_key, SOURCE_ORDER)
+
+        warehouse.merge(target, checked.rows, keep_latest)
+
+    return follow(arriving, warehouse, f"extracts_{table.name}", pace, handle)

@@ -22,16 +22,17 @@ def has_full_key() -> Column:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each posting once, in the micro-batch in which it first arrives.
+    """Each ``posting_id`` once, in the micro-batch in which it first arrives.
 
-    A redelivery may come any time later, so no watermark can expire the state; give a large feed
-    Spark's RocksDB state store. This is an aggregation and not ``dropDuplicates`` because tasks
-    then collapse copies before the shuffle, and a sender stuck on one posting overloads nobody.
+    A redelivery may come any time later, so no watermark can expire the state. This is an
+    aggregation and not ``dropDuplicates`` because tasks then collapse copies before the shuffle,
+    and a sender stuck on one posting overloads nobody.
     """
+    content = [F.first(name).alias(name) for name in feed.columns if name != "posting_id"]
     return (
         feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(feed.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .groupBy("posting_id")
+        .agg(*content, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )

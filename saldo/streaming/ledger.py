@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from saldo.functions.accounts import balance_change, side_code
 from saldo.functions.dates import Period
 from saldo.functions.money import sum_or_zero
+from saldo.operators.keyed import union_all
 from saldo.operators.versions import in_force_on
-from saldo.plans.form101 import trial_balance
+from saldo.plans.form101 import LINE, open_lines, with_closing
 from saldo.plans.legs import posting_legs
 from saldo.plans.turnover import exact_turnover, with_mart_amounts
 from saldo.schemas import (
@@ -29,6 +30,7 @@ from saldo.schemas import (
     BIGINT,
     EXACT_ROUBLES,
     FORM101,
+    FORM101_AMOUNTS,
     INT,
     POSTING_FEED,
     POSTINGS,
@@ -38,29 +40,40 @@ from saldo.schemas import (
     Field,
     Table,
 )
-from saldo.sources.tables import TableSource
+from saldo.sources.tables import Overlay, TableSource
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.feed import follow_feed, has_full_key, of_accounts_in
-from saldo.streaming.runner import CATCH_UP, MICRO_BATCH, MicroBatch, Pace, accumulate
+from saldo.streaming.runner import (
+    CATCH_UP,
+    MICRO_BATCH,
+    MicroBatch,
+    Pace,
+    accumulate,
+    append_once,
+    versioned,
+)
 
-LIVE_POSTINGS = replace(POSTINGS, namespace="live").keeping(
-    Field("feed_postings", BIGINT), MICRO_BATCH
+LIVE_POSTINGS = versioned(
+    replace(POSTINGS, namespace="live").keeping(Field("feed_postings", BIGINT))
 )
 
 QUARANTINED_POSTINGS = Table(
     "live",
     "quarantined_postings",
     POSTING_FEED.fields,
-    partition_by=(MICRO_BATCH.name,),
+    key=("posting_id",),
     bookkeeping=(MICRO_BATCH,),
 )
 
 # Rounded amounts cannot be added to, so the exact sums are kept beside them.
-LIVE_TURNOVER = replace(TURNOVER, namespace="live").keeping(
-    Field("cre_exact", EXACT_ROUBLES), Field("deb_exact", EXACT_ROUBLES), MICRO_BATCH
+LIVE_TURNOVER = versioned(replace(TURNOVER, namespace="live")).keeping(
+    Field("cre_exact", EXACT_ROUBLES), Field("deb_exact", EXACT_ROUBLES)
 )
 
-LIVE_FORM101 = replace(FORM101, namespace="live")
+_EXACT_OPENINGS = {f"bal_in_{part}": f"exact_in_{part}" for part in ("rub", "curr")}
+LIVE_FORM101 = replace(FORM101, namespace="live").keeping(
+    *[Field(name, EXACT_ROUBLES) for name in _EXACT_OPENINGS.values()]
+)
 
 LIVE_BALANCES = Table(
     "live",
@@ -74,6 +87,7 @@ LIVE_BALANCES = Table(
     ),
     key=("account_rk",),
     bookkeeping=(Field("opening", AMOUNT), Field("a_p", INT), MICRO_BATCH),
+    versioned_by=MICRO_BATCH.name,
 )
 
 
@@ -85,8 +99,7 @@ def keep_postings(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP) -> Str
     warehouse.create([LIVE_POSTINGS, QUARANTINED_POSTINGS])
 
     def handle(batch: MicroBatch) -> None:
-        keyless = batch.rows.where(~has_full_key())
-        warehouse.replace_partitions(QUARANTINED_POSTINGS, batch.stamp(keyless))
+        append_once(warehouse, QUARANTINED_POSTINGS, batch, batch.rows.where(~has_full_key()))
         changes = batch.rows.where(has_full_key()).select(
             *POSTINGS.columns, F.lit(1).alias("feed_postings")
         )
@@ -96,30 +109,52 @@ def keep_postings(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP) -> Str
     return follow_feed(warehouse, feed, "postings", pace, F.lit(True), handle)
 
 
+def _for_batch(source: TableSource, batch: MicroBatch) -> TableSource:
+    (accounts,) = of_accounts_in(batch, source.read(ACCOUNTS))
+    return Overlay(source, {ACCOUNTS: accounts})
+
+
 def _add_turnover(
     warehouse: Warehouse, table: Table, source: TableSource, batch: MicroBatch
-) -> None:
-    (accounts,) = of_accounts_in(batch, source.read(ACCOUNTS))
-    changes = exact_turnover(batch.rows, accounts, source.read(RATES))
+) -> tuple[DataFrame, DataFrame]:
+    changes = exact_turnover(batch.rows, source.read(ACCOUNTS), source.read(RATES))
+    changes = batch.scratch.store(changes)
     measures = dict.fromkeys(("cre_exact", "deb_exact"), F.sum)
-    accumulate(warehouse, table, batch, batch.scratch.store(changes), measures, with_mart_amounts)
+    return accumulate(warehouse, table, batch, changes, measures, with_mart_amounts)
 
 
 def keep_turnover(
     warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP, *, source: TableSource | None = None
 ) -> StreamingQuery:
-    """Keep :data:`LIVE_TURNOVER` current, rewriting only the days that new postings fall on.
+    """Keep :data:`LIVE_TURNOVER` current, writing only the accounts and days that have moved.
 
     A posting is valued with the accounts and rates that ``source`` holds when it arrives.
     """
     warehouse.create([LIVE_TURNOVER])
 
     def handle(batch: MicroBatch) -> None:
-        _add_turnover(warehouse, LIVE_TURNOVER, source or warehouse, batch)
+        _add_turnover(warehouse, LIVE_TURNOVER, _for_batch(source or warehouse, batch), batch)
 
     return follow_feed(warehouse, feed, "turnover", pace, has_full_key(), handle)
 
 
+def _moved_report(
+    report: DataFrame, source: TableSource, run_date: date, old: DataFrame, new: DataFrame
+) -> DataFrame:
+    """The report's open lines after ``new`` rows of turnover have replaced the ``old`` ones."""
+    undone = old.withColumns({name: -F.col(name) for name in ("cre_amt_rub", "deb_amt_rub")})
+    no_openings = Overlay(source, {BALANCES: source.read(BALANCES).limit(0)})
+    moves = open_lines(no_openings, [run_date], union_all([new, undone]))
+    openings = [name for name in FORM101_AMOUNTS if name.startswith("bal_in")]
+    summed = [name for name in FORM101_AMOUNTS if name in moves.columns]
+    unrounded = report.withColumns({name: F.col(exact) for name, exact in _EXACT_OPENINGS.items()})
+    return (
+        union_all([unrounded, moves.drop(*openings)])
+        .groupBy("date_from", *LINE)
+        .agg(*[F.sum(name).cast(EXACT_ROUBLES).alias(name) for name in summed])
+    )
+
+
 def keep_form101(
     warehouse: Warehouse,
     feed: str,
@@ -128,17 +163,37 @@ def keep_form101(
     *,
     source: TableSource | None = None,
 ) -> StreamingQuery:
-    """Keep one month of :data:`LIVE_FORM101` current, through a turnover table of its own."""
+    """Keep one month of :data:`LIVE_FORM101` current, through a turnover table of its own.
+
+    The whole report is written at every start, from the balances and accounts as they are then.
+    A micro-batch adds to it only the change in the rounded daily turnover of its own accounts.
+    """
     source, month = source or warehouse, Period.month_of(run_date)
     name = f"form101_{run_date:%Y_%m}"
     turnover = replace(LIVE_TURNOVER, name=f"{name}_turnover")
     warehouse.create([turnover, LIVE_FORM101])
 
-    def handle(batch: MicroBatch) -> None:
-        _add_turnover(warehouse, turnover, source, batch)
-        report = trial_balance(source, [run_date], turnover=warehouse.read(turnover))
+    def write(lines: DataFrame) -> None:
+        exact = {kept: F.col(opening) for opening, kept in _EXACT_OPENINGS.items()}
+        report = with_closing(lines, F.last_day("date_from")).withColumns(exact)
         warehouse.replace_days(LIVE_FORM101, report, [month.first])
 
+    def write_in_full() -> None:
+        write(open_lines(source, [run_date], warehouse.read(turnover)))
+
+    write_in_full()
+    (last_reported,) = warehouse.read_versions(turnover).agg(F.max(MICRO_BATCH.name)).first()
+
+    def handle(batch: MicroBatch) -> None:
+        narrowed = _for_batch(source, batch)
+        old, new = _add_turnover(warehouse, turnover, narrowed, batch)
+        if batch.number == last_reported:
+            # It was cut short by a stop, so the report may have any part of it already.
+            write_in_full()
+        else:
+            moved = _moved_report(warehouse.read(LIVE_FORM101), narrowed, run_date, old, new)
+            write(batch.scratch.store(moved))
+
     wanted = has_full_key() & month.contains("oper_date")
     return follow_feed(warehouse, feed, name, pace, wanted, handle)
 

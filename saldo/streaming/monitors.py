@@ -39,6 +39,8 @@ from saldo.streaming.runner import (
     MicroBatch,
     Pace,
     accumulate,
+    append_once,
+    append_versions,
     follow,
     read_stream,
 )
@@ -55,6 +57,7 @@ HOURLY_VOLUME = Table(
     ),
     key=("hour_start", "currency_rk"),
     bookkeeping=(MICRO_BATCH,),
+    versioned_by=MICRO_BATCH.name,
 )
 
 POSTING_DELAYS = Table(
@@ -70,13 +73,15 @@ POSTING_DELAYS = Table(
     ),
     key=("oper_date",),
     bookkeeping=(MICRO_BATCH,),
+    versioned_by=MICRO_BATCH.name,
 )
 
 SEEN_POSTINGS = Table(
     "live",
     "seen_postings",
     POSTING_FEED.fields,
-    partition_by=("oper_date", MICRO_BATCH.name),
+    key=("posting_id",),
+    partition_by=("oper_date",),
     bookkeeping=(MICRO_BATCH,),
 )
 
@@ -90,13 +95,14 @@ DOUBLE_ENTRIES = Table(
         Field("previous_entered_at", TIMESTAMP),
     ),
     key=("posting_id",),
+    bookkeeping=(MICRO_BATCH,),
+    versioned_by=MICRO_BATCH.name,
 )
 
 LOAD_MILESTONES = Table(
     "live",
     "load_milestones",
     (Field("log_id", BIGINT), Field("table_name", TEXT), Field("action_date", TIMESTAMP)),
-    partition_by=(MICRO_BATCH.name,),
     bookkeeping=(MICRO_BATCH,),
 )
 
@@ -111,6 +117,8 @@ LOAD_STATUS = Table(
         Field("status", TEXT),
     ),
     key=("log_id",),
+    bookkeeping=(MICRO_BATCH,),
+    versioned_by=MICRO_BATCH.name,
 )
 
 
@@ -193,12 +201,12 @@ def watch_double_entries(
     """Keep :data:`DOUBLE_ENTRIES` current.
 
     Each micro-batch looks again at the twins of its own postings, reading only their days. A late
-    twin can raise an alert or change its predecessor but never lift one, so upserting suffices.
+    twin can raise an alert or change its predecessor but never lift one, so appending suffices.
     """
     warehouse.create([SEEN_POSTINGS, DOUBLE_ENTRIES])
 
     def handle(batch: MicroBatch) -> None:
-        warehouse.replace_partitions(SEEN_POSTINGS, batch.stamp(batch.rows))
+        append_once(warehouse, SEEN_POSTINGS, batch, batch.rows)
         same_days, _ = warehouse.affected_by(SEEN_POSTINGS, batch.rows)
         hashed = same_days.withColumn("likeness", F.xxhash64(*POSTINGS.columns))
         repeated = (
@@ -210,7 +218,7 @@ def watch_double_entries(
             hashed, batch.scratch.store(repeated), "likeness", "posting_id", how="left_semi"
         )
         alerts = double_entries(twins, within, batch.scratch)
-        warehouse.upsert(DOUBLE_ENTRIES, batch.scratch.store(alerts))
+        append_versions(warehouse, DOUBLE_ENTRIES, batch, alerts)
 
     return follow_feed(warehouse, feed, "double_entries", pace, has_full_key(), handle)
 
@@ -230,10 +238,10 @@ def watch_loads(
     )
 
     def handle(batch: MicroBatch) -> None:
-        warehouse.replace_partitions(LOAD_MILESTONES, batch.stamp(batch.rows.distinct()))
+        append_versions(warehouse, LOAD_MILESTONES, batch, batch.rows.distinct())
         # Run ids grow with time, so their range lets the scan skip the files of old runs.
         first, last = batch.rows.agg(F.min("log_id"), F.max("log_id")).first()
         in_range = warehouse.read(LOAD_MILESTONES).where(F.col("log_id").between(first, last))
-        warehouse.upsert(LOAD_STATUS, batch.scratch.store(load_logs.run_status(in_range)))
+        append_versions(warehouse, LOAD_STATUS, batch, load_logs.run_status(in_range))
 
     return follow(milestones, warehouse, "load_status", pace, handle)

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from saldo.operators.keyed import union_all
+from saldo.operators.keyed import join_null_safe, union_all
+from saldo.operators.skew import MAX_BROADCAST_ROWS
 from saldo.schemas import BIGINT, Field, Table
+from saldo.session import STATE_SETTINGS
 from saldo.sources.files import Files
 from saldo.sources.scratch import Scratch
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, current_rows, sharing_days
 
 # The last micro-batch that contributed to a row.
 MICRO_BATCH = Field("micro_batch", BIGINT)
+# Superseded versions of rows are cleared out at least this often.
+BATCHES_PER_COMPACTION = 100
+
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -77,25 +85,64 @@ def follow(
         with Scratch(warehouse.spark) as scratch:
             handle(MicroBatch(scratch.store(rows), number, scratch))
 
-    return start(stream, warehouse, name, pace, on_batch)
+    interval = pace.poll_interval
+    with _state_on_disk(warehouse.spark):
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .foreachBatch(on_batch)
+            .start()
+        )
 
 
-def start(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    pace: Pace,
-    on_batch: Callable[[DataFrame, int], None],
-) -> StreamingQuery:
-    """:func:`follow` for a handler that needs the rows as they come, before they are stored."""
-    interval = pace.poll_interval
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(on_batch)
-        .start()
-    )
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Unless the session names a state store, a stream started in this block gets RocksDB."""
+    with _STARTING:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def versioned(table: Table) -> Table:
+    """The table as a stream keeps it: each micro-batch appends new versions of the rows it changes.
+
+    :meth:`Warehouse.read` shows the latest version of each key.
+    """
+    return replace(table.keeping(MICRO_BATCH), versioned_by=MICRO_BATCH.name)
+
+
+def _before(warehouse: Warehouse, table: Table, batch: MicroBatch) -> DataFrame:
+    """The stored rows, less any that an interrupted attempt at this micro-batch has left."""
+    return warehouse.read_versions(table).where(~F.col(MICRO_BATCH.name).eqNullSafe(batch.number))
+
+
+def _compact_if_due(warehouse: Warehouse, table: Table, batch: MicroBatch) -> None:
+    """This comes before a micro-batch's own rows, so that a repeat of it finds the same past."""
+    superseded = table.versioned_by and (batch.number + 1) % BATCHES_PER_COMPACTION == 0
+    if superseded or (batch.number and warehouse.is_fragmented(table)):
+        warehouse.compact(table, current_rows(table, _before(warehouse, table, batch)))
+
+
+def append_versions(warehouse: Warehouse, table: Table, batch: MicroBatch, rows: DataFrame) -> None:
+    """Append rows that do no harm if a repeated micro-batch appends them again."""
+    _compact_if_due(warehouse, table, batch)
+    warehouse.append(table, batch.stamp(rows))
+
+
+def append_once(warehouse: Warehouse, table: Table, batch: MicroBatch, rows: DataFrame) -> None:
+    """Append rows with unique keys, less those that an earlier attempt at the micro-batch did."""
+    _compact_if_due(warehouse, table, batch)
+    written = warehouse.read(table).where(F.col(MICRO_BATCH.name) == batch.number)
+    if not written.isEmpty():
+        rows = rows.join(written, table.match_key, "left_anti")
+    warehouse.append(table, batch.stamp(rows))
 
 
 def accumulate(
@@ -105,31 +152,24 @@ def accumulate(
     changes: DataFrame,
     measures: Mapping[str, Callable[[str], Column]],
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-) -> None:
-    """Fold a micro-batch's stored ``changes`` into a table of totals, exactly once.
+) -> tuple[DataFrame, DataFrame]:
+    """Fold a micro-batch's stored ``changes`` into a :func:`versioned` table of totals, just once.
 
     ``measures`` gives the aggregate that combines the old and new value of each column, and
     ``finish`` derives the table's other columns. A stored row that no micro-batch wrote is
-    replaced by the first change to its key. The warehouse shows a rewrite either whole or not at
-    all, so one row with this micro-batch's number proves that it has been counted.
+    replaced by the first change to its key. Only the changed keys are written, and their rows are
+    returned as they were before and as they are after.
     """
-    number, changes = F.col(MICRO_BATCH.name), batch.stamp(changes)
-
-    def combine(stored: DataFrame) -> DataFrame:
-        (last_counted,) = stored.agg(F.max(number)).first()
-        if last_counted == batch.number:
-            return stored
-        if last_counted is not None and last_counted > batch.number:
-            raise RuntimeError(f"{table.name} is ahead of its stream's checkpoint")
-        totals = (
-            union_all([stored.where(number.isNotNull()), changes])
-            .groupBy(*table.key)
-            .agg(
-                F.max(number).alias(MICRO_BATCH.name),
-                *[aggregate(name).alias(name) for name, aggregate in measures.items()],
-            )
-        )
-        untouched = stored.where(number.isNull()).join(changes, table.match_key, "left_anti")
-        return finish(totals).to(table.schema).unionByName(untouched)
-
-    warehouse.merge(table, changes, combine)
+    _compact_if_due(warehouse, table, batch)
+    number = F.col(MICRO_BATCH.name)
+    stored, _ = sharing_days(table, _before(warehouse, table, batch), changes)
+    keys = changes.select(*table.key)
+    keys = F.broadcast(keys) if changes.count() <= MAX_BROADCAST_ROWS else keys.distinct()
+    touched = join_null_safe(stored.where(number.isNotNull()), keys, table.match_key, "left_semi")
+    old = current_rows(table, touched)
+    ahead = F.raise_error(f"{table.name} is ahead of its stream's checkpoint")
+    stamp = F.when(F.max(number) > batch.number, ahead).otherwise(batch.number)
+    totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+    new = union_all([old, changes]).groupBy(*table.key).agg(stamp.alias(MICRO_BATCH.name), *totals)
+    warehouse.append(table, finish(new))
+    return old, finish(new)

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from saldo.plans.form101 import trial_balance
 from saldo.queries import streams_sql
 from saldo.queries.trial import RUN_DATE
-from saldo.schemas import BALANCES, POSTING_FEED, POSTINGS, RUN_LOG, TABLE_LOG
+from saldo.schemas import BALANCES, EXTRACT_LINES, POSTING_FEED, POSTINGS, RUN_LOG, TABLE_LOG
 from saldo.sources.scratch import Scratch
-from saldo.sources.tables import ParquetFolder
-from saldo.streaming import extracts, ledger, monitors
+from saldo.sources.tables import Overlay, ParquetFolder
+from saldo.streaming import extracts, ledger, monitors, runner
 from saldo.streaming.runner import Pace
-from tests.support import assert_rows, assert_same, rows_of, run_sql
+from tests.support import arrow_table, assert_rows, assert_same, data_files, frame, rows_of, run_sql
 
 INSTALMENTS = 3
 
@@ -110,7 +111,7 @@ def test_the_load_monitor_takes_finishes_before_their_starts(warehouse, given, t
         given, tmp_path, [RUN_LOG, TABLE_LOG], lambda *logs: monitors.watch_loads(warehouse, *logs)
     )
     expected = run_sql(given.folder, streams_sql.STREAM_LOAD_MONITOR)
-    assert_same(warehouse.read(monitors.LOAD_STATUS).toArrow(), expected)
+    assert_same(warehouse.read(monitors.LOAD_STATUS).drop("micro_batch").toArrow(), expected)
 
 
 def test_extract_files_take_effect_in_file_order_not_in_order_of_arrival(warehouse, tmp_path):
@@ -137,4 +138,52 @@ def test_extract_files_take_effect_in_file_order_not_in_order_of_arrival(warehou
     assert_rows(
         balances.select("account_rk", "balance_out", "source_file_id"), [(1, 20, 1), (2, 10, 5)]
     )
-    assert_rows(warehouse.read(extracts.REJECTED_FILES).select("file_id", "flawed_lines"), [(2, 1)])
+    rejected = warehouse.read(extracts.rejected_files(BALANCES))
+    assert_rows(rejected.select("file_id", "flawed_lines"), [(2, 1)])
+
+
+@pytest.mark.parametrize("place", ["folder", "landing.parquet"])
+def test_an_extract_in_parts_counts_whole_however_small_the_batches(warehouse, tmp_path, place):
+    # Made-up files of two parts; the second one's flaw lies in its second part.
+    files = {1: ["1;7;5", "2;7;5", "3;7;5"], 2: ["4;7;5", "5;7;5", "bad"]}
+    for file_id, rows in files.items():
+        lines = [(file_id, 1, BALANCES.name, n, f"{n};9.1.2018;{r}") for n, r in enumerate(["", *rows])]
+        for number, part in enumerate([lines[:2], lines[2:]]):
+            folder = tmp_path / place / f"1-{file_id}-ft_balance_f.csv"
+            if place == "folder":
+                folder.mkdir(parents=True, exist_ok=True)
+                (folder / f"part-{number}").write_text("".join(f"{line[-1]}\n" for line in part))
+            else:
+                folder.parent.mkdir(exist_ok=True)
+                pq.write_table(arrow_table(EXTRACT_LINES, part), f"{folder}-{number}.parquet")
+    pace = Pace(files_per_batch=1)
+    extracts.watch_extracts(warehouse, str(tmp_path / place), BALANCES, pace).awaitTermination()
+    assert_rows(warehouse.read(extracts.watched(BALANCES)).select("account_rk"), [(1,), (2,), (3,)])
+    rejected = warehouse.read(extracts.rejected_files(BALANCES))
+    assert_rows(rejected.select("file_id", "sound_lines", "flawed_lines"), [(2, 2, 1)])
+
+
+def test_the_report_is_there_before_any_posting(spark, warehouse, given, inbox):
+    ledger.keep_form101(warehouse, str(inbox), RUN_DATE, source=given).awaitTermination()
+    idle = trial_balance(Overlay(given, {POSTINGS: frame(spark, POSTINGS, [])}), [RUN_DATE])
+    assert rows_of(warehouse.read(ledger.LIVE_FORM101).select(idle.columns)) == rows_of(idle) != []
+
+
+def test_a_small_batch_only_appends_and_versions_are_compacted(warehouse, given, inbox, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    table = ledger.LIVE_BALANCES
+
+    def post(number, accounts):
+        rows = [(100 * number + n, "2018-01-09", "2018-01-09", 0, n, 1, 1) for n in accounts]
+        pq.write_table(arrow_table(POSTING_FEED, rows), inbox / f"{number}.parquet")
+        stream = ledger.keep_balances(warehouse, str(inbox), RUN_DATE, source=given)
+        stream.awaitTermination()
+        (state,) = stream.lastProgress.stateOperators
+        assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+        return data_files(warehouse.location(table)), warehouse.read_versions(table).count()
+
+    (first, _), (second, versions) = post(0, range(1, 50)), post(1, [1])
+    assert first.items() < second.items() and versions == 50 + 2
+    third, versions = post(2, [1])
+    assert not second.keys() & third.keys() and versions == 50 + 2
+    assert_rows(warehouse.read(table).where("legs > 1").select("legs"), [(3,), (51,)])
