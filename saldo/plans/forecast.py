@@ -75,7 +75,8 @@ def _levels(history: DataFrame, usual: Column) -> DataFrame:
     all_days = F.when(F.col("weekend"), open_days.get(True, 0)).otherwise(open_days.get(False, 0))
     group = ["num_sc", "weekend"]
     active = history.select(*group, (F.col("roubles") / usual).alias("level"), F.lit(1).alias("n"))
-    idle = history.groupBy(group).agg(F.lit(0.0).alias("level"), (all_days - F.count("*")).alias("n"))
+    idle_days = (all_days - F.count("*")).alias("n")
+    idle = history.groupBy(group).agg(F.lit(0.0).alias("level"), idle_days)
     median = F.percentile("level", 0.5, F.col("n"))
     mean = F.sum("level") / F.sum("n")
     level = (median + MEAN_WEIGHT * (mean - median)).alias("level")

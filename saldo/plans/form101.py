@@ -227,7 +227,10 @@ def trial_balance(
 
 
 def open_lines(
-    source: TableSource, run_dates: Sequence[date], turnover: DataFrame, repeat_opening: bool = False
+    source: TableSource,
+    run_dates: Sequence[date],
+    turnover: DataFrame,
+    repeat_opening: bool = False,
 ) -> DataFrame:
     """The lines of :func:`trial_balance` with unrounded openings and turnover, and no closings."""
     opening = F.col("opening")

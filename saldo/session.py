@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +39,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For each session and setting, how many blocks of :func:`unless_set` rely on it just now.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = Lock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. No result depends on the tuning, so any session will do."""
@@ -64,6 +71,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has those of the settings that its owner has left open."""
+    with _borrowing:
+        ours = [n for n in settings if _borrowers[spark, n] or spark.conf.get(n, None) is None]
+        for name in ours:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _borrowing:
+            for name in ours:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -87,7 +87,7 @@ def _checked_value(field: Field) -> Column:
 
 
 def _has_a_row_per_line(spark: SparkSession, path: str) -> bool:
-    """Whether no line ends inside quotes, or is all blanks, which Spark's line reader would skip."""
+    """Whether no line ends inside quotes, or is all blanks, which Spark's line reader skips."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     lines = spark.read.text(path, recursiveFileLookup=True)

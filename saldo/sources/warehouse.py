@@ -246,8 +246,8 @@ class Warehouse:
 
         In a table partitioned by a day of its key, only the days of ``rows`` are read and
         rewritten, and they are returned. Any other table is rewritten whole, unless there are no
-        ``rows``. They are evaluated more than once, so they should be stored or cheap. A result that
-        is :func:`regrouped` already needs no ``regroup``.
+        ``rows``. They are evaluated more than once, so they should be stored or cheap. A result
+        that is :func:`regrouped` already needs no ``regroup``.
         """
         stored, days = self.affected_by(table, rows)
         if days or not (table.partition_by or rows.isEmpty()):

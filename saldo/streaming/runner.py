@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from saldo.operators.keyed import join_null_safe, union_all
 from saldo.operators.skew import MAX_BROADCAST_ROWS
 from saldo.schemas import BIGINT, Field, Table
-from saldo.session import STATE_SETTINGS
+from saldo.session import STATE_SETTINGS, unless_set
 from saldo.sources.files import Files
 from saldo.sources.scratch import Scratch
 from saldo.sources.warehouse import Warehouse, current_rows, sharing_days
@@ -24,8 +22,6 @@ MICRO_BATCH = Field("micro_batch", BIGINT)
 # Superseded versions of rows are cleared out at least this often.
 BATCHES_PER_COMPACTION = 100
 
-_STARTING = Lock()
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -78,7 +74,8 @@ def follow(
 ) -> StreamingQuery:
     """Start handing a stream's micro-batches to ``handle``, with a checkpoint in the warehouse.
 
-    After a stop, the last micro-batch may be handed over again with the same number and rows.
+    After a stop, the last micro-batch may be handed over again with the same number and rows. Any
+    state is kept in RocksDB, unless the session names another store.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
@@ -86,7 +83,7 @@ def follow(
             handle(MicroBatch(scratch.store(rows), number, scratch))
 
     interval = pace.poll_interval
-    with _state_on_disk(warehouse.spark):
+    with unless_set(warehouse.spark, STATE_SETTINGS):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
@@ -96,20 +93,6 @@ def follow(
         )
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session names a state store, a stream started in this block gets RocksDB."""
-    with _STARTING:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, STATE_SETTINGS[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def versioned(table: Table) -> Table:
     """The table as a stream keeps it: each micro-batch appends new versions of the rows it changes.
 

@@ -147,7 +147,8 @@ def test_an_extract_in_parts_counts_whole_however_small_the_batches(warehouse, t
     # Made-up files of two parts; the second one's flaw lies in its second part.
     files = {1: ["1;7;5", "2;7;5", "3;7;5"], 2: ["4;7;5", "5;7;5", "bad"]}
     for file_id, rows in files.items():
-        lines = [(file_id, 1, BALANCES.name, n, f"{n};9.1.2018;{r}") for n, r in enumerate(["", *rows])]
+        texts = ["header", *[f"0;9.1.2018;{row}" for row in rows]]
+        lines = [(file_id, 1, BALANCES.name, *numbered) for numbered in enumerate(texts)]
         for number, part in enumerate([lines[:2], lines[2:]]):
             folder = tmp_path / place / f"1-{file_id}-ft_balance_f.csv"
             if place == "folder":
@@ -169,7 +170,7 @@ def test_the_report_is_there_before_any_posting(spark, warehouse, given, inbox):
     assert rows_of(warehouse.read(ledger.LIVE_FORM101).select(idle.columns)) == rows_of(idle) != []
 
 
-def test_a_small_batch_only_appends_and_versions_are_compacted(warehouse, given, inbox, monkeypatch):
+def test_a_small_batch_only_appends_until_a_compaction(warehouse, given, inbox, monkeypatch):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     table = ledger.LIVE_BALANCES
 

@@ -127,9 +127,10 @@ def test_negative_balance_spells(run):
 
 
 def test_dormant_accounts(run):
+    later = "2018-04-01"
     tables = {
-        POSTINGS: [(EVE, 9, CASH, 1, 1), ("2018-04-01", 9, CASH, 1, 1), (jan(1), DEPOSIT, 9, None, 0)],
-        BALANCES: [(EVE, CASH, ROUBLE, 4), (jan(31), CASH, ROUBLE, None), ("2018-04-01", CASH, 0, 5)],
+        POSTINGS: [(EVE, 9, CASH, 1, 1), (later, 9, CASH, 1, 1), (jan(1), DEPOSIT, 9, None, 0)],
+        BALANCES: [(EVE, CASH, ROUBLE, 4), (jan(31), CASH, ROUBLE, None), (later, CASH, 0, 5)],
     }
     assert_rows(
         run(tables).drop("account_number"), [(CASH, EVE, EVE, 4), (NOSTRO, None, None, None)]
