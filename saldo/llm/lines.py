@@ -12,11 +12,12 @@ import re
 import string
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saldo.llm.rows import ascii_lower, restore, row_key, set_aside
 from saldo.operators.keyed import union_all
@@ -31,6 +32,7 @@ MIN_DOCUMENTS = 3
 # Two 64-bit hashes, so that no two lines of any corpus are likely to share both.
 _HASH = ["high", "low"]
 _RUN_COLUMNS = "high long, low long, documents long, keeper long"
+_RUN_NAME = "level{}-batches{}to{}-buckets{}-{}"
 
 
 def _lines() -> Column:
@@ -57,22 +59,26 @@ def hashed_lines(documents: DataFrame, min_length: int = MIN_LENGTH) -> DataFram
 
 @dataclass(frozen=True)
 class Run:
-    """The run that holds the batches from ``first`` through ``last``, in so many ``buckets``."""
+    """The run that holds the batches from ``first`` through ``last``, in so many ``buckets``.
+
+    The ``attempt`` gives it a folder of its own, apart from any earlier try that was cut short.
+    """
 
     level: int
     first: int
     last: int
     buckets: int
+    attempt: int = field(default_factory=lambda: uuid4().time_low)
 
     @property
     def name(self) -> str:
         """The name of its folder."""
-        return f"level{self.level}-batches{self.first}to{self.last}-buckets{self.buckets}"
+        return _RUN_NAME.format(*astuple(self))
 
     @classmethod
     def named(cls, name: str) -> Run | None:
         """The run in a folder of this name, if it is the name of one."""
-        match = re.fullmatch(r"level(\d+)-batches(\d+)to(\d+)-buckets(\d+)", name)
+        match = re.fullmatch(_RUN_NAME.replace("{}", r"(\d+)"), name)
         return match and cls(*map(int, match.groups()))
 
 
@@ -141,7 +147,7 @@ class LineIndex:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         if not runs:
-            return self._spark.createDataFrame([], _RUN_COLUMNS)
+            return self._spark.range(0).to(StructType.fromDDL(_RUN_COLUMNS))
         # Spark 4.1 takes a union of bare scans to be in their common buckets, yet pairs the buckets
         # up only if some step stands between scan and union. This filter drops nothing.
         return (
@@ -173,11 +179,10 @@ class LineIndex:
 
     def _write(self, run: Run, entries: DataFrame) -> None:
         path = self._path(run)
-        if not self._files.exists(path):
-            self._made[run] = self._files.new_folder(path)
+        self._made[run] = self._files.new_folder(path)
         writer = entries.repartition(run.buckets, *_HASH).write.bucketBy(run.buckets, *_HASH)
         with self._table_name() as name:
-            writer.sortBy(*_HASH).saveAsTable(name, "parquet", "overwrite", path=path)
+            writer.sortBy(*_HASH).saveAsTable(name, "parquet", path=path)
 
 
 def drop_lines(documents: DataFrame, lines: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -171,4 +171,5 @@ def assemble_sequences(
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate(ordered["ids"], F.lit(b""), lambda head, piece: F.concat(head, piece))
     padded = F.rpad(joined, 4 * sequence_tokens, F.lit(pad_id.to_bytes(4, "little")))
-    return pieces.groupBy("sequence_id").agg(padded.alias("ids"), ordered["length"].alias("lengths"))
+    lengths = ordered["length"].alias("lengths")
+    return pieces.groupBy("sequence_id").agg(padded.alias("ids"), lengths)

@@ -83,7 +83,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """The latent ``basis``, and the unit ``vectors`` of the examples in it with their ``labels``."""
+    """The latent ``basis``, and the examples' unit ``vectors`` in it with their ``labels``."""
 
     basis: np.ndarray
     vectors: np.ndarray

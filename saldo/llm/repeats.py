@@ -108,7 +108,8 @@ def find_repeats(
     """Each ``owner`` to which the rule reports any, with those distinct ``keys``.
 
     ``holdings_of`` turns a task's rows into keys and owners. ``expected_keys`` is a rough count of
-    them, which sets the number of buckets and has no bearing on the result.
+    them, which sets the number of buckets and has no bearing on the result. A task that runs
+    again must get its rows in the same order, as it does from files or from a sort.
     """
     size = KEYS_AT_ONCE
     buckets = max(shuffle_partitions(rows.sparkSession), math.ceil(expected_keys / size))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from saldo.llm.rows import ascii_lower, restore, row_key, set_aside
 from saldo.operators.skew import broadcast_if_small, skewed_join
 from saldo.sources.scratch import Scratch
-from saldo.sources.tables import literal_rows
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -30,9 +29,10 @@ _ANY = ""
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str], priority: int = 0) -> DataFrame:
-    """Rules with their verdicts, as the table that :func:`judge_urls` takes."""
-    rows = [dict(rule=rule, verdict=said, priority=priority) for rule, said in verdicts.items()]
-    return literal_rows(spark, rows, "rule string, verdict string, priority int")
+    """A few rules with their verdicts, as the table that :func:`judge_urls` takes."""
+    by_rule = F.map_from_arrays(F.lit(list(verdicts)), F.lit(list(verdicts.values())))
+    rules = F.explode(by_rule.cast("map<string, string>")).alias("rule", "verdict")
+    return spark.range(1, numPartitions=1).select(rules, F.lit(priority).alias("priority"))
 
 
 def _host_and_path() -> tuple[Column, Column]:

@@ -31,8 +31,8 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(seed: object, count: int) -> list[str]:
     """Random words that no other seed shares more than by chance."""
-    chance = random.Random(str(seed))
-    return ["".join(chance.choices("abcdefghijklmnoé", k=chance.randint(2, 11))) for _ in range(count)]
+    chance, letters = random.Random(str(seed)), "abcdefghijklmnoé"
+    return ["".join(chance.choices(letters, k=chance.randint(2, 11))) for _ in range(count)]
 
 
 def edited(words: Sequence[str], *places: int, mark: object = "") -> list[str]:

@@ -13,14 +13,16 @@ from tests.support import assert_rows
 
 ACCESS = "AKIA" + "MADEUP00" * 2
 RANDOM = "madeUp0madeUp1/madeUp2+x"
+NAMES = "password|passwd|secret|token|api_?key"
 STRONG = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
 FRAGMENTS = [
     *("token", "PassWord", "api_key", "ſecret", "user", "pwd", "host", "=", "=", ": ", '"'),
-    *(" ", " ", "\n", "\n\n", "\n[prod]", "🙂é", "x " * 60, "abc", "0123456789ab", "db.example.com"),
+    *(" ", " ", "\n", "\n\n", "\n[prod]", "🙂é", "x " * 60, "abc", "0123456789ab"),
+    "db.example.com",
     *(ACCESS, ACCESS[:-1], RANDOM, "https://", "192.0.2.1"),
 ]
 

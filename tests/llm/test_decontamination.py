@@ -21,7 +21,7 @@ def benchmark(spark, rows):
 def overlap(document, item):
     document, item = (re.findall(r"[^\W_]+", each.lower()) for each in (document, item))
     for shift in range(-len(item), len(document)):
-        equal = [0 <= n < len(document) and document[n] == word for n, word in enumerate(item, shift)]
+        equal = [0 <= n < len(document) and document[n] == w for n, w in enumerate(item, shift)]
         if max(sum(equal[at : at + 13]) for at in range(len(item))) >= min(11, len(item)):
             return len(item) >= 8
     return False
@@ -34,7 +34,8 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark, scratch):
         (n, text(prose(n, n % 5), edited(item[20:33], *places), prose(-n, 3)))
         for n, places in enumerate(changes)
     ]
-    flagged = flag_contamination(documents(spark, rows), benchmark(spark, [(1, text(item))]), scratch)
+    items = benchmark(spark, [(1, text(item))])
+    flagged = flag_contamination(documents(spark, rows), items, scratch)
     assert_rows(
         flagged.select("doc_id", "contaminated"), [(n, len(c) == 2) for n, c in enumerate(changes)]
     )

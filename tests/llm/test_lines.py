@@ -61,7 +61,7 @@ def test_batches_in_any_order_are_compacted_and_resumed(spark, scratch, tmp_path
     for batch in range(5):
         if batch == 3:
             # A run whose writing was cut short.
-            (folder / "level0-batches3to3-buckets3").mkdir()
+            (folder / "level0-batches3to3-buckets3-1").mkdir()
             index = LineIndex(spark, str(folder), fan_in=2)
         index.add(hashed_lines(documents(spark, rows[batch::5])))
     assert [(run.level, run.first, run.last) for run in index.runs] == [(2, 0, 3), (0, 4, 4)]

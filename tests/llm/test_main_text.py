@@ -30,8 +30,8 @@ LAYOUTS = {
     f"</header>{BODY}<footer>Tags</footer></article></main><aside>{BLURB}</aside>",
     "named": f"<div id=cookieNotice>{BLURB}</div><div class='page has-sidebar'><div>{H1}{BODY}"
     f"</div><div class='sidebar'>{BLURB}</div><div id='comments'>{COMMENTS}</div></div>",
-    "nameless": f"<div>{LINKS}</div><div>{BLURB} <a href='/ok'>Accept</a></div><div>{H1}{BODY}</div>"
-    f"<div><h3>More</h3>{LINKS}</div><div>{BLURB}</div>",
+    "nameless": f"<div>{LINKS}</div><div>{BLURB} <a href='/ok'>Accept</a></div>"
+    f"<div>{H1}{BODY}</div><div><h3>More</h3>{LINKS}</div><div>{BLURB}</div>",
     "long thread": f"<div>{LINKS}</div><div>{H1}{BODY}</div><div>{SIGNED * 30}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{H1}{'<br><br>'.join(PARAGRAPHS)}<tr><td>{BLURB}</table>",
     "headline apart": f"<div>{LINKS}</div><div>{H1}<div>{BODY}</div></div><div>{BLURB}</div>",

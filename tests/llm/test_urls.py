@@ -46,7 +46,8 @@ def test_many_rules_with_wildcards_equal_brute_force(spark, scratch, monkeypatch
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = rule_table(spark, dict.fromkeys(["example.org/en/1", "org/", "ex*.org/es", "*/a*"], BLOCK))
+    patterns = ["example.org/en/1", "org/", "ex*.org/es", "*/a*"]
+    rules = rule_table(spark, dict.fromkeys(patterns, BLOCK))
     tokens = frame(spark, "token string", [("example",)] * 3 + [("org",)] * 2 + [("en",)])
     assert_rows(
         index_rules(rules, tokens).select("rule", "token"),
