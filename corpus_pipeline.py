@@ -33,8 +33,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut boilerplate lines and bring ``n_chars`` up to date. Every row stays, even if emptied."""
     shortened = deduplicate_lines(set_aside(docs, "doc_id", "text"), Scratch(spark))
-    results = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return restore(shortened, docs, {name: results[name] for name in results if name in docs.columns})
+    length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return restore(shortened, docs, {"text": F.col("text"), **length})
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
