@@ -84,6 +84,27 @@ def test_feed_streams_count_each_posting_once(warehouse, given, tmp_path, name):
     assert_same(warehouse.read(table).select(table.columns).toArrow(), run_sql(given.folder, sql))
 
 
+def test_batches_too_large_to_broadcast_give_the_same_totals(warehouse, given, tmp_path):
+    start, table, sql = FEED_STREAMS["hourly_volume"]
+    with (
+        patch("saldo.streaming.feed.MAX_BROADCAST_ROWS", 0),
+        patch.object(runner, "MAX_BROADCAST_ROWS", 0),
+    ):
+        feed_in_instalments(given, tmp_path, [POSTING_FEED], lambda f: start(warehouse, f, given))
+    assert_same(warehouse.read(table).select(table.columns).toArrow(), run_sql(given.folder, sql))
+
+
+def test_small_files_are_compacted_without_losing_rows(warehouse, given, tmp_path):
+    start, table, sql = FEED_STREAMS["double_entries"]
+    with (
+        patch("saldo.sources.warehouse.SPARE_FILES", 0),
+        patch.object(warehouse, "compact", wraps=warehouse.compact) as compactions,
+    ):
+        feed_in_instalments(given, tmp_path, [POSTING_FEED], lambda f: start(warehouse, f, None))
+    assert monitors.SEEN_POSTINGS in [call.args[0] for call in compactions.call_args_list]
+    assert_same(warehouse.read(table).select(table.columns).toArrow(), run_sql(given.folder, sql))
+
+
 def test_days_to_refresh_count_each_posting_once(warehouse, given, tmp_path):
     feed_in_instalments(
         given, tmp_path, [POSTING_FEED], lambda feed: monitors.watch_delays(warehouse, feed)
