@@ -9,7 +9,8 @@ from saldo.jobs import stale_days
 from saldo.jobs.audit import logged
 from saldo.jobs.load import load_extracts
 from saldo.jobs.marts import refresh_turnover
-from saldo.schemas import DETAIL_TABLES, TURNOVER, Table
+from saldo.plans.extracts import CheckedExtracts
+from saldo.schemas import DETAIL_TABLES, POSTINGS, TURNOVER, Table
 from saldo.sources.tables import Overlay, TableSource
 from saldo.sources.warehouse import Warehouse
 
@@ -32,8 +33,14 @@ def load_and_refresh(
 ) -> list[date]:
     """Load the tables' extracts, then :func:`refresh_stale_days`.
 
-    Detail tables that are not loaded are read from ``source``, or else from the warehouse.
+    Days with new postings are computed even in months that the mart has nothing for yet. Detail
+    tables that are not loaded are read from ``source``, or else from the warehouse.
     """
-    load_extracts(warehouse, extracts, tables)
+
+    def list_posted_days(checked: CheckedExtracts) -> None:
+        if checked.table.name == POSTINGS.name:
+            stale_days.add(warehouse, checked.rows)
+
+    load_extracts(warehouse, extracts, tables, before_write=list_posted_days)
     corrected = Overlay(source or warehouse, {table: warehouse.read(table) for table in tables})
     return refresh_stale_days(warehouse, source=corrected)

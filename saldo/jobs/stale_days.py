@@ -22,6 +22,11 @@ from saldo.sources.warehouse import Warehouse
 _STALE_AFTER = {ACCOUNTS.name: staleness.after_accounts, RATES.name: staleness.after_rates}
 
 
+def add(warehouse: Warehouse, rows: DataFrame) -> None:
+    """List every ``oper_date`` of the rows."""
+    Journal(warehouse, STALE_DAYS).add(rows.select("oper_date").distinct())
+
+
 def record(warehouse: Warehouse, checked: CheckedExtracts, whole_table: bool = False) -> None:
     """List the days that these files put out of date, or will if they become the whole table."""
     table = checked.table
@@ -33,13 +38,13 @@ def record(warehouse: Warehouse, checked: CheckedExtracts, whole_table: bool = F
         days = literal_rows(warehouse.spark, every_day, STALE_DAYS.schema)
     elif table.name == POSTINGS.name:
         posted = checked.rows.select("oper_date", month_start("oper_date").alias("month"))
-        days = posted.where(is_one_of("month", months)).distinct()
+        days = posted.where(is_one_of("month", months))
     elif table.name in _STALE_AFTER and not checked.rows.isEmpty():
         stale_after = _STALE_AFTER[table.name]
         days = stale_after(warehouse.read(TURNOVER), warehouse.read(table), checked.latest_rows())
     else:
         return
-    Journal(warehouse, STALE_DAYS).add(days)
+    add(warehouse, days)
 
 
 def listed(warehouse: Warehouse) -> list[date]:

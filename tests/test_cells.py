@@ -19,9 +19,7 @@ def assert_maps(spark, function, cases):
 def test_cp866_decodes_every_byte(spark):
     raw = bytes(range(256))
     lines = frame(spark, "raw binary", [(raw,)])
-    assert lines.select(cells.decode(F.col("raw"), F.lit(cells.CP866))).first()[0] == raw.decode(
-        "cp866"
-    )
+    assert lines.select(cells.decode(F.col("raw"), cells.CP866)).first()[0] == raw.decode("cp866")
 
 
 def test_lines_split_at_unquoted_semicolons(spark):
