@@ -72,7 +72,10 @@ def test_reports_run_on_a_warehouse_for_any_month(warehouse, where, delivery, re
     main(["correct", *where, delivery])
     assert warehouse.read(TURNOVER).count() == 2
     statements = result_of("query", warehouse.root, "account_statements")
-    assert_rows(statements, [(1, "2018-01-09", "debit", 2, 2, 12)])
+    assert_rows(
+        statements,
+        [(1, "2018-01-09", "debit", 2, 2, 12), (2, "2018-01-09", "credit", 1, 115, None)],
+    )
     missing = result_of("query", warehouse.root, "missing_opening_balances", "--date", "2018-02-01")
     assert_rows(missing, [(1, 1, "2017-12-31", 10, 1, 12)])
     progress = result_of("query", warehouse.root, "latest_load_run")
