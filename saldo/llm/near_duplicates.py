@@ -4,18 +4,17 @@
 2. Vertices that share a key of the :class:`MultiIndex` form a *bucket*. Every pair within the
    index's radius is in some bucket, and is a candidate.
 3. Each bucket's members are tried against one leader. That joins up a large family of near copies
-   with about one comparison per member.
-4. The candidates that are still in different components are tried, in tiles of bounded size.
+   with a few comparisons per member.
+4. The members that are still outside their bucket's main component are tried against all others.
 
 A candidate becomes a link only if the full shingle sets confirm it. The only candidates that are
-never tried are those that could not change a component, or that an exact bound rules out.
+never tried are those that could not change a component, or that an exact bound rules out. Pairs
+exist only inside the bounded tiles of :mod:`saldo.llm.tiles`, never as rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.components import label_components
@@ -23,140 +22,96 @@ from saldo.llm.multi_index import MultiIndex
 from saldo.llm.repeats import find_repeats, held_by_another
 from saldo.llm.rows import restore, row_key, set_aside
 from saldo.llm.shingles import Shingling
-from saldo.llm.signatures import hamming_distance
-from saldo.operators.skew import HotKeys, skewed_join
+from saldo.llm.tiles import Comparison, link_probes
+from saldo.operators.skew import MAX_BROADCAST_ROWS, HotKeys, broadcast_if_small, skewed_join
 from saldo.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-# A tile pairs about this many of a bucket's vertices with as many others.
-TILE_SIDE = 256
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The steps from vertices to components."""
-
-    shingling: Shingling
-    percent: int
-    index: MultiIndex
-    scratch: Scratch
-
-    def _similar(self, common: Column) -> Column:
-        return 100 * common >= self.percent * (F.col("a.size") + F.col("b.size") - common)
-
-    def _is_candidate(self) -> Column:
-        close = hamming_distance("a.signature", "b.signature") <= self.index.radius
-        return self._similar(F.least("a.shared", "b.shared")) & close
-
-    def members(self, vertices: DataFrame, documents: DataFrame) -> DataFrame:
-        """The vertices that may have a link, with their texts and the ``keys`` of their buckets.
-
-        No intersection exceeds the number of a vertex's shingles that are ``shared`` with any
-        other. This rules out documents that only have boilerplate in common, before the large
-        buckets that they form could cost a comparison for each pair.
-        """
-        signatures = vertices.select(F.col("vertex").alias("owner"), "signature")
-        expected = vertices.count() * self.index.symbols
-        in_buckets = find_repeats(signatures, self.index.holdings, held_by_another, expected)
-        suspects = self.scratch.store(
-            vertices.join(in_buckets.withColumnRenamed("owner", "vertex"), "vertex")
-            .join(documents.select(row_key(), "text"), "row_key")
-            .dropDuplicates(["vertex"])
-        )
-        texts = suspects.select(F.col("vertex").alias("owner"), "text")
-        expected = suspects.agg(F.sum("size")).first()[0] or 0
-        shared = find_repeats(texts, self.shingling.holdings, held_by_another, expected).select(
-            F.col("owner").alias("vertex"), F.size("keys").cast("long").alias("shared")
-        )
-        enough = 100 * F.col("shared") >= self.percent * F.col("size")
-        members = self.scratch.store(suspects.join(shared, "vertex").where(enough))
-        self.scratch.discard(suspects)
-        return members
-
-    def confirmed(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
-        """The pairs of ``src`` and ``dst`` that are links. Only candidates fetch their texts."""
-        pairs = self.scratch.store(pairs.distinct())
-        if pairs.isEmpty():
-            return pairs
-        hubs = HotKeys.of(pairs, "src", "dst")
-
-        def with_ends(rows: DataFrame, *columns: str) -> DataFrame:
-            for end, name in (("src", "a"), ("dst", "b")):
-                lookup = members.select(F.col("vertex").alias(end), F.struct(*columns).alias(name))
-                rows = hubs.join(rows, lookup, end, "src", "dst")
-            return rows
-
-        candidates = with_ends(pairs, "size", "shared", "signature").where(self._is_candidate())
-        return self.scratch.store(
-            with_ends(candidates.select("src", "dst"), "size", "text")
-            .where(self._similar(self.shingling.intersection_size("a.text", "b.text")))
-            .select("src", "dst")
-        )
 
-    def leader_pairs(self, entries: DataFrame, hot: HotKeys) -> DataFrame:
-        """Each vertex with the leader of each of its buckets: the one most like an original."""
-        standing = F.struct(F.col("shared") / F.col("size"), "copies", "vertex")
-        leaders = entries.groupBy("key").agg(F.max(standing)["vertex"].alias("dst"))
-        followers = entries.select("key", F.col("vertex").alias("src"))
-        return hot.join(followers, leaders, "key", "src").where("src != dst").select("src", "dst")
-
-    def open_pairs(self, members: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
-        """Every candidate pair whose ends have different labels.
-
-        One end of such a pair is outside its bucket's ``main`` component, so only those few
-        *outsiders* are paired with the rest.
-        """
-        entries = members.join(labels, "vertex", "left").select(
-            "vertex", F.coalesce("label", "vertex").alias("label"), F.explode("keys").alias("key")
-        )
-        mixed_buckets = (
-            entries.groupBy("key", "label")
-            .count()
-            .groupBy("key")
-            .agg(
-                F.sum("count").alias("everyone"),
-                (F.sum("count") - F.max("count")).alias("outsiders"),
-                F.max(F.struct("count", "label"))["label"].alias("main"),
-            )
-            .where(F.col("outsiders") > 0)
-        )
-        details = members.select("vertex", "size", "shared", "signature")
-        mixed = self.scratch.store(hot.join(entries, mixed_buckets, "key", "vertex"))
-        mixed = mixed.join(details, "vertex").withColumn("inside", F.expr("label = main"))
-
-        def tiled(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-            """Put each row in one stripe of its own side, across all stripes of the other."""
-            stripes = {side: F.ceil(F.col(side) / TILE_SIDE) for side in (own, other)}
-            return rows.select(
-                "key",
-                F.struct("label", "inside", *details.columns).alias(name),
-                F.pmod(F.xxhash64("vertex"), stripes[own]).alias(own),
-                F.explode(F.sequence(F.lit(0), stripes[other] - 1)).alias(other),
-            )
-
-        once = F.col("b.inside") | (F.col("a.label") < F.col("b.label"))
-        return (
-            tiled(mixed.where(~F.col("inside")), "a", "outsiders", "everyone")
-            .join(tiled(mixed, "b", "everyone", "outsiders"), ["key", "outsiders", "everyone"])
-            .where(once & self._is_candidate())
-            .select(F.col("a.vertex").alias("src"), F.col("b.vertex").alias("dst"))
-        )
 
-    def labels(self, members: DataFrame) -> DataFrame:
-        """The component ``label`` of each ``vertex`` that has a link."""
-        entries = members.withColumn("key", F.explode("keys"))
-        hot = HotKeys.of(entries, "key")
-        links = self.confirmed(self.leader_pairs(entries, hot), members)
-        labels = label_components(links, self.scratch)
-        further = self.confirmed(self.open_pairs(members, labels, hot), members)
-        return labels if further.isEmpty() else label_components(links.union(further), self.scratch)
+def _in_buckets(vertices: DataFrame, documents: DataFrame, index: MultiIndex) -> DataFrame:
+    """The vertices that share any key of the index, with those ``keys`` and their ``text``."""
+    signatures = vertices.select(F.col("vertex").alias("owner"), "signature")
+    expected = vertices.count() * index.symbols
+    shared = find_repeats(signatures, index.holdings, held_by_another, expected)
+    return (
+        vertices.join(shared.withColumnRenamed("owner", "vertex"), "vertex")
+        .join(documents.select(row_key(), "text"), "row_key")
+        .dropDuplicates(["vertex"])
+    )
+
+
+def _overlapping_enough(suspects: DataFrame, comparison: Comparison) -> DataFrame:
+    """The suspects that could have a link, with how many shingles are ``shared`` with any other.
+
+    No intersection exceeds that number. This rules out documents that only have boilerplate in
+    common, before the large buckets that they form could cost a comparison for each pair.
+    """
+    texts = suspects.select(F.col("vertex").alias("owner"), "text")
+    count, expected = suspects.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shared = find_repeats(texts, comparison.shingling.holdings, held_by_another, expected).select(
+        F.col("owner").alias("vertex"), F.size("keys").cast("long").alias("shared")
+    )
+    if count <= MAX_BROADCAST_ROWS:
+        shared = F.broadcast(shared)
+    enough = 100 * F.col("shared") >= comparison.percent * F.col("size")
+    return suspects.join(shared, "vertex").where(enough)
+
+
+def _circles(members: DataFrame) -> DataFrame:
+    """Each ``vertex`` with each ``leader`` of a bucket of its own: the one most like an original.
+
+    Near copies share many buckets but few leaders, and every bucket lies within one circle.
+    """
+    entries = members.withColumn("key", F.explode("keys"))
+    standing = F.struct(F.col("shared") / F.col("size"), "copies", "vertex")
+    leaders = entries.groupBy("key").agg(F.max(standing)["vertex"].alias("leader"))
+    led = HotKeys.of(entries, "key").join(entries.select("key", "vertex"), leaders, "key", "vertex")
+    return led.select("leader", "vertex").distinct()
+
+
+def _leaders_as_probes(circles: DataFrame) -> DataFrame:
+    columns = ("leader AS group", "vertex", "vertex AS label", "vertex = leader AS is_probe")
+    return circles.selectExpr(*columns)
+
+
+def _outsiders_as_probes(circles: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """The circles that span several components, merged by the main one, whose label they take."""
+    labelled = circles.join(broadcast_if_small(labels), "vertex", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "vertex"))
+    main = F.max(F.struct("count", "label"))["label"]
+    mixed = scratch.store(
+        labelled.groupBy("leader", "label")
+        .count()
+        .groupBy("leader")
+        .agg(main.alias("group"), F.count("*").alias("labels"))
+        .where(F.col("labels") > 1)
+    )
+    return scratch.store(
+        skewed_join(labelled, mixed, "leader", "vertex")
+        .selectExpr("group", "vertex", "label", "label != group AS is_probe")
+        .distinct()
+    )
+
+
+def _labels(members: DataFrame, comparison: Comparison, scratch: Scratch) -> DataFrame:
+    """The component ``label`` of each ``vertex`` that has a link."""
+    circles = scratch.store(_circles(members))
+    links = link_probes(_leaders_as_probes(circles), members, comparison, scratch)
+    labels = label_components(links, scratch)
+    unsettled = _outsiders_as_probes(circles, labels, scratch)
+    if unsettled.isEmpty():
+        return labels
+    further = link_probes(unsettled, members, comparison, scratch)
+    return label_components(links.union(further), scratch)
 
 
 def _grouped(documents: DataFrame, scratch: Scratch, words: int, percent: int) -> DataFrame:
     """Each row's ``row_key``, ``size`` and ``first``: the least row key of its group."""
-    shingling, index = Shingling(words), MultiIndex.for_similarity(percent / 100)
-    sketch = shingling.sketch("text", index.symbols).alias("sketch")
+    index = MultiIndex.for_similarity(percent / 100)
+    comparison = Comparison(Shingling(words), percent, index.radius)
+    sketch = comparison.shingling.sketch("text", index.symbols).alias("sketch")
     sketches = scratch.store(documents.select(row_key(), sketch).select("row_key", "sketch.*"))
     takes_part = F.col("row_key.id").isNotNull() & (F.col("size") > 0)
     with Scratch(scratch.spark) as space:
@@ -166,9 +121,12 @@ def _grouped(documents: DataFrame, scratch: Scratch, words: int, percent: int) -
             .agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
             .withColumn("vertex", F.monotonically_increasing_id())
         )
-        search = _Search(shingling, percent, index, space)
+        suspects = space.store(_in_buckets(vertices, documents, index))
+        members = space.store(_overlapping_enough(suspects, comparison))
+        space.discard(suspects)
+        labels = broadcast_if_small(_labels(members, comparison, space))
         in_groups = space.store(
-            vertices.join(search.labels(search.members(vertices, documents)), "vertex", "left")
+            vertices.join(labels, "vertex", "left")
             .where(F.col("label").isNotNull() | (F.col("copies") > 1))
             .select("digest", "row_key", F.coalesce("label", "vertex").alias("label"))
         )

@@ -15,10 +15,8 @@ from saldo.llm.arrays import (
     CASE_FOLDED,
     Words,
     as_binaries,
-    as_lists,
     bounds_of,
     enumerate_lists,
-    in_own_list,
     mix,
     run_starts,
     sliced,
@@ -40,7 +38,7 @@ class Shingling:
     words: int = 5
 
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' sets laid end to end, and their sizes."""
+        """The texts' sets, each sorted, laid end to end, and their sizes."""
         words = Words.of(texts, CASE_FOLDED)
         padded = np.maximum(words.counts, self.words)
         firsts, hashes = bounds_of(padded), np.zeros(padded.sum(), np.uint64)
@@ -69,12 +67,6 @@ class Shingling:
             [sizes, digests, min_hash(shingles, sizes, symbols)], ["size", "digest", "signature"]
         )
 
-    def _intersections(self, first: pa.Array, second: pa.Array) -> np.ndarray:
-        (shingles, sizes), (others, other_sizes) = self.sets(first), self.sets(second)
-        pair = np.repeat(np.arange(len(first)), sizes)
-        common = in_own_list(shingles, pair, as_lists(others, bounds_of(other_sizes)))
-        return np.bincount(pair[common], minlength=len(first))
-
     def sketch(self, text: Column | str, symbols: int) -> Column:
         """A struct of the set's ``size``, a 128-bit ``digest`` of it, and its ``signature``."""
 
@@ -84,13 +76,3 @@ class Shingling:
             return pa.concat_arrays(parts)
 
         return sketch(text)
-
-    def intersection_size(self, first: Column | str, second: Column | str) -> Column:
-        """The number of shingles that two whole texts have in common."""
-
-        @F.arrow_udf("long")
-        def intersection_size(a: pa.Array, b: pa.Array) -> pa.Array:
-            sizes = [self._intersections(a[part], b[part]) for part in slices(a, b)]
-            return pa.array(np.concatenate(sizes))
-
-        return intersection_size(first, second)

@@ -7,8 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from saldo.llm import components, near_duplicates
+from saldo.llm import components, near_duplicates, tiles
 from saldo.llm.multi_index import MultiIndex
 from saldo.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import (
@@ -56,20 +57,21 @@ def families():
 
 
 def test_groups_equal_brute_force_when_buckets_span_many_tiles(spark, scratch, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 8)
+    monkeypatch.setattr(tiles, "TILE_SIDE", 8)
     rows = families()
     with settings(spark, AS_IF_LARGE):
         assert_rows(group_near_duplicates(documents(spark, rows), scratch), brute_force(rows))
 
 
 def test_a_large_family_costs_a_few_comparisons_per_member(spark, scratch, monkeypatch):
-    tried, confirmed = [], near_duplicates._Search.confirmed
+    tried = []
 
-    def counting(search, pairs, members):
-        tried.append(pairs.distinct().count())
-        return confirmed(search, pairs, members)
+    def counting(groups, *rest):
+        pairs = groups.groupBy("group").agg(F.count_if("is_probe") * (F.count("*") - 1))
+        tried.extend(count for _, count in rows_of(pairs))
+        return tiles.link_probes(groups, *rest)
 
-    monkeypatch.setattr(near_duplicates._Search, "confirmed", counting)
+    monkeypatch.setattr(near_duplicates, "link_probes", counting)
     original, form = prose("family", 200), prose("form", 60)
     rows = [(n, text(edited(original, n % 200, mark=n))) for n in range(400)]
     rows += [(n, text(form, prose(n, 30))) for n in range(400, 800)]
