@@ -108,9 +108,13 @@ def _before(warehouse: Warehouse, table: Table, batch: MicroBatch) -> DataFrame:
 
 def _compact_if_due(warehouse: Warehouse, table: Table, batch: MicroBatch) -> None:
     """This comes before a micro-batch's own rows, so that a repeat of it finds the same past."""
-    superseded = table.versioned_by and (batch.number + 1) % BATCHES_PER_COMPACTION == 0
-    if superseded or (batch.number and warehouse.is_fragmented(table)):
+    if batch.number and warehouse.is_fragmented(table):
         warehouse.compact(table, current_rows(table, _before(warehouse, table, batch)))
+    elif table.versioned_by and (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+        stored = _before(warehouse, table, batch)
+        recent = stored.where(F.col(MICRO_BATCH.name) >= batch.number - BATCHES_PER_COMPACTION)
+        changed_days, _ = sharing_days(table, stored, recent)
+        warehouse.compact(table, current_rows(table, changed_days))
 
 
 def append_versions(warehouse: Warehouse, table: Table, batch: MicroBatch, rows: DataFrame) -> None:
