@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import re
 import string
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,71 +20,108 @@ from tokenizers import Tokenizer
 
 from saldo.llm.arrays import as_binaries, as_lists, bounds_of, list_sizes, sliced, slices
 
-# A task starts its memory of words afresh when it holds this many, some twenty megabytes.
-REMEMBERED_WORDS = 500_000
+# A task starts its memory of word parts afresh when it holds this many, some thirty megabytes.
+REMEMBERED_PARTS = 1_000_000
 
 _SLICE_BYTES = 4 << 20
 
+# A plain word is letters of Latin-1, its stem, and perhaps some punctuation marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
+_SAMPLE = ["It's", "a", "-", "12", "Été.", _LETTERS, *[f"end{mark}{mark}." for mark in _MARKS]]
+
 
 class _Encoder:
     """One task's tokenizer.
 
-    Many tokenizers drop white space and encode each word alone. For those, only words that the
-    task has not met are encoded, which gives the same ids several times faster.
+    Many tokenizers drop white space and case, and encode each word, and the punctuation after it,
+    alone. If a sample shows that this one does, only parts that the task has not met are encoded,
+    which gives the same ids many times faster.
     """
 
     def __init__(self, definition: str, dtype: str) -> None:
+        # A task has one core, and the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ignores_white_space()
+        self._spellings = str.maketrans({letter: self._spelling(letter) for letter in _LETTERS})
         self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([""])
-        self._word_ids = self._encoded(self._words)
-
-    def _ignores_white_space(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        words = ["It's", "a", "-", "1", "é."]
-        spaced = [f" {space.join(words)}{space}" for space in string.whitespace]
-        apart = self._encoded(pa.array(words)).flatten().to_pylist()
-        return all(ids == apart for ids in self._encoded(pa.array(spaced)).to_pylist()) and all(
-            token.content.split() == [token.content] for token in added
+        sample = pa.array([f" {space.join(_SAMPLE)}{space}" for space in string.whitespace])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._in_parts = self._by_parts(sample) == self._whole(sample) and not any(
+            re.search(rf"\s|^[{_LETTERS}{_MARKS}]+$", token) for token in added
         )
 
-    def _encoded(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.from_numpy_dtype(self._dtype)))]
-        for part in slices(texts):
-            some = texts[part].to_pylist()
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), self._dtype)
-            parts.append(as_lists(flat, bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
-
-    def _of_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        # Hashing the few words at hand and scanning the memory is cheaper than the reverse.
-        met = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encoded(new)])
-        return self._word_ids.take(places)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text's."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The list of each text's ids."""
         texts = texts.cast(pa.string()).fill_null("")
-        if not self._by_word:
-            ids = self._encoded(texts)
-            return ids.flatten().to_numpy(), bounds_of(list_sizes(ids))
+        return self._by_parts(texts) if self._in_parts else self._whole(texts)
+
+    def _spelling(self, letter: str) -> str:
+        """A letter as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = letter if normalizer is None else normalizer.normalize_str(letter)
+        return text if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(text))
+
+    def _forget(self) -> None:
+        self._parts = pa.array([""])
+        self._part_ids = self._whole(self._parts)
+
+    def _as_column(self, lists: Iterable[list[int]]) -> pa.Array:
+        ids, bounds = array("I"), [0]
+        for each in lists:
+            ids.extend(each)
+            bounds.append(len(ids))
+        return as_lists(np.array(ids, self._dtype), np.array(bounds))
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        batches = (encode(texts[part].to_pylist()) for part in slices(texts))
+        return self._as_column(encoding.ids for batch in batches for encoding in batch)
+
+    def _learn(self, parts: pa.Array) -> None:
+        """A stem needs no splitting, and goes straight to the model."""
+        is_stem = pc.match_substring_regex(parts, f"^[{_LETTERS}]+$")
+        stems, others = parts.filter(is_stem), parts.filter(pc.invert(is_stem))
+        spelt = (stem.translate(self._spellings) for stem in stems.to_numpy(zero_copy_only=False))
+        encoded = map(self._tokenizer.model.tokenize, spelt)
+        ids = self._as_column([token.id for token in tokens] for tokens in encoded)
+        self._parts = pa.concat_arrays([self._parts, stems, others])
+        self._part_ids = pa.concat_arrays([self._part_ids, ids, self._whole(others)])
+
+    def _recalled(self, parts: pa.Array) -> pa.Array:
+        parts = parts.dictionary_encode()
+        places = np.full(len(parts.dictionary), -1)
+
+        def locate(first: int) -> None:
+            """Hashing the few parts at hand and scanning the memory is cheaper than the reverse."""
+            met = pc.index_in(self._parts[first:], parts.dictionary).fill_null(-1).to_numpy()
+            places[met[met >= 0]] = first + np.flatnonzero(met >= 0)
+
+        if len(self._parts) > REMEMBERED_PARTS:
+            self._forget()
+        known = len(self._parts)
+        locate(0)
+        self._learn(parts.dictionary.filter(places < 0))
+        locate(known)
+        return self._part_ids.take(places[parts.indices.to_numpy()])
+
+    def _by_parts(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = self._of_words(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), bounds_of(list_sizes(ids))[bounds_of(list_sizes(split))]
+        count = len(words.dictionary)
+        stems, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        parts = [pc.coalesce(pc.ascii_lower(stems), words.dictionary), marks.fill_null("")]
+        in_turn = pa.concat_arrays(parts).take(np.arange(2 * count).reshape(2, count).T.ravel())
+        word_ids = _joined(self._recalled(in_turn), 2 * np.arange(count + 1))
+        return _joined(word_ids.take(words.indices), bounds_of(list_sizes(split)))
+
+
+def _joined(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """One list for all the lists between consecutive bounds."""
+    return as_lists(lists.flatten().to_numpy(), bounds_of(list_sizes(lists))[bounds])
 
 
 @dataclass(frozen=True)
@@ -109,8 +149,9 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(vocabulary.definition, vocabulary.dtype)
         for rows in sliced(batches, _SLICE_BYTES):
-            ids, bounds = encoder.encode(rows["text"])
-            ids = np.insert(ids, bounds[1:], vocabulary.end_id)
+            lists = encoder.encode(rows["text"])
+            bounds = bounds_of(list_sizes(lists))
+            ids = np.insert(lists.flatten().to_numpy(), bounds[1:], vocabulary.end_id)
             bounds += np.arange(len(bounds))
             rows = rows.drop_columns("text").append_column("ids", as_binaries(ids, bounds))
             yield rows.append_column("doc_tokens", pa.array(np.diff(bounds)))

@@ -24,7 +24,8 @@ AWKWARD_TEXTS = [
     "",
     " \t\n",
     "It's  A\x0bTEST,\r\n1234 é ́x ΟΔΟΣ Σ İ no break wide \x1c 🙂 中文",
-    "before<|endoftext|>after <|startoftext|>",
+    "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|>",
+    "ÄÖß.,! Ünd*** ÿµ×÷ word.word word.'s WORD!\u0338 end.\x00",
 ]
 
 
@@ -62,7 +63,7 @@ def round_robin(queues, quanta):
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_whole_text(spark, monkeypatch, file):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(tokens, "REMEMBERED_PARTS", 40)
     monkeypatch.setattr(tokens, "_SLICE_BYTES", 1000)
     vocabulary = Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file), 1)
     texts = [*AWKWARD_TEXTS, *[text(prose(n % 3, n)) for n in range(30)]]
@@ -104,7 +105,8 @@ def test_every_sequence_mirrors_the_corpus(spark, scratch, vocabulary, monkeypat
 def test_odd_rows_make_the_round_trip(spark, scratch, vocabulary):
     rows = [(n, "a", content) for n, content in enumerate(AWKWARD_TEXTS)]
     rows += [(None, None, "no id"), *[(7, "b", "twice")] * 2, (8, "b", text(prose(8, 60_000)))]
-    packed = scratch.store(pack_mixture(with_clashes(frame(spark, COLUMNS, rows)), vocabulary, scratch))
+    given = with_clashes(frame(spark, COLUMNS, rows))
+    packed = scratch.store(pack_mixture(given, vocabulary, scratch))
     pieces, encode = in_output_order(packed, 2048), encoder(vocabulary)
     expected = [(doc_id, encode(content)) for doc_id, _, content in rows]
     assert Counter(
