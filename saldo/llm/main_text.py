@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.arrays import slices
-from saldo.llm.markup import Element, parse
+from saldo.llm.markup import INLINE, Element, parse
 
 # Elements that can hold an article, as opposed to a paragraph or list of it.
 CONTAINERS = frozenset("article body center div form main section td".split())
@@ -38,6 +38,7 @@ HEADLINE_WEIGHT = 5
 REGION_SHARE = 0.25
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_HIDDEN = re.compile(r"\shidden(?:=|$)|display:\s*none")
 _WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 
@@ -75,14 +76,14 @@ def _declared(elements: list[Element]) -> tuple[set[Element], list[Element]]:
     articles = [element for element in elements if element.tag == "article"]
     mains = [element for element in elements if element.tag == "main"]
     content = [article for article in articles if article in headed] or mains
-    in_article = _with_descendants(articles, elements)
+    in_article = _with_descendants(articles + mains, elements)
     # A name like "has-sidebar" on a wrapper of the headline and its paragraphs means nothing.
     wrappers = _with_ancestors(content) or headed & _with_ancestors(
         [max((e for e in elements if e.tag == "p"), key=lambda e: e.chars, default=None)]
     )
 
     def is_furniture(element: Element) -> bool:
-        if element.tag in FURNITURE_TAGS:
+        if element.tag in FURNITURE_TAGS or _HIDDEN.search(element.attributes):
             return True
         if element.tag == "header":
             return element not in in_article
@@ -127,16 +128,11 @@ def _measure(elements: list[Element], furniture: set[Element]) -> None:
         element.density_sum += composite_density(chars, 0, 0, 0, link_share)
 
 
-def _densest(elements: list[Element], allowed: set[Element]) -> Element:
-    """The allowed container with the greatest density sum; of equal ones, the innermost."""
-    holders = [e.parent for e in elements if e.tag == "h1" and e in allowed]
-    headed = {holder.parent if holder.tag == "header" else holder for holder in holders}
-
-    def weight(element: Element) -> float:
-        beside_headline = element in headed or element.parent in headed
-        return element.density_sum * (HEADLINE_WEIGHT if beside_headline else 1)
-
-    return max((e for e in reversed(elements) if e.tag in CONTAINERS and e in allowed), key=weight)
+def _headlines(elements: list[Element], allowed: set[Element]) -> dict[Element, Element]:
+    """Each top heading, or else the first of the second rank, by the element that it heads."""
+    found = [e for e in elements if e.tag in ("h1", "h2") and e in allowed]
+    found = [e for e in found if e.tag == "h1"] or found[:1]
+    return {e.parent.parent if e.parent.tag == "header" else e.parent: e for e in found}
 
 
 def _continues(best: Element, other: Element) -> bool:
@@ -145,29 +141,34 @@ def _continues(best: Element, other: Element) -> bool:
         (other.tag, other.attributes, other.parent) == (best.tag, best.attributes, best.parent)
         and other.tags > 1
         and other.density_sum >= REGION_SHARE * best.density_sum
-        and other.density >= REGION_SHARE * best.density
+        # Boxes without attributes all look alike, and a thread of comments has links.
+        and bool(other.attributes or not other.link_tags)
     )
 
 
 def _regions(elements: list[Element], furniture: set[Element], content: list[Element]) -> set:
     """The elements whose subtrees make up the article."""
     content = [e for e in content if e.chars and e not in furniture] or elements[:1]
-    best = _densest(elements, _with_descendants(content, elements) - furniture)
+    allowed = _with_descendants(content, elements) - furniture
+    headlines = _headlines(elements, allowed)
+
+    def weight(element: Element) -> float:
+        beside_headline = element in headlines or element.parent in headlines
+        return element.density_sum * (HEADLINE_WEIGHT if beside_headline else 1)
+
+    best = max((e for e in reversed(elements) if e.tag in CONTAINERS and e in allowed), key=weight)
     path = list(_lineage(best))
     threshold = min(element.density for element in path)
     passed_over = _with_descendants((e for e in elements if e.density < threshold), elements)
-    passed_over.update(path)
-    regions = {e for e in elements if e not in passed_over and _continues(best, e)}
-
-    # Short sections and the headline are never dense, but belong with the rest.
-    whole = next((e for e in path if e.tag == "article"), None)
-    if whole:
-        return {whole}
-    headlines = [e for e in elements if e.tag == "h1" and e.first < best.last]
-    if not headlines or headlines[-1].first < (best.parent or best).first:
-        return {best, *regions}
-    is_one_section = best.tag == "section" and headlines[-1].parent is best.parent
-    return {best.parent if is_one_section else best, *regions, headlines[-1]}
+    regions = {best, *(e for e in elements if e not in passed_over and _continues(best, e))}
+
+    # Short paragraphs and the headline are never dense, but belong with the rest.
+    regions.update([e for e in path if e.tag == "article"][:1])
+    around = next((e for e in path if e.chars > best.chars), None)
+    if around in headlines and best not in headlines:
+        blocks = sum(e.parent is best and e.tag not in INLINE for e in elements)
+        regions.add(around if blocks <= 1 or best.tag == "section" else headlines[around])
+    return regions
 
 
 def _is_menu(element: Element) -> bool:

@@ -23,6 +23,7 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Page number {n}</a>' for n in rang
 BLURB = text(prose("blurb", 14))
 COMMENTS = "".join(f"<div><p>{text(prose(-n, 120))}</p></div>" for n in range(1, 5))
 SIGNED = f"<div><a href='/u'>A reader</a> <i>wrote</i><p>{BLURB}</p><a href='/r'>Reply</a></div>"
+BOXES = "".join(f"<div>{paragraph}<b></b><i></i><u></u></div>" for paragraph in PARAGRAPHS)
 SECTIONS = "".join(f"<section><p>{paragraph}</p></section>" for paragraph in PARAGRAPHS)
 
 LAYOUTS = {
@@ -33,6 +34,7 @@ LAYOUTS = {
     "nameless": f"<div>{LINKS}</div><div>{BLURB} <a href='/ok'>Accept</a></div>"
     f"<div>{H1}{BODY}</div><div><h3>More</h3>{LINKS}</div><div>{BLURB}</div>",
     "long thread": f"<div>{LINKS}</div><div>{H1}{BODY}</div><div>{SIGNED * 30}</div>",
+    "a box per paragraph": f"<div>{LINKS}</div><div><h2>{HEADLINE}</h2>{BOXES}</div><p>{BLURB}",
     "table": f"<table><tr><td>{LINKS}<td>{H1}{'<br><br>'.join(PARAGRAPHS)}<tr><td>{BLURB}</table>",
     "headline apart": f"<div>{LINKS}</div><div>{H1}<div>{BODY}</div></div><div>{BLURB}</div>",
     "sections": f"<div>{LINKS}</div><div>{H1}{SECTIONS}</div><div>{BLURB}</div>",
@@ -59,6 +61,7 @@ def test_the_article_is_found(layout):
         ("<p>see <a href=/x>this page</a>.<svg><path/><text>no</text></svg>", "see this page."),
         ("<p>cut off<script>never ends", "cut off"),
         ("<p>cut off<a href='x", "cut off"),
+        ("<p>a<p hidden>no<p style='display: none'>no<p>b", "a b"),
         ("<nav>only furniture</nav>", ""),
     ],
 )
