@@ -7,11 +7,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.session import is_single_machine
+from saldo.session import is_single_machine, unless_set
 from saldo.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate data.
@@ -53,10 +55,12 @@ class Scratch:
         """Compute ``rows`` once and return them as a written table.
 
         This cuts the lineage and tells Spark the true size, so it broadcasts the table only if
-        that is safe, and can otherwise split the skewed partitions of a join with it.
+        that is safe, and can otherwise split the skewed partitions of a join with it. The
+        shuffles that led to it are of no more use, and give their disk back at once.
         """
         name = uuid4().hex
-        rows.write.parquet(self.path(name))
+        with unless_set(self.spark, _FREE_SHUFFLES):
+            rows.write.parquet(self.path(name))
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         self._stored[stored] = name
         return stored
