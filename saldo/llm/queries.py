@@ -160,6 +160,6 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages that an earlier one has."""
-    return remove_repeated_passages(_texts(spark, data_dir)).select(
+    return remove_repeated_passages(_texts(spark, data_dir), Scratch(spark)).select(
         "doc_id", "n_words", "n_removed", sha256("text").alias("kept_sha256")
     )

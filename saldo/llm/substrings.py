@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from saldo.llm.arrays import Words, in_own_list, sliced, slices, window_hashes
 from saldo.llm.repeats import Holdings, find_repeats, held_by_another, held_by_smaller
 from saldo.llm.rows import restore, set_aside
+from saldo.sources.scratch import Scratch
 
 WINDOW = 13
 
@@ -88,14 +89,17 @@ class Anchoring:
         words = Words.of(texts)
         at = np.flatnonzero(words.begins_window(self.window))
         keys = window_hashes(words.hashes(), at, range(self.window))
-        gone = _covered(len(words.text), at[in_own_list(keys, words.text[at], repeated)], self.window)
+        starts = at[in_own_list(keys, words.text[at], repeated)]
+        gone = _covered(len(words.text), starts, self.window)
         removed = np.bincount(words.text[gone], minlength=len(texts))
         return pa.StructArray.from_arrays(
             [words.joined(~gone), words.counts, removed], ["text", "n_words", "n_removed"]
         )
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, scratch: Scratch, window: int = WINDOW
+) -> DataFrame:
     """Remove every word of each ``window`` of words that a document with a smaller id has too.
 
     Words are separated by ASCII white space and compared as they are; windows are judged on the
@@ -113,7 +117,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     density = len(difference_cover(steps.period)) / steps.period
     shared = find_repeats(texts.dropna(), steps.anchors, held_by_another, words * density)
     # With no filter on the texts, this join and the last can read the same shuffle of them.
-    anchored = texts.join(shared, "owner", "left")
+    anchored = texts.join(scratch.store(shared), "owner", "left").sortWithinPartitions("owner")
     repeated = find_repeats(anchored, steps.extensions, held_by_smaller, words * density)
 
     @F.arrow_udf("text string, n_words long, n_removed long")

@@ -40,7 +40,7 @@ def test_covers_have_every_difference_and_are_small():
         assert len(cover) <= (2 * period) ** 0.5 + 1.5
 
 
-def test_a_window_is_found_at_every_pair_of_offsets_and_a_shorter_passage_is_not(spark):
+def test_a_window_is_found_at_every_pair_of_offsets_and_a_shorter_passage_is_not(spark, scratch):
     rows = []
     for n in range(98):
         passage = prose(("passage", n), 13 - n // 49)
@@ -48,18 +48,19 @@ def test_a_window_is_found_at_every_pair_of_offsets_and_a_shorter_passage_is_not
         rows.append((2 * n + 1, text(prose(("c", n), n // 7 % 7), passage)))
     expected = list(brute_force(rows, 13))
     assert sum(removed for *_, removed in expected) == 49 * 13
-    assert_rows(remove_repeated_passages(documents(spark, rows)), expected)
+    assert_rows(remove_repeated_passages(documents(spark, rows), scratch), expected)
 
 
 @pytest.mark.parametrize("window", [1, 8, 13])
-def test_texts_full_of_repeats_equal_brute_force_across_many_buckets(spark, monkeypatch, window):
+def test_many_repeats_equal_brute_force_in_many_buckets(spark, scratch, monkeypatch, window):
     monkeypatch.setattr(repeats, "KEYS_AT_ONCE", 300)
     chance = random.Random(window)
     rows = [(n, text(chance.choices(["a", "A"], k=chance.randrange(90)))) for n in range(120)]
-    assert_rows(remove_repeated_passages(documents(spark, rows), window), brute_force(rows, window))
+    result = remove_repeated_passages(documents(spark, rows), scratch, window)
+    assert_rows(result, brute_force(rows, window))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, scratch):
     long, passage = prose("long", 150_000), prose("passage", 20)
     rows = [
         (1, None),
@@ -72,13 +73,12 @@ def test_odd_rows(spark):
         (-6, text(long[70_000:70_100])),
         (7, text(long)),
     ]
-    result = remove_repeated_passages(with_clashes(documents(spark, rows))).cache()
+    result = scratch.store(remove_repeated_passages(with_clashes(documents(spark, rows)), scratch))
     assert_rows(result.select("doc_id", "text", "n_words", "n_removed"), brute_force(rows, 13))
     assert_clashes_survive(result)
-    result.unpersist()
 
 
 def test_the_texts_are_shuffled_once(spark, scratch):
     rows = scratch.store(documents(spark, [(n, text(prose("same", 20))) for n in range(3)]))
     with settings(spark, AS_IF_LARGE):
-        assert "ReusedExchange" in executed_plan(remove_repeated_passages(rows))
+        assert "ReusedExchange" in executed_plan(remove_repeated_passages(rows, scratch))
