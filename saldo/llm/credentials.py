@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ class Pattern:
     """One kind of part. Its span is group 1 of ``regex``, which must end where the match ends.
 
     Matches are leftmost and do not overlap; those whose span is under ``min_length`` are dropped.
+    If any ``clues`` are given, a text that contains none of them is not searched.
     """
 
     kind: str
@@ -31,30 +34,37 @@ class Pattern:
     regex: str
     min_length: int = 1
     strong: bool = False
+    clues: tuple[str, ...] = ()
 
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
+def _setting(kind: str, role: str, names: str, value: str, **options: int) -> Pattern:
+    """A value that is assigned to one of the names, in either case."""
+    regex = rf"""(?i)(?:{names})["']?\x20*[:=]\x20*["']?({value})"""
+    return Pattern(kind, role, regex, clues=(":", "="), **options)
+
 
 PATTERNS = (
-    Pattern(
+    _setting(
         "assign",
         SECRET,
-        rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
+        "password|passwd|secret|token|api_?key",
+        r"[A-Za-z0-9+/_.=-]+",
         min_length=6,
         strong=True,
     ),
-    Pattern("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", strong=True),
+    Pattern("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", strong=True, clues=("AKIA",)),
     Pattern("hex", SECRET, r"([0-9a-f]{24,})", strong=True),
-    Pattern("login", IDENTIFIER, rf"(?i)(?:user(?:name)?|login|client_?id){_IS}([\w.@-]{{3,}})"),
-    Pattern("passphrase", SECRET, rf"""(?i)(?:pwd|pass(?:phrase)?|auth){_IS}([^\s"';,]{{4,}})"""),
+    _setting("login", IDENTIFIER, "user(?:name)?|login|client_?id", r"[\w.@-]{3,}"),
+    _setting("passphrase", SECRET, "pwd|pass(?:phrase)?|auth", r"""[^\s"';,]{4,}"""),
     # A long base64-like word that has digits and letters of both cases.
     Pattern(
         "random",
         SECRET,
         r"(?<![\w+/-])(?=[\w+/-]{20})(?=[\w+/-]*\d)(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])([\w+/-]+=*)",
+        clues=tuple("0123456789"),
     ),
-    Pattern("url", ENDPOINT, r"://([\w.:@%-]*\w)"),
-    Pattern("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_IS}([\w-]+\.[\w.:-]*\w)"),
+    Pattern("url", ENDPOINT, r"://([\w.:@%-]*\w)", clues=("://",)),
+    _setting("host", ENDPOINT, "host(?:name)?|server|endpoint", r"[\w-]+\.[\w.:-]*\w"),
     Pattern("address", ENDPOINT, r"(\d(?<![\d.]\d)\d{0,2}(?:\.\d{1,3}){3}(?::\d{1,5})?)(?!\.?\d)"),
 )
 
@@ -64,11 +74,15 @@ SCOPE_BREAK = Pattern("scope", None, r"(\n[\x20\t\r]*(?:\n|\[[\w .-]{1,80}\]))")
 REACH = 200
 
 
+def _occurs(text: Column, pattern: Pattern) -> Column:
+    clued = reduce(or_, map(text.contains, pattern.clues), F.lit(not pattern.clues))
+    return clued & text.rlike(pattern.regex)
+
+
 def _matches(text: Column, pattern: Pattern) -> Column:
     """For each match, the lengths of the ``gap`` before it, of the ``whole`` and of its ``span``.
 
-    Spark does not tell where matches lie, but summing these does. Most texts have no match, and
-    are searched only once.
+    Spark does not tell where matches lie, but summing these does.
     """
     pieces = {
         "gap": F.split(text, pattern.regex),
@@ -76,18 +90,21 @@ def _matches(text: Column, pattern: Pattern) -> Column:
         "span": F.regexp_extract_all(text, F.lit(pattern.regex), 1),
     }
     lengths = [F.transform(each, lambda x: F.length(x)).alias(n) for n, each in pieces.items()]
-    return F.when(text.rlike(pattern.regex), F.arrays_zip(*lengths))
+    return F.when(_occurs(text, pattern), F.arrays_zip(*lengths))
 
 
 def _searched(documents: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """Each row with a ``serial`` and, if any pattern matches, the matches of all and of breaks."""
+    """Each row with a ``serial``, and what was ``found`` of each pattern and of scope breaks.
+
+    Nothing can be reported of a text without a strong part or a secret, so the search ends there.
+    """
     text = F.col("text")
-    found = F.array(*[_matches(text, pattern) for pattern in patterns])
-    with_breaks = F.concat("found", F.array(_matches(text, SCOPE_BREAK)))
-    return documents.select("doc_id", text, found.alias("found")).select(
+    leads = [_occurs(text, each) for each in patterns if each.strong or each.role == SECRET]
+    found = F.array(*[_matches(text, pattern) for pattern in (*patterns, SCOPE_BREAK)])
+    return documents.select(
         "doc_id",
         F.monotonically_increasing_id().alias("serial"),
-        F.when(F.exists("found", lambda each: each.isNotNull()), with_breaks).alias("found"),
+        F.when(reduce(or_, leads, F.lit(False)), found).alias("found"),
     )
 
 
