@@ -24,11 +24,15 @@ from saldo.llm.rows import restore, row_key, set_aside
 from saldo.llm.shingles import Shingling
 from saldo.llm.tiles import Comparison, link_probes
 from saldo.operators.skew import MAX_BROADCAST_ROWS, HotKeys, broadcast_if_small, skewed_join
+from saldo.session import unless_set
 from saldo.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
+# Tasks work on a megabyte at a time, so larger batches would only take memory beside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def _in_buckets(vertices: DataFrame, documents: DataFrame, index: MultiIndex) -> DataFrame:
     """The vertices that share any key of the index, with those ``keys`` and their ``text``."""
@@ -112,9 +116,9 @@ def _grouped(documents: DataFrame, scratch: Scratch, words: int, percent: int) -
     index = MultiIndex.for_similarity(percent / 100)
     comparison = Comparison(Shingling(words), percent, index.radius)
     sketch = comparison.shingling.sketch("text", index.symbols).alias("sketch")
-    sketches = scratch.store(documents.select(row_key(), sketch).select("row_key", "sketch.*"))
     takes_part = F.col("row_key.id").isNotNull() & (F.col("size") > 0)
-    with Scratch(scratch.spark) as space:
+    with Scratch(scratch.spark) as space, unless_set(scratch.spark, _SMALL_BATCHES):
+        sketches = scratch.store(documents.select(row_key(), sketch).select("row_key", "sketch.*"))
         vertices = space.store(
             sketches.where(takes_part)
             .groupBy("digest", "size", "signature")
@@ -174,7 +178,15 @@ def drop_near_duplicates(
 
     It is a row with the group's smallest id. Rows that repeat both id and text come back once.
     """
-    grouped = _grouped(documents, scratch, shingle_words, similarity_percent)
-    others = grouped.where(F.col("row_key") != F.col("first")).select("row_key").distinct()
-    rows = set_aside(documents, row_key()).dropDuplicates(["row_key"])
-    return restore(rows.join(others, "row_key", "left_anti"), documents, {})
+    surplus = scratch.store(
+        _grouped(documents, scratch, shingle_words, similarity_percent)
+        .groupBy("row_key", (F.col("row_key") == F.col("first")).alias("stays"))
+        .count()
+        .where("NOT stays OR count > 1")
+    )
+    rows = set_aside(documents, row_key())
+    kept = rows.join(broadcast_if_small(surplus), "row_key", "left_anti")
+    if not surplus.where("stays").isEmpty():
+        repeated = rows.join(broadcast_if_small(surplus.where("stays")), "row_key", "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["row_key"]))
+    return restore(kept, documents, {})
