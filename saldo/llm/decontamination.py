@@ -79,13 +79,15 @@ class OverlapRule:
             F.when((first[place] == second[place]) & (first[place] != 0), 1 << place).otherwise(0)
             for place in range(self.lead + self.window)
         ]
-        equal = sum(bits, F.lit(0).cast("long"))
-        matches = [
-            F.bit_count(F.shiftright(equal, start).bitwiseAND((1 << self.window) - 1))
-            for start in range(self.lead + 1)
-        ]
         needed = F.least(F.lit(self.window - self.substitutions), item_words)
-        return F.array_max(F.array(*matches)) >= needed
+
+        def enough(equal: Column) -> Column:
+            windows = [F.shiftright(equal, start) for start in range(self.lead + 1)]
+            counts = [F.bit_count(each.bitwiseAND((1 << self.window) - 1)) for each in windows]
+            return F.array_max(F.array(*counts)) >= needed
+
+        # The lambda binds the bits once. Repeated for every window, they would not compile.
+        return F.exists(F.array(sum(bits, F.lit(0).cast("long"))), enough)
 
 
 def _seeds(
