@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,11 +27,11 @@ CONTAINERS = frozenset("article body center div form main section td".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# A list or box with several links is a menu if they hold this share of its text.
+# A list or box is a menu if one link is all of its text, or several hold this share of it.
 MENU_LINK_SHARE = 0.8
 # Density counts this many times beside a headline, so a long thread does not outweigh its article.
 HEADLINE_WEIGHT = 5
@@ -38,7 +39,14 @@ HEADLINE_WEIGHT = 5
 REGION_SHARE = 0.25
 
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"\shidden(?:=|$)|display:\s*none")
+_HIDDEN = re.compile(
+    r"""\shidden(?:=|\s*$|\s+[\w-]+=)|aria-hidden=["']?true|display\s*:\s*none""", re.IGNORECASE
+)
+_MAIN_ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?main\b""", re.IGNORECASE)
+# Names like "has-sidebar" and "comments-open" tell of an element's state, not of what it is.
+_STATE = re.compile(
+    r"(?<![\w-])(?:(?:has|with|without|no|tag|category)[_-][\w-]+|comments[_-](?:open|closed))"
+)
 _WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 
@@ -66,18 +74,34 @@ def _with_descendants(tops: Iterable[Element], elements: list[Element]) -> set[E
 
 
 def _named_as_furniture(attributes: str) -> bool:
-    names = _NAMES.findall(attributes)
-    return any(word.lower() in FURNITURE_WORDS for name in names for word in _WORD.findall(name))
+    names = _STATE.sub("", " ".join(_NAMES.findall(attributes)))
+    return any(word.lower() in FURNITURE_WORDS for word in _WORD.findall(names))
+
+
+def _around_headline(elements: list[Element]) -> set[Element]:
+    """What may be the header of an undeclared article, as opposed to that of the page.
+
+    It holds the last top heading and no link, lies inside some box, and a paragraph follows
+    before any lesser heading does.
+    """
+    outline = [element for element in elements if element.tag in ("h1", "h2", "p")]
+    last = [pair for pair in pairwise(outline) if pair[0].tag == "h1"][-1:]
+    around = _with_ancestors(heading for heading, after in last if after.tag == "p")
+    linked = _with_ancestors(element for element in elements if element.tag == "a")
+    return {element for element in around - linked if element.parent is not elements[0]}
 
 
 def _declared(elements: list[Element]) -> tuple[set[Element], list[Element]]:
     """What the markup calls furniture, with all inside it, and what it calls the main content."""
     headed = _with_ancestors(element for element in elements if element.tag == "h1")
     articles = [element for element in elements if element.tag == "article"]
-    mains = [element for element in elements if element.tag == "main"]
-    content = [article for article in articles if article in headed] or mains
-    in_article = _with_descendants(articles + mains, elements)
-    # A name like "has-sidebar" on a wrapper of the headline and its paragraphs means nothing.
+    mains = [e for e in elements if e.tag == "main" or _MAIN_ROLE.search(e.attributes)]
+    headed_articles = [article for article in articles if article in headed]
+    content = headed_articles or mains
+    in_article = _with_descendants(articles + mains, elements) or _around_headline(elements)
+    # An article inside the one with the headline is a comment on it.
+    nested = _with_descendants(headed_articles, elements) - headed if articles[1:] else set()
+    # A name like "sidebar-left" on a wrapper of the headline and its paragraphs means nothing.
     wrappers = _with_ancestors(content) or headed & _with_ancestors(
         [max((e for e in elements if e.tag == "p"), key=lambda e: e.chars, default=None)]
     )
@@ -89,7 +113,9 @@ def _declared(elements: list[Element]) -> tuple[set[Element], list[Element]]:
             return element not in in_article
         if element in wrappers or (element in headed and element in in_article):
             return False
-        return element.tag == "form" or _named_as_furniture(element.attributes)
+        if element.tag == "form" or (element.tag == "article" and element in nested):
+            return True
+        return _named_as_furniture(element.attributes)
 
     return _with_descendants(filter(is_furniture, elements), elements), content
 
@@ -128,11 +154,23 @@ def _measure(elements: list[Element], furniture: set[Element]) -> None:
         element.density_sum += composite_density(chars, 0, 0, 0, link_share)
 
 
+def _headed_by(heading: Element) -> Element:
+    """The heading's parent, or what is around that if it is only a header."""
+    box = heading.parent
+    is_header = box.tag == "header" or box.chars == heading.chars
+    return box.parent if is_header and box.parent else box
+
+
 def _headlines(elements: list[Element], allowed: set[Element]) -> dict[Element, Element]:
-    """Each top heading, or else the first of the second rank, by the element that it heads."""
+    """Each top heading by the element that it heads.
+
+    If none has text outside a link, as with a site's name, the first of the second rank counts too.
+    """
     found = [e for e in elements if e.tag in ("h1", "h2") and e in allowed]
-    found = [e for e in found if e.tag == "h1"] or found[:1]
-    return {e.parent.parent if e.parent.tag == "header" else e.parent: e for e in found}
+    tops = [e for e in found if e.tag == "h1"]
+    if all(top.chars == top.link_chars for top in tops):
+        tops = [e for e in found if e.tag == "h2"][:1] + tops
+    return {_headed_by(heading): heading for heading in tops}
 
 
 def _continues(best: Element, other: Element) -> bool:
@@ -160,22 +198,27 @@ def _regions(elements: list[Element], furniture: set[Element], content: list[Ele
     path = list(_lineage(best))
     threshold = min(element.density for element in path)
     passed_over = _with_descendants((e for e in elements if e.density < threshold), elements)
-    regions = {best, *(e for e in elements if e not in passed_over and _continues(best, e))}
+    kinds = {e.tag for e in elements if e.parent is best}
+    built_alike = {e.parent for e in elements[1:] if e.tag in kinds} - passed_over
+    regions = {best, *(e for e in built_alike if _continues(best, e))}
 
     # Short paragraphs and the headline are never dense, but belong with the rest.
     regions.update([e for e in path if e.tag == "article"][:1])
     around = next((e for e in path if e.chars > best.chars), None)
     if around in headlines and best not in headlines:
         blocks = sum(e.parent is best and e.tag not in INLINE for e in elements)
-        regions.add(around if blocks <= 1 or best.tag == "section" else headlines[around])
+        headline = headlines[around]
+        regions.add(around if blocks <= 1 or best.tag == "section" else headline)
+        lead = (e for e in elements if headline.last <= e.first and e.last <= best.first)
+        regions.update(e for e in lead if e.tag == "p" and e not in passed_over and not e.link_tags)
     return regions
 
 
 def _is_menu(element: Element) -> bool:
     return (
         element.tag in ("div", "ol", "section", "table", "ul")
-        and element.link_tags > 1
-        and element.link_chars >= MENU_LINK_SHARE * element.chars
+        and element.link_tags > 0
+        and element.link_chars >= (MENU_LINK_SHARE if element.link_tags > 1 else 1) * element.chars
     )
 
 

@@ -43,6 +43,19 @@ LAYOUTS = {
     "two boxes": f"<div>{LINKS}</div><div>{H1}<p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>{LINKS}"
     f"<div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div>",
     "inside a form": f"<form><div class=menu>{BLURB}</div><div>{H1}{BODY}</div></form>",
+    "nested articles": f"<article>{H1}{BODY}<section><article>{COMMENTS}</article></section>",
+    "roles": f"<div role=banner><h1>Site</h1></div><div role='main'><h2>{HEADLINE}</h2>{BODY}"
+    f"<div role=dialog>{BLURB}</div></div><div>{COMMENTS * 6}</div>",
+    "hidden boxes": f"<article>{H1}<div hidden class=x>{BLURB}</div>{BODY}"
+    f"<div aria-hidden='true'>{BLURB}</div><div style='DISPLAY : none'>{BLURB}</div></article>",
+    "names of states": f"<div class='with-sidebar'><div class='post comments-open tag-social'>"
+    f"<h2>{HEADLINE}</h2>{BODY}</div><div class=sidebar>{BLURB}</div></div>",
+    "header of a post": f"<header><h1>Site</h1>{LINKS}</header><div><header>{H1}</header>{BODY}",
+    "named header": f"<div><div class=post-header>{H1}</div><div>{BODY}</div></div><p>{BLURB}",
+    "header of the site": f"<div><header><h1>Site</h1></header><div><h2>{HEADLINE}</h2>{BODY}",
+    "unsigned thread": f"<div>{H1}{BODY}</div><div>{COMMENTS}</div>",
+    "linked advert": f"<div>{H1}<div><a href='/offer'>{BLURB}</a></div>{BODY}</div>",
+    "lead": f"<div>{H1}<p>{PARAGRAPHS[0]}<div><p>{'<p>'.join(PARAGRAPHS[1:])}</div></div>{LINKS}",
     "bare": f"{H1}{BODY}",
 }
 
