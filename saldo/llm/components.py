@@ -7,12 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from saldo.llm.repeats import gathered
 from saldo.operators.graph import connected_components
+from saldo.operators.skew import skewed_join
 from saldo.sources.scratch import Scratch
 
-# Sixteen megabytes of links.
-LINKS_PER_TASK = 1_000_000
+# A task contracts about this many links at a time, sixteen megabytes.
+LINKS_AT_ONCE = 1_000_000
 
 
 def _least_reachable(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,19 +31,38 @@ def _least_reachable(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.n
     return vertices, vertices[parent]
 
 
-def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if links := list(batches):
-        ends = (column.to_numpy() for column in pa.concat_batches(links).columns)
-        yield pa.record_batch(list(_least_reachable(*ends)), ["vertex", "label"])
+def _stars(links: DataFrame) -> DataFrame:
+    """Each ``vertex`` with its ``label`` within every share of the links that it occurs in."""
+    size = LINKS_AT_ONCE
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = ((batch["src"].to_numpy(), batch["dst"].to_numpy()) for batch in batches)
+        for src, dst in gathered(ends, size):
+            yield pa.record_batch(list(_least_reachable(src, dst)), ["vertex", "label"])
+
+    return links.select("src", "dst").mapInArrow(contract, "vertex long, label long")
 
 
 def label_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``vertex`` of stored links from ``src`` to ``dst``, with its component's ``label``.
 
-    The label is one of the component's vertices. Links that are counted to fit in one task need no
-    iterations over the cluster; any more are contracted there.
+    The label is one of the component's vertices. Every task first contracts its own share of the
+    links, without a shuffle. A vertex that several shares hold bridges their labels, and only
+    those bridges are contracted over the cluster.
     """
-    if links.count() > LINKS_PER_TASK:
-        return scratch.store(connected_components(links, scratch))
-    together = links.select("src", "dst").coalesce(1)
-    return scratch.store(together.mapInArrow(_labels, "vertex long, label long"))
+    stars = scratch.store(_stars(links))
+    centres = scratch.store(stars.groupBy("vertex").agg(F.min("label").alias("centre")))
+    bridges = scratch.store(
+        stars.join(centres, "vertex")
+        .where("label != centre")
+        .selectExpr("label AS src", "centre AS dst")
+    )
+    scratch.discard(stars)
+    if bridges.isEmpty():
+        return centres.withColumnRenamed("centre", "label")
+    merged = scratch.store(connected_components(bridges, scratch))
+    return scratch.store(
+        skewed_join(
+            centres, merged.withColumnRenamed("vertex", "centre"), "centre", "vertex", how="left"
+        ).select("vertex", F.coalesce("label", "centre").alias("label"))
+    )

@@ -87,7 +87,8 @@ def _together(holdings: Iterable[Holdings]) -> Holdings:
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _gathered(holdings: Iterable[Holdings], size: int) -> Iterator[Holdings]:
+def gathered(holdings: Iterable[Holdings], size: int) -> Iterator[Holdings]:
+    """Pairs of arrays, joined until they have ``size`` items or there are no more."""
     waiting, count = [], 0
     for keys, owners in holdings:
         waiting.append((keys, owners))
@@ -115,7 +116,7 @@ def find_repeats(
     buckets = max(shuffle_partitions(rows.sparkSession), math.ceil(expected_keys / size))
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, owners in _gathered(holdings_of(batches), size):
+        for keys, owners in gathered(holdings_of(batches), size):
             found, leading = _compare(keys, owners, rule)
             yield _packets(*found, buckets, found=True)
             yield _packets(*leading, buckets, found=False)

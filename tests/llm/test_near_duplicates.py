@@ -131,12 +131,10 @@ def test_signatures_within_the_radius_always_share_a_key():
     assert (keys == keys[0]).any(axis=1).tolist() == [True, False] + [True] * 298
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 3])
-def test_components_are_the_same_in_one_task_and_in_many(
-    spark, scratch, monkeypatch, links_per_task
-):
-    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
-    links = frame(spark, "src long, dst long", [(9, 1), (1, 7), (7, 3), (3, 8), (4, 5), (5, 4)])
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_components_do_not_depend_on_how_links_are_shared_out(spark, scratch, tasks):
+    pairs = [(9, 1), (1, 7), (7, 3), (3, 8), (4, 5), (5, 4)]
+    links = frame(spark, "src long, dst long", pairs).repartition(tasks, "src")
     groups = {}
     for vertex, label in rows_of(components.label_components(links, scratch)):
         groups.setdefault(label, set()).add(vertex)
