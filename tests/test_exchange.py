@@ -11,6 +11,7 @@ from saldo.jobs import entry_lists, exchange
 from saldo.schemas import (
     ATHLETES,
     BALANCES,
+    CURRENCIES,
     DISCIPLINES,
     EVENTS,
     FORM101,
@@ -163,6 +164,16 @@ def test_sending_rows_again_can_replace_them_by_key(spark, database):
     assert_rows(database.read(FORM101), restated + REPORT[2:])
 
 
+def test_a_keyed_table_refuses_a_second_row_for_a_key_but_takes_an_upsert(spark, database):
+    rows = [(35, "2018-01-01", None, "8  ", "🙂🙂🙂")]
+    for _ in range(2):
+        database.create_keyed(CURRENCIES)
+        database.append(CURRENCIES, frame(spark, CURRENCIES, rows), replace_keys=True)
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(CURRENCIES, frame(spark, CURRENCIES, rows))
+    assert_rows(database.read(CURRENCIES), rows)
+
+
 def test_a_table_that_the_databases_owner_made_is_used_as_it_is(spark, database):
     database._execute(
         "CREATE TABLE FT_BALANCE_F "
