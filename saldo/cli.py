@@ -18,6 +18,7 @@ from saldo import queries
 from saldo.functions.cells import STANDARD, Dialect
 from saldo.jobs import corrections, entry_lists, exchange, extract_files, load, marts, month_end
 from saldo.jobs.config import DEFAULT_CONFIG
+from saldo.jobs.deliveries import keep_history, withdraw
 from saldo.plans import extracts, profiling
 from saldo.schemas import DETAIL_TABLES, EVENTS, WAREHOUSE_TABLES, Table, detail_table
 from saldo.session import single_machine_settings, start_session
@@ -91,6 +92,13 @@ def _drop(spark: SparkSession, args: Namespace) -> None:
     _warehouse(spark, args).drop(_chosen_tables(args))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables in few files, while no job writes to them."""
+    warehouse = _warehouse(spark, args)
+    for table in _chosen_tables(args):
+        warehouse.compact(table)
+
+
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the warehouse's log, newest first."""
     return _warehouse(spark, args).read(EVENTS).sort("action_time", ascending=False)
@@ -98,7 +106,7 @@ def _log(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _add_upkeep(command: AddCommand) -> None:
     names = [table.name for table in WAREHOUSE_TABLES]
-    for action in (_create, _truncate, _drop):
+    for action in (_create, _truncate, _drop, _compact):
         command(action, "warehouse").add_argument("--table", action="append", choices=names)
     command(_log, "warehouse")
 
@@ -111,10 +119,18 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.profile_keys(read_decoded(args.extracts, Scratch(spark)), keys)
 
 
+def _dialect(args: Namespace) -> Dialect:
+    return Dialect(args.delimiter, args.encoding, tuple(args.date_format), args.row_numbers)
+
+
 def _profile_file(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile any delimited file by the columns in its header."""
-    dialect = Dialect(args.delimiter, args.encoding, tuple(args.date_format), args.row_numbers)
-    return extract_files.profile_file(args.file, Scratch(spark), args.key, dialect)
+    return extract_files.profile_file(args.file, Scratch(spark), args.key, _dialect(args))
+
+
+def _profile_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the columns, types and possible keys of each of many delimited files."""
+    return extract_files.profile_files(args.files, Scratch(spark), _dialect(args))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,6 +151,8 @@ def _dry_run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: Namespace) -> object:
     """Load extracts into the detail layer."""
     warehouse = _warehouse(spark, args)
+    if args.keep_history:
+        keep_history(warehouse)
     if args.job:
         return load.run_configured_load(
             warehouse, args.extracts, args.job, args.config, resume=args.resume
@@ -152,16 +170,22 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
         print(day)
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take a delivery back out of the detail layer, keeping later ones."""
+    return withdraw(_warehouse(spark, args), args.batch_no, Scratch(spark))
+
+
 def _add_loading(command: AddCommand) -> None:
     command(_profile, "extracts").add_argument(
         "--key", nargs=2, action="append", metavar=("TABLE", "COLUMNS"), help="another key to try"
     )
-    sub = command(_profile_file, "file")
-    sub.add_argument("--key", action="append", default=[], help="count only such columns' values")
-    sub.add_argument("--delimiter", default=STANDARD.delimiter)
-    sub.add_argument("--encoding", help="the file's encoding, if not UTF-8 or CP866")
-    sub.add_argument("--date-format", action="append", default=[], help="such as dd/MM/yyyy")
-    sub.add_argument("--row-numbers", action="store_true", help="skip each line's first cell")
+    one = command(_profile_file, "file")
+    one.add_argument("--key", action="append", default=[], help="count only such columns' values")
+    for sub in (one, command(_profile_files, "files")):
+        sub.add_argument("--delimiter", default=STANDARD.delimiter)
+        sub.add_argument("--encoding", help="the encoding, if not UTF-8 or CP866")
+        sub.add_argument("--date-format", action="append", default=[], help="such as dd/MM/yyyy")
+        sub.add_argument("--row-numbers", action="store_true", help="skip each line's first cell")
     command(_validate, "extracts")
     command(_transcode, "extracts", "target_folder")
     command(_dry_run, "warehouse", "extracts")
@@ -171,7 +195,11 @@ def _add_loading(command: AddCommand) -> None:
     scope.add_argument("--run-per-batch", action="store_true", help="log a run for each delivery")
     sub.add_argument("--config", default=DEFAULT_CONFIG, help="the file that defines the jobs")
     sub.add_argument("--resume", action="store_true", help="skip files that the log shows as done")
+    sub.add_argument(
+        "--keep-history", action="store_true", help="from now on, let deliveries be withdrawn"
+    )
     command(_correct, "warehouse", "extracts")
+    command(_withdraw, "warehouse").add_argument("batch_no", type=int)
 
 
 def _turnover(spark: SparkSession, args: Namespace) -> None:
@@ -243,6 +271,12 @@ def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     return exchange.fetch_from_database(warehouse, table, _database(spark, args), Scratch(spark))
 
 
+def _load_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Upsert extracts into the detail tables of a database, and log it in the warehouse."""
+    warehouse, database = _warehouse(spark, args), _database(spark, args)
+    return load.load_into_database(warehouse, args.extracts, database, Scratch(spark))
+
+
 def _count_entries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count an entry list by discipline, and store the counts as Parquet."""
     if not args.lookup:
@@ -252,12 +286,12 @@ def _count_entries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _add_exchange(command: AddCommand) -> None:
-    for action in (_send, _fetch):
-        sub = command(action, "warehouse")
+    send, fetch = command(_send, "warehouse"), command(_fetch, "warehouse")
+    for sub in (send, fetch, command(_load_database, "warehouse", "extracts")):
         sub.add_argument("connection", type=Path, help="TOML file with a JDBC url and properties")
+    for sub in (send, fetch):
         sub.add_argument("table", choices=_KEYED_TABLES)
-        if action is _send:
-            sub.add_argument("--upsert", action="store_true", help="replace rows with the same key")
+    send.add_argument("--upsert", action="store_true", help="replace rows with the same key")
     command(_count_entries, "entries", "target_folder").add_argument(
         "--lookup", help="count only the disciplines of this tab-separated list, zeros included"
     )

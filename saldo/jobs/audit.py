@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.money import sum_or_zero
-from saldo.operators.keyed import join_null_safe, union_all
+from saldo.operators.keyed import join_null_safe, last_per_key, union_all
 from saldo.plans.load_logs import FAILED, FINISH, START
-from saldo.schemas import EVENTS, Table
+from saldo.schemas import EVENTS, SEGMENT, Table
 from saldo.sources.extracts import FILE, FILE_ORDER
 from saldo.sources.journal import Journal
 from saldo.sources.scratch import Scratch
@@ -32,6 +32,8 @@ FILE_SCOPE = "file"
 # A file among the extracts whose name fits no table.
 STRAY_SCOPE = "stray"
 IGNORED = "ignored"
+# What becomes of a loaded file when its delivery is taken back.
+WITHDRAWN = "withdrawn"
 
 _EVENT_IDENTITY = ("run_id", "scope", *FILE, "digest", "path", "action_type")
 
@@ -87,9 +89,11 @@ class Outcome:
 
 
 @contextmanager
-def logged(warehouse: Warehouse, job: str, table: Table) -> Iterator[Outcome]:
+def logged(
+    warehouse: Warehouse, job: str, table: Table, batch_no: int | None = None
+) -> Iterator[Outcome]:
     """Log the block as a run of its own: its start, then its finish or failure."""
-    run, outcome = Run(warehouse, job), Outcome()
+    run, outcome = Run(warehouse, job, batch_no), Outcome()
     run.log(run.events(START, RUN_SCOPE, [table]))
     try:
         yield outcome
@@ -115,11 +119,23 @@ def unfinished_runs(warehouse: Warehouse, job: str) -> dict[int | None, str]:
 
 
 def file_outcomes(warehouse: Warehouse) -> DataFrame:
-    """The events that say that an extract file was loaded or rejected."""
+    """The events that say that an extract file was loaded, rejected or withdrawn."""
     events = warehouse.read(EVENTS)
     return events.where((F.col("scope") == FILE_SCOPE) & (F.col("action_type") != START))
 
 
+def withdrawal_events(warehouse: Warehouse, batch_no: int, tables: Sequence[Table]) -> DataFrame:
+    """An event that withdraws each of a delivery's files that the log shows as loaded."""
+    of_tables = F.col("table_name").isin([table.name for table in tables])
+    outcomes = file_outcomes(warehouse).where(of_tables & (F.col("batch_no") == batch_no))
+    return (
+        last_per_key(outcomes, FILE, ["action_time"])
+        .where(F.col("action_type") == FINISH)
+        .select("scope", *FILE, "digest", F.lit(WITHDRAWN).alias("action_type"))
+        .to(EVENTS.schema)
+    )
+
+
 def files_due(warehouse: Warehouse, waiting: DataFrame, scratch: Scratch) -> DataFrame:
     """Those ``waiting`` files that a load must take for the tables to end as if it took them all.
 
@@ -167,6 +183,26 @@ def two_table_log(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def as_events(run_log: DataFrame, table_log: DataFrame) -> DataFrame:
+    """Every row of ``logs_total`` and ``logs_tables`` as an event, to move them into this log.
+
+    A run is known there by the id of its start row, so its other rows have no ``run_id``.
+    """
+    action = ["action_type", F.col("action_date").alias("action_time")]
+    runs = run_log.select(
+        F.when(F.col("action_type") == START, F.col("log_id").cast("string")).alias("run_id"),
+        F.lit(RUN_SCOPE).alias("scope"),
+        *action,
+    )
+    tables = table_log.select(
+        F.col("process_log_id").cast("string").alias("run_id"),
+        F.lit(TABLE_SCOPE).alias("scope"),
+        "table_name",
+        *action,
+    )
+    return union_all([runs, tables]).to(EVENTS.schema).fillna({SEGMENT.name: 0})
+
+
 def load_statistics(warehouse: Warehouse) -> DataFrame:
     """What the log says each delivery did to each table: files, rows, and lines used or refused."""
     return (

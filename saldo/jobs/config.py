@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, fields, replace
 from enum import Enum
 from pathlib import Path
 
 from pyspark.sql.types import DecimalType
 
-from saldo.functions.cells import Dialect
+from saldo.functions.cells import STANDARD, Dialect
 from saldo.schemas import BIGINT, DATE, INT, TEXT, Field, Repeats, Table, detail_table
+from saldo.sources.warehouse import Warehouse
 
 DEFAULT_CONFIG = Path(__file__).with_name("loads.toml")
 
@@ -23,7 +24,7 @@ _COLUMN = re.compile(
     r"|decimal\((?P<precision>\d+), *(?P<scale>\d+)\))(?P<required> +not null)?"
 )
 _DIALECT_SETTINGS = {setting.name for setting in fields(Dialect)}
-_SETTINGS = {"table", "mode", "by_header", "columns", "key", "partition_by", "repeats"}
+_SETTINGS = {"table", "mode", "by_header", "columns", "key", "partition_by", "repeats", "files"}
 
 
 class LoadMode(Enum):
@@ -42,6 +43,7 @@ class LoadJob:
     mode: LoadMode
     by_header: bool
     dialect: Dialect
+    file_dialects: Mapping[str, Dialect]
 
 
 def _field(declaration: str) -> Field:
@@ -55,34 +57,58 @@ def _field(declaration: str) -> Field:
     return Field(match["name"], kind, bool(match["required"]), length)
 
 
-def _table(job: Mapping) -> Table:
-    name = job["table"]
-    if "columns" not in job:
+def _declared(job: Mapping) -> Table:
+    partition_by = (job["partition_by"],) if "partition_by" in job else ()
+    return Table("ds", job["table"], tuple(map(_field, job["columns"])), partition_by=partition_by)
+
+
+def _reflected(job: Mapping, warehouse: Warehouse | None) -> Table:
+    if warehouse is None:
+        raise ValueError(f"the columns of {job['table']} must come from a warehouse")
+    stored = warehouse.reflect("ds", job["table"])
+    columns = (replace(column, required=column.name in job["key"]) for column in stored.fields)
+    return replace(stored, fields=tuple(columns))
+
+
+def _table(job: Mapping, warehouse: Warehouse | None) -> Table:
+    name, key = job["table"], tuple(job.get("key", ()))
+    if "columns" not in job and not key:
         return detail_table(name)
     if not re.fullmatch(_NAME, name):
         raise ValueError(f"{name!r} is not a lower-case identifier")
-    columns, key = tuple(map(_field, job["columns"])), tuple(job.get("key", ()))
-    required = {column.name: column.type for column in columns if column.required}
+    table = _declared(job) if "columns" in job else _reflected(job, warehouse)
+    required = {column.name: column.type for column in table.fields if column.required}
     if not key or not set(key) <= required.keys():
         raise ValueError(f"{name} needs a key of columns that are declared not null")
-    day = job.get("partition_by")
-    if day and (day not in key or required[day] != DATE):
+    if any(day not in key or required[day] != DATE for day in table.partition_by):
         raise ValueError(f"{name} can be partitioned only by a date of its key")
-    repeats = Repeats[job.get("repeats", "reject").upper()]
-    return Table("ds", name, columns, key, (day,) if day else (), repeats)
+    return replace(table, key=key, repeats=Repeats[job.get("repeats", "reject").upper()])
+
+
+def _dialect(job: str, section: Mapping, base: Dialect, others: Collection[str] = ()) -> Dialect:
+    """The ``base`` with what a section says of the format. It may hold the ``others`` too."""
+    given = {name: value for name, value in section.items() if name not in others}
+    if unknown := given.keys() - _DIALECT_SETTINGS:
+        raise ValueError(f"job {job!r} has the unknown setting {min(unknown)!r}")
+    return replace(base, **{n: tuple(v) if isinstance(v, list) else v for n, v in given.items()})
+
 
+def read_job(
+    name: str, config: Path | str = DEFAULT_CONFIG, warehouse: Warehouse | None = None
+) -> LoadJob:
+    """The job of that name in a configuration file.
 
-def read_job(name: str, config: Path | str = DEFAULT_CONFIG) -> LoadJob:
-    """The job of that name in a configuration file."""
+    One that gives a key but no columns takes those of the table in the ``warehouse``.
+    """
     jobs = tomllib.loads(Path(config).read_text(encoding="utf-8"))
     if name not in jobs:
         raise ValueError(f"{config} has no job {name!r}; it has {', '.join(jobs)}")
-    job = {key: tuple(v) if isinstance(v, list) else v for key, v in jobs[name].items()}
-    if unknown := job.keys() - _SETTINGS - _DIALECT_SETTINGS:
-        raise ValueError(f"job {name!r} has the unknown setting {min(unknown)!r}")
+    job = jobs[name]
+    dialect = _dialect(name, job, STANDARD, _SETTINGS)
     return LoadJob(
-        _table(job),
+        _table(job, warehouse),
         LoadMode(job.get("mode", "upsert")),
         job.get("by_header", False),
-        Dialect(**{setting: job[setting] for setting in _DIALECT_SETTINGS & job.keys()}),
+        dialect,
+        {pattern: _dialect(name, own, dialect) for pattern, own in job.get("files", {}).items()},
     )

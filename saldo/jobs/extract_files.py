@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from saldo.functions.cells import STANDARD, Dialect
 from saldo.plans.extracts import comma_separated, header_cells, is_header
-from saldo.plans.profiling import profile_columns, profile_keys
+from saldo.plans.profiling import profile_by_header, profile_columns, profile_keys
 from saldo.schemas import TEXT, Field, Table
 from saldo.sources.extracts import (
     FILE,
     decode_lines,
     locate_lines,
     number_lines,
+    read_any_files,
     read_decoded,
     read_extracts,
     write_files,
@@ -61,3 +62,12 @@ def profile_file(
         .join(counts, F.col("column_name") == F.col("key_column"), "left")
         .drop("table_name", "key_column")
     )
+
+
+def profile_files(path: str, scratch: Scratch, dialect: Dialect = STANDARD) -> DataFrame:
+    """Profile any number of delimited files at once, each by its own header and without a table.
+
+    ``path`` is a file, a folder or a landing table. See :func:`profile_by_header` for the result.
+    """
+    lines = decode_lines(read_any_files(path, scratch), scratch, dialect.encoding)
+    return profile_by_header(lines, scratch, dialect)

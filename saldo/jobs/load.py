@@ -7,16 +7,17 @@ changes nothing, so after a stop it is always safe to repeat whatever the log do
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.cells import STANDARD, Dialect
-from saldo.jobs import audit, stale_days
+from saldo.jobs import audit, deliveries, stale_days
 from saldo.jobs.audit import FILE_SCOPE, IGNORED, RUN_SCOPE, STRAY_SCOPE, TABLE_SCOPE, Run
 from saldo.jobs.config import DEFAULT_CONFIG, LoadMode, read_job
 from saldo.operators.counting import Counted
@@ -31,10 +32,12 @@ from saldo.plans.extracts import (
 from saldo.plans.load_logs import FAILED, FINISH, START
 from saldo.schemas import DETAIL_TABLES, QUARANTINED_LINES, STALE_DAYS, Table
 from saldo.session import concurrently
+from saldo.sources.database import Database
 from saldo.sources.extracts import (
     FILE,
     decode_lines,
     describe_files,
+    first_fitting,
     is_landing_table,
     join_files,
     read_decoded,
@@ -57,16 +60,29 @@ def _as_events(rows: DataFrame, action: str, scope: str) -> DataFrame:
     return rows.withColumns({"action_type": F.lit(action), "scope": F.lit(scope)})
 
 
+def _by_dialect(
+    lines: DataFrame, usual: Dialect, by_pattern: Mapping[str, Dialect] | None
+) -> dict[Dialect, DataFrame]:
+    """The lines of the files that are written in each dialect."""
+    if not by_pattern:
+        return {usual: lines}
+    by_pattern = {**by_pattern, "*": by_pattern.get("*", usual)}
+    fitting = first_fitting(list(by_pattern))
+    return {
+        dialect: lines.where(fitting.isin([p for p in by_pattern if by_pattern[p] == dialect]))
+        for dialect in by_pattern.values()
+    }
+
+
 @dataclass
 class _Load:
     """The state that the runs of one call share."""
 
     warehouse: Warehouse
     files: DataFrame
-    lines: DataFrame
+    lines: Mapping[Dialect, DataFrame]
     tables: Sequence[Table]
     mode: LoadMode
-    dialect: Dialect
     scratch: Scratch
     upsert: Upsert
     before_write: Callable[[CheckedExtracts], None] | None
@@ -87,7 +103,10 @@ class _Load:
         def load(table: Table) -> None:
             checked = self._check(table).where(in_run)
             if self.mode is LoadMode.QUARANTINE:
-                unused = unused_lines(self.lines.where(in_run), checked, self.dialect)
+                unused = union_all(
+                    unused_lines(lines.where(in_run), checked, dialect)
+                    for dialect, lines in self.lines.items()
+                )
                 self.warehouse.replace_partitions(
                     QUARANTINED_LINES, unused.withColumn("run_id", F.lit(run.run_id))
                 )
@@ -107,17 +126,21 @@ class _Load:
         """The first run validates the files of all batches, so that each is parsed only once."""
         if table not in self.checked:
             tolerant = self.mode is LoadMode.QUARANTINE
-            self.checked[table] = check_extracts(
-                self.lines, table, self.scratch, tolerate_flaws=tolerant, dialect=self.dialect
+            checks = (
+                check_extracts(lines, table, self.scratch, tolerate_flaws=tolerant, dialect=dialect)
+                for dialect, lines in self.lines.items()
             )
+            self.checked[table] = reduce(CheckedExtracts.union, checks)
         return self.checked[table]
 
     def _write(self, checked: CheckedExtracts, run: Run) -> None:
         table = checked.table
         if self.before_write:
             self.before_write(checked)
-        stale_days.record(self.warehouse, checked, whole_table=self.mode is LoadMode.REFRESH)
-        if self.mode is LoadMode.REFRESH:
+        whole_table = self.mode is LoadMode.REFRESH
+        stale_days.record(self.warehouse, checked, whole_table)
+        deliveries.record(self.warehouse, checked, whole_table)
+        if whole_table:
             self.warehouse.replace(table, checked.latest_rows())
         else:
             self.days.setdefault(table, set()).update(self.upsert(self.warehouse, checked))
@@ -133,6 +156,7 @@ def load_extracts(
     job: str = "load",
     mode: LoadMode = LoadMode.UPSERT,
     dialect: Dialect = STANDARD,
+    file_dialects: Mapping[str, Dialect] | None = None,
     by_header: bool = False,
     run_per_batch: bool = False,
     resume: bool = False,
@@ -146,6 +170,9 @@ def load_extracts(
     failed. It also names any file that fits no table. Days of turnover that the load puts out of
     date are listed in :mod:`saldo.jobs.stale_days`.
 
+    A file is read in the first of the ``file_dialects`` whose shell pattern fits its full name, and
+    otherwise in ``dialect``.
+
     Cells are bound to columns by position, or with ``by_header`` by name. With ``run_per_batch``
     every delivery is a logged run of its own. With ``resume``, only the :func:`audit.files_due`
     are taken and an unfinished run is continued. ``before_write`` and ``after_write`` are called
@@ -169,15 +196,18 @@ def load_extracts(
         if run_per_batch:
             waiting = {row.batch_no for row in files.select("batch_no").distinct().collect()}
             batches = sorted(waiting | (unfinished.keys() - {None}))
-        lines = decode_lines(lines, scratch, dialect.encoding, files)
-        if by_header:
-            lines = bound_by_header(lines, tables, scratch, dialect)
+        decoded = {}
+        for written_in, own in _by_dialect(lines, dialect, file_dialects).items():
+            own = decode_lines(own, scratch, written_in.encoding, files)
+            if by_header:
+                own = bound_by_header(own, tables, scratch, written_in)
+            decoded[written_in] = own
         remarks = []
         if not is_landing_table(extracts):
             strays = stray_files(warehouse.spark, extracts, tables)
             remarks.append(_as_events(strays, IGNORED, STRAY_SCOPE))
         hooks = (upsert, before_write, after_write)
-        load = _Load(warehouse, files, lines, tables, mode, dialect, scratch, *hooks)
+        load = _Load(warehouse, files, decoded, tables, mode, scratch, *hooks)
         for batch_no in batches:
             load.execute(Run(warehouse, job, batch_no, unfinished.get(batch_no)), *remarks)
             remarks = []
@@ -194,9 +224,9 @@ def run_configured_load(
 ) -> list[date]:
     """Load the one table that a configuration file names or declares for ``job``.
 
-    The table is created if the warehouse lacks it. Returns the days that were upserted.
+    A declared table is created if the warehouse lacks it. Returns the days that were upserted.
     """
-    configured = read_job(job, config)
+    configured = read_job(job, config, warehouse)
     days = load_extracts(
         warehouse.open([configured.table]),
         extracts,
@@ -204,6 +234,7 @@ def run_configured_load(
         job=job,
         mode=configured.mode,
         dialect=configured.dialect,
+        file_dialects=configured.file_dialects,
         by_header=configured.by_header,
         resume=resume,
     )
@@ -255,6 +286,24 @@ def _check_all(extracts: str, scratch: Scratch) -> list[CheckedExtracts]:
     return concurrently(scratch.spark, lambda t: check_extracts(lines, t, scratch), DETAIL_TABLES)
 
 
+def load_into_database(
+    warehouse: Warehouse, extracts: str, database: Database, scratch: Scratch
+) -> DataFrame:
+    """Upsert the accepted extracts into the detail tables of a database; the warehouse only logs.
+
+    All files are validated before anything is sent, and each table takes its accepted ones in one
+    transaction. Sending them again changes nothing. Returns whether each file was ``accepted``.
+    """
+    checks = _check_all(extracts, scratch)
+    for checked in checks:
+        with audit.logged(warehouse, "load_database", checked.table) as outcome:
+            rows = scratch.store(checked.latest_rows())
+            database.create_keyed(checked.table)
+            database.append(checked.table, rows, replace_keys=True)
+            outcome.row_count = rows.count()
+    return union_all(checked.files for checked in checks)
+
+
 def as_if_loaded(source: TableSource, extracts: str, scratch: Scratch) -> TableSource:
     """The detail layer as it would be after loading the extracts, without changing any table."""
     checks = _check_all(extracts, scratch)

@@ -29,18 +29,27 @@ def add(warehouse: Warehouse, rows: DataFrame) -> None:
     Journal(warehouse, STALE_DAYS).add(rows.select("oper_date").distinct())
 
 
+def _mart_months(warehouse: Warehouse) -> set[date]:
+    """The months whose days can be listed."""
+    months = {date.fromisoformat(day).replace(day=1) for day in warehouse.partitions(TURNOVER)}
+    return months if months and warehouse.exists(STALE_DAYS) else set()
+
+
+def _posted_in(postings: DataFrame, months: Collection[date]) -> DataFrame:
+    posted = postings.select("oper_date", month_start("oper_date").alias("month"))
+    return posted.where(is_one_of("month", months))
+
+
 def record(warehouse: Warehouse, checked: CheckedExtracts, whole_table: bool = False) -> None:
     """List the days that these files put out of date, or will if they become the whole table."""
-    table = checked.table
-    months = {date.fromisoformat(day).replace(day=1) for day in warehouse.partitions(TURNOVER)}
-    if not months or not warehouse.exists(STALE_DAYS):
+    table, months = checked.table, _mart_months(warehouse)
+    if not months:
         return
     if whole_table and table.name in (POSTINGS.name, *_STALE_AFTER):
         every_day = ({"oper_date": day} for month in months for day in Period.month_of(month).days)
         days = literal_rows(warehouse.spark, every_day, STALE_DAYS.schema)
     elif table.name == POSTINGS.name:
-        posted = checked.rows.select("oper_date", month_start("oper_date").alias("month"))
-        days = posted.where(is_one_of("month", months))
+        days = _posted_in(checked.rows, months)
     elif table.name in _STALE_AFTER and not checked.rows.isEmpty():
         stale_after = _STALE_AFTER[table.name]
         days = stale_after(warehouse.read(TURNOVER), warehouse.read(table), checked.latest_rows())
@@ -49,6 +58,17 @@ def record(warehouse: Warehouse, checked: CheckedExtracts, whole_table: bool = F
     add(warehouse, days)
 
 
+def record_withdrawal(
+    warehouse: Warehouse, table: Table, withdrawn: DataFrame, restored: DataFrame
+) -> None:
+    """List the days that change when rows are taken back: those that loading them would change."""
+    months = _mart_months(warehouse)
+    if months and table.name == POSTINGS.name:
+        add(warehouse, _posted_in(withdrawn, months))
+    elif months and table.name in _STALE_AFTER:
+        add(warehouse, _STALE_AFTER[table.name](warehouse.read(TURNOVER), restored, withdrawn))
+
+
 def listed(warehouse: Warehouse) -> list[date]:
     """The days that await a refresh, in order."""
     if not warehouse.partitions(STALE_DAYS) or not warehouse.exists(STALE_DAYS):

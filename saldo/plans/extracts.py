@@ -163,6 +163,15 @@ class CheckedExtracts:
         parts = (self.files, self.rows, self.conflicts)
         return CheckedExtracts(self.table, *[part.where(which_files) for part in parts])
 
+    def union(self, other: CheckedExtracts) -> CheckedExtracts:
+        """These files and other ones of the same table."""
+        return CheckedExtracts(
+            self.table,
+            self.files.unionByName(other.files),
+            self.rows.unionByName(other.rows),
+            self.conflicts.unionByName(other.conflicts),
+        )
+
     def sourced_rows(self) -> DataFrame:
         """The accepted rows with the table's columns and those that say where they came from."""
         return self.rows.select(

@@ -10,13 +10,84 @@ from pyspark.sql import functions as F
 from saldo.functions import cells
 from saldo.functions.cells import STANDARD, Dialect
 from saldo.functions.money import sum_or_zero
-from saldo.plans.extracts import declared_columns, is_data_line, per_table, single_cells, with_cells
+from saldo.plans.extracts import (
+    declared_columns,
+    header_cells,
+    is_data_line,
+    is_header,
+    per_table,
+    single_cells,
+    with_cells,
+)
 from saldo.schemas import DATE, DETAIL_TABLES, Table
+from saldo.sources.extracts import FILE, join_files
+from saldo.sources.scratch import Scratch
 
 _WHOLE_ROW = -1
 _CELL_KINDS = ("empty", "na", "integer", "decimal", "date", "text")
 
 
+def _unless_missing(cell: Column) -> Column:
+    text = cells.unquote(cell)
+    return F.when(~text.isin("", *cells.MISSING_WORDS), text)
+
+
+def _kind(cell: str, dialect: Dialect) -> Column:
+    """What a cell looks like without the spaces around it."""
+    text = F.trim(F.coalesce(cell, F.lit("")))
+    return (
+        F.when(text == "", "empty")
+        .when(text.isin(*cells.MISSING_WORDS), "na")
+        .when(text.rlike(cells.INTEGER_PATTERN), "integer")
+        .when(text.rlike(cells.DECIMAL_PATTERN), "decimal")
+        .when(cells.parse_cell(text, DATE, dialect.date_formats).isNotNull(), "date")
+        .otherwise("text")
+    )
+
+
+def _cells_by_kind() -> list[Column]:
+    """Sums over rows that each stand for ``count`` cells of one ``kind``."""
+    return [
+        sum_or_zero(F.when(F.col("kind") == name, F.col("count"))).alias(f"{name}_cells")
+        for name in _CELL_KINDS
+    ]
+
+
+def _inferred_type() -> Column:
+    """The narrowest type for the :func:`_cells_by_kind` of a column."""
+    integers, decimals, dates, texts = (F.col(f"{name}_cells") for name in _CELL_KINDS[2:])
+    filled = integers + decimals + dates + texts
+    return (
+        F.when(filled == 0, "empty")
+        .when(filled == integers, "integer")
+        .when(filled == integers + decimals, "decimal")
+        .when(filled == dates, "date")
+        .otherwise("text")
+        .alias("inferred_type")
+    )
+
+
+def _value_counts() -> list[Column]:
+    """Sums over rows that each stand for ``count`` copies of one ``value``."""
+    value = F.col("value")
+    return [
+        F.count(value).alias("distinct_values"),
+        sum_or_zero(F.when(value.isNotNull(), F.col("count"))).alias("filled"),
+        sum_or_zero(F.when(value.isNull(), F.col("count"))).alias("unfilled"),
+    ]
+
+
+def _row_figures(*group: str) -> dict[str, Column]:
+    """What the :func:`_value_counts` of whole rows say, for each column of their group."""
+    figures = {
+        "row_count": F.col("filled"),
+        "duplicate_rows": F.col("filled") - F.col("distinct_values"),
+        "skipped_lines": F.col("unfilled"),
+    }
+    is_row, columns = F.col("position") == _WHOLE_ROW, Window.partitionBy(*group)
+    return {name: F.max(F.when(is_row, figure)).over(columns) for name, figure in figures.items()}
+
+
 def profile_keys(
     lines: DataFrame, candidate_keys: Mapping[Table, Sequence[str]], dialect: Dialect = STANDARD
 ) -> DataFrame:
@@ -29,42 +100,17 @@ def profile_keys(
     positions = per_table(
         {table: [_WHOLE_ROW, *map(table.columns.index, candidate_keys[table])] for table in tables}
     )
-
-    def unless_missing(cell: Column) -> Column:
-        text = cells.unquote(cell)
-        return F.when(~text.isin("", *cells.MISSING_WORDS), text)
-
-    position, value = F.col("position"), F.col("value")
-    is_row = position == _WHOLE_ROW
-    counts = (
+    position = F.col("position")
+    value = F.when(position == _WHOLE_ROW, F.to_json("cells")).otherwise(F.get("cells", position))
+    return (
         with_cells(lines.where(is_data_line()), tables, dialect)
-        .withColumn("cells", F.transform("cells", unless_missing))
+        .withColumn("cells", F.transform("cells", _unless_missing))
         .select("table_name", "cells", F.explode(positions).alias("position"))
-        .groupBy(
-            "table_name",
-            position,
-            F.when(is_row, F.to_json("cells")).otherwise(F.get("cells", position)).alias("value"),
-        )
+        .groupBy("table_name", position, value.alias("value"))
         .count()
         .groupBy("table_name", position)
-        .agg(
-            F.count(value).alias("distinct_values"),
-            sum_or_zero(F.when(value.isNotNull(), F.col("count"))).alias("filled"),
-            sum_or_zero(F.when(value.isNull(), F.col("count"))).alias("unfilled"),
-        )
-    )
-
-    def of_whole_rows(figure: Column) -> Column:
-        return F.max(F.when(is_row, figure)).over(Window.partitionBy("table_name"))
-
-    return (
-        counts.withColumns(
-            {
-                "row_count": of_whole_rows(F.col("filled")),
-                "duplicate_rows": of_whole_rows(F.col("filled") - F.col("distinct_values")),
-                "skipped_lines": of_whole_rows(F.col("unfilled")),
-            }
-        )
+        .agg(*_value_counts())
+        .withColumns(_row_figures("table_name"))
         .join(declared_columns(lines.sparkSession, tables), ["table_name", "position"])
         .select(
             "table_name",
@@ -81,40 +127,80 @@ def profile_columns(
     lines: DataFrame, tables: Sequence[Table] = DETAIL_TABLES, dialect: Dialect = STANDARD
 ) -> DataFrame:
     """Each column's width, its cells counted by what they look like, and the type they suggest."""
-    text = F.trim("cell_text")
-    kind = (
-        F.when(text == "", "empty")
-        .when(text.isin(*cells.MISSING_WORDS), "na")
-        .when(text.rlike(cells.INTEGER_PATTERN), "integer")
-        .when(text.rlike(cells.DECIMAL_PATTERN), "decimal")
-        .when(cells.parse_cell(text, DATE, dialect.date_formats).isNotNull(), "date")
-        .otherwise("text")
-    )
-    integers, decimals, dates, texts = (F.col(f"{name}_cells") for name in _CELL_KINDS[2:])
-    filled = integers + decimals + dates + texts
     return (
         single_cells(lines, tables, dialect)
-        .groupBy("table_name", "position", kind.alias("kind"))
-        .agg(F.count("*").alias("cells"), F.max(F.length("cell_text")).alias("longest"))
+        .groupBy("table_name", "position", _kind("cell_text", dialect).alias("kind"))
+        .agg(F.count("*").alias("count"), F.max(F.length("cell_text")).alias("longest"))
         .groupBy("table_name", "position")
-        .agg(
-            F.max("longest").alias("longest"),
-            *[
-                sum_or_zero(F.when(F.col("kind") == name, F.col("cells"))).alias(f"{name}_cells")
-                for name in _CELL_KINDS
-            ],
-        )
+        .agg(F.max("longest").alias("longest"), *_cells_by_kind())
         .join(declared_columns(lines.sparkSession, tables), ["table_name", "position"])
         .select(
             "table_name",
             "column_name",
             F.col("longest").alias("max_length"),
             *[f"{name}_cells" for name in _CELL_KINDS],
-            F.when(filled == 0, "empty")
-            .when(filled == integers, "integer")
-            .when(filled == integers + decimals, "decimal")
-            .when(filled == dates, "date")
-            .otherwise("text")
-            .alias("inferred_type"),
+            _inferred_type(),
+        )
+    )
+
+
+def _values_under_headers(lines: DataFrame, headers: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each ``value`` of each data line by ``position``, and the whole row as one more.
+
+    A line with broken quoting or too many cells has only a null in place of the row.
+    """
+    written, width, skipped = F.col("written"), F.col("width"), int(dialect.row_numbers)
+    spare = width + skipped - F.array_size(written)
+    present = F.transform(F.slice(written, 1 + skipped, width), _unless_missing)
+    row = F.when(spare >= 0, F.concat(present, F.array_repeat(F.lit(None), spare)))
+    widths, whole = headers.select(*FILE, F.size("names").alias("width")), F.to_json("row")
+    return (
+        join_files(lines.where(is_data_line()), widths, "inner")
+        .withColumn("written", cells.split_cells(F.col("text"), dialect.delimiter))
+        .withColumn("row", row)
+        .select(*FILE, F.posexplode(F.array_prepend(F.coalesce("row", F.array()), whole)))
+        .select(*FILE, (F.col("pos") + _WHOLE_ROW).alias("position"), F.col("col").alias("value"))
+    )
+
+
+def profile_by_header(lines: DataFrame, scratch: Scratch, dialect: Dialect = STANDARD) -> DataFrame:
+    """Each file's columns as its own header names them, with apparent types and possible keys.
+
+    A column, known by its ``position`` from 1, ``is_key`` if every row has a value of its own
+    there. Cells compare as text; absent and empty ones and words like ``NA`` are missing. Lines
+    with broken quoting or more cells than the header are only counted, as ``skipped_lines``. A
+    file without a readable header gives nothing.
+
+    One scan serves all files, and equal values are counted before they are shuffled.
+    """
+    named = lines.where(is_header()).select(*FILE, header_cells(dialect).alias("names"))
+    headers = scratch.store(named)
+    counts = (
+        _values_under_headers(lines, headers, dialect)
+        .groupBy(*FILE, "position", "value")
+        .count()
+        .withColumn("kind", _kind("value", dialect))
+        .groupBy(*FILE, "position")
+        .agg(*_value_counts(), *_cells_by_kind())
+    )
+    rows, position = F.col("row_count"), F.col("position")
+    return (
+        headers.select(*FILE, F.posexplode(F.array_prepend("names", "")))
+        .withColumn("position", F.col("pos") + _WHOLE_ROW)
+        .join(counts, [*FILE, "position"], "left")
+        .fillna(0)
+        .withColumns(_row_figures(*FILE))
+        .where(position != _WHOLE_ROW)
+        .select(
+            *FILE,
+            (position + 1).alias("position"),
+            F.col("col").alias("column_name"),
+            _inferred_type(),
+            F.col("filled").alias("filled_cells"),
+            "distinct_values",
+            ((rows > 0) & (rows == F.col("distinct_values"))).alias("is_key"),
+            rows,
+            "duplicate_rows",
+            "skipped_lines",
         )
     )

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs import exchange
+from saldo.jobs.load import load_into_database
+from saldo.operators.keyed import union_all
 from saldo.plans.controls import control_totals
+from saldo.plans.deliveries import load_totals
 from saldo.plans.turnover import turnover_during
 from saldo.queries.form101 import warehouse_with_report
 from saldo.queries.trial import MONTH, Trial
-from saldo.schemas import EVENTS, FORM101, FORM101_COPY, POSTINGS, TURNOVER
+from saldo.schemas import DETAIL_TABLES, EVENTS, FORM101, FORM101_COPY, POSTINGS, TURNOVER
 from saldo.sources.database import Database, in_process_database
 from saldo.sources.delimited import read_delimited
 from saldo.sources.tables import Overlay
@@ -49,6 +52,13 @@ def postings_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(warehouse.read(POSTINGS_COPY), trial.read(POSTINGS))
 
 
+def _trial_database(spark: SparkSession, given: Database | None) -> AbstractContextManager:
+    """The given database, or else the one that the session names, or else one in this process."""
+    if given is None and (url := spark.conf.get(DATABASE_URL_SETTING, None)):
+        given = Database(spark, url)
+    return nullcontext(given) if given else in_process_database(spark)
+
+
 def turnover_database_exchange(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
@@ -57,11 +67,29 @@ def turnover_database_exchange(
     Without a ``database``, the session setting ``spark.saldo.jdbc.url`` names one. Without that
     either, an in-process database stands in, which only a single-machine session can reach.
     """
-    if database is None and (url := spark.conf.get(DATABASE_URL_SETTING, None)):
-        database = Database(spark, url)
     trial = Trial(spark, data_dir)
     warehouse = trial.warehouse()
     source = Overlay(trial, {TURNOVER: turnover_during(trial, MONTH)})
-    with nullcontext(database) if database else in_process_database(spark) as target:
+    with _trial_database(spark, database) as target:
         exchange.send_to_database(warehouse, TURNOVER, target, source=source)
         return exchange.fetch_from_database(warehouse, TURNOVER, target, trial.scratch)
+
+
+def load_extracts_into_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Copy the detail layer to a database, upsert the extracts there, and total what it holds.
+
+    The database is found as for :func:`turnover_database_exchange`.
+    """
+    trial = Trial(spark, data_dir)
+    warehouse, totals = trial.warehouse(), []
+    with _trial_database(spark, database) as target:
+        for table in DETAIL_TABLES:
+            target.create_keyed(table)
+            exchange.send_to_database(warehouse, table, target, source=trial, upsert=True)
+        load_into_database(warehouse, trial.extracts, target, trial.scratch)
+        for table in DETAIL_TABLES:
+            loaded = trial.scratch.store(target.read(table))
+            totals.append(load_totals(loaded, trial.read(table), table))
+    return union_all(totals)

@@ -1,7 +1,15 @@
 """The exchange queries in DuckDB's SQL. A faithful hand-over returns what went in."""
 
 from saldo.queries.form101_sql import FORM101_REPORT
+from saldo.queries.loading_sql import loaded
 from saldo.queries.turnover_sql import ACCOUNT_TURNOVER_BACKFILL
+from saldo.schemas import BALANCES, DETAIL_TABLES, POSTINGS, RATES
+
+_AMOUNTS = {
+    BALANCES: "balance_out",
+    POSTINGS: "list_sum([credit_amount, debet_amount])",
+    RATES: "reduced_cource",
+}
 
 FORM101_EXPORT_CSV = FORM101_REPORT
 
@@ -16,6 +24,23 @@ FROM (VALUES
 
 TURNOVER_DATABASE_EXCHANGE = ACCOUNT_TURNOVER_BACKFILL
 
+LOAD_EXTRACTS_INTO_DATABASE = " UNION ALL ".join(
+    f"""
+SELECT '{table.name}' AS table_name, {table.match_key[-1]} AS key_date, count(*) AS row_count,
+       count(*) FILTER (given IS NULL) AS inserted_rows,
+       count(*) FILTER (given <> [{", ".join(f"{n}::VARCHAR" for n in table.columns)}]::JSON)
+           AS changed_rows,
+       sum({_AMOUNTS.get(table, "NULL::INT")})::DECIMAL(38,8) AS amount_total
+FROM ({loaded(table)}) LEFT JOIN (
+    SELECT {", ".join(table.key)},
+           [{", ".join(f"{n}::VARCHAR" for n in table.columns)}]::JSON AS given
+    FROM {table.name}
+) USING ({", ".join(table.key)})
+GROUP BY ALL
+"""
+    for table in DETAIL_TABLES
+)
+
 POSTINGS_CSV_EXCHANGE = """
 SELECT oper_date, count(*) AS row_count, sum(credit_amount)::DECIMAL(29,4) AS credit_total,
        sum(debet_amount)::DECIMAL(29,4) AS debet_total,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.jobs.extract_files import transcode
+from saldo.jobs.extract_files import profile_files, transcode
 from saldo.plans import extracts, profiling
 from saldo.queries.trial import Trial
 from saldo.schemas import BALANCES, DETAIL_TABLES
@@ -29,6 +29,12 @@ def profile_extract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(_lines(spark, data_dir))
 
 
+def profile_unknown_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file's columns by its own header: apparent types, possible keys and repeated rows."""
+    trial = Trial(spark, data_dir)
+    return profile_files(trial.extracts, trial.scratch).drop("batch_no", "table_name")
+
+
 def extract_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five data lines of every file, decoded."""
     return extracts.preview(_lines(spark, data_dir))

@@ -261,6 +261,35 @@ SELECT *, CASE WHEN integer_cells + decimal_cells + date_cells + text_cells = 0
 FROM counted
 """
 
+PROFILE_UNKNOWN_FILES = rf"""
+WITH lines AS (FROM {split_lines("SELECT table_name FROM extract_lines")}), headers AS (
+    SELECT {FILE}, cells[2:] AS names FROM lines WHERE line_no = 0
+), judged AS (
+    SELECT file_id, CASE WHEN len(cells) <= len(names) + 1 THEN list_transform(
+        list_resize(cells[2:], len(names)), lambda c: if(c IN ('', {_MISSING_WORDS}), NULL, c)
+    ) END AS content, line_no
+    FROM lines JOIN headers USING ({FILE}) WHERE is_data
+), texts AS (
+    SELECT *, content[position] AS cell,
+           if(trim(cell, ' ') IN ('', {_MISSING_WORDS}), NULL, trim(cell, ' ')) AS bare
+    FROM (
+        SELECT file_id, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name
+        FROM headers
+    ) LEFT JOIN judged USING (file_id)
+)
+SELECT file_id, position, column_name,
+       CASE WHEN count(bare) = 0 THEN 'empty'
+            WHEN bool_and(regexp_full_match(bare, '-?[0-9]+')) THEN 'integer'
+            WHEN bool_and(regexp_full_match(bare, '-?[0-9]+(\.[0-9]+)?')) THEN 'decimal'
+            WHEN count(bare) = count({_date("bare")}) THEN 'date'
+            ELSE 'text' END AS inferred_type,
+       count(cell) AS filled_cells, count(DISTINCT cell) AS distinct_values,
+       count(content) > 0 AND count(content) = count(DISTINCT cell) AS is_key,
+       count(content) AS row_count, count(content) - count(DISTINCT content) AS duplicate_rows,
+       count(line_no) - count(content) AS skipped_lines
+FROM texts GROUP BY file_id, position, column_name
+"""
+
 BALANCE_CHANGE_HISTORY = f"""
 WITH history AS (
     SELECT *, lag({{currency: currency_rk, balance: balance_out}}) OVER (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saldo.functions.money import sum_or_zero
 from saldo.jobs import audit
 from saldo.jobs.config import LoadMode
+from saldo.jobs.deliveries import keep_history, withdraw
 from saldo.jobs.extract_files import unpack
 from saldo.jobs.load import dry_run, load_and_summarise, load_extracts, run_configured_load
 from saldo.operators.keyed import union_all
@@ -127,6 +128,14 @@ def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.load_statistics(warehouse)
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str, batch_no: int = 2) -> DataFrame:
+    """Load all deliveries, take one of them back, and list what became of its rows."""
+    trial = Trial(spark, data_dir)
+    warehouse = keep_history(trial.warehouse_with_copies(*DETAIL_TABLES))
+    load_extracts(warehouse, trial.extracts)
+    return withdraw(warehouse, batch_no, trial.scratch)
+
+
 class _PowerCut(BaseException):
     """Ends a load as a killed process would: no handler gets to log anything."""
 

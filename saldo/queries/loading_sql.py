@@ -126,6 +126,28 @@ GROUP BY ALL
     for table in DETAIL_TABLES
 )
 
+
+def _withdrawal(table: Table, batch_no: int) -> str:
+    """A load of all files against one that never had the delivery."""
+    key_id, *other_ids, key_date = table.match_key
+    everything = f"SELECT * FROM {table.name} UNION ALL BY NAME ({accepted_rows(table)})"
+    others = f"FROM everything WHERE batch_no IS DISTINCT FROM {batch_no}"
+    same = " AND ".join(f"a.{name} IS NOT DISTINCT FROM b.{name}" for name in table.columns)
+    return f"""(
+WITH everything AS ({everything})
+SELECT '{table.name}' AS table_name, a.{key_date} AS key_date, a.{key_id} AS key_id,
+       {f"a.{other_ids[0]}" if other_ids else "NULL::BIGINT"} AS other_id,
+       a.file_id AS withdrawn_file_id, b.file_id AS restored_file_id,
+       CASE WHEN b.{key_id} IS NULL THEN 'removed' WHEN {same} THEN 'same' ELSE 'restored' END
+           AS outcome
+FROM ({_last_per_key(table, "FROM everything")}) a
+LEFT JOIN ({_last_per_key(table, others)}) b USING ({", ".join(table.key)})
+WHERE a.batch_no = {batch_no}
+)"""
+
+
+WITHDRAW_DELIVERY = " UNION ALL ".join(_withdrawal(table, 2) for table in DETAIL_TABLES)
+
 WAREHOUSE_CREATE_RESET_DROP = " UNION ALL ".join(
     f"""
 SELECT stage, '{table.name}' AS table_name, stage <> 'dropped' AS table_exists,

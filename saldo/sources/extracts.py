@@ -10,6 +10,7 @@ Extracts come in one of two forms, and every job takes either:
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,6 +38,17 @@ def _is_for(tables: Sequence[Table]) -> Column:
     return F.col("table_name").isin([table.name for table in tables])
 
 
+def file_name() -> Column:
+    """The full name of a row's file: ``<batch>-<file id>-<table>.csv``."""
+    return F.concat(F.concat_ws("-", *FILE), F.lit(".csv"))
+
+
+def first_fitting(patterns: Sequence[str]) -> Column:
+    """The first of the shell patterns that fits a row's :func:`file_name`, or null."""
+    fits = [file_name().rlike(rf"\A{fnmatch.translate(pattern)}") for pattern in patterns]
+    return F.coalesce(*map(F.when, fits, patterns))
+
+
 def named_by_path(rows: DataFrame) -> DataFrame:
     """Add the :data:`FILE` columns that a ``path`` spells, in either case, else an empty table."""
 
@@ -81,6 +93,23 @@ def read_extracts(
     return number_lines(located, _listed(text).where(wanted), scratch)
 
 
+def read_any_files(path: str, scratch: Scratch) -> DataFrame:
+    """The lines of one file, or of all in a folder or landing table, whatever their names.
+
+    Outside a landing table, a file's ``table_name`` is its path and its ``file_id`` a hash of that.
+    """
+    if is_landing_table(path):
+        return scratch.spark.read.schema(EXTRACT_LINES.schema).parquet(path)
+    located = locate_lines(scratch.spark.read.text(path, recursiveFileLookup=True))
+    name = _path_without_part()
+    located = located.withColumns(dict(zip(FILE, (F.lit(0), F.xxhash64(name), name))))
+    return number_lines(located, located.limit(0), scratch)
+
+
+def _path_without_part() -> Column:
+    return F.regexp_replace("path", r"/part-[^/]*\z", "")
+
+
 def locate_lines(text: DataFrame) -> DataFrame:
     """The rows of Spark's text source as bytes, with their path and split."""
     return text.select(
@@ -99,7 +128,7 @@ def number_lines(located: DataFrame, files: DataFrame, scratch: Scratch) -> Data
     """
     counted = scratch.store(located.withColumn("serial", F.monotonically_increasing_id()))
     same_file = Window.partitionBy(*FILE)
-    name = F.regexp_replace("path", r"/part-[^/]*\z", "")
+    name = _path_without_part()
     lines_before = F.sum("lines").over(same_file.orderBy("path", "split")) - F.col("lines")
     offset = F.when(name == F.min(name).over(same_file), lines_before - F.col("first")).otherwise(
         F.raise_error(F.concat(F.lit("two extract files share the name of "), name))
@@ -178,7 +207,7 @@ def write_files(lines: DataFrame, content: Column, folder: str) -> None:
     (
         lines.select(*FILE, "line_no", content.cast("string").alias("value"))
         .unionByName(missing_headers)
-        .withColumn("file", F.concat(F.concat_ws("-", *FILE), F.lit(".csv")))
+        .withColumn("file", file_name())
         .orderBy("file", "line_no")
         .select("file", "value")
         .write.partitionBy("file")

@@ -32,6 +32,7 @@ class Journal:
 
     def add(self, rows: DataFrame) -> None:
         """Add few enough rows for one task to write, all at once."""
+        self._warehouse.complete_replacement(self._table)
         entry = self._files.new_folder(f"{self._home}/entries/{uuid4().hex}")
         try:
             typed = rows.select(self._table.columns).to(self._table.schema).drop(SEGMENT.name)

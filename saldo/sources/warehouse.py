@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import is_one_of
 from saldo.operators.counting import Counted
 from saldo.operators.keyed import last_per_key, upsert
-from saldo.schemas import WAREHOUSE_TABLES, Table
+from saldo.schemas import WAREHOUSE_TABLES, Field, Table
 from saldo.session import concurrently
 from saldo.sources.files import Files
 from saldo.sources.tables import literal_rows
@@ -101,6 +102,25 @@ class Warehouse:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name(table))
 
+    def holds(self, table: Table) -> bool:
+        """Whether any session has made the table under the root."""
+        return self._files.exists(self.location(table))
+
+    def reflect(self, namespace: str, name: str) -> Table:
+        """A stored table's columns, types and partitioning, from the catalog or else its files."""
+        table = Table(namespace, name, ())
+        if self.exists(table):
+            schema = self.spark.table(self.name(table)).schema
+            columns = self.spark.catalog.listColumns(self.name(table))
+            partition_by = [column.name for column in columns if column.isPartition]
+        elif entries := self._data_entries(table):
+            schema = self.spark.read.parquet(self.location(table)).schema
+            partition_by = {entry.partition("=")[0] for entry in entries if "=" in entry}
+        else:
+            raise ValueError(f"there is no table {self.name(table)} to take the columns from")
+        fields = tuple(Field(column.name, column.dataType) for column in schema)
+        return Table(namespace, name, fields, partition_by=tuple(partition_by))
+
     def was_created(self) -> bool:
         """Whether any session has set up a warehouse under the root."""
         return self._files.exists(f"{self.root}/{_NAMESPACES}")
@@ -206,19 +226,8 @@ class Warehouse:
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the content of these days, emptying the days that they have no row for."""
-        (column,) = table.partition_by
-        location = self.location(table)
-        present = set(self._files.names_in(location))
-        folders = {day: f"{column}={day}" for day in days if f"{column}={day}" in present}
-        before = {day: self._files.names_in(f"{location}/{name}") for day, name in folders.items()}
-        self.replace_partitions(table, rows, regroup=len(days) > 1)
-        nothing = ", ".join(["NULL"] * (len(table.schema) - 1))
-        for day, name in folders.items():
-            if before[day] and self._files.names_in(f"{location}/{name}") == before[day]:
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name(table)} PARTITION ({column} = '{day}') "
-                    f"SELECT {nothing} WHERE false"
-                )
+        with self._emptying_unwritten(table, days):
+            self.replace_partitions(table, rows, regroup=len(days) > 1)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -229,10 +238,20 @@ class Warehouse:
         partitions = len(self.partitions(table)) if table.partition_by else 1
         return self._files.surplus_files(self.location(table)) > partitions + SPARE_FILES
 
-    def compact(self, table: Table, rows: DataFrame) -> None:
-        """Rewrite the partitions that ``rows`` were read from as just those rows, in few files."""
-        typed = self._laid_out(table, rows, regroup=False)
-        self._rewrite(table, typed.hint("rebalance", *table.partition_by), not table.partition_by)
+    def compact(self, table: Table, rows: DataFrame | None = None) -> None:
+        """Rewrite a table in as few files as its size calls for. Nobody may add to it meanwhile.
+
+        Given ``rows``, only the partitions that they were read from are rewritten, as just those
+        rows. The rewrite is staged, so a stop at any point loses and doubles nothing.
+        """
+        whole = rows is None or not table.partition_by
+        typed = self._laid_out(table, self.read_versions(table) if rows is None else rows, False)
+        self._rewrite(table, typed.hint("rebalance", *table.partition_by), whole)
+
+    def complete_replacement(self, table: Table) -> None:
+        """Complete a stopped rewrite of the whole table, which would hide any file added now."""
+        if (stopped := self._stopped_rewrite(table)) and stopped.whole:
+            self._complete_stopped_rewrite(table)
 
     def merge(
         self,
@@ -255,6 +274,17 @@ class Warehouse:
             self._rewrite(table, merged, whole=not table.partition_by)
         return days
 
+    def prune(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> list[date]:
+        """:meth:`merge` for a ``combine`` that removes rows, and may leave a day without any.
+
+        Such days are emptied last. After a stop, the same call repairs the table.
+        """
+        _, days = self.affected_by(table, rows)
+        with self._emptying_unwritten(table, days):
+            return self.merge(table, rows, combine)
+
     def upsert(self, table: Table, rows: DataFrame) -> list[date]:
         """Let each row replace the stored one with its key, or add it. See :meth:`merge`."""
         return self.merge(table, rows, lambda stored: upsert(stored, rows, table.match_key))
@@ -267,6 +297,25 @@ class Warehouse:
         """The names of the table's files or, if it is partitioned, of its top folders."""
         return {name for name in self._files.names_in(self.location(table)) if name[0] not in "._"}
 
+    @contextmanager
+    def _emptying_unwritten(self, table: Table, days: Collection[date]) -> Iterator[None]:
+        """Empty those of the days whose files the block leaves as they were."""
+        self._complete_stopped_rewrite(table)
+
+        def files_of(day: date) -> list[str]:
+            return self._files.names_in(f"{self.location(table)}/{table.partition_by[0]}={day}")
+
+        present = set(self.partitions(table))
+        before = {day: files_of(day) for day in days if str(day) in present}
+        yield
+        nothing = ", ".join(["NULL"] * (len(table.schema) - 1))
+        for day, files in before.items():
+            if files and files_of(day) == files:
+                self.spark.sql(
+                    f"INSERT OVERWRITE {self.name(table)} "
+                    f"PARTITION ({table.partition_by[0]} = '{day}') SELECT {nothing} WHERE false"
+                )
+
     def _with_staged(self, table: Table, rows: DataFrame) -> DataFrame:
         if stopped := self._stopped_rewrite(table):
             staged = self._staged_rows(table, stopped)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from saldo.functions.cells import Dialect
-from saldo.jobs.extract_files import profile_file, transcode
+from saldo.jobs.extract_files import profile_file, profile_files, transcode
 from saldo.plans.profiling import profile_keys
 from saldo.schemas import TEXT, Field, Table
 from saldo.sources.extracts import FILE, read_decoded, read_extracts
@@ -97,3 +97,21 @@ def test_an_unknown_file_is_profiled_by_its_header(tmp_path, scratch):
         profile_file(str(path), scratch, dialect=dialect).select(*wanted),
         [("Код", "integer", 3, 2, 1), ("Opened On", "date", 3, 1, 1)],
     )
+
+
+def test_unknown_files_are_each_profiled_by_their_own_header(tmp_path, scratch):
+    lines = ["id;id;", "1;1.5;NA", "2; 2 ", '2;" 2 ";', "3;4;5;6", '"broken;4']
+    (tmp_path / "ragged.txt").write_text("\n".join(lines), encoding="utf-8-sig")
+    (tmp_path / "legacy").write_bytes("день\n9.1.2018\n2018-01-09\n".encode("cp866"))
+    (tmp_path / "no rows.csv").write_text("alone")
+    (tmp_path / "unreadable.csv").write_text('"a;b\n1;2')
+    assert_rows(
+        profile_files(str(tmp_path), scratch, Dialect(row_numbers=False)).drop(*FILE),
+        [
+            (1, "id", "integer", 3, 2, False, 3, 1, 2),
+            (2, "id", "decimal", 3, 2, False, 3, 1, 2),
+            (3, "", "empty", 0, 0, False, 3, 1, 2),
+            (1, "день", "date", 2, 2, True, 2, 0, 0),
+            (1, "alone", "empty", 0, 0, False, 0, 0, 0),
+        ],
+    )

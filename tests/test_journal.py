@@ -1,10 +1,15 @@
 """The log keeps every entry, from any number of writers, in a bounded number of files."""
 
+from unittest.mock import patch
+
+import pytest
+
 from saldo.jobs.audit import RUN_SCOPE, Run
 from saldo.plans.load_logs import START
 from saldo.schemas import EVENTS
 from saldo.session import concurrently
 from saldo.sources import journal
+from saldo.sources.warehouse import Warehouse
 from tests.support import assert_rows, data_files
 
 
@@ -30,3 +35,19 @@ def test_files_do_not_pile_up(warehouse, monkeypatch):
         run.log(run.events(START, RUN_SCOPE))
         assert len(data_files(warehouse.location(EVENTS))) <= 3 * journal.SEGMENTS
     assert run.so_far().count() == 16
+
+
+def test_a_compaction_that_stops_midway_loses_and_doubles_nothing(warehouse):
+    run = Run(warehouse, "job")
+    for _ in range(5):
+        run.log(run.events(START, RUN_SCOPE))
+    with patch.object(Warehouse, "_copy_in", side_effect=KeyboardInterrupt):
+        with pytest.raises(KeyboardInterrupt):
+            warehouse.compact(EVENTS)
+    assert run.so_far().count() == 5
+
+    run.log(run.events(START, RUN_SCOPE))
+    assert run.so_far().count() == 6
+    warehouse.compact(EVENTS)
+    assert run.so_far().count() == 6
+    assert len(data_files(warehouse.location(EVENTS))) == 1

@@ -168,6 +168,32 @@ def test_a_further_table_in_another_format_loads_by_configuration(warehouse, inb
         read_job("misspelt", config)
 
 
+def test_a_stored_table_gives_its_columns_and_files_may_differ_in_format(
+    spark, warehouse, inbox, tmp_path
+):
+    shape = "branch_rk bigint, city string, opened date"
+    stored = frame(spark, shape, [(1, "old", "2018-01-09"), (2, "stays", "2018-01-09")])
+    stored.write.partitionBy("opened").parquet(f"{warehouse.root}/ds/branch")
+    config = tmp_path / "jobs.toml"
+    config.write_text(
+        """
+        [branches]
+        table = "branch"
+        key = ["branch_rk", "opened"]
+        files."2-*" = {delimiter = ",", encoding = "cp1251", date_formats = ["MM/dd/yyyy"]}
+        """
+    )
+    deliver(inbox, "1-1-branch", "1;first;9.1.2018", "3;new;10.1.2018")
+    (inbox / "2-1-branch.csv").write_bytes("header\n1,1,Тверь,01/09/2018\n".encode("cp1251"))
+    deliver(inbox, "3-1-branch", "1;rejected;9.1.2018", ";no key;9.1.2018")
+    for _ in range(2):
+        run_configured_load(warehouse, str(inbox), "branches", config)
+    assert_rows(
+        warehouse.read(warehouse.reflect("ds", "branch")),
+        [(1, "Тверь", "2018-01-09"), (2, "stays", "2018-01-09"), (3, "new", "2018-01-10")],
+    )
+
+
 def test_a_configuration_can_bind_columns_by_header(warehouse, inbox, tmp_path):
     config = tmp_path / "jobs.toml"
     config.write_text('[named]\ntable = "ft_balance_f"\nby_header = true\n')
