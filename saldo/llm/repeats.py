@@ -24,6 +24,7 @@ KEYS_AT_ONCE = 1_000_000
 
 _PACKETS = "bucket int, found boolean, keys binary, owners binary"
 
+Columns = tuple[np.ndarray, ...]
 # Keys (unsigned) and, place by place, their owners (signed).
 Holdings = tuple[np.ndarray, np.ndarray]
 # Says which holdings to report, given their owners and the least and greatest owners of their keys.
@@ -59,18 +60,24 @@ def _distinct(keys: np.ndarray, owners: np.ndarray) -> Holdings:
     return keys[order], owners[order]
 
 
+def dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that groups hashes by bucket, where each group starts in it, and its bucket."""
+    bucket = (hashes >> 32) * buckets >> 32
+    ranked = np.sort(bucket << 32 | np.arange(len(hashes), dtype=np.uint64))
+    order, bucket = ranked.astype(np.uint32), (ranked >> 32).astype(np.int32)
+    starts = run_starts(bucket)
+    return order, starts, bucket[starts]
+
+
 def _packets(keys: np.ndarray, owners: np.ndarray, buckets: int, found: bool) -> pa.RecordBatch:
     """Holdings that are ``found`` go to the bucket of their owner, others to that of their key."""
     if found:
         keys, owners = _distinct(keys, owners)
-    bucket = ((mix(owners.view(np.uint64)) if found else keys) >> 32) * buckets >> 32
-    dealt = np.sort(bucket << 32 | np.arange(len(keys), dtype=np.uint64))
-    order, bucket = dealt.astype(np.uint32), (dealt >> 32).astype(np.int32)
-    starts = run_starts(bucket)
+    order, starts, bucket = dealt(mix(owners.view(np.uint64)) if found else keys, buckets)
     bounds = np.append(starts, len(keys))
     return pa.record_batch(
         {
-            "bucket": bucket[starts],
+            "bucket": bucket,
             "found": np.full(len(starts), found),
             "keys": as_binaries(keys[order], bounds),
             "owners": as_binaries(owners[order], bounds),
@@ -82,16 +89,16 @@ def _unpacked(packets: pa.Table) -> Holdings:
     return from_binaries(packets["keys"], np.uint64), from_binaries(packets["owners"], np.int64)
 
 
-def _together(holdings: Iterable[Holdings]) -> Holdings:
-    keys, owners = zip(*holdings)
-    return np.concatenate(keys), np.concatenate(owners)
+def _together(parts: Iterable[Columns]) -> Columns:
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _gathered(holdings: Iterable[Holdings], size: int) -> Iterator[Holdings]:
+def gathered(parts: Iterable[Columns], size: int) -> Iterator[Columns]:
+    """The same rows in parts of at least ``size``, but for the last."""
     waiting, count = [], 0
-    for keys, owners in holdings:
-        waiting.append((keys, owners))
-        count += len(keys)
+    for columns in parts:
+        waiting.append(columns)
+        count += len(columns[0])
         if count >= size:
             yield _together(waiting)
             waiting, count = [], 0
@@ -99,6 +106,16 @@ def _gathered(holdings: Iterable[Holdings], size: int) -> Iterator[Holdings]:
         yield _together(waiting)
 
 
+def bucket_count(rows: DataFrame, expected_keys: float) -> int:
+    """Enough buckets that each fits in a task."""
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(expected_keys / KEYS_AT_ONCE))
+
+
+def bucketed(packets: DataFrame, buckets: int) -> GroupedData:
+    """The packets of each bucket, in a task of their own."""
+    return packets.repartitionById(buckets, "bucket").groupBy("bucket")
+
+
 def find_repeats(
     rows: DataFrame,
     holdings_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Holdings]],
@@ -111,11 +128,10 @@ def find_repeats(
     them, which sets the number of buckets and has no bearing on the result. A task that runs
     again must get its rows in the same order, as it does from files or from a sort.
     """
-    size = KEYS_AT_ONCE
-    buckets = max(shuffle_partitions(rows.sparkSession), math.ceil(expected_keys / size))
+    size, buckets = KEYS_AT_ONCE, bucket_count(rows, expected_keys)
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, owners in _gathered(holdings_of(batches), size):
+        for keys, owners in gathered(holdings_of(batches), size):
             found, leading = _compare(keys, owners, rule)
             yield _packets(*found, buckets, found=True)
             yield _packets(*leading, buckets, found=False)
@@ -131,8 +147,6 @@ def find_repeats(
         lists = as_lists(keys.view(np.int64), np.append(starts, len(keys)))
         return pa.table({"owner": owners[starts], "keys": lists})
 
-    def bucketed(packets: DataFrame) -> GroupedData:
-        return packets.repartitionById(buckets, "bucket").groupBy("bucket")
-
-    compared = bucketed(rows.mapInArrow(within_task, _PACKETS)).applyInArrow(across_tasks, _PACKETS)
-    return bucketed(compared).applyInArrow(by_owner, "owner long, keys array<long>")
+    sent = rows.mapInArrow(within_task, _PACKETS)
+    compared = bucketed(sent, buckets).applyInArrow(across_tasks, _PACKETS)
+    return bucketed(compared, buckets).applyInArrow(by_owner, "owner long, keys array<long>")

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from saldo.llm import repeats
+from saldo.llm import repeats, substrings
 from saldo.llm.substrings import difference_cover, remove_repeated_passages
 from tests.llm.corpus import assert_clashes_survive, documents, prose, text, with_clashes, words_of
 from tests.support import AS_IF_LARGE, assert_rows, executed_plan, settings
@@ -82,3 +82,34 @@ def test_the_texts_are_shuffled_once(spark, scratch):
     rows = scratch.store(documents(spark, [(n, text(prose("same", 20))) for n in range(3)]))
     with settings(spark, AS_IF_LARGE):
         assert "ReusedExchange" in executed_plan(remove_repeated_passages(rows, scratch))
+
+
+def test_the_windows_inside_a_copied_passage_are_not_compared_again(spark, scratch, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(rows, holdings_of, *others):
+        def counted(batches):
+            for keys, owners in holdings_of(batches):
+                compared.add(len(keys))
+                yield keys, owners
+
+        return repeats.find_repeats(rows, counted, *others)
+
+    monkeypatch.setattr(substrings, "find_repeats", counting)
+    passage = prose("passage", 1_000)
+    rows = [(n, text(prose(("own", n), n), passage)) for n in range(30)]
+    assert_rows(remove_repeated_passages(documents(spark, rows), scratch), brute_force(rows, 13))
+    assert 0 < compared.value < 2 * len(passage)
+
+
+@pytest.mark.parametrize("ids", [(1, 2), (1, 1)])
+def test_anchors_from_two_rows_do_not_add_up_to_a_window(spark, scratch, ids):
+    head, tail = prose("head", 7), prose("tail", 7)
+    rows = [
+        (ids[0], text(head, prose("a", 7))),
+        (ids[1], text(prose("b", 7), tail)),
+        (3, text(head, tail)),
+    ]
+    expected = list(brute_force(rows, 13))
+    assert [removed for *_, removed in expected] == [0, 0, 0]
+    assert_rows(remove_repeated_passages(documents(spark, rows), scratch), expected)
