@@ -124,10 +124,11 @@ def _parts(searched: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
         .repartition("serial")
         .withColumn("end", F.sum(F.col("match.gap") + F.col("match.whole")).over(earlier_matches))
         .withColumn("start", F.col("end") - F.col("match.span"))
+        .withColumn("match_start", F.col("end") - F.col("match.whole"))
         .withColumns({field: of_pattern(field) for field in ("kind", "role", "strong")})
         .withColumn("scope", F.count_if(F.col("role").isNull()).over(earlier_parts))
         .where(F.col("role").isNotNull() & (F.col("match.span") >= of_pattern("min_length")))
-        .select("serial", "scope", "start", "end", "rank", "kind", "role", "strong")
+        .select("serial", "scope", "start", "end", "match_start", "rank", "kind", "role", "strong")
     )
 
 
@@ -168,12 +169,13 @@ def find_credentials(
     in ``patterns``, its ``kind`` and ``role``, and whether it is ``linked``: a secret to an
     identifier or endpoint, or one of those to a secret, in the same scope, not overlapping and at
     most ``reach`` apart. Weak parts appear only if linked. Spans are ordered by start, then rank.
+    The span of an assignment is its value; ``match_start`` is where the name before it begins.
 
     Every row is judged alone, so repeated rows and null ids each give a row. A null or empty text
     has no spans.
     """
     searched = scratch.store(_searched(documents, patterns))
-    span = F.struct("start", "rank", "end", "kind", "role", "linked")
+    span = F.struct("start", "rank", "end", "kind", "role", "linked", "match_start")
     reported = (
         _linked(_parts(searched, patterns), reach)
         .where(F.col("strong") | F.col("linked"))

@@ -74,7 +74,15 @@ def standard_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the strong ones, and a list of all spans."""
+    """Each document's secrets: counts and a digest of the strong ones, and a list of all spans.
+
+    A strong span is the whole match of its pattern, so that of an assignment includes the name.
+    """
+    strong = [pattern.kind for pattern in PATTERNS if pattern.strong]
+
+    def reported(span: Column) -> Column:
+        start = F.when(span.kind.isin(*strong), span.match_start).otherwise(span.start)
+        return F.struct(start.alias("start"), *[span[n].alias(n) for n in ("rank", "end", "kind")])
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -83,8 +91,8 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    strong = [pattern.kind for pattern in PATTERNS if pattern.strong]
-    return find_credentials(_texts(spark, data_dir), Scratch(spark)).select(
+    found = find_credentials(_texts(spark, data_dir), Scratch(spark))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", reported))).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong],
         sha256(listed(of_kinds(*strong))).alias("base_sha256"),

@@ -59,7 +59,7 @@ def every_pair_tried(content):
 def test_strong_spans_equal_a_plain_search(spark, tmp_path):
     def expected(doc_id, content):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (regex, group, least) in STRONG.items()
             for match in re.finditer(regex, content)
             if len(match[group]) >= least
@@ -74,6 +74,15 @@ def test_strong_spans_equal_a_plain_search(spark, tmp_path):
     assert_rows(credential_spans(spark, str(tmp_path)).drop("spans"), wanted)
 
 
+def test_an_assignment_is_reported_with_its_name_and_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f"é token = '{'ab12' * 6}'"), (2, "password=short"), (3, "user=bob secret=made-up")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        credential_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "spans"),
+        [(1, 1, "assign:2:35,hex:11:35"), (2, 0, ""), (3, 1, "login:5:8,assign:9:23")],
+    )
+
+
 def test_links_equal_those_of_trying_every_pair(spark, scratch):
     found = spans_of(find_credentials(documents(spark, jumbles()), scratch))
     assert found == [list(every_pair_tried(content)) for _, content in jumbles()]
