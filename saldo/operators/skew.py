@@ -21,6 +21,20 @@ MIN_HOT_SHARE = 0.001
 SLICES_PER_PARTITION = 16
 # Some tens of megabytes, for rows of a few numbers and short names.
 MAX_BROADCAST_ROWS = 500_000
+# A task sorts and groups this many rows of wide decimals in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+
+def in_bounded_tasks(rows: DataFrame, most_rows: int, *keys: str) -> DataFrame:
+    """The rows, of which no key has many, dealt by key over tasks that do not grow with them.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that a join and the
+    groupings after it need. Rows that fit in one task per core are left to it.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(most_rows / ROWS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys)
 
 
 def merge_group() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from saldo.functions.accounts import ledger_number
 from saldo.functions.dates import Period, is_one_of, month_start
 from saldo.functions.money import in_roubles, or_zero, to_kopecks, to_thousands, total_in_roubles
+from saldo.operators.skew import in_bounded_tasks
 from saldo.operators.versions import carried_forward, in_force_on, valid_during
 from saldo.plans.legs import (
     account_attributes,
@@ -43,7 +44,8 @@ def exact_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     the rate is missing, and once per combination where versions overlap. All legs of an account
     and day share their rates, so their sum is converted instead of each of them.
     """
-    days = with_account(account_days(postings), account_attributes(accounts, "currency_rk"))
+    days = in_bounded_tasks(account_days(postings), 2 * postings.count(), "account_rk")
+    days = with_account(days, account_attributes(accounts, "currency_rk"))
     sides = {"cre_exact": "credit_amount", "deb_exact": "debet_amount"}
     return (
         with_rate(days, rates)

@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from saldo.operators import skew
 from saldo.plans.extracts import check_extracts
 from saldo.plans.form101 import trial_balance
-from saldo.plans.turnover import turnover_during
+from saldo.plans.turnover import daily_turnover, turnover_during
 from saldo.queries import balances, estimates, extracts, loading, quality, turnover
 from saldo.queries.trial import MONTH, QUARTER_RUN_DATES
-from saldo.schemas import BALANCES, EXTRACT_LINES
+from saldo.schemas import ACCOUNTS, BALANCES, EXTRACT_LINES, POSTINGS, RATES
 from saldo.sources.extracts import read_decoded
 from saldo.sources.tables import ParquetFolder
-from tests.support import AS_IF_LARGE, executed_plan, settings
+from tests.support import AS_IF_LARGE, executed_plan, frame, settings
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +40,18 @@ def test_turnover_reads_only_its_period_and_sums_before_it_joins(given):
     assert above_scan.rindex("partial_sum") > above_scan.rindex("Exchange")
 
 
+@pytest.mark.parametrize("count", [1_000, 3_000])
+def test_more_postings_make_more_tasks_not_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    postings = frame(spark, POSTINGS, [("2018-01-09", n, -n, 1, 1) for n in range(1, count + 1)])
+    accounts = frame(spark, ACCOUNTS, [("2018-01-01", "2018-01-31", 1, "30110", "A", 35, "840")])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        days = daily_turnover(postings, accounts, frame(spark, RATES, []))
+        sizes = [size for _, size in days.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2 * count
+    assert max(sizes) < 300
+
+
 @pytest.mark.parametrize("query", [turnover.turnover_last_known_rate, quality.unbalanced_postings])
 def test_rates_come_to_the_postings_even_if_spark_broadcasts_nothing(spark, given, query):
     plan = executed_plan(query(spark, given.folder))
