@@ -54,6 +54,15 @@ def to_thousands(roubles: Column | str) -> Column:
     return (F.round(roubles, -2) * F.lit(Decimal("0.001"))).cast(ROUBLES)
 
 
+def cut_for_rounding(roubles: str) -> Column:
+    """Roubles cut to three places, which round to the same kopecks and thousands as all places do.
+
+    That leaves 18 digits of any amount that fits the marts, and Spark moves those as one long.
+    """
+    cut = F.when(F.col(roubles) < 0, F.ceil(roubles, 3)).otherwise(F.floor(roubles, 3))
+    return cut.cast(DecimalType(ROUBLES.precision - ROUBLES.scale + 3, 3))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -20,7 +20,8 @@ from saldo.sources.warehouse import Warehouse
 
 def _replace_turnover(warehouse: Warehouse, source: TableSource, periods: Sequence[Period]) -> None:
     days = [day for period in periods for day in period.days]
-    warehouse.replace_days(TURNOVER, turnover_during(source, *periods), days)
+    rows = turnover_during(source, *periods, by_day=len(days) > 1)
+    warehouse.replace_days(TURNOVER, rows, days, regroup=False)
     stale_days.clear(warehouse, days)
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from saldo.functions.accounts import ledger_number
 from saldo.functions.dates import Period, is_one_of, month_start
-from saldo.functions.money import in_roubles, or_zero, to_kopecks, to_thousands, total_in_roubles
+from saldo.functions.money import (
+    cut_for_rounding,
+    in_roubles,
+    or_zero,
+    to_kopecks,
+    to_thousands,
+    total_in_roubles,
+)
 from saldo.operators.skew import in_bounded_tasks
 from saldo.operators.versions import carried_forward, in_force_on, valid_during
 from saldo.plans.legs import (
@@ -71,12 +78,22 @@ def with_mart_amounts(exact: DataFrame) -> DataFrame:
     )
 
 
-def daily_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """The turnover mart's rows for all days of ``postings``. A side without amounts is null."""
-    return with_mart_amounts(exact_turnover(postings, accounts, rates)).select(TURNOVER.columns)
+def daily_turnover(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, *, by_day: bool = False
+) -> DataFrame:
+    """The turnover mart's rows for all days of ``postings``. A side without amounts is null.
+
+    ``by_day`` deals them as the mart stores them, so that writing them needs no regrouping. That
+    shuffles two short amounts instead of the mart's four wide ones.
+    """
+    sums = exact_turnover(postings, accounts, rates)
+    if by_day:
+        short = {name: cut_for_rounding(name) for name in ("cre_exact", "deb_exact")}
+        sums = sums.withColumns(short).hint("rebalance", *TURNOVER.partition_by)
+    return with_mart_amounts(sums).select(TURNOVER.columns)
 
 
-def turnover_during(source: TableSource, *periods: Period) -> DataFrame:
+def turnover_during(source: TableSource, *periods: Period, by_day: bool = False) -> DataFrame:
     """:func:`daily_turnover` for some periods, reading only the postings and versions they need."""
     span = Period(min(p.first for p in periods), max(p.last for p in periods))
     days = sorted({day for period in periods for day in period.days})
@@ -87,6 +104,7 @@ def turnover_during(source: TableSource, *periods: Period) -> DataFrame:
         postings,
         valid_during(source.read(ACCOUNTS), ACCOUNT_VERSIONS, span),
         valid_during(source.read(RATES), RATE_VERSIONS, span),
+        by_day=by_day,
     )
 
 

@@ -36,7 +36,8 @@ def turnover_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     """Build the whole mart, load corrected postings, and recompute only the days they touch."""
     trial = Trial(spark, data_dir)
     warehouse = trial.warehouse_with_copies(POSTINGS).create([TURNOVER])
-    warehouse.append(TURNOVER, turnover.daily_turnover(*trial.read_all(POSTINGS, ACCOUNTS, RATES)))
+    mart = turnover.daily_turnover(*trial.read_all(POSTINGS, ACCOUNTS, RATES), by_day=True)
+    warehouse.append(TURNOVER, mart, regroup=False)
     days = run_configured_load(warehouse, trial.extracts, "postings")
     corrected = Overlay(trial, {POSTINGS: warehouse.read(POSTINGS)})
     marts.refresh_turnover(warehouse, days, source=corrected)
@@ -47,7 +48,8 @@ def turnover_refresh_after_master_data(spark: SparkSession, data_dir: str) -> Da
     """Build the whole mart, load corrected accounts and rates, and recompute the days affected."""
     trial = Trial(spark, data_dir)
     warehouse = trial.warehouse_with_copies(ACCOUNTS, RATES).create([TURNOVER, STALE_DAYS])
-    warehouse.append(TURNOVER, turnover.daily_turnover(*trial.read_all(POSTINGS, ACCOUNTS, RATES)))
+    mart = turnover.daily_turnover(*trial.read_all(POSTINGS, ACCOUNTS, RATES), by_day=True)
+    warehouse.append(TURNOVER, mart, regroup=False)
     days = load_and_refresh(warehouse, trial.extracts, [ACCOUNTS, RATES], source=trial)
     return warehouse.read(TURNOVER).withColumn("refreshed", is_one_of("oper_date", days))
 

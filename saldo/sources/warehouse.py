@@ -206,10 +206,13 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema)
         return current_rows(table, self._with_staged(table, reader.parquet(self.location(table))))
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows without looking for repeats, and return their number."""
+    def append(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> int:
+        """Add rows without looking for repeats, and return their number.
+
+        Rows that are :func:`regrouped` already need no ``regroup``.
+        """
         self._complete_stopped_rewrite(table)
-        counted = Counted(self._laid_out(table, rows))
+        counted = Counted(self._laid_out(table, rows, regroup))
         self._insert(table, counted.rows, overwrite=False)
         return counted.total()
 
@@ -224,10 +227,12 @@ class Warehouse:
         self._complete_stopped_rewrite(table)
         self._insert(table, self._laid_out(table, rows, regroup), overwrite=True)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(
+        self, table: Table, rows: DataFrame, days: Collection[date], *, regroup: bool = True
+    ) -> None:
         """Make ``rows`` the content of these days, emptying the days that they have no row for."""
         with self._emptying_unwritten(table, days):
-            self.replace_partitions(table, rows, regroup=len(days) > 1)
+            self.replace_partitions(table, rows, regroup=regroup and len(days) > 1)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""

@@ -11,7 +11,7 @@ from saldo.jobs.marts import fill_turnover
 from saldo.jobs.month_end import close_month
 from saldo.plans.turnover import daily_turnover
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES, TURNOVER
-from tests.support import deliver, frame, rows_of
+from tests.support import assert_same, deliver, executed_plan, frame, rows_of
 
 TABLES = (POSTINGS, ACCOUNTS, RATES)
 
@@ -68,3 +68,14 @@ def test_every_load_lists_stale_days_and_closing_any_month_refreshes_them(bank,
     corrected = close_month(bank, str(inbox), date(2018, 2, 1), str(tmp_path / "report.csv"))
     assert corrected == january(5, 15) and stale_days.listed(bank) == []
     assert_mart_is_current(bank)
+
+
+def test_the_mart_is_dealt_by_day_in_short_amounts_that_round_alike(spark):
+    amounts = ["0.0049", "0.005", "49.9999", "50", "999999999999949.9949"]
+    signed = [None, *amounts, *[f"-{amount}" for amount in amounts]]
+    postings = [("2018-01-09", n, -n, amount, amount) for n, amount in enumerate(signed, 1)]
+    tables = [frame(spark, table, postings if table == POSTINGS else []) for table in TABLES]
+    mart = daily_turnover(*tables, by_day=True)
+    assert_same(mart.toArrow(), daily_turnover(*tables).toArrow())
+    _, regrouping, before_it = executed_plan(mart).partition("REBALANCE_PARTITIONS_BY_COL")
+    assert regrouping and "amt_rub" not in before_it
