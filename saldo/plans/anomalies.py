@@ -12,13 +12,16 @@ itself look usual. An account with little history leans on the habits of the who
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from saldo.functions.money import or_zero
-from saldo.plans.controls import with_rouble_values
-from saldo.plans.legs import busy_accounts
-from saldo.schemas import POSTINGS
+from saldo.functions.money import in_roubles, or_zero, to_kopecks
+from saldo.operators.skew import HotKeys, in_bounded_tasks
+from saldo.operators.versions import DAY_SLOTS, join_versions
+from saldo.plans.legs import accounts_in_force, busy_accounts, rates_in_force, with_rate
+from saldo.schemas import ACCOUNT_VERSIONS, POSTINGS
 from saldo.sources.scratch import Scratch
 
 # An account's usual amount starts from the bank's, which weighs as much as this many postings.
@@ -35,33 +38,80 @@ def _size(side: str) -> Column:
     return F.log1p(F.abs(F.nullifzero(f"{side}_rub")))
 
 
-def _postings_by_weekday() -> Column:
-    counts = [F.count_if(F.weekday("oper_date") == day) for day in range(_WEEK)]
-    return F.array(*counts).alias("by_weekday")
+def _postings_by_weekday() -> list[Column]:
+    return [F.count_if(F.weekday("oper_date") == day) for day in range(_WEEK)]
+
+
+def _valued(
+    postings: DataFrame, side: str, versions: DataFrame, rates: DataFrame, busy: HotKeys, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The postings with one side's amount in roubles: those of busy accounts, and the others.
+
+    Busy accounts are few, so their versions come to the postings. The others' postings are dealt
+    by account, where windows then find their habits without a further shuffle.
+    """
+    account, amount = f"{side}_account_rk", f"{side}_amount"
+    value = to_kopecks(in_roubles(F.col(amount), F.col("rate"))).alias(f"{side}_rub")
+    on = {"key": account, "day": "oper_date", "take": {"currency_rk": F.col("currency_rk")}}
 
+    def converted(rows: DataFrame, lookup: DataFrame, **options: int) -> DataFrame:
+        with_currency = join_versions(rows, lookup, ACCOUNT_VERSIONS, **on, **options)
+        return with_rate(with_currency, rates).select(*postings.drop(amount).columns, value)
 
-def _habits(valued: DataFrame, pairs: DataFrame, side: str, bank: Row) -> DataFrame:
-    """Sums that describe each account's postings on one side, and from which one can be removed."""
-    account, offset = f"{side}_account_rk", _size(side) - bank.mean
+    is_busy, of_busy = busy.includes(account), versions.where(busy.includes("account_rk"))
     return (
-        valued.groupBy(account)
-        .agg(
-            F.count("*").alias("postings"),
-            F.count(offset).alias("sized"),
-            F.sum(offset).alias("offsets"),
-            F.sum(offset * offset).alias("squares"),
-            _postings_by_weekday(),
-        )
-        .join(pairs.groupBy(account).agg(F.count("*").alias("counterparties")), account)
+        converted(postings.where(is_busy), of_busy, slots=DAY_SLOTS, few_entities=True),
+        converted(in_bounded_tasks(postings.where(~is_busy), count, account), versions),
     )
 
 
+def _with_pairs(postings: DataFrame) -> DataFrame:
+    """Add how often the two accounts are ``paired``, and mark one posting of each pair."""
+    pair = Window.partitionBy(_PAIR).orderBy("oper_date")
+    whole = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return postings.withColumns(
+        {"paired": F.count("*").over(whole), "opens_pair": F.row_number().over(pair) == 1}
+    )
+
+
+def _habits(side: str, window: WindowSpec | None = None) -> Column:
+    """Figures of an account's postings on one side, from which one posting can be removed."""
+
+    def of_account(figure: Column) -> Column:
+        return figure.over(window) if window else figure
+
+    figures = {
+        "postings": F.count("*"),
+        "sized": F.count(_size(side)),
+        "mean": F.avg(_size(side)),
+        "variance": F.var_pop(_size(side)),
+        "counterparties": F.count_if("opens_pair"),
+    }
+    return F.struct(
+        *[of_account(figure).alias(name) for name, figure in figures.items()],
+        F.array(*map(of_account, _postings_by_weekday())).alias("by_weekday"),
+    ).alias("habits")
+
+
+def _with_quiet_habits(postings: DataFrame, side: str) -> DataFrame:
+    habits = _habits(side, Window.partitionBy(f"{side}_account_rk"))
+    return postings.select("*", habits).select(*postings.columns, "habits.*")
+
+
+def _with_busy_habits(postings: DataFrame, side: str, scratch: Scratch) -> DataFrame:
+    account = f"{side}_account_rk"
+    habits = scratch.store(postings.groupBy(account).agg(_habits(side)))
+    return postings.join(F.broadcast(habits), account, "left").select(*postings.columns, "habits.*")
+
+
 def _surprises(side: str, bank: Row) -> Column:
-    """A struct of one account's scores, for a posting that is joined with its habits and pair."""
+    """A struct of one account's scores, for a posting that comes with its habits and pair."""
     offset, weekday = _size(side) - bank.mean, F.weekday("oper_date")
-    evidence = F.col("sized") - 1 + PRIOR_POSTINGS
-    mean = (F.col("offsets") - offset) / evidence
-    squares = F.col("squares") - offset * offset + PRIOR_POSTINGS * bank.variance
+    sized, usual = F.col("sized"), F.col("mean") - bank.mean
+    evidence = sized - 1 + PRIOR_POSTINGS
+    mean = (sized * usual - offset) / evidence
+    own_squares = sized * (F.col("variance") + usual * usual)
+    squares = own_squares - offset * offset + PRIOR_POSTINGS * bank.variance
     variance = squares / evidence - mean * mean
 
     # The bank's week counts as one posting per day, and an even spread of counterparties as one.
@@ -75,7 +125,6 @@ def _surprises(side: str, bank: Row) -> Column:
         or_zero(F.pow(offset - mean, 2) / (2 * variance)).alias("amount"),
         F.greatest(-F.log(_WEEK * day_share), F.lit(0.0)).alias("day"),
         F.greatest(-F.log(counterparties * pair_share), F.lit(0.0)).alias("counterparty"),
-        F.col(f"{side}_account_rk").alias("account_rk"),
     )
 
 
@@ -90,30 +139,40 @@ def anomaly_scores(
 
     ``score`` is the sum of the three, and ``main_reason`` names the largest.
     """
-    valued = scratch.store(
-        with_rouble_values(postings, accounts, rates, "credit", "debet").select(
-            *POSTINGS.key, "credit_rub", "debet_rub"
-        )
+    versions = scratch.store(accounts_in_force(accounts, "currency_rk"))
+    rates, busy = scratch.store(rates_in_force(rates)), busy_accounts(postings)
+    valued = partial(_valued, versions=versions, rates=rates, busy=busy, count=postings.count())
+
+    crowded, quiet = map(_with_pairs, valued(postings, "debet"))
+    debits = _with_busy_habits(scratch.store(crowded), "debet", scratch).unionByName(
+        scratch.store(_with_quiet_habits(quiet, "debet"))
     )
-    bank = valued.agg(
+    bank = debits.agg(
         or_zero(F.avg(_size("debet"))).alias("mean"),
         F.greatest(F.var_pop(_size("debet")), F.lit(MIN_VARIANCE)).alias("variance"),
-        _postings_by_weekday(),
+        F.array(*_postings_by_weekday()).alias("by_weekday"),
     ).first()
-    pairs = scratch.store(valued.groupBy(_PAIR).agg(F.count("*").alias("paired")))
 
-    busy, scored = busy_accounts(valued), valued.join(pairs, _PAIR)
-    for side in ("credit", "debet"):
-        habits = scratch.store(_habits(valued, pairs, side, bank))
-        scored = busy.join(scored, habits, f"{side}_account_rk", *POSTINGS.key).select(
-            *scored.columns, _surprises(side, bank).alias(side)
-        )
+    half_scored = debits.select(*crowded.columns, _surprises("debet", bank).alias("debet"))
+    crowded, quiet = valued(half_scored, "credit")
+    scored = (
+        _with_busy_habits(crowded, "credit", scratch)
+        .unionByName(_with_quiet_habits(quiet, "credit"))
+        .dropna(subset=_PAIR)
+        .withColumn("credit", _surprises("credit", bank))
+    )
 
-    credit, debit, worse = F.col("credit"), F.col("debet"), F.col("worse")
+    credit, debit = (
+        F.col(side).withField("account_rk", F.col(f"{side}_account_rk"))
+        for side in ("credit", "debet")
+    )
+    worse = F.col("worse")
     return scored.withColumn(
         "worse", F.when(_total(credit) > _total(debit), credit).otherwise(debit)
     ).select(
-        *valued.columns,
+        *POSTINGS.key,
+        "credit_rub",
+        "debet_rub",
         _total(worse).alias("score"),
         worse["account_rk"].alias("unusual_for"),
         F.when(worse["amount"] >= F.greatest(worse["day"], worse["counterparty"]), "amount")

@@ -1,6 +1,7 @@
 """The learned results beat simple baselines on data that they have not seen."""
 
 import math
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import Period
-from saldo.plans import models
+from saldo.operators.skew import HotKeys
+from saldo.plans import anomalies, models
 from saldo.plans.anomalies import anomaly_scores
 from saldo.plans.forecast import turnover_forecast
 from saldo.queries import models as queries
 from saldo.queries.versions_sql import JANUARY_ACCOUNTS, LEGS, rate_in_force
 from saldo.schemas import ACCOUNTS, POSTINGS, RATES
 from saldo.sources.tables import ParquetFolder
-from tests.support import assert_same, frame, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_same, executed_plan, frame, rows_of, run_sql, settings
 
 NEW_YEAR = date(2018, 1, 1)
 MARCH = Period.month_of(date(2018, 3, 1))
@@ -149,6 +151,19 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark, scratch)
     assert {row.main_reason: row[:3] for row in top} == {k: v[:3] for k, v in planted.items()}
 
 
+def test_scoring_shuffles_the_stored_postings_once_whichever_accounts_are_busy(
+    spark, datasets, monkeypatch
+):
+    with_busy = queries.posting_anomaly_scores(spark, datasets["awkward"])
+    monkeypatch.setattr(anomalies, "busy_accounts", lambda _: HotKeys({}))
+    with settings(spark, AS_IF_LARGE):
+        without = queries.posting_anomaly_scores(spark, datasets["awkward"])
+        plan = executed_plan(without)
+    assert re.findall(r"Exchange hashpartitioning\((credit|debet)_account_rk", plan) == ["credit"]
+    compared = [*POSTINGS.key, "credit_rub", "debet_rub", F.col("score") + 1]
+    assert_same(*[scores.select(compared).toArrow() for scores in (with_busy, without)])
+
+
 def test_every_posting_gets_one_finite_score(spark, datasets):
     scores = queries.posting_anomaly_scores(spark, datasets["awkward"])
     postings = ParquetFolder(spark, datasets["awkward"]).read(POSTINGS)
