@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.session import shuffle_partitions
@@ -25,14 +25,20 @@ MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_TASK = 500_000
 
 
+def fits_usual_tasks(spark: SparkSession, most_rows: int) -> bool:
+    """Whether so many rows fit in one task per core, or per shuffle partition if fewer."""
+    tasks = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return most_rows <= tasks * ROWS_PER_TASK
+
+
 def in_bounded_tasks(rows: DataFrame, most_rows: int, *keys: str) -> DataFrame:
     """The rows, of which no key has many, dealt by key over tasks that do not grow with them.
 
     Spark sizes tasks by compressed bytes, which say little about the memory that a join and the
-    groupings after it need. Rows that fit in one task per core are left to it.
+    groupings after it need. Rows that fit in its usual tasks are left to it.
     """
     spark, tasks = rows.sparkSession, math.ceil(most_rows / ROWS_PER_TASK)
-    if tasks <= spark.sparkContext.defaultParallelism:
+    if fits_usual_tasks(spark, most_rows):
         return rows
     return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys)
 

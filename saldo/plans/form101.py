@@ -20,7 +20,7 @@ from saldo.functions.accounts import FIRST_ORDER_DIGITS, balance_change, ledger_
 from saldo.functions.dates import Period, month_start
 from saldo.functions.money import is_rouble, or_zero, sum_or_zero, to_thousands, total_times_rate
 from saldo.operators.keyed import union_all
-from saldo.operators.skew import broadcast_if_small
+from saldo.operators.skew import broadcast_if_small, fits_usual_tasks, in_bounded_tasks
 from saldo.operators.versions import in_force, open_ended, valid_during, valid_on
 from saldo.plans.balances import missing_openings
 from saldo.plans.turnover import turnover_during
@@ -102,17 +102,23 @@ def _versions_by_month(source: TableSource, table: Table, run_dates: Sequence[da
     )
 
 
-def _entries(balances: DataFrame, turnover: DataFrame, months: Sequence[Period]) -> DataFrame:
-    """The months' ``opening`` balances and daily turnover, stacked so that they share a shuffle."""
-    openings = balances.where(F.col("on_date").isin([month.eve for month in months])).select(
+def _openings(balances: DataFrame, months: Sequence[Period]) -> DataFrame:
+    return balances.where(F.col("on_date").isin([month.eve for month in months])).select(
         F.date_add("on_date", 1).alias("date_from"),
         "account_rk",
         F.col("balance_out").alias("opening"),
     )
-    days = turnover.where(
+
+
+def _days_of(turnover: DataFrame, months: Sequence[Period]) -> DataFrame:
+    return turnover.where(
         F.col("oper_date").isin([day for month in months for day in month.days])
     ).withColumn("date_from", month_start("oper_date"))
-    return union_all([openings, days])
+
+
+def _entries(balances: DataFrame, turnover: DataFrame, months: Sequence[Period]) -> DataFrame:
+    """The months' ``opening`` balances and daily turnover, stacked so that they share a shuffle."""
+    return union_all([_openings(balances, months), _days_of(turnover, months)])
 
 
 def _entry_sums() -> list[Column]:
@@ -132,14 +138,25 @@ def _reported_accounts(source: TableSource, run_dates: Sequence[date]) -> DataFr
 def _account_figures(
     source: TableSource, turnover: DataFrame, run_dates: Sequence[date]
 ) -> DataFrame:
-    """Each account version valid on a run date, with the account's figures for that month."""
-    key = ["account_rk", "date_from"]
+    """Each account version valid on a run date, with the account's figures for that month.
+
+    Many accounts are summed and joined in tasks of bounded size. Their turnover comes dealt by
+    account, so it shrinks to months before it moves there.
+    """
+    key, months = ["account_rk", "date_from"], report_months(run_dates)
+    accounts = _reported_accounts(source, run_dates)
+    openings = _openings(source.read(BALANCES), months)
+    count = union_all([accounts, openings]).count()
+    moved = _days_of(turnover, months).withColumn("active_days", F.lit(1))
+    if not fits_usual_tasks(turnover.sparkSession, count):
+        sums = [F.sum(name).alias(name) for name in ("deb_amt_rub", "cre_amt_rub", "active_days")]
+        moved = moved.groupBy(key).agg(*sums)
     figures = (
-        _entries(source.read(BALANCES), turnover, report_months(run_dates))
+        in_bounded_tasks(union_all([openings, moved]), count, *key)
         .groupBy(key)
-        .agg(*_entry_sums(), F.count("oper_date").alias("active_days"))
+        .agg(*_entry_sums(), sum_or_zero("active_days").alias("active_days"))
     )
-    return _reported_accounts(source, run_dates).join(figures, key, "left")
+    return accounts.join(figures, key, "left")
 
 
 def _lookups(source: TableSource, run_dates: Sequence[date]) -> list[DataFrame]:
@@ -220,8 +237,11 @@ def trial_balance(
     account's opening counts once per day with turnover, which overstates the balances but matches
     reports that were filed that way.
     """
+    months = report_months(run_dates)
     if turnover is None:
-        turnover = turnover_during(source, *report_months(run_dates))
+        turnover = turnover_during(source, *months)
+    else:
+        turnover = in_bounded_tasks(turnover, _days_of(turnover, months).count(), "account_rk")
     lines = open_lines(source, run_dates, turnover, repeat_opening)
     return with_closing(lines, F.last_day("date_from")).to(FORM101.schema)
 

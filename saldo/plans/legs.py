@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import or_zero, sum_or_zero
-from saldo.operators.skew import HotKeys
+from saldo.operators.skew import HotKeys, fits_usual_tasks, in_bounded_tasks
 from saldo.operators.versions import DAY_SLOTS, carried_forward, in_force, join_versions
 from saldo.schemas import ACCOUNT_VERSIONS, AMOUNT_TOTAL, POSTINGS, RATE_VERSIONS
 
@@ -40,24 +40,50 @@ def side_name() -> Column:
     return F.when(F.col("is_debit"), "debit").otherwise("credit").alias("side")
 
 
-def account_days(postings: DataFrame) -> DataFrame:
+def account_days(postings: DataFrame, *, in_parts: bool = False) -> DataFrame:
     """The legs of each account and day, summed in the account's currency.
 
     This comes before any join wherever a rule allows it: every task reduces a settlement
     account's legs to one row per day, so the joins that follow see no busy key. Spark computes
     only the sums that the caller goes on to use.
+
+    Other accounts have few legs a day, so a task that summed them as it read would hold most of
+    its input in memory. Of many postings, their legs are first dealt by account over tasks of
+    bounded size. A caller that sums by account and day anyway may take a day ``in_parts``.
     """
-    return daily_sums(posting_legs(postings))
+    legs, count = posting_legs(postings), 2 * postings.count()
+    if fits_usual_tasks(postings.sparkSession, count):
+        return daily_sums(legs)
+    is_busy = busy_accounts(postings).includes("account_rk")
+    busy_days = daily_sums(legs.where(is_busy))
+    parts = _daily_terms(legs.where(~is_busy)).unionByName(busy_days)
+    parts = in_bounded_tasks(parts, count, "account_rk")
+    return parts if in_parts else _summed_by_day(parts)
 
 
 def daily_sums(legs: DataFrame) -> DataFrame:
     """:func:`account_days` for a choice of :func:`posting_legs`."""
+    return _summed_by_day(_daily_terms(legs))
+
+
+def _daily_terms(legs: DataFrame) -> DataFrame:
     is_debit, amount = F.col("is_debit"), F.col("amount")
-    return legs.groupBy("account_rk", "oper_date").agg(
-        F.count("*").alias("legs"),
-        F.sum(F.when(~is_debit, amount)).alias("credit_amount"),
-        F.sum(F.when(is_debit, amount)).alias("debet_amount"),
-        sum_or_zero(F.abs(amount)).alias("gross_amount"),
+    return legs.select(
+        "account_rk",
+        "oper_date",
+        F.lit(1).alias("legs"),
+        F.when(~is_debit, amount).alias("credit_amount"),
+        F.when(is_debit, amount).alias("debet_amount"),
+        F.abs(amount).alias("gross_amount"),
+    )
+
+
+def _summed_by_day(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("account_rk", "oper_date").agg(
+        sum_or_zero("legs").alias("legs"),
+        F.sum("credit_amount").cast(AMOUNT_TOTAL).alias("credit_amount"),
+        F.sum("debet_amount").cast(AMOUNT_TOTAL).alias("debet_amount"),
+        or_zero(F.sum("gross_amount").cast(AMOUNT_TOTAL)).alias("gross_amount"),
     )
 
 

@@ -17,7 +17,6 @@ from saldo.functions.money import (
     to_thousands,
     total_in_roubles,
 )
-from saldo.operators.skew import in_bounded_tasks
 from saldo.operators.versions import carried_forward, in_force_on, valid_during
 from saldo.plans.legs import (
     account_attributes,
@@ -49,9 +48,9 @@ def exact_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
 
     A leg counts at the rate of its account's currency on its day, at face value if the account or
     the rate is missing, and once per combination where versions overlap. All legs of an account
-    and day share their rates, so their sum is converted instead of each of them.
+    and day share their rates, so any sum of them can be converted instead of each one.
     """
-    days = in_bounded_tasks(account_days(postings), 2 * postings.count(), "account_rk")
+    days = account_days(postings, in_parts=True)
     days = with_account(days, account_attributes(accounts, "currency_rk"))
     sides = {"cre_exact": "credit_amount", "deb_exact": "debet_amount"}
     return (
